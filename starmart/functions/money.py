@@ -1,0 +1,16 @@
+"""Amounts of money."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def cents(amount: str) -> Column:
+    """Whole cents, with halves going away from zero. Null, NaN and infinity count as 0."""
+    return F.expr(f"IF(abs({amount}) < DOUBLE('Infinity'), CAST(round({amount} * 100) AS BIGINT), 0L)")
+
+
+def sum_or_zero(expression: str) -> Column:
+    """The sum of a SQL expression, 0 rather than null when it has no values."""
+    return F.expr(f"coalesce(sum({expression}), 0)")
