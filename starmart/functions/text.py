@@ -33,3 +33,8 @@ def fold_spelling(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The folded words and emoji of a text, in order."""
     return F.regexp_extract_all(fold_spelling(text), F.lit(r"[\p{L}\p{N}]+|\p{So}"), 0)
+
+
+def clauses(text: Column | str) -> Column:
+    """The parts of a text between line breaks, spaced dashes, and punctuation that is not inside a word or number."""
+    return F.split(text, r"[\r\n]+|[.,;:!?]+(?:\s+|\z)|\s-\s")

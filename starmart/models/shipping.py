@@ -1,4 +1,4 @@
-"""The way that each unit sold has to travel."""
+"""The way that goods have to travel, from the centre of one postal area to that of another."""
 
 from __future__ import annotations
 
@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.geo import great_circle_km
 from starmart.models.warehouse import Warehouse
-from starmart.operators.joins import join_dimensions, skew_join
+from starmart.operators.joins import skew_join
 from starmart.operators.skew import broadcast_if_small
 
 
-def item_routes(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Each staged item once, with its order's columns and the ``km`` from its seller's postal area to its customer's.
+def with_distance(warehouse: Warehouse, shipments: DataFrame, *seller_columns: str) -> DataFrame:
+    """Add ``km`` and the seller's columns to rows that have a ``seller_id`` and a ``customer_zip_code_prefix``.
 
-    ``orders`` has one row per ``order_id``, with a ``customer_zip_code_prefix``. Coordinates are attached
-    to orders and sellers first, so the items themselves are joined only twice.
+    The distance is null if the seller is unknown or either postal area has no centre.
     """
     centres = broadcast_if_small(warehouse.postal_centres())
 
@@ -22,9 +21,6 @@ def item_routes(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
         prefix = f"{party}_zip_code_prefix"
         return skew_join(parties, centres.toDF(prefix, f"{party}_lat", f"{party}_lng"), prefix)
 
-    ends = {
-        "seller_id": located(warehouse.sellers("seller_zip_code_prefix"), "seller"),
-        "order_id": located(orders, "customer"),
-    }
+    sellers = located(warehouse.sellers("seller_zip_code_prefix", *seller_columns), "seller")
     km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    return join_dimensions(warehouse["stg_order_items"], ends).withColumn("km", km)
+    return skew_join(located(shipments, "customer"), sellers, "seller_id").withColumn("km", km)

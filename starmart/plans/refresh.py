@@ -111,10 +111,15 @@ def _summarise(name: str, sizes: list[Row], checks: list[Row]) -> dict[str, Any]
     }
 
 
+def run_summary(spark: SparkSession, run: dict[str, Any]) -> DataFrame:
+    """One row per object that a run published: its size, and how its checks went."""
+    return entries_frame(spark, run["objects"], SUMMARY_SCHEMA)
+
+
 @query
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = FIRST_RUN_TIME
 ) -> DataFrame:
     """Publish staging views, marts and order history from the raw tables, and report on each object."""
     run = PublishedWarehouse(spark, target or new_scratch(spark)).refresh(Warehouse.at(spark, data_dir), run_time)
-    return entries_frame(spark, run["objects"], SUMMARY_SCHEMA)
+    return run_summary(spark, run)
