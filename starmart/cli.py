@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.catalog import named_queries
 from starmart.functions.dates import load_time
 from starmart.models.warehouse import Warehouse
-from starmart.plans.daily import run_daily_chain
+from starmart.plans.daily import raw_location, run_daily_chain
 from starmart.plans.ingestion import RawZone, ingest_landing
 from starmart.plans.refresh import PublishedWarehouse, run_summary
 from starmart.plans.snapshots import run_accounts, snapshot_orders
@@ -26,6 +26,7 @@ from starmart.quality.suite import quality_report
 from starmart.session import build_session
 from starmart.sources.csv_loader import MAX_BAD_RECORDS, BudgetExceededError, load_csv
 from starmart.sources.feeds import FEEDS
+from starmart.sources.landing import feed_files
 from starmart.sources.tables import Table
 from starmart.streaming.arrivals import watch_feed
 
@@ -49,17 +50,18 @@ def _ingest(spark: SparkSession, args: Namespace) -> int:
     return _report(_latest(raw.report()), "NOT delivery_complete")
 
 
-def _load_feeds(spark: SparkSession, args: Namespace) -> int:
-    """Load one delivery whose files are named one by one."""
+def _load_folder(spark: SparkSession, args: Namespace) -> int:
+    """Load a flat folder of CSV files, named after their feeds, as one delivery."""
     raw = RawZone(spark, args.raw, args.max_bad_records)
-    raw.ingest(dict(args.files), args.run_time)
+    raw.ingest(feed_files(spark, args.folder), args.run_time)
     return _report(_latest(raw.report()), "NOT delivery_complete")
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> int:
     """Load any CSV file or folder into a table, inferring its columns."""
+    table = Table(spark, args.table)
     try:
-        result = load_csv(args.csv, Table(spark, args.table), args.run_time, max_bad_records=args.max_bad_records)
+        result = load_csv(args.csv, table, args.run_time, None, args.max_bad_records, args.record_start)
     except BudgetExceededError as error:
         logger.error("%s", error)
         return 1
@@ -75,14 +77,15 @@ def _watch(spark: SparkSession, args: Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the marts, advance the order history and run the checks."""
-    run = PublishedWarehouse(spark, args.target).refresh(Warehouse.at(spark, args.raw), args.run_time)
+    run = PublishedWarehouse(spark, args.target, args.database).refresh(Warehouse.at(spark, args.raw), args.run_time)
     return _report(run_summary(spark, run), "checks_failed > 0")
 
 
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Load each new delivery and refresh the warehouse after each complete one."""
-    runs = run_daily_chain(spark, args.landing, args.target, args.max_bad_records)
-    return _report(_latest(runs), "checks_failed > 0")
+    runs = run_daily_chain(spark, args.landing, args.target, args.max_bad_records, args.database)
+    loads = RawZone(spark, raw_location(args.target)).report()
+    return max(_report(_latest(loads), "NOT delivery_complete"), _report(_latest(runs), "checks_failed > 0"))
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> int:
@@ -101,16 +104,33 @@ def _freshness(spark: SparkSession, args: Namespace) -> int:
     return _report(ages.cache(), "status = 'error'")
 
 
-def _run(spark: SparkSession, args: Namespace) -> int:
-    """Run a named query and show its first rows, or write all of them."""
-    rows = named_queries()[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
+def _deliver(rows: DataFrame, output: str | None) -> int:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show()
     return 0
 
 
+def _run(spark: SparkSession, args: Namespace) -> int:
+    """Run a named query and show its first rows, or write all of them."""
+    return _deliver(named_queries()[args.name](spark, args.data), args.output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> int:
+    """Run Spark SQL on the staging views, marts and order history, and show or write the result."""
+    Warehouse.at(spark, args.raw).publish_staging_views()
+    PublishedWarehouse(spark, args.target).publish_views()
+    return _deliver(spark.sql(args.statement), args.output)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> int:
+    """List the folders that a table no longer needs. Nothing is removed."""
+    for folder in Table(spark, args.table).unused_folders():
+        print(folder)
+    return 0
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
@@ -120,13 +140,6 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
-def _feed_and_path(text: str) -> tuple[str, str]:
-    feed, _, path = text.partition("=")
-    if feed not in FEEDS or not path:
-        raise argparse.ArgumentTypeError(f"expected FEED=PATH with one of {', '.join(FEEDS)}")
-    return feed, path
-
-
 def _options() -> dict[str, dict]:
     return {
         "--landing": {"required": True, "help": "folder with delivery=<time>/feed=<name>/ folders of CSV files"},
@@ -134,32 +147,37 @@ def _options() -> dict[str, dict]:
         "--target": {"required": True, "help": "location of the warehouse"},
         "--source": {"required": True, "help": "Parquet file or folder of orders"},
         "--history": {"required": True, "help": "location of the order history"},
-        "--table": {"required": True, "help": "location of the table to replace"},
+        "--table": {"required": True, "help": "location of a table"},
         "--data": {"required": True, "help": "folder of Parquet exports, or location of the raw tables"},
         "--output": {"help": "new folder for the result as Parquet"},
         "--run-time": {"type": _utc_time, "default": load_time(), "help": "ISO time, UTC unless stated; default: now"},
         "--max-bad-records": {"type": int, "default": MAX_BAD_RECORDS, "help": "malformed records allowed per file"},
+        "--record-start": {"metavar": "REGEX", "help": "what every record begins with; default: go by the quotes"},
+        "--database": {"help": "catalog database in which to publish the marts as views"},
         "--warn-after": {"type": _hours, "default": freshness.WARN_AFTER, "metavar": "HOURS"},
         "--error-after": {"type": _hours, "default": freshness.ERROR_AFTER, "metavar": "HOURS"},
         "--every": {"metavar": "INTERVAL", "help": 'keep watching, for example "1 minute"; default: stop when done'},
         "feed": {"choices": list(FEEDS)},
-        "files": {"type": _feed_and_path, "nargs": "+", "metavar": "FEED=PATH"},
+        "folder": {"help": "folder with files such as orders.csv and shop_order_items_1.csv"},
+        "statement": {"help": "a SELECT statement"},
         "csv": {"help": "CSV file or folder"},
         "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see the list command"},
     }
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int], Sequence[str]]] = {
-    "daily": (_daily, ["--landing", "--target", "--max-bad-records"]),
+    "daily": (_daily, ["--landing", "--target", "--max-bad-records", "--database"]),
     "ingest": (_ingest, ["--landing", "--raw", "--run-time", "--max-bad-records"]),
-    "load-feeds": (_load_feeds, ["files", "--raw", "--run-time", "--max-bad-records"]),
-    "load-csv": (_load_csv, ["csv", "--table", "--run-time", "--max-bad-records"]),
+    "load-folder": (_load_folder, ["folder", "--raw", "--run-time", "--max-bad-records"]),
+    "load-csv": (_load_csv, ["csv", "--table", "--run-time", "--max-bad-records", "--record-start"]),
     "watch": (_watch, ["feed", "--landing", "--raw", "--every"]),
-    "refresh": (_refresh, ["--raw", "--target", "--run-time"]),
+    "refresh": (_refresh, ["--raw", "--target", "--run-time", "--database"]),
     "snapshot": (_snapshot, ["--source", "--history", "--run-time"]),
     "check": (_check, ["--raw"]),
     "freshness": (_freshness, ["--raw", "--run-time", "--warn-after", "--error-after"]),
     "run": (_run, ["name", "--data", "--output"]),
+    "sql": (_sql, ["statement", "--raw", "--target", "--output"]),
+    "unused": (_unused, ["--table"]),
 }
 
 

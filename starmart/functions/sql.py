@@ -6,12 +6,20 @@ from collections.abc import Iterable
 
 
 def identifier(name: str) -> str:
+    """A column name that may hold any character."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def identifiers(names: Iterable[str]) -> str:
+    """Column names, separated by commas."""
     return ", ".join(map(identifier, names))
 
 
 def text_literal(text: str) -> str:
+    """A string constant."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """A constant array of strings."""
+    return f"array({', '.join(map(text_literal, texts))})"

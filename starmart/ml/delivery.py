@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from starmart.catalog import query
 from starmart.functions.dates import calendar_days_between, moment
 from starmart.ml.linear import predict_probability, predict_value
-from starmart.models.shipping import with_distance
+from starmart.models.shipping import Shipping, shipping_km
 from starmart.models.warehouse import Warehouse
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import salted_join
 from starmart.sources.scratch import materialize, materialize_measured
 
 TRAIN_BEFORE = datetime(2024, 9, 1)
@@ -40,9 +40,10 @@ MEASURES = {
 
 def delivered_orders(warehouse: Warehouse) -> DataFrame:
     """Each delivered order once, with its outcome and what was known about it when it was placed."""
-    orders = warehouse.orders_with_customer(
+    shipping = Shipping(warehouse)
+    orders = shipping.destinations(
         ["order_purchase_timestamp", "order_estimated_delivery_date", "delivery_days", "is_late_delivery"],
-        ["customer_zip_code_prefix", "customer_state"],
+        ["customer_state"],
     )
     baskets = (
         warehouse["stg_order_items"]
@@ -55,7 +56,8 @@ def delivered_orders(warehouse: Warehouse) -> DataFrame:
     )
     orders = orders.where("delivery_days IS NOT NULL").join(baskets, "order_id", "left")
     promised_days = calendar_days_between("order_purchase_timestamp", "order_estimated_delivery_date")
-    return with_distance(warehouse, orders, "seller_state").withColumn("promised_days", promised_days)
+    routes = shipping.with_origin(orders, ["seller_state"])
+    return routes.withColumns({"km": shipping_km(), "promised_days": promised_days})
 
 
 def delivery_examples(orders: DataFrame, train_before: datetime) -> DataFrame:
@@ -100,7 +102,7 @@ def _with_track_record(examples: DataFrame, training: DataFrame, key: str, recor
         name: F.expr(f"coalesce(({name} - IF(is_training, {column}, 0D)) / {others}, 0D)")
         for name, column in records.items()
     }
-    return skew_join(examples, totals, key).withColumns(means).drop("_orders")
+    return salted_join(examples, totals, key, sample=training).withColumns(means).drop("_orders")
 
 
 @query

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from starmart.catalog import query
 from starmart.functions.dates import moment
 from starmart.models.warehouse import Warehouse
-from starmart.operators.joins import skew_join, union_all
+from starmart.operators.joins import salted_join, skew_join
 from starmart.operators.ranking import running_totals, top_per_group
+from starmart.session import shuffle_partitions
+from starmart.sources.journal import entries_frame
 from starmart.sources.scratch import materialize, materialize_measured
 
 TRAIN_BEFORE = datetime(2024, 9, 1)
@@ -29,6 +31,7 @@ TRUSTED_PURCHASES = 10
 
 # The number of the list that holds all products. Taste groups are numbered from 0.
 CATALOGUE = -1
+PLACES_PER_PAGE = 1000
 
 
 def taste_groups(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -37,40 +40,55 @@ def taste_groups(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
     Groups start from the best sellers. In each step, buyers vote for the groups of their products and
     each product joins the group that is most over-represented among its buyers.
     """
-    seeds = popularity.orderBy(F.desc("n_buyers"), "product").limit(TASTE_GROUPS)
-    members = seeds.selectExpr("product", "row_number() OVER (ORDER BY n_buyers DESC, product) - 1 AS taste")
+    seeds = popularity.orderBy(F.desc("n_buyers"), "product").limit(TASTE_GROUPS).collect()
+    founders = [{"product": seed.product, "taste": taste} for taste, seed in enumerate(seeds)]
+    members = entries_frame(purchases.sparkSession, founders, "product bigint, taste int")
     for _ in range(SPREADING_STEPS):
         ballots = materialize(skew_join(purchases, members, "product", "inner").groupBy("buyer", "taste").count())
-        voices = ballots.groupBy("taste").agg(F.expr("sum(count) AS voices"))
         votes = (
-            skew_join(purchases, ballots, "buyer", "inner")
+            salted_join(purchases, ballots, "buyer", "inner")
             .groupBy("product", "taste")
             .agg(F.expr("sum(count / n_bought) AS votes"))
         )
         # There is one row of voices per taste group.
-        lifted = skew_join(votes, F.broadcast(voices), "taste", "inner")
-        members = lifted.groupBy("product").agg(F.expr("max(struct(FLOAT(votes / voices), -taste, taste)).taste AS taste"))
+        voices = F.broadcast(ballots.groupBy("taste").agg(F.expr("sum(count) AS voices")))
+        # Rounding the lift keeps the order of a floating-point sum from deciding between equals.
+        best = F.max_by("taste", F.expr(f"floor(1e6D * ln(votes / voices)) * {TASTE_GROUPS} - taste"))
+        members = votes.join(voices, "taste").groupBy("product").agg(best.alias("taste"))
     return members
 
 
+def _top_places(wishes: DataFrame) -> DataFrame:
+    """Repeat each wish for every ``place`` from 1 to its ``depth``. Deep ones are first dealt out page by page."""
+    pages = wishes.withColumn("first_place", F.explode(F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_PAGE))))
+    last_place = F.least("depth", F.col("first_place") + PLACES_PER_PAGE - 1)
+    spread = pages.repartition(shuffle_partitions(wishes.sparkSession), "buyer", "first_place")
+    return spread.withColumn("place", F.explode(F.sequence("first_place", last_place)))
+
+
 def recommend(bought: DataFrame, k: int) -> DataFrame:
     """The ``k`` likeliest new products of each buyer, with ``position_no`` and ``score``.
 
+    Products go by their rank in popularity until the end, which is cheaper to shuffle than their name.
+
     Args:
-        bought: Non-null ``buyer`` and ``product``; repeats do not matter.
+        bought: Non-null ``buyer`` and ``product_id``; repeats do not matter.
     """
-    pairs = bought.distinct()
+    pairs, found = materialize_measured(bought.distinct(), n=F.count("*"))
+    popularity = pairs.groupBy("product_id").agg(F.expr("count(*) AS n_buyers"))
+    popularity = materialize(running_totals(popularity, [F.desc("n_buyers"), "product_id"], {"product": "1"}))
+    names = popularity.select("product_id", "product")
     sizes = pairs.groupBy("buyer").agg(F.expr("count(*) AS n_bought"))
-    purchases, found = materialize_measured(skew_join(pairs, sizes, "buyer"), n=F.count("*"))
-    popularity = purchases.groupBy("product").agg(F.expr("count(*) AS n_buyers"))
+    numbered = salted_join(pairs, names, "product_id").drop("product_id")
+    purchases = materialize(salted_join(numbered, sizes, "buyer", sample=pairs))
     products = materialize(popularity.join(taste_groups(purchases, popularity), "product", "left"))
 
     on_lists = f"explode(array_compact(array({CATALOGUE}, taste))) AS list"
     entries = products.selectExpr("product", "n_buyers", on_lists)
-    ranked = running_totals(entries, [F.desc("n_buyers"), "product"], {"place": "1"}, within=["list"])
-    list_sales = entries.groupBy("list").agg(F.expr("sum(n_buyers) AS list_sales"))
+    ranked = materialize(running_totals(entries, ["product"], {"place": "1"}, within=["list"]))
+    # There is one row of sales per taste group, and one for the catalogue.
+    list_sales = F.broadcast(entries.groupBy("list").agg(F.expr("sum(n_buyers) AS list_sales")))
 
-    # Going one place deeper for each product that the buyer has from a list is sure to reach k new ones.
     interests = (
         skew_join(purchases, products.select("product", "taste"), "product")
         .selectExpr("buyer", "n_bought", on_lists)
@@ -79,21 +97,19 @@ def recommend(bought: DataFrame, k: int) -> DataFrame:
     )
     own_taste = f"IF(list = {CATALOGUE}, 0, count / list_sales)"
     general_taste = f"{TRUSTED_PURCHASES / max(found['n'], 1)!r}D"
-    wanted = skew_join(interests, F.broadcast(list_sales), "list", "inner").selectExpr(
-        "buyer",
-        "list",
-        f"({own_taste} + {general_taste}) / (n_bought + {TRUSTED_PURCHASES}) AS pull",
-        f"explode(sequence(1L, count + {k})) AS place",
-    )
-    offers = skew_join(wanted, ranked, ["list", "place"], "inner").selectExpr("buyer", "product", "pull * n_buyers AS score")
+    pull = f"({own_taste} + {general_taste}) / (n_bought + {TRUSTED_PURCHASES})"
+    # Going one place deeper for each product that the buyer has from a list is sure to reach k new ones.
+    wishes = interests.join(list_sales, "list").selectExpr("buyer", "list", f"{pull} AS pull", f"count + {k} AS depth")
+    offers = skew_join(_top_places(wishes), ranked, ["list", "place"], "inner")
     fresh = (
-        union_all([offers, purchases.selectExpr("buyer", "product", "true AS owned")])
+        offers.selectExpr("buyer", "product", "pull * n_buyers AS score", "false AS owned")
+        .union(purchases.selectExpr("buyer", "product", "0D AS score", "true AS owned"))
         .groupBy("buyer", "product")
-        .agg(F.expr("max(score) AS score"), F.expr("count(owned) AS owned"))
-        .where("owned = 0")
+        .agg(F.expr("max(score) AS score"), F.expr("bool_or(owned) AS owned"))
+        .where("NOT owned")
     )
     best = top_per_group(fresh, ["buyer"], "score DESC, product", k, "position_no")
-    return best.select("buyer", "position_no", "product", "score")
+    return skew_join(best, names, "product").select("buyer", "position_no", "product_id", "score")
 
 
 @query
@@ -104,5 +120,5 @@ def product_recommendations(
     warehouse = Warehouse.at(spark, data_dir)
     orders = warehouse.buyer_orders().where(F.col("order_purchase_timestamp") < moment(train_before))
     items = warehouse["stg_order_items"].where("product_id IS NOT NULL")
-    bought = skew_join(items, orders, "order_id", "inner").selectExpr("customer_unique_id AS buyer", "product_id AS product")
-    return recommend(bought, k).withColumnsRenamed({"buyer": "customer_unique_id", "product": "product_id"})
+    bought = salted_join(items, orders, "order_id", "inner").selectExpr("customer_unique_id AS buyer", "product_id")
+    return recommend(bought, k).withColumnRenamed("buyer", "customer_unique_id")

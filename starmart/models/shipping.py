@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from starmart.functions.geo import great_circle_km
 from starmart.models.warehouse import Warehouse
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import salted_join, skew_join
 from starmart.operators.skew import broadcast_if_small
 
 
-def with_distance(warehouse: Warehouse, shipments: DataFrame, *seller_columns: str) -> DataFrame:
-    """Add ``km`` and the seller's columns to rows that have a ``seller_id`` and a ``customer_zip_code_prefix``.
+class Shipping:
+    """The two ends of a shipment. They are located before they meet the items, of which there are far more."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._centres = broadcast_if_small(warehouse.postal_centres())
 
-    The distance is null if the seller is unknown or either postal area has no centre.
-    """
-    centres = broadcast_if_small(warehouse.postal_centres())
+    def destinations(self, order_columns: Sequence[str], customer_columns: Sequence[str] = ()) -> DataFrame:
+        """One row per order, with ``customer_lat`` and ``customer_lng``."""
+        customers = self._located(self._warehouse.customers("customer_zip_code_prefix", *customer_columns), "customer")
+        orders = self._warehouse.orders("customer_id", *order_columns)
+        return salted_join(orders, customers, "customer_id", sample=self._warehouse["stg_orders"])
 
-    def located(parties: DataFrame, party: str) -> DataFrame:
+    def with_origin(self, shipments: DataFrame, seller_columns: Sequence[str] = ()) -> DataFrame:
+        """Add ``seller_lat`` and ``seller_lng`` to rows that have an item's ``seller_id``."""
+        sellers = self._located(self._warehouse.sellers("seller_zip_code_prefix", *seller_columns), "seller")
+        return salted_join(shipments, sellers, "seller_id", sample=self._warehouse["stg_order_items"])
+
+    def _located(self, parties: DataFrame, party: str) -> DataFrame:
         prefix = f"{party}_zip_code_prefix"
-        return skew_join(parties, centres.toDF(prefix, f"{party}_lat", f"{party}_lng"), prefix)
+        return skew_join(parties, self._centres.toDF(prefix, f"{party}_lat", f"{party}_lng"), prefix)
+
 
-    sellers = located(warehouse.sellers("seller_zip_code_prefix", *seller_columns), "seller")
-    km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    return skew_join(located(shipments, "customer"), sellers, "seller_id").withColumn("km", km)
+def shipping_km() -> Column:
+    """The distance between the two ends; null if either party is unknown or its postal area has no centre."""
+    return great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")

@@ -11,7 +11,7 @@ from starmart.models.marts import MARTS, POSTAL_MEANS
 from starmart.models.staging import STAGING_VIEWS
 from starmart.operators.dedup import one_row_per_key
 from starmart.operators.frequent import group_mean
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import salted_join
 from starmart.sources.feeds import read_raw
 
 
@@ -61,7 +61,8 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def orders_with_customer(self, order_columns: Sequence[str], customer_columns: Sequence[str]) -> DataFrame:
         """One row per order; the customer's columns are null if the customer is unknown."""
-        return skew_join(self.orders("customer_id", *order_columns), self.customers(*customer_columns), "customer_id")
+        orders, customers = self.orders("customer_id", *order_columns), self.customers(*customer_columns)
+        return salted_join(orders, customers, "customer_id", sample=self["stg_orders"])
 
     def buyer_orders(self, *customer_columns: str) -> DataFrame:
         """The orders whose purchase time and buyer, ``customer_unique_id``, are both known."""

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import salted_join, skew_join
 from starmart.sources.scratch import materialize, materialize_measured
 
 TILE = 128
@@ -29,13 +29,14 @@ class Baskets:
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str):
-        members = rows.selectExpr(f"{basket} AS name", f"{item} AS item").dropna().distinct()
+        listed = rows.selectExpr(f"{basket} AS name", f"{item} AS item").dropna()
+        members = listed.distinct()
         sizes = members.groupBy("name").agg(F.expr("count(*) AS size"))
         sizes, found = materialize_measured(
             sizes.selectExpr("*", "monotonically_increasing_id() AS basket"), count=F.count("*"), largest=F.max("size")
         )
         self.count = found["count"]
-        self.members = materialize(skew_join(members, sizes, "name").drop("name"))
+        self.members = materialize(salted_join(members, sizes, "name", sample=listed).drop("name"))
         self._any_large = (found["largest"] or 0) > TILE
 
     def items(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -29,18 +30,20 @@ class Tally:
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A rule on ``columns`` of ``table`` that can list its violations, or count them along with others."""
 
     table: str
     name: str
     columns: tuple[str, ...]
 
+    @abstractmethod
     def violations(self, tables: Tables) -> DataFrame:
-        raise NotImplementedError
+        """One row per failure."""
 
+    @abstractmethod
     def tallies(self) -> list[Tally]:
-        raise NotImplementedError
+        """What :func:`run_checks` has to count for this check."""
 
     def failures_per_key(self) -> str:
         """SQL over a tallied key's ``n_rows`` and whether it is ``cleared``."""
@@ -96,6 +99,7 @@ class RelationshipCheck(Check):
 
 
 def not_null(table: str, column: str) -> RowCheck:
+    """A value in every row. Empty text is a value."""
     return RowCheck(table, "not_null", (column,), f"{identifier(column)} IS NULL")
 
 
@@ -110,9 +114,16 @@ def unique_combination(table: str, *columns: str) -> UniqueCheck:
 
 
 def relationships(table: str, column: str, parent: str, parent_column: str | None = None) -> RelationshipCheck:
+    """Every non-null value occurs in the parent table, by default in its column of the same name."""
     return RelationshipCheck(table, "relationships", (column,), parent, parent_column or column)
 
 
+def accepted_values(table: str, column: str, values: Sequence[object]) -> RowCheck:
+    """One of a list of values, compared exactly. Null passes."""
+    listed = ", ".join(text_literal(str(value)) for value in values)
+    return RowCheck(table, "accepted_values", (column,), f"STRING({identifier(column)}) NOT IN ({listed})")
+
+
 def accepted_range(
     table: str,
     column: str,
@@ -124,7 +135,8 @@ def accepted_range(
     """A number within bounds. Null passes; NaN fails, although Spark sorts it above every number."""
     value = identifier(column)
     below, above = ("<", ">") if inclusive else ("<=", ">=")
-    faults = [f"{value} {sign} {bound}" for sign, bound in ((below, min_value), (above, max_value)) if bound is not None]
+    bounds = {below: min_value, above: max_value}
+    faults = [f"{value} {sign} {bound}" for sign, bound in bounds.items() if bound is not None]
     return RowCheck(table, name, (column,), " OR ".join([*faults, f"isnan({value})"]))
 
 

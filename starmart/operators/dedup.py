@@ -11,11 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sql import identifier, identifiers
-from starmart.operators.joins import skew_join
 from starmart.operators.ranking import top_per_group
 
-COPIES = "_copies"
-
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of ``columns``, nulls being equal and text compared exactly."""
@@ -34,25 +31,22 @@ def one_row_per_key(rows: DataFrame, key: str, keep: Sequence[str]) -> DataFrame
     return top_per_group(rows.where(f"{identifier(key)} IS NOT NULL"), [key], order, 1).select(key, *keep)
 
 
-def _value_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The least and the greatest row of each complete key. They are equal exactly if all its rows agree."""
-    values = f"struct({identifiers(name for name in rows.columns if name not in keys)})"
-    complete = rows.where(" AND ".join(f"{identifier(key)} IS NOT NULL" for key in keys))
-    return complete.groupBy(*keys).agg(
-        F.expr(f"min({values}) AS _least"), F.expr(f"max({values}) AS _greatest"), F.expr(f"count(*) AS {COPIES}")
-    )
-
+def judge_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row per ``key`` and ``within`` group, with the number of rows it stands for as ``copies``.
 
-def unambiguous_rows(rows: DataFrame, keys: Sequence[str], count_copies: bool = False) -> DataFrame:
-    """One row for each non-null key whose rows all agree, optionally with their number as ``_copies``."""
-    columns = [identifier(name) if name in keys else f"_least.{identifier(name)}" for name in rows.columns]
-    agreed = _value_range(rows, keys).where("_least = _greatest")
-    return agreed.selectExpr(*columns, COPIES) if count_copies else agreed.selectExpr(*columns)
+    ``set_aside_for`` is null if that row can be trusted, and otherwise ``null_key``, or ``conflict`` if the
+    key's rows differ, which they do exactly if the least of them is not also the greatest.
+    """
+    group = [*within, key]
+    values = F.expr(f"struct({identifiers(name for name in rows.columns if name not in group)})")
+    ranges = rows.groupBy(*group).agg(
+        F.min(values).alias("_least"), F.max(values).alias("_greatest"), F.count("*").alias("copies")
+    )
+    fault = f"CASE WHEN {identifier(key)} IS NULL THEN 'null_key' WHEN _least != _greatest THEN 'conflict' END"
+    columns = [identifier(name) if name in group else f"_least.{identifier(name)}" for name in rows.columns]
+    return ranges.selectExpr(*columns, "copies", f"{fault} AS set_aside_for")
 
 
-def ambiguous_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row that :func:`unambiguous_rows` sets aside, repeats included, with a ``set_aside_for`` reason."""
-    conflicts = _value_range(rows, keys).where("_least != _greatest").select(*keys)
-    conflicting = skew_join(rows, conflicts, keys, "left_semi").selectExpr("*", "'conflict' AS set_aside_for")
-    keyless = rows.where(" OR ".join(f"{identifier(key)} IS NULL" for key in keys))
-    return conflicting.unionByName(keyless.selectExpr("*", "'null_key' AS set_aside_for"))
+def unambiguous_rows(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row for each non-null key whose rows in a ``within`` group all agree."""
+    return judge_keys(rows, key, within).where("set_aside_for IS NULL").drop("copies", "set_aside_for")

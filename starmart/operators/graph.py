@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.baskets import Baskets
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import salted_join, skew_join
 from starmart.sources.scratch import materialize, materialize_measured
 
 ITERATIONS_PER_WRITE = 3
@@ -53,7 +53,7 @@ def basket_page_rank(baskets: Baskets, iterations: int, damping: float) -> DataF
     members = baskets.members.where("size > 1")
     items = members.groupBy("item").agg(F.expr("count(*) AS n_baskets"), F.expr("sum(size - 1) AS weight"))
     items, found = materialize_measured(items.selectExpr("*", "monotonically_increasing_id() AS node"), n=F.count("*"))
-    shared = skew_join(members, items, "item").selectExpr("node", "basket", "1 / weight AS offer", "1D AS intake")
+    shared = salted_join(members, items, "item").selectExpr("node", "basket", "1 / weight AS offer", "1D AS intake")
     private = items.selectExpr("node", "-1 - node AS basket", "1 / weight AS offer", "DOUBLE(-n_baskets) AS intake")
     flows = materialize(shared.unionByName(private))
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import hot_keys, split_by_keys
+from starmart.operators.skew import hot_keys
+
+SALTS = 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -46,25 +49,46 @@ def skew_join(
     return joined.drop(*renamed.values())
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "left",
+    where: str | None = None,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`skew_join` that spreads the left side's hot keys itself, whatever the session's settings.
+
+    The keys are found by sampling ``left``. If that is costly to compute, name the table that its
+    keys come from as ``sample``.
+    """
+    hot = hot_keys(left if sample is None else sample, key)
+    if not hot:
+        return skew_join(left, right, key, how, where=where)
+    return skew_join(*_salt(left, right, key, hot, "_salt"), [key, "_salt"], how, where=where).drop("_salt")
+
+
+def many_to_many_left_join(left: DataFrame, right: DataFrame, key: str, sample: DataFrame | None = None) -> DataFrame:
+    """A left join in which a key may be hot on either side. ``sample`` stands in for ``right`` in finding out.
 
-    Spark cannot split the right side of a left join. Keys that are hot there are known to have a match,
-    though, so their rows go through an inner join, which it can split on both sides.
+    A key that is hot on the right is known to have a match, so a copy of a left row that finds none is dropped.
     """
-    hot = hot_keys(right, key)
+    hot = hot_keys(right if sample is None else sample, key)
     if not hot:
-        return skew_join(left, right, key)
-    hot_left, other_left = split_by_keys(left, key, hot)
-    hot_right, other_right = split_by_keys(right, key, hot)
-    return skew_join(other_left, other_right, key).unionByName(skew_join(hot_left, hot_right, key, "inner"))
+        return salted_join(left, right, key)
+    sides = _salt(left, right.withColumn("_matched", F.lit(True)), key, hot_keys(left, key), "_row")
+    right, left = _salt(*reversed(sides), key, hot, "_column")
+    joined = skew_join(left, right, [key, "_row", "_column"])
+    return joined.where(F.col("_matched") | F.isnull(key) | ~F.col(key).isin(hot)).drop("_row", "_column", "_matched")
 
 
-def join_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each dimension's columns to a fact, by the key it is listed under.
+def _salt(crowded: DataFrame, other: DataFrame, key: str, hot: list[Any], salt: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the ``crowded`` side's rows of hot keys out over all salts, and copy their partners to each.
 
-    With one row per key in every dimension, no fact row is lost or multiplied.
+    The salt is the partition that a row comes from. Unlike a hash it spreads identical rows, and unlike
+    a random number it stays the same when a lost task is run again.
     """
-    for key, dimension in dimensions.items():
-        fact = skew_join(fact, dimension, key)
-    return fact
+    is_hot = F.col(key).isin(hot)
+    dealt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % SALTS).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    return crowded.withColumn(salt, dealt), other.withColumn(salt, copies)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
 from starmart.functions.sql import identifier, identifiers
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import salted_join
 
 VERSION_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 VERSION_DDL = "scd_id string, updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
@@ -40,14 +40,13 @@ def compare_to_history(history: DataFrame, source: DataFrame, key: str, tracked:
     """Each source row with its open version as ``previous``, and the ``action`` that it calls for.
 
     The action is ``inserted``, ``changed``, ``untracked`` (only other columns differ) or ``unchanged``.
-    The history is first cut down to the source's keys, so a small source never shuffles a large history.
     """
 
     def same(names: Sequence[str]) -> str:
         return " AND ".join(f"{identifier(name)} <=> previous.{identifier(name)}" for name in names)
 
-    open_versions = history.where("valid_to IS NULL").join(source.select(key), key, "left_semi")
-    paired = source.join(open_versions.selectExpr(identifier(key), "struct(*) AS previous"), key, "left")
+    open_versions = history.where("valid_to IS NULL").selectExpr(identifier(key), "struct(*) AS previous")
+    paired = source.join(open_versions, key, "left")
     return paired.selectExpr(
         "*",
         f"""CASE
@@ -72,14 +71,6 @@ def version_changes(compared: DataFrame, key: str, run_time: datetime) -> DataFr
     return compared.selectExpr(f"inline(slice({versions}, 1, {wanted}))")
 
 
-def apply_source(
-    history: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], run_time: datetime
-) -> DataFrame:
-    """The whole history after one more run, for callers that store it themselves."""
-    changes = version_changes(compare_to_history(history, source, key, tracked), key, run_time)
-    return skew_join(history, changes.select("scd_id"), "scd_id", "left_anti").unionByName(changes)
-
-
 def versions_of_extracts(extracts: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """The history that running extract after extract would build, in one pass and with ``version_no``.
 
@@ -113,6 +104,6 @@ def join_as_of(events: DataFrame, history: DataFrame, key: str, time: str, colum
     time = identifier(time)
     versions = history.select(*dict.fromkeys([key, "version_no", "valid_from", "valid_to", *columns]))
     too_early = f"version_no = 1 AND coalesce({time} < valid_from, true)"
-    joined = skew_join(events, versions, key, "inner", where=f"({_valid_at(time)}) OR ({too_early})")
+    joined = salted_join(events, versions, key, "inner", where=f"({_valid_at(time)}) OR ({too_early})")
     shown = [f"IF(valid_from <= {time}, {name}, NULL) AS {name}" for name in map(identifier, columns)]
     return joined.selectExpr(*map(identifier, events.columns), *shown)

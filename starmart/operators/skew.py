@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.sql import identifier
 from starmart.sources.scratch import materialize_measured
 
-HOT_KEY_ROWS = 500_000
+HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
-SAMPLE_HITS = 100
+SAMPLE_HITS = 20
+
+# Inputs below this size are not worth a job that looks at them first.
 SMALL_INPUT_BYTES = 8 << 20
-MAX_BROADCAST_BYTES = 128 << 20
+
+MAX_BROADCAST_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 32
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -25,7 +30,7 @@ def input_bytes(rows: DataFrame) -> int:
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """Non-null keys with too many rows for one task, estimated from a sample of the key column.
 
-    Callers use the answer only to route rows between two exact plans, so a key that is missed or
+    Callers use the answer only to route rows between exact plans, so a key that is missed or
     named wrongly costs time and never changes a result.
     """
     if input_bytes(rows) < SMALL_INPUT_BYTES:
@@ -42,14 +47,30 @@ def split_by_keys(rows: DataFrame, key: str, keys: list[Any]) -> tuple[DataFrame
     return rows.where(listed), rows.where(F.isnull(key) | ~listed)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of the rows would take in a broadcast."""
+    fixed = f"{ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L"
+    varying = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    return F.expr(" + ".join([fixed, *(f"coalesce(octet_length(STRING({identifier(name)})), 0)" for name in varying)]))
+
+
+def fits_broadcast(size_bytes: int | None) -> bool:
+    """Whether rows whose :func:`row_bytes` add up to ``size_bytes`` may be sent to every executor."""
+    return (size_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def hint_by_size(rows: DataFrame, size_bytes: int | None) -> DataFrame:
+    """Have a join broadcast ``rows`` if their measured size allows it, and shuffle them if not."""
+    return rows.hint("broadcast" if fits_broadcast(size_bytes) else "merge")
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Prepare a summary of a large table for a join back to that table.
 
     Spark assumes that an aggregate is about as large as its input, and would shuffle the large side
-    before finding out otherwise. So the summary is stored and measured first. It is broadcast only if
-    it proves small, and is joined by shuffle if not.
+    before finding out otherwise. So the summary is stored and measured first.
     """
     if input_bytes(summary) < SMALL_INPUT_BYTES:
         return summary
-    stored, size = materialize_measured(summary, bytes=F.expr("sum(octet_length(to_json(struct(*))))"))
-    return stored.hint("broadcast" if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES else "merge")
+    stored, size = materialize_measured(summary, bytes=F.sum(row_bytes(summary)))
+    return hint_by_size(stored, size["bytes"])

@@ -18,16 +18,25 @@ RUNS_SCHEMA = """
 """
 
 
+def raw_location(target: str) -> str:
+    """Where the chain keeps its raw tables."""
+    return f"{target}/raw"
+
+
 def run_daily_chain(
-    spark: SparkSession, landing_dir: str, target: str, max_bad_records: int = MAX_BAD_RECORDS
+    spark: SparkSession,
+    landing_dir: str,
+    target: str,
+    max_bad_records: int = MAX_BAD_RECORDS,
+    database: str | None = None,
 ) -> DataFrame:
     """Load each new delivery into ``<target>/raw`` and, only if it is complete, refresh the warehouse from it.
 
     After a stop, the chain goes on from the first unfinished delivery. Returns every stored table as it
     was after each run so far.
     """
-    raw = RawZone(spark, f"{target}/raw", max_bad_records)
-    warehouse = PublishedWarehouse(spark, target)
+    raw = RawZone(spark, raw_location(target), max_bad_records)
+    warehouse = PublishedWarehouse(spark, target, database)
     for delivery in raw.pending(landing_dir):
         complete = raw.ingest(delivery.feed_folders(spark), delivery.arrived_at)
         last_run = warehouse.runs.last()

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import partial
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import moment
 from starmart.operators import scd2
-from starmart.operators.dedup import COPIES, ambiguous_rows, unambiguous_rows
-from starmart.session import concurrently
+from starmart.plans.screening import Extract, Screening, StaleRunError, quarantine_table, without_extracts
 from starmart.sources.tables import Staged, Table
 
 
-class StaleRunError(ValueError):
-    """A run that has not been done is older than one that has."""
-
-
 @dataclass(frozen=True)
 class Run:
     """The account of one run. Absent keys have an open version but are not in the source."""
@@ -39,28 +31,18 @@ class Run:
 
 @dataclass(frozen=True)
 class PreparedRun:
-    """A run whose rows are written but not yet visible."""
+    """A run whose versions are written but not yet visible."""
 
     run: Run
     versions: Staged
-    set_aside: Staged
-
-
-def quarantine_table(spark: SparkSession, location: str) -> Table:
-    """Rows that a job could not use. A repeated run replaces its own rows."""
-    return Table(spark, f"{location}/quarantine", key=["run_time"])
-
-
-def rows_to_quarantine(source: DataFrame, key: str, run_time: datetime | None) -> DataFrame:
-    """The source rows without a key, and all rows of keys that contradict themselves."""
-    return ambiguous_rows(source, [key]).withColumn("run_time", moment(run_time))
 
 
 class History:
     """The versions of a source by ``key``; a change in a ``tracked`` column closes one and opens the next.
 
     A run writes only the versions it opens and closes, and they become visible in the same commit as the
-    record of the run. Identical source rows count once; unusable ones go to the quarantine.
+    record of the run. Identical source rows count once; unusable ones go to the quarantine. Repeating a
+    completed run changes nothing, and a new run that is older than the history is a :class:`StaleRunError`.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: str, tracked: Sequence[str]):
@@ -74,60 +56,70 @@ class History:
         return self.versions.read(if_absent=source_schema and f"{source_schema}, {scd2.VERSION_DDL}")
 
     def runs(self) -> list[Run]:
+        """The completed runs, oldest first."""
         return [Run(**notes) for notes in self.versions.log()]
 
-    def is_done(self, run_time: datetime) -> bool:
-        """Whether this run has completed. Raises :class:`StaleRunError` if it has not and is too old to."""
-        latest = self.versions.notes().get("run_time")
-        if latest is None or datetime.fromisoformat(latest) < run_time:
-            return False
-        if latest != run_time.isoformat() and all(run.run_time != run_time.isoformat() for run in self.runs()):
-            raise StaleRunError(f"{self.versions.location} has reached {latest} and cannot take a run at {run_time}")
-        return True
-
     def apply(self, source: DataFrame, run_time: datetime) -> None:
-        """Advance the history by one run. Repeating a completed run changes nothing."""
+        """Advance the history by one run."""
         self.commit(self.prepare(source, run_time))
 
+    def catch_up(self, extracts: DataFrame) -> None:
+        """Advance the history by one run for each ``extracted_at`` that it has not seen yet, oldest first."""
+        for prepared in self.prepare_each(extracts):
+            self.commit(prepared)
+
     def prepare(self, source: DataFrame, run_time: datetime) -> PreparedRun | None:
         """Do all the work of a run but the commit. None if the run has already completed."""
-        if self.is_done(run_time):
+        if self._has_reached(run_time) and run_time.isoformat() in (run.run_time for run in self.runs()):
             return None
-        before = self.versions.notes()
-        steps = [partial(step, source, run_time) for step in (self._stage_versions, self._stage_quarantine)]
-        (versions, seen), (set_aside, n_set_aside) = concurrently(self.versions.spark, steps)
-        keys_before = before.get("total_keys", 0)
-        run = Run(
-            run_time=run_time.isoformat(),
-            source_rows=seen["rows"] + n_set_aside,
-            rows_set_aside=n_set_aside,
-            new_keys=seen["new"],
-            changed_keys=seen["changed"],
-            unchanged_keys=seen["unchanged"],
-            absent_keys=keys_before - seen["changed"] - seen["unchanged"],
-            total_keys=keys_before + seen["new"],
-            total_versions=before.get("total_versions", 0) + seen["new"] + seen["changed"],
-        )
-        return PreparedRun(run, versions, set_aside)
+        return next(self._prepare_screened(Screening.of_one(source, self.key, run_time)))
+
+    def prepare_each(self, extracts: DataFrame) -> Iterator[PreparedRun]:
+        """:meth:`prepare` for one new extract after the other. Commit each run before asking for the next."""
+        pending = without_extracts(extracts, (run.run_time for run in self.runs()))
+        return self._prepare_screened(Screening(pending, self.key))
 
     def commit(self, prepared: PreparedRun | None) -> None:
+        """Show a prepared run to readers."""
         if prepared:
-            self.quarantine.merge(prepared.set_aside)
             self.versions.merge(prepared.versions, **asdict(prepared.run))
 
-    def _stage_versions(self, source: DataFrame, run_time: datetime) -> tuple[Staged, dict[str, Any]]:
-        usable = unambiguous_rows(source, [self.key], count_copies=True)
-        seen = Observation()
-        compared = scd2.compare_to_history(self.read(source.schema.toDDL()), usable, self.key, self.tracked).observe(
-            seen,
-            F.expr(f"coalesce(sum({COPIES}), 0) AS rows"),
-            F.expr("count_if(action = 'inserted') AS new"),
-            F.expr("count_if(action = 'changed') AS changed"),
-            F.expr("count_if(action IN ('untracked', 'unchanged')) AS unchanged"),
+    def _has_reached(self, run_time: datetime) -> bool:
+        latest = self.versions.notes().get("run_time")
+        return latest is not None and datetime.fromisoformat(latest) >= run_time
+
+    def _prepare_screened(self, screening: Screening) -> Iterator[PreparedRun]:
+        if not screening.extracts:
+            return
+        oldest = screening.extracts[0].time
+        if self._has_reached(oldest):
+            raise StaleRunError(f"{self.versions.location} already holds a later run than {oldest}")
+        self.quarantine.merge(screening.set_aside())
+        yield from map(self._prepare_run, screening.extracts)
+
+    def _prepare_run(self, extract: Extract) -> PreparedRun:
+        history = self.read(extract.rows.schema.toDDL())
+        if extract.is_small:
+            # Only the versions of the extract's keys are shuffled, however large the history is.
+            history = history.join(F.broadcast(extract.rows.select(self.key)), self.key, "left_semi")
+        compared = scd2.compare_to_history(history, extract.rows, self.key, self.tracked)
+        versions = self.versions.stage(
+            scd2.version_changes(compared, self.key, extract.time),
+            opened=F.count_if(F.isnull("valid_to")),
+            closed=F.count("valid_to"),
         )
-        return self.versions.stage(scd2.version_changes(compared, self.key, run_time)), seen.get
-
-    def _stage_quarantine(self, source: DataFrame, run_time: datetime) -> tuple[Staged, int]:
-        seen = Observation()
-        rows = rows_to_quarantine(source, self.key, run_time).observe(seen, F.expr("count(*) AS rows"))
-        return self.quarantine.stage(rows), seen.get["rows"]
+        opened, closed = versions.metrics["opened"], versions.metrics["closed"]
+        before = self.versions.notes()
+        total_keys = before.get("total_keys", 0) + opened - closed
+        run = Run(
+            run_time=extract.time.isoformat(),
+            source_rows=extract.source_rows,
+            rows_set_aside=extract.rows_set_aside,
+            new_keys=opened - closed,
+            changed_keys=closed,
+            unchanged_keys=extract.usable_keys - opened,
+            absent_keys=total_keys - extract.usable_keys,
+            total_keys=total_keys,
+            total_versions=before.get("total_versions", 0) + opened,
+        )
+        return PreparedRun(run, versions)

@@ -6,9 +6,6 @@ jobs can be started again with all extracts after a stop.
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,27 +14,17 @@ from starmart.functions.dates import moment
 from starmart.models.marts import ITEM_FACT_COLUMNS, ORDER_ATTRIBUTES, order_attributes
 from starmart.models.staging import stage_order_items, stage_orders
 from starmart.operators.dedup import unambiguous_rows
-from starmart.operators.joins import skew_join
-from starmart.plans.history import StaleRunError, quarantine_table, rows_to_quarantine
-from starmart.session import concurrently
-from starmart.sources.extracts import each_extract, read_order_extracts
+from starmart.operators.joins import salted_join, skew_join
+from starmart.operators.skew import hint_by_size
+from starmart.plans.screening import Extract, Screening, StaleRunError, quarantine_table, without_extracts
+from starmart.sources.extracts import read_order_extracts
 from starmart.sources.feeds import ORDER_COLUMNS, read_raw
 from starmart.sources.scratch import new_scratch
 from starmart.sources.tables import Table
 
 
-def _is_newest(table: Table, extracted_at: datetime) -> bool:
-    newest = table.notes().get("newest")
-    return newest is None or datetime.fromisoformat(newest) < extracted_at
-
-
-def _was_merged(table: Table, extracted_at: datetime) -> bool:
-    return any(notes.get("extracted_at") == extracted_at.isoformat() for notes in table.log())
-
-
-def _progress(table: Table, extracted_at: datetime) -> dict[str, str]:
-    time = extracted_at.isoformat()
-    return {"extracted_at": time, "newest": max(time, table.notes().get("newest", time))}
+def _merged_times(table: Table) -> list[str]:
+    return [notes["extracted_at"] for notes in table.log() if notes]
 
 
 class CurrentOrders:
@@ -50,28 +37,22 @@ class CurrentOrders:
     def start(self, orders: DataFrame) -> None:
         """Write the starting table from a full export, unless there is one."""
         if not self.table.exists():
-            source = orders.select(ORDER_COLUMNS)
-            self._store(self._usable(source, None), rows_to_quarantine(source, "order_id", None))
-
-    def merge(self, extract: DataFrame, extracted_at: datetime) -> None:
-        """Upsert an extract's orders, except those that a later extract has already supplied."""
-        source = extract.select(ORDER_COLUMNS)
-        rows = self._usable(source, extracted_at)
-        if not _is_newest(self.table, extracted_at):
-            if _was_merged(self.table, extracted_at):
-                return
-            fresher = self.table.read().where(F.col("last_extracted_at") > moment(extracted_at))
-            rows = rows.join(fresher, "order_id", "left_anti")
-        self._store(rows, rows_to_quarantine(source, "order_id", extracted_at), **_progress(self.table, extracted_at))
-
-    @staticmethod
-    def _usable(source: DataFrame, extracted_at: datetime | None) -> DataFrame:
-        return unambiguous_rows(source, ["order_id"]).withColumn("last_extracted_at", moment(extracted_at))
-
-    def _store(self, rows: DataFrame, set_aside: DataFrame, **notes: str) -> None:
-        writes = [partial(self.table.stage, rows), partial(self.quarantine.merge, set_aside)]
-        staged, _ = concurrently(self.table.spark, writes)
-        self.table.merge(staged, **notes)
+            screening = Screening.of_one(orders.select(ORDER_COLUMNS), "order_id", None)
+            self.quarantine.merge(screening.set_aside())
+            self.table.replace(screening.extracts[0].rows.withColumn("last_extracted_at", moment(None)))
+
+    def merge(self, extracts: DataFrame) -> None:
+        """Upsert the orders of each new extract, except those that a later extract has already supplied."""
+        merged = _merged_times(self.table)
+        screening = Screening(without_extracts(extracts, merged), "order_id")
+        if screening.extracts:
+            self.quarantine.merge(screening.set_aside())
+        for extract in screening.extracts:
+            rows = extract.rows.withColumn("last_extracted_at", moment(extract.time))
+            if extract.time.isoformat() < max(merged, default=""):
+                fresher = self.table.read().where(F.col("last_extracted_at") > moment(extract.time))
+                rows = rows.join(fresher, "order_id", "left_anti")
+            self.table.merge(rows, extracted_at=extract.time.isoformat())
 
 
 class IncrementalItemFact:
@@ -81,26 +62,41 @@ class IncrementalItemFact:
         self.table = Table(spark, location, key=["order_id"])
 
     def start(self, items: DataFrame, orders: DataFrame) -> None:
-        """Write the fact once from the raw tables, unless there is one."""
+        """Write the fact once from the raw tables, unless there is one.
+
+        Each file is in date order, so that a merge can skip the days that it does not touch.
+        """
         if not self.table.exists():
-            fact = skew_join(stage_order_items(items), self._attributes(orders), "order_id")
-            self.table.replace(fact.select(ITEM_FACT_COLUMNS))
-
-    def merge(self, extract: DataFrame, extracted_at: datetime) -> None:
-        """Rewrite the items of those orders whose attributes the extract changes or supplies at last."""
-        if not _is_newest(self.table, extracted_at):
-            if _was_merged(self.table, extracted_at):
-                return
-            raise StaleRunError(f"{self.table.location} already holds a later extract than {extracted_at}")
+            attributes = order_attributes(stage_orders(unambiguous_rows(orders.select(ORDER_COLUMNS), "order_id")))
+            fact = salted_join(stage_order_items(items), attributes, "order_id").select(ITEM_FACT_COLUMNS)
+            self.table.replace(fact.sortWithinPartitions("order_date"))
+
+    def merge(self, extracts: DataFrame) -> None:
+        """For each new extract, rewrite the items of the orders whose attributes it changes or supplies at last."""
+        merged = _merged_times(self.table)
+        for extract in Screening(without_extracts(extracts, merged), "order_id").extracts:
+            if extract.time.isoformat() < max(merged, default=""):
+                raise StaleRunError(f"{self.table.location} already holds a later extract than {extract.time}")
+            self.table.merge(self._updated_items(extract), extracted_at=extract.time.isoformat())
+
+    def _updated_items(self, extract: Extract) -> DataFrame:
         attributes = f"struct({', '.join(ORDER_ATTRIBUTES)})"
-        latest = self._attributes(extract).selectExpr("order_id", f"{attributes} AS latest")
-        outdated = skew_join(self.table.read(), latest, "order_id", "inner", where=f"{attributes} != latest")
-        updated = [f"latest.{name}" if name in ORDER_ATTRIBUTES else name for name in ITEM_FACT_COLUMNS]
-        self.table.merge(outdated.selectExpr(*updated), **_progress(self.table, extracted_at))
+        latest = order_attributes(stage_orders(extract.rows)).selectExpr("order_id", f"{attributes} AS latest")
+        stored = self.table.read() if extract.is_small else self._items_of_same_days(extract.rows)
+        outdated = skew_join(
+            stored, hint_by_size(latest, extract.usable_bytes), "order_id", "inner", where=f"{attributes} != latest"
+        )
+        return outdated.select(*(f"latest.{name}" if name in ORDER_ATTRIBUTES else name for name in ITEM_FACT_COLUMNS))
+
+    def _items_of_same_days(self, orders: DataFrame) -> DataFrame:
+        """The stored items without a date, and those of the days on which ``orders`` are stored.
 
-    @staticmethod
-    def _attributes(orders: DataFrame) -> DataFrame:
-        return order_attributes(stage_orders(unambiguous_rows(orders.select(ORDER_COLUMNS), ["order_id"])))
+        An extract covers a few weeks. Finding them takes only ids and dates, and spares all other rows a shuffle.
+        """
+        stored = self.table.read()
+        places = stored.select("order_id", "order_date").distinct().join(orders, "order_id", "left_semi")
+        days = places.agg(F.collect_set("order_date")).first()[0]
+        return stored.where(F.col("order_date").isin(days) | F.isnull("order_date"))
 
 
 @query
@@ -108,8 +104,7 @@ def orders_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     """Keep a current orders table by merging each daily extract into the raw orders."""
     orders = CurrentOrders(spark, target or new_scratch(spark))
     orders.start(read_raw(spark, data_dir, "orders"))
-    for extracted_at, extract in each_extract(read_order_extracts(spark, data_dir)):
-        orders.merge(extract, extracted_at)
+    orders.merge(read_order_extracts(spark, data_dir))
     return orders.table.read()
 
 
@@ -118,6 +113,5 @@ def fct_pedidos_incremental(spark: SparkSession, data_dir: str, target: str | No
     """Keep the item fact current as orders change or arrive late, without rebuilding it."""
     fact = IncrementalItemFact(spark, target or new_scratch(spark))
     fact.start(read_raw(spark, data_dir, "order_items"), read_raw(spark, data_dir, "orders"))
-    for extracted_at, extract in each_extract(read_order_extracts(spark, data_dir)):
-        fact.merge(extract, extracted_at)
+    fact.merge(read_order_extracts(spark, data_dir))
     return fact.table.read()

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import query
 from starmart.models.staging import stage_translation
-from starmart.plans.history import StaleRunError
+from starmart.plans.screening import StaleRunError
 from starmart.session import concurrently
 from starmart.sources import landing
-from starmart.sources.csv_lines import read_lines
-from starmart.sources.csv_loader import MAX_BAD_RECORDS, LoadResult, last_load, load_lines, read_loaded
-from starmart.sources.csv_records import well_formed_rows
+from starmart.sources.csv_fields import well_formed_rows
+from starmart.sources.csv_loader import MAX_BAD_RECORDS, LoadResult, last_load, load_files, read_loaded
+from starmart.sources.csv_records import read_files
 from starmart.sources.feeds import FEEDS, ORDER_COLUMNS
 from starmart.sources.journal import Journal, entries_frame
 from starmart.sources.scratch import new_scratch
@@ -55,7 +55,8 @@ class RawZone:
             return present
         if present and datetime.fromisoformat(present.loaded_at) > run_time:
             raise StaleRunError(f"{table.location} already holds a later load than {run_time}")
-        return load_lines(read_lines(self.spark, path), FEEDS[feed], table, run_time, self.max_bad_records)
+        files = read_files(self.spark, path, FEEDS[feed].record_start)
+        return load_files(files, FEEDS[feed], table, run_time, self.max_bad_records)
 
     def ingest(self, manifest: Manifest, run_time: datetime) -> bool:
         """Load one delivery, given as the files or folders of each feed. Returns whether it is complete.
@@ -150,7 +151,8 @@ def csv_load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan_restored_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    rows = well_formed_rows(read_lines(spark, landing.restore_landing(spark, data_dir, [feed])), FEEDS[feed])
+    files = read_files(spark, landing.restore_landing(spark, data_dir, [feed]), FEEDS[feed].record_start)
+    rows = well_formed_rows(files, FEEDS[feed])
     return rows.selectExpr(f"{landing.arrival_of('file')} AS arrived_at", "*")
 
 
@@ -163,5 +165,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def csv_positional_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all delivered translation files under positional column names, and name the columns in staging."""
-    return stage_translation(_scan_restored_files(spark, data_dir, "product_category_translation"), keep=["arrived_at"])
+    """Load all delivered translation files under positional column names, and name the columns in staging."""
+    raw = Table(spark, new_scratch(spark))
+    raw.replace(_scan_restored_files(spark, data_dir, "product_category_translation"))
+    return stage_translation(raw.read(), keep=["arrived_at"])

@@ -37,10 +37,14 @@ SUMMARY_SCHEMA = """
 
 
 class PublishedWarehouse:
-    """A target folder with the ``marts`` and ``snapshots`` namespaces and a journal of completed ``runs``."""
+    """A target folder with the ``marts`` and ``snapshots`` namespaces and a journal of completed ``runs``.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Given a catalog ``database``, every refresh also publishes the marts there.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
+        self.database = database
         self.marts = {name: Table(spark, f"{location}/marts/{name}") for name in MARTS}
         self.history = order_history(spark, f"{location}/snapshots/{ORDER_HISTORY}")
         self.runs = Journal(spark, f"{location}/runs")
@@ -70,6 +74,8 @@ class PublishedWarehouse:
         prepared, *staged = concurrently(self.spark, [advance_history, *(partial(stage_mart, name) for name in MARTS)])
         for name, rows in zip(MARTS, staged, strict=True):
             self.marts[name].replace(rows, run_time=run_time.isoformat())
+            if self.database:
+                self.marts[name].register(self.database, name)
         self.history.commit(prepared)
 
         published = {**{name: self.spark.table(name) for name in STAGING_VIEWS}, **self.tables()}

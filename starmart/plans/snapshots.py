@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
+from starmart.functions.dates import moment
 from starmart.operators import scd2
 from starmart.operators.dedup import unambiguous_rows
 from starmart.plans.history import History
+from starmart.plans.screening import Screening, without_extracts
+from starmart.sources.csv_fields import judge_records, typed_columns
 from starmart.sources.csv_loader import MAX_BAD_RECORDS
-from starmart.sources.csv_records import judge_records, typed_columns
-from starmart.sources.extracts import EXTRACTED_AT, each_extract, read_order_extracts
+from starmart.sources.extracts import EXTRACTED_AT, extract_times, read_order_extracts
 from starmart.sources.feeds import FEEDS, ORDER_COLUMNS, read_raw
 from starmart.sources.journal import entries_frame
-from starmart.sources.landing import archived_lines
+from starmart.sources.landing import archived_files
 from starmart.sources.scratch import materialize, new_scratch
 
 TRACKED_ORDER_COLUMNS = ["order_status", "order_delivered_customer_date"]
@@ -26,6 +28,7 @@ FIRST_RUN_TIME = datetime(2024, 12, 3, 4)
 
 
 def order_history(spark: SparkSession, location: str) -> History:
+    """The history of order status and delivery time that is stored at ``location``."""
     return History(spark, location, "order_id", TRACKED_ORDER_COLUMNS)
 
 
@@ -36,12 +39,6 @@ def snapshot_orders(source: DataFrame, location: str, run_time: datetime) -> His
     return history
 
 
-def catch_up(history: History, extracts: DataFrame) -> None:
-    """Run every extract that the history has not seen yet, oldest first."""
-    for run_time, source in each_extract(extracts):
-        history.apply(source, run_time)
-
-
 def run_accounts(history: History) -> DataFrame:
     """One row per completed run of an order history, from its stored record."""
     counts = {
@@ -67,12 +64,13 @@ def scd2_initial(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest extract into a history of all raw orders, and tell what that did to each order."""
     raw_orders = read_raw(spark, data_dir, "orders").select(ORDER_COLUMNS)
-    extracts = list(each_extract(read_order_extracts(spark, data_dir)))
-    run_time, extract = extracts[-1] if extracts else (FIRST_RUN_TIME, raw_orders.limit(0))
+    extracts = read_order_extracts(spark, data_dir)
+    run_time = max(extract_times(extracts), default=FIRST_RUN_TIME)
+    extract = extracts.where(F.col(EXTRACTED_AT) == moment(run_time)).drop(EXTRACTED_AT)
 
     history = snapshot_orders(raw_orders, new_scratch(spark), min(FIRST_RUN_TIME, run_time - datetime.resolution))
     compared = scd2.compare_to_history(
-        history.read(), unambiguous_rows(extract, ["order_id"]), "order_id", TRACKED_ORDER_COLUMNS
+        history.read(), unambiguous_rows(extract, "order_id"), "order_id", TRACKED_ORDER_COLUMNS
     )
     history.apply(extract, run_time)
 
@@ -94,26 +92,34 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_order_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the type-2 history of order status and delivery time, with one stored run per daily extract."""
     history = order_history(spark, target or new_scratch(spark))
-    catch_up(history, read_order_extracts(spark, data_dir))
+    history.catch_up(read_order_extracts(spark, data_dir))
     return history.read(FEEDS["orders"].ddl)
 
 
+@query
+def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract rows that no history or upsert can use, with the reason, to send back to the source's owners."""
+    return Screening(read_order_extracts(spark, data_dir), "order_id").set_aside()
+
+
 @query
 def snapshot_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the history job between writing and committing a run, restart it, account for all runs."""
+    """A recovery drill: stop the history job halfway, restart it, and account for all its runs.
+
+    The stop falls between the writing and the commit of a run, where it leaves the most behind.
+    """
     location = new_scratch(spark)
-    runs = list(each_extract(read_order_extracts(spark, data_dir)))
+    extracts = read_order_extracts(spark, data_dir)
+    halfway = len(extract_times(extracts)) // 2
 
     stopped = order_history(spark, location)
-    for number, (run_time, source) in enumerate(runs):
-        prepared = stopped.prepare(source, run_time)
-        if number == len(runs) // 2:
+    for number, prepared in enumerate(stopped.prepare_each(extracts)):
+        if number == halfway:
             break
         stopped.commit(prepared)
 
     restarted = order_history(spark, location)
-    for run_time, source in runs:
-        restarted.apply(source, run_time)
+    restarted.catch_up(extracts)
     return run_accounts(restarted)
 
 
@@ -122,7 +128,7 @@ def product_history(spark: SparkSession, data_dir: str, target: str | None = Non
     """Build the type-2 history of product category and weight, with one stored run per loadable delivery."""
     products = FEEDS["products"]
     records = materialize(
-        judge_records(archived_lines(spark, data_dir, ["products"]), products).selectExpr(
+        judge_records(archived_files(spark, data_dir, ["products"]), products).selectExpr(
             f"arrived_at AS {EXTRACTED_AT}", "file_no", "reason", *typed_columns(products)
         )
     )
@@ -130,8 +136,7 @@ def product_history(spark: SparkSession, data_dir: str, target: str | None = Non
     failed = faults.where(f"count > {MAX_BAD_RECORDS}").select(F.collect_set(EXTRACTED_AT)).first()[0]
 
     history = History(spark, target or new_scratch(spark), "product_id", TRACKED_PRODUCT_COLUMNS)
-    for run_time, source in each_extract(records.where("reason IS NULL").select(*products.names, EXTRACTED_AT)):
-        if run_time not in failed:
-            history.apply(source, run_time)
+    loadable = without_extracts(records.where("reason IS NULL"), (time.isoformat() for time in failed))
+    history.catch_up(loadable.select(*products.names, EXTRACTED_AT))
     versions = history.read(products.ddl)
     return versions.select("product_id", *TRACKED_PRODUCT_COLUMNS, "product_photos_qty", "valid_from", "valid_to")

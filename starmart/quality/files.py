@@ -6,27 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
-from starmart.functions.sql import text_literal
+from starmart.functions.sql import text_array
 from starmart.operators.joins import skew_join, union_all
 from starmart.operators.ranking import top_per_group
 from starmart.operators.skew import broadcast_if_small
+from starmart.sources.csv_fields import judge_records, value_digest
 from starmart.sources.csv_format import CsvFormat
 from starmart.sources.csv_inference import infer_file_columns
 from starmart.sources.csv_loader import ERRORS_SHOWN, MAX_BAD_RECORDS
-from starmart.sources.csv_records import judge_records, split_records, typed_values
 from starmart.sources.feeds import FEEDS
 from starmart.sources.landing import ARCHIVE_FILE_KEY as FILE
-from starmart.sources.landing import archived_lines
+from starmart.sources.landing import archived_files, formats_of_archive
 from starmart.sources.scratch import materialize, new_scratch
 from starmart.sources.tables import Table
 
-FORMAT_OF_FILES = {f"feed = '{feed}'": csv_format for feed, csv_format in FEEDS.items()}
+FORMAT_OF_FILES = formats_of_archive()
+MIN_NULL_SHIFT = 0.1
+
+_EXPECTED_COLUMNS = (
+    "CASE " + " ".join(f"WHEN {files} THEN {text_array(own.names)}" for files, own in FORMAT_OF_FILES.items()) + " END"
+)
 
 
 @query
 def csv_bad_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine every malformed record with its place and reason, so that nothing is dropped silently."""
-    malformed = judge_records(archived_lines(spark, data_dir), FORMAT_OF_FILES).where("reason IS NOT NULL")
+    malformed = judge_records(archived_files(spark, data_dir), FORMAT_OF_FILES).where("reason IS NOT NULL")
     quarantine = Table(spark, target or new_scratch(spark))
     quarantine.replace(malformed.select(*FILE, "line_no", "reason", "record_text"))
     return quarantine.read()
@@ -35,16 +40,16 @@ def csv_bad_records(spark: SparkSession, data_dir: str, target: str | None = Non
 @query
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, how many records are usable, how many are not, and its first errors."""
-    lines = archived_lines(spark, data_dir)
+    files = archived_files(spark, data_dir)
     # A file's well-formed records fold into one row, while each malformed one keeps its place.
     tallies = materialize(
-        judge_records(lines, FORMAT_OF_FILES)
+        judge_records(files, FORMAT_OF_FILES)
         .groupBy(*FILE, "reason", F.expr("IF(reason IS NULL, NULL, line_no) AS line_no"))
         .agg(F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS bad"))
     )
     first_errors = top_per_group(tallies.where("reason IS NOT NULL"), FILE, "line_no", ERRORS_SHOWN)
     findings = [
-        lines.headers.selectExpr(*FILE, "0L AS good", "0L AS bad"),
+        files.headers.selectExpr(*FILE, "0L AS good", "0L AS bad"),
         tallies.select(*FILE, "good", "bad"),
         first_errors.selectExpr(*FILE, "struct(line_no, line_no || ':' || reason AS text) AS error"),
     ]
@@ -63,17 +68,14 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of each delivered file, from its content alone."""
-    lines = archived_lines(spark, data_dir)
-    record_starts = {files: csv_format.record_start for files, csv_format in FORMAT_OF_FILES.items()}
-    return infer_file_columns(lines, split_records(lines, record_starts))
+    return infer_file_columns(archived_files(spark, data_dir))
 
 
 @query
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, the columns that it lacks, adds or reorders compared with what staging expects."""
-    expected = {feed: own.names for feed, own in FEEDS.items() if not own.by_position}
-    names = " ".join(f"WHEN '{feed}' THEN array({', '.join(map(text_literal, own))})" for feed, own in expected.items())
-    headers = archived_lines(spark, data_dir, expected).headers.selectExpr("*", f"CASE feed {names} END AS expected")
+    named_feeds = [feed for feed, csv_format in FEEDS.items() if not csv_format.by_position]
+    headers = archived_files(spark, data_dir, named_feeds).headers.selectExpr("*", f"{_EXPECTED_COLUMNS} AS expected")
 
     def only_in(these: str, those: str) -> str:
         lacking = f"array_except({these}, {those})"
@@ -90,32 +92,45 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ).selectExpr("*", "missing_columns IS NOT NULL AS breaks_staging")
 
 
-def _row_digest(csv_format: CsvFormat) -> str:
-    """SQL for a SHA-256 of a record's typed values. Adding zero turns -0.0 into 0.0."""
-    values = [
-        f"STRING({value}{' + 0' if csv_format.columns[name] == 'double' else ''})"
-        for name, value in typed_values(csv_format).items()
-    ]
-    return f"unhex(sha2(to_json(array({', '.join(values)})), 256))"
+@query
+def csv_null_drift(spark: SparkSession, data_dir: str, min_shift: float = MIN_NULL_SHIFT) -> DataFrame:
+    """Each column's share of nulls in each delivery, and whether it has jumped since the feed's delivery before.
+
+    An export that stops filling a column is well-formed, so neither the budget nor the header would show it.
+    """
+    records = judge_records(archived_files(spark, data_dir), FORMAT_OF_FILES).where("reason IS NULL")
+    places = range(max(len(csv_format.columns) for csv_format in FEEDS.values()))
+    nulls = F.array(*(F.count_if(F.expr(f"coalesce(texts[{place}], '') = ''")) for place in places))
+    loads = records.groupBy("feed", "arrived_at").agg(F.count("*").alias("n_records"), nulls.alias("nulls"))
+    before = "lag(null_share) OVER (PARTITION BY feed, column_name ORDER BY arrived_at)"
+    return (
+        loads.selectExpr("*", f"posexplode({_EXPECTED_COLUMNS}) AS (place, column_name)")
+        .selectExpr("feed", "column_name", "arrived_at", "n_records", "nulls[place] / n_records AS null_share")
+        .selectExpr("*", f"{before} AS previous_null_share")
+        .selectExpr("*", f"coalesce(abs(null_share - previous_null_share) >= {min_shift!r}D, false) AS drifted")
+    )
 
 
 @query
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each full reload of a feed keeps, adds and removes compared with the load before it."""
-    lines = archived_lines(spark, data_dir)
+    """How many rows each full reload of a feed keeps, adds and removes compared with the load before it.
+
+    Rows are counted by digest, so only 32 bytes of each are shuffled. Each count then stands once as
+    ``now`` in its own load and once as ``before`` in the next.
+    """
+    files = archived_files(spark, data_dir)
     load = ["feed", "arrived_at"]
-    digest = " ".join(f"WHEN {files} THEN {_row_digest(own)}" for files, own in FORMAT_OF_FILES.items())
     counts = materialize(
-        judge_records(lines, FORMAT_OF_FILES)
-        .selectExpr(
+        judge_records(files, FORMAT_OF_FILES)
+        .select(
             *load,
-            f"CASE WHEN reason IS NOT NULL THEN NULL {digest} END AS digest",
-            "IF(reason IS NULL, NULL, file_no) AS malformed_in",
+            F.when(F.isnull("reason"), value_digest()).alias("digest"),
+            F.when(F.isnotnull("reason"), F.col("file_no")).alias("malformed_in"),
         )
         .groupBy(*load, "digest", "malformed_in")
         .count()
     )
-    faults = union_all([lines.headers.selectExpr(*load, "0L AS count"), counts.where("malformed_in IS NOT NULL")])
+    faults = union_all([files.headers.selectExpr(*load, "0L AS count"), counts.where("malformed_in IS NOT NULL")])
     in_time = "OVER (PARTITION BY feed ORDER BY arrived_at)"
     loads = broadcast_if_small(
         faults.groupBy(load)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.catalog import query
 from starmart.models.warehouse import Warehouse
@@ -35,6 +36,17 @@ WAREHOUSE_CHECKS = [
     checks.accepted_range("fct_pagamentos", "payment_value", min_value=0),
 ]
 
+# The codes that the source system is meant to use. Reports compare them exactly, so any other spelling goes astray.
+ORDER_STATUSES = ("created", "approved", "invoiced", "processing", "shipped", "delivered", "canceled", "unavailable")
+PAYMENT_TYPES = ("credit_card", "debit_card", "bank_slip", "transfer", "voucher")
+REVIEW_SCORES = (1, 2, 3, 4, 5)
+
+CODE_CHECKS = [
+    checks.accepted_values("stg_orders", "order_status", ORDER_STATUSES),
+    checks.accepted_values("stg_order_payments", "payment_type", PAYMENT_TYPES),
+    checks.accepted_values("stg_order_reviews", "review_score", REVIEW_SCORES),
+]
+
 # The column that numbers each fact's rows within an order.
 SEQUENCE_COLUMNS = {"fct_pedidos": "order_item_id", "fct_pagamentos": "payment_sequential"}
 
@@ -43,17 +55,18 @@ def _checks_named(name: str) -> list[checks.Check]:
     return [check for check in WAREHOUSE_CHECKS if check.name == name]
 
 
+def _labelled(check: checks.Check, tables: checks.Tables, *columns: str) -> DataFrame:
+    """The given columns of a check's violations, after the names of its table and column."""
+    labels = [f"'{check.table}' AS table_name", f"'{check.columns[0]}' AS column_name"]
+    return check.violations(tables).selectExpr(*labels, *columns)
+
+
 def _failing_fact_rows(tables: checks.Tables, fact_checks: Iterable[checks.Check], value_name: str) -> DataFrame:
-    return union_all(
-        check.violations(tables).selectExpr(
-            f"'{check.table}' AS table_name",
-            f"'{check.columns[0]}' AS column_name",
-            "order_id",
-            f"{SEQUENCE_COLUMNS[check.table]} AS sequence_no",
-            f"{check.columns[0]} AS {value_name}",
-        )
-        for check in fact_checks
-    )
+    def listing(check: checks.Check) -> DataFrame:
+        sequence_no = f"{SEQUENCE_COLUMNS[check.table]} AS sequence_no"
+        return _labelled(check, tables, "order_id", sequence_no, f"{check.columns[0]} AS {value_name}")
+
+    return union_all(map(listing, fact_checks))
 
 
 @query
@@ -74,12 +87,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once in the staged orders or in a keyed dimension."""
     warehouse = Warehouse.at(spark, data_dir)
     return union_all(
-        check.violations(warehouse).selectExpr(
-            f"'{check.table}' AS table_name",
-            f"'{check.columns[0]}' AS column_name",
-            f"{check.columns[0]} AS id_value",
-            "occurrences",
-        )
+        _labelled(check, warehouse, f"{check.columns[0]} AS id_value", "occurrences")
         for check in _checks_named("unique")
     )
 
@@ -108,6 +116,14 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return _failing_fact_rows(Warehouse.at(spark, data_dir), _checks_named("accepted_range"), "bad_value")
 
 
+@query
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order statuses, payment types and review scores that are not among the known ones, with their row counts."""
+    warehouse = Warehouse.at(spark, data_dir)
+    strays = union_all(_labelled(check, warehouse, f"STRING({check.columns[0]}) AS bad_value") for check in CODE_CHECKS)
+    return strays.groupBy(strays.columns).agg(F.count("*").alias("n_rows"))
+
+
 @query
 def check_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are recorded as delivered on a day before their purchase."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.catalog import query
 from starmart.functions.dates import calendar_days_between, hours_between, month_of
 from starmart.models.warehouse import Warehouse
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import salted_join
 
 # Each step of an order: how it is counted, how its duration is named, and the timestamp that ends it.
 FUNNEL_STEPS = [
@@ -43,11 +43,11 @@ def route_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.at(spark, data_dir)
     orders = warehouse.orders_with_customer(["delivery_days", "is_late_delivery"], ["customer_state"])
-    shipments = warehouse["stg_order_items"].select("order_id", "seller_id").dropna().distinct()
-    shipments = skew_join(shipments, warehouse.sellers("seller_state"), "seller_id")
+    items = warehouse["stg_order_items"].select("order_id", "seller_id").dropna()
+    shipments = salted_join(items.distinct(), warehouse.sellers("seller_state"), "seller_id", sample=items)
     route = "PARTITION BY seller_state, customer_state"
     histogram = (
-        skew_join(shipments, orders.where("delivery_days IS NOT NULL"), "order_id", "inner")
+        salted_join(shipments, orders.where("delivery_days IS NOT NULL"), "order_id", "inner", sample=items)
         .groupBy("seller_state", "customer_state", "delivery_days")
         .agg(F.expr("count(*) AS n"), F.expr("count_if(is_late_delivery) AS late"))
         .selectExpr("*", f"sum(n) OVER ({route} ORDER BY delivery_days) AS through", f"sum(n) OVER ({route}) AS total")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
-from starmart.models.shipping import with_distance
+from starmart.models.shipping import Shipping, shipping_km
 from starmart.models.warehouse import Warehouse
 from starmart.operators.frequent import approx_top_values
-from starmart.operators.joins import skew_join, union_all
+from starmart.operators.joins import salted_join, union_all
 from starmart.operators.kmeans import Centre, weighted_kmeans
 from starmart.operators.nearest import nearest_sites
 from starmart.sources.journal import entries_frame
@@ -31,8 +31,9 @@ def _populated_areas(warehouse: Warehouse, **parties: DataFrame) -> DataFrame:
 def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight and delivery time by the distance between seller and customer; null where that is unknown."""
     warehouse = Warehouse.at(spark, data_dir)
-    orders = warehouse.orders_with_customer(["delivery_days"], ["customer_zip_code_prefix"])
-    routes = with_distance(warehouse, skew_join(warehouse["stg_order_items"], orders, "order_id"))
+    shipping = Shipping(warehouse)
+    items = salted_join(warehouse["stg_order_items"], shipping.destinations(["delivery_days"]), "order_id")
+    routes = shipping.with_origin(items).withColumn("km", shipping_km())
     return routes.groupBy(F.expr(f"floor(km / {BAND_KM}) * {BAND_KM} AS band_km")).agg(
         F.expr("count(*) AS n_items"),
         F.expr("avg(km) AS avg_km"),

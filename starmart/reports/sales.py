@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from starmart.catalog import query
 from starmart.functions import dates
 from starmart.functions.money import cents, sum_or_zero
+from starmart.models.marts import ITEM_FACT_COLUMNS, order_attributes
 from starmart.models.order_totals import fact_totals, order_copies
 from starmart.models.warehouse import Warehouse
 from starmart.operators.frequent import approx_top_values
-from starmart.operators.joins import join_dimensions, skew_join
+from starmart.operators.joins import many_to_many_left_join, salted_join
 from starmart.operators.ranking import top_per_group
 
+# The attributes that the star join takes from each dimension.
+STAR_CUSTOMER = ("customer_unique_id", "customer_city", "customer_state")
+STAR_PRODUCT = ("product_category_name_english", "product_weight_g")
+STAR_SELLER = ("seller_city", "seller_state")
+
 PERIODS = ("month", "quarter", "year")
 TRAILING_DAYS = 7
 
@@ -22,23 +28,24 @@ TRAILING_DAYS = 7
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fact with its customer, product, seller and calendar attributes, and not one row more or less.
 
-    The calendar attributes follow from the date, so they are computed rather than looked up.
+    Customers are looked up once per order rather than once per item. The calendar attributes follow from
+    the date, so they are computed rather than looked up.
     """
     warehouse = Warehouse.at(spark, data_dir)
-    dimensions = {
-        "customer_id": warehouse.customers("customer_unique_id", "customer_city", "customer_state"),
-        "product_id": warehouse.products("product_category_name_english", "product_weight_g"),
-        "seller_id": warehouse.sellers("seller_city", "seller_state"),
-    }
+    items, orders = warehouse["stg_order_items"], warehouse["stg_orders"]
+    with_customer = salted_join(order_attributes(orders), warehouse.customers(*STAR_CUSTOMER), "customer_id")
+    star = many_to_many_left_join(items, with_customer, "order_id", sample=orders)
+    star = salted_join(star, warehouse.products(*STAR_PRODUCT), "product_id", sample=items)
+    star = salted_join(star, warehouse.sellers(*STAR_SELLER), "seller_id", sample=items)
     calendar = {**dates.date_parts("order_date", "year", "month"), "is_weekend": dates.is_weekend("order_date")}
-    return join_dimensions(warehouse["fct_pedidos"], dimensions).withColumns(calendar)
+    return star.select(*ITEM_FACT_COLUMNS, *STAR_CUSTOMER, *STAR_PRODUCT, *STAR_SELLER).withColumns(calendar)
 
 
 @query
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, orders, revenue and late items by purchase month and English product category."""
     warehouse = Warehouse.at(spark, data_dir)
-    items = skew_join(warehouse["stg_order_items"], warehouse.product_categories(), "product_id")
+    items = salted_join(warehouse["stg_order_items"], warehouse.product_categories(), "product_id")
     orders = order_copies(warehouse["stg_orders"], **dates.date_parts("order_purchase_timestamp", "year", "month"))
     return (
         fact_totals(items, orders, by=["category"], revenue="total_item_value")
@@ -88,7 +95,7 @@ def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.at(spark, data_dir)
     orders = order_copies(
-        skew_join(warehouse["stg_orders"], warehouse.customers("customer_state"), "customer_id"),
+        salted_join(warehouse["stg_orders"], warehouse.customers("customer_state"), "customer_id"),
         month=dates.month_of("order_purchase_timestamp"),
         state=F.col("customer_state"),
     ).selectExpr("*", "IF(count(*) OVER (PARTITION BY order_id) > 1, order_id, NULL) AS scattered_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.catalog import query
 from starmart.functions.money import cents, sum_or_zero
 from starmart.models.warehouse import Warehouse
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import salted_join
 from starmart.operators.ranking import running_totals
 
 # A seller is in the first class whose percentage of all sales the sellers before it have not reached.
@@ -50,7 +50,7 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(reviews, "order_id", "full")
     )
     per_order = (
-        skew_join(warehouse["stg_order_items"].where("seller_id IS NOT NULL"), outcomes, "order_id")
+        salted_join(warehouse["stg_order_items"].where("seller_id IS NOT NULL"), outcomes, "order_id")
         .groupBy("seller_id", "order_id", "delivered", "is_late_delivery", "n_reviews", "score_sum")
         .agg(
             F.expr("count(*) AS n_items"),

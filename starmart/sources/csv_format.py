@@ -7,6 +7,14 @@ from dataclasses import dataclass
 
 from starmart.functions.sql import identifier
 
+# The quantifiers are possessive, so that text of any length is matched without backtracking.
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+FIELD = f'(?:"{QUOTED_TEXT}"|[^",]*+)'
+
+# Two special values for the start of a record.
+EVERY_LINE = ""
+BY_QUOTES = None
+
 
 @dataclass(frozen=True)
 class FieldType:
@@ -17,10 +25,14 @@ class FieldType:
 
     def fits(self, text: str) -> str:
         """A SQL condition that holds if the SQL expression ``text`` is a value of this type."""
-        return f"({text} RLIKE r'\\A(?:{self.pattern})\\z' AND try_cast({text} AS {self.sql_type}) IS NOT NULL)"
+        return f"{text} RLIKE r'\\A(?:{self.pattern})\\z'"
 
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+# Real dates and times only: the days that every year has, and the leap day.
+_MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_DATE = rf"(?:(?!0000)\d{{4}}-(?:{_MONTH_AND_DAY})|(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29)"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 # Every type but "string", which anything fits, in the order in which inference prefers them.
 FIELD_TYPES = {
@@ -28,7 +40,7 @@ FIELD_TYPES = {
     "bigint": FieldType("BIGINT", r"-?\d{1,18}"),
     "double": FieldType("DOUBLE", r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"),
     "date": FieldType("DATE", _DATE),
-    "timestamp": FieldType("TIMESTAMP_NTZ", _DATE + r" \d\d:\d\d:\d\d"),
+    "timestamp": FieldType("TIMESTAMP_NTZ", f"{_DATE} {_TIME}"),
 }
 
 
@@ -39,14 +51,14 @@ class CsvFormat:
     Attributes:
         columns: Column name to ``"string"`` or a key of ``FIELD_TYPES``. Columns bind by header name,
             file by file; extra ones are ignored and lacking ones are null.
-        record_start: For free text with line breaks, a regular expression that the first line of every
-            record begins with. Quotes then play no part in finding records, so an unclosed one cannot
-            swallow its neighbours. Without it, every line is a record.
+        record_start: ``EVERY_LINE``; or ``BY_QUOTES``, which lets a quoted field hold line breaks; or a
+            regular expression that the first line of every record begins with. That is the safest for
+            free text: quotes then play no part in finding records, so two stray ones cannot pair up.
         by_position: Bind columns by position and disregard the names in the header.
     """
 
     columns: Mapping[str, str]
-    record_start: str | None = None
+    record_start: str | None = EVERY_LINE
     by_position: bool = False
 
     def __post_init__(self) -> None:
@@ -56,6 +68,7 @@ class CsvFormat:
 
     @property
     def names(self) -> list[str]:
+        """The column names in order."""
         return list(self.columns)
 
     @property

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.functions.dates import moment
 from starmart.operators.dedup import unambiguous_rows
 from starmart.sources.feeds import ORDER_COLUMNS, read_export
 
@@ -21,15 +18,9 @@ def read_order_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_sightings(extracts: DataFrame) -> DataFrame:
     """One row per order and extract. An order whose rows in an extract differ is treated as absent from it."""
-    return unambiguous_rows(extracts, ["order_id", EXTRACTED_AT])
+    return unambiguous_rows(extracts, "order_id", within=[EXTRACTED_AT])
 
 
 def extract_times(extracts: DataFrame) -> list[datetime]:
     """The time of each extract, oldest first."""
     return sorted(row[0] for row in extracts.select(EXTRACTED_AT).distinct().collect())
-
-
-def each_extract(extracts: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    """Each extract's time and rows, oldest first."""
-    for time in extract_times(extracts):
-        yield time, extracts.where(F.col(EXTRACTED_AT) == moment(time)).drop(EXTRACTED_AT)

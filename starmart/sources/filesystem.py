@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def glob_literal(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
@@ -27,19 +33,21 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob. The other names never leave the JVM."""
+        matches = self._fs.globStatus(Location(self._spark, f"{glob_literal(self.path)}/{pattern}")._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def has_files(self) -> bool:
         """Whether this is a file, or a folder with an entry that Spark would read. Stops at the first one."""
         entries = self._fs.listStatus(self._path) if self.exists() else ()
         return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
-        self.make_folder()
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
     def move_to(self, destination: str) -> None:
@@ -51,6 +59,7 @@ class Location:
             raise OSError(f"could not move {self.path} to {destination}")
 
     def read_text(self) -> str:
+        """The content of a small file."""
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 

@@ -20,11 +20,13 @@ class Journal:
         self._folder = Location(spark, location)
 
     def entries(self) -> list[dict[str, Any]]:
+        """All entries, oldest first."""
         return [self._read(name) for name in self._folder.names()]
 
     def last(self) -> dict[str, Any] | None:
-        names = self._folder.names()
-        return self._read(names[-1]) if names else None
+        """The newest entry, if there is any."""
+        name = self._folder.last_name("[0-9]*.json")
+        return self._read(name) if name else None
 
     def append(self, entry: Mapping[str, Any], number: int | None = None) -> None:
         """Add an entry. With ``number``, fail if another writer has taken that place in the meantime."""

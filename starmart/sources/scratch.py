@@ -12,6 +12,9 @@ from starmart.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nobody learns of a folder before its write has returned, so it needs no marker file.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -31,20 +34,33 @@ def new_scratch(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def write_measured(rows: DataFrame, path: str, partition_by: str | None = None, **metrics: Column) -> dict[str, Any]:
+    """Write a new Parquet folder, and return whole-table aggregates that are taken on the way.
+
+    They are observed in the writing stage, where Spark counts each task once however often it is retried.
+    """
+    observation = Observation()
+    if metrics:
+        rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    rows.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
+    return observation.get if metrics else {}
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from shared Parquet.
 
     This cuts the lineage as ``checkpoint()`` does. In addition, later reads prune columns, and the
     optimizer learns the true size instead of an estimate that grows with every join.
     """
-    spark = rows.sparkSession
-    path = f"{new_scratch(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_measured(rows, partition_by)[0]
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, partition_by: str | None = None, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, also returning whole-table aggregates taken during the same write."""
-    observation = Observation()
-    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    return materialize(observed), observation.get
+    spark = rows.sparkSession
+    path = f"{new_scratch(spark)}/rows"
+    measured = write_measured(rows, path, partition_by, **metrics)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored, measured

@@ -9,20 +9,25 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.functions.sql import identifier, text_literal
 from starmart.operators.joins import skew_join
+from starmart.operators.skew import hint_by_size, row_bytes
 from starmart.sources.filesystem import Location
 from starmart.sources.journal import Journal, entries_frame
+from starmart.sources.scratch import write_measured
 
 WRITE_ID = "_write"
 
+# One write within a commit: its folder of "rows" and, for a merge, the folder and size of the keys it "replaces".
+Part = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -30,6 +35,7 @@ class Staged:
 
     folder: str
     schema: StructType
+    metrics: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
@@ -51,6 +57,7 @@ class Table:
         self._commits = Journal(spark, f"{self.location}/commits")
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return self._commits.last() is not None
 
     def notes(self) -> dict[str, Any]:
@@ -73,16 +80,22 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.location}")
         return entries_frame(self.spark, [], if_absent).limit(0)
 
-    def stage(self, rows: DataFrame, split_by: str | None = None) -> Staged:
-        """Write rows without publishing them, optionally in one subfolder per value of a column."""
-        staged = Staged(f"{WRITE_ID}={uuid.uuid4().hex}", rows.schema)
-        rows.write.parquet(self.path_of(staged), partitionBy=split_by)
-        return staged
+    def stage(self, rows: DataFrame, split_by: str | None = None, **metrics: Column) -> Staged:
+        """Write rows without publishing them, optionally in one subfolder per value of a column.
+
+        ``metrics`` are aggregates to take during the write.
+        """
+        if self.key:
+            metrics["key_bytes"] = F.sum(row_bytes(rows.select(self.key)))
+        folder = f"{WRITE_ID}={uuid.uuid4().hex}"
+        return Staged(folder, rows.schema, write_measured(rows, f"{self._data}/{folder}", split_by, **metrics))
 
     def path_of(self, staged: Staged) -> str:
+        """The Parquet folder of staged rows."""
         return f"{self._data}/{staged.folder}"
 
     def read_staged(self, staged: Staged) -> DataFrame:
+        """Staged rows, whether or not they have been committed."""
         return self.spark.read.schema(staged.schema).parquet(self.path_of(staged))
 
     def replace(self, rows: DataFrame | Staged, **notes: Any) -> None:
@@ -104,14 +117,26 @@ class Table:
             raise ValueError(f"merging into {self.location} needs a key")
         staged = self._staged(rows)
         keys = staged if replacing is None else self._staged(replacing)
-        self._extend({"rows": staged.folder, "replaces": keys.folder}, staged.schema, notes)
+        part = {"rows": staged.folder, "replaces": keys.folder, "key_bytes": keys.metrics["key_bytes"] or 0}
+        self._extend(part, staged.schema, notes)
+
+    def register(self, database: str, name: str) -> None:
+        """Point a lasting catalog view at the table's present rows, for SQL tools in other applications."""
+        parts = self._head()["parts"]
+        if len(parts) != 1:
+            raise ValueError(f"{self.location} is not stored in one piece, so a plain view cannot read it")
+        folder = identifier(f"{self._data}/{parts[0]['rows']}")
+        view = f"{identifier(database)}.{identifier(name)}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention policy to clear when no job runs."""
-        used = {folder.partition("/")[0] for part in self._head()["parts"] for folder in part.values()}
+        folders = (part.get(role, "") for part in self._head()["parts"] for role in ("rows", "replaces"))
+        used = {folder.partition("/")[0] for folder in folders}
         return [f"{self._data}/{name}" for name in Location(self.spark, self._data).names() if name not in used]
 
-    def _assemble(self, parts: list[dict[str, str]], schema: StructType, key: list[str]) -> DataFrame:
+    def _assemble(self, parts: list[Part], schema: StructType, key: list[str]) -> DataFrame:
         """The rows of all parts, less those whose key a later part replaces."""
         if len(parts) == 1:
             return self.read_staged(Staged(parts[0]["rows"], schema))
@@ -119,10 +144,11 @@ class Table:
         if any("replaces" in part for part in parts):
             keys = self._read_numbered(parts, "replaces", StructType([schema[name] for name in key]))
             replaced = keys.groupBy(key).agg(F.expr("max(_part) AS _replaced_by"))
+            replaced = hint_by_size(replaced, sum(part.get("key_bytes", 0) for part in parts))
             rows = skew_join(rows, replaced, key, "left_anti", nulls_match=True, where="_part < _replaced_by")
         return rows.drop("_part")
 
-    def _read_numbered(self, parts: list[dict[str, str]], role: str, schema: StructType) -> DataFrame:
+    def _read_numbered(self, parts: list[Part], role: str, schema: StructType) -> DataFrame:
         """One scan over a folder of each part, with the part's number as ``_part``."""
         paths = [f"{self._data}/{part[role]}" for part in parts if role in part]
         ids = ", ".join(text_literal(part.get(role, "").partition("=")[2]) for part in parts)
@@ -130,7 +156,7 @@ class Table:
         rows = reader.option("basePath", self._data).parquet(*paths)
         return rows.selectExpr(*map(identifier, schema.names), f"array_position(array({ids}), {WRITE_ID}) AS _part")
 
-    def _extend(self, part: dict[str, str], schema: StructType, notes: dict[str, Any]) -> None:
+    def _extend(self, part: Part, schema: StructType, notes: dict[str, Any]) -> None:
         head = self._head()
         if not head["parts"]:
             self._commit(head, [{"rows": part["rows"]}], schema, notes)
@@ -148,9 +174,7 @@ class Table:
     def _head(self) -> dict[str, Any]:
         return self._commits.last() or {"version": 0, "parts": [], "notes": {}}
 
-    def _commit(
-        self, head: dict[str, Any], parts: list[dict[str, str]], schema: StructType, notes: dict[str, Any]
-    ) -> None:
+    def _commit(self, head: dict[str, Any], parts: list[Part], schema: StructType, notes: dict[str, Any]) -> None:
         version = head["version"] + 1
         commit = {"version": version, "parts": parts, "key": self.key, "schema": schema.jsonValue(), "notes": notes}
         self._commits.append(commit, version)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starmart.catalog import query
 from starmart.sources import landing
 from starmart.sources.csv_lines import lines_of_text, scan_text
-from starmart.sources.csv_loader import last_load, load_lines, read_loaded
+from starmart.sources.csv_loader import last_load, load_files, read_loaded
+from starmart.sources.csv_records import files_of_lines
 from starmart.sources.feeds import FEEDS
 from starmart.sources.tables import Table
 from starmart.streaming.replay import Replay, replay_through
@@ -38,8 +39,8 @@ def watch_feed(
             if present and datetime.fromisoformat(present.loaded_at) >= arrived_at:
                 logger.warning("%s: ignoring files of %s, as the table is not older", table.location, name)
             else:
-                files = text.where(F.col("path").contains(f"/{name}/"))
-                load_lines(lines_of_text(files), FEEDS[feed], table, arrived_at)
+                lines = lines_of_text(text.where(F.col("path").contains(f"/{name}/")))
+                load_files(files_of_lines(lines, {"true": FEEDS[feed].record_start}), FEEDS[feed], table, arrived_at)
 
     arriving = scan_text(spark.readStream.options(**INBOX_OPTIONS), f"{landing_dir}/delivery=*/feed={feed}")
     run_stream(arriving, table.location, load_deliveries, poll_interval)
@@ -50,6 +51,5 @@ def watch_feed(
 def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived item deliveries land one by one, restarting the watcher each time, and return the raw table."""
     feed = "order_items"
-    deliveries = landing.list_deliveries(spark, landing.restore_landing(spark, data_dir, [feed]))
-    replay = Replay(spark, [delivery.folder for delivery in deliveries])
+    replay = Replay(spark, partial(landing.write_files, landing.read_archive(spark, data_dir, [feed])))
     return replay_through(partial(watch_feed, feed=feed), spark, replay)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import query
 from starmart.operators.joins import union_all
-from starmart.plans.snapshots import TRACKED_ORDER_COLUMNS, catch_up, order_history
+from starmart.plans.snapshots import TRACKED_ORDER_COLUMNS, order_history
 from starmart.sources.extracts import EXTRACTED_AT, order_sightings, read_order_extracts
 from starmart.sources.feeds import FEEDS
 from starmart.sources.tables import Table
@@ -36,7 +36,7 @@ def keep_order_history(spark: SparkSession, inbox: str, target: str, poll_interv
     """Advance the order history in ``target`` by one run per arriving extract, and return it."""
     history = order_history(spark, target)
     extracts = read_inbox(spark, inbox, EXTRACT_SCHEMA)
-    run_stream(extracts, target, lambda batch, _: catch_up(history, batch), poll_interval)
+    run_stream(extracts, target, lambda batch, _: history.catch_up(batch), poll_interval)
     return history.read(FEEDS["orders"].ddl)
 
 

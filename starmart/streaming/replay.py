@@ -16,22 +16,23 @@ ARRIVALS = 3
 
 
 class Replay:
-    """Folders that are held back, and moved into a new ``inbox`` one after the other."""
+    """Copies of stored data that are held back, and moved into a new ``inbox`` one folder after the other.
 
-    def __init__(self, spark: SparkSession, folders: Sequence[str]):
+    ``write`` fills the new folder that it is given with one subfolder per arrival, in the order of their names.
+    """
+
+    def __init__(self, spark: SparkSession, write: Callable[[str], None]):
         self._spark = spark
-        self.waiting = list(folders)
+        self._held = f"{new_scratch(spark)}/held"
+        write(self._held)
+        self.waiting = [name for name in Location(spark, self._held).names() if not name.startswith("_")]
         self.inbox = new_scratch(spark)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, arrival: Column | None = None) -> Replay:
-        """A table in the order of an ``arrival`` number, by default dealt out row by row."""
-        spark = rows.sparkSession
-        held = f"{new_scratch(spark)}/held"
-        arrival = F.expr(f"monotonically_increasing_id() % {ARRIVALS}") if arrival is None else arrival
-        rows.withColumn("arrival", arrival).write.parquet(held, partitionBy="arrival")
-        numbers = [int(name.partition("=")[2]) for name in Location(spark, held).names() if name.startswith("arrival=")]
-        return cls(spark, [f"{held}/arrival={number}" for number in sorted(numbers)])
+        """A table in the order of a one-digit ``arrival`` number, by default dealt out row by row."""
+        arrival = F.monotonically_increasing_id() % ARRIVALS if arrival is None else arrival
+        return cls(rows.sparkSession, rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet)
 
     @classmethod
     def of_extracts(cls, extracts: DataFrame) -> Replay:
@@ -42,9 +43,10 @@ class Replay:
         return cls.of_rows(extracts, sum(later, F.lit(0)))
 
     def release_next(self) -> None:
+        """Let the next folder arrive, if one is still waiting."""
         if self.waiting:
-            folder = self.waiting.pop(0)
-            Location(self._spark, folder).move_to(f"{self.inbox}/{folder.rpartition('/')[2]}")
+            name = self.waiting.pop(0)
+            Location(self._spark, f"{self._held}/{name}").move_to(f"{self.inbox}/{name}")
 
 
 def replay_through(job: Callable[..., DataFrame], spark: SparkSession, *replays: Replay) -> DataFrame:

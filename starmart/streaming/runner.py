@@ -19,16 +19,16 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Spark would skip a file that is moved in more than a week after it was written.
 INBOX_OPTIONS = {"maxFileAge": "36500d"}
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files below ``inbox`` as a stream. Without a limit, a batch takes all new files."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **INBOX_OPTIONS)
-    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(inbox)
+def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+    """The Parquet files below ``inbox`` as a stream. A batch takes all new files."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **INBOX_OPTIONS).parquet(inbox)
 
 
 def has_batch(table: Table, batch_id: int) -> bool:

@@ -1,4 +1,4 @@
-"""Running aggregates in Spark's state store. They have no watermark, so no row is ever too late."""
+"""Running aggregates over streams. They have no watermark, so no row is ever too late."""
 
 from __future__ import annotations
 
@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import query
 from starmart.functions.dates import day_of
-from starmart.functions.money import sum_or_zero
 from starmart.models.marts import POSTAL_MEANS
-from starmart.models.order_totals import order_copies
+from starmart.models.order_totals import fact_totals, order_copies
 from starmart.models.staging import stage_geolocation, stage_order_items, stage_orders
+from starmart.operators.joins import skew_join
+from starmart.operators.skew import hint_by_size, row_bytes
 from starmart.sources.feeds import FEEDS, read_raw
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, materialize_measured
 from starmart.sources.tables import Table
 from starmart.streaming.replay import Replay, replay_through
-from starmart.streaming.runner import read_inbox, upsert_aggregate
+from starmart.streaming.runner import has_batch, read_inbox, run_stream, upsert_aggregate
 
-# Stateful queries run without adaptive execution, so the batch size is what bounds a hot key's rows in a task.
-MAX_BATCH_BYTES = 4 << 30
+SALES_KEY = ["order_date", "seller_id"]
+SALES_SCHEMA = "order_date date, seller_id string, n_items bigint, revenue double, late_items bigint"
 
 
 def order_days(raw_orders: DataFrame) -> DataFrame:
@@ -28,27 +29,41 @@ def order_days(raw_orders: DataFrame) -> DataFrame:
     return materialize(order_copies(stage_orders(raw_orders), order_date=day_of("order_purchase_timestamp")))
 
 
+def _add_up(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(SALES_KEY).agg(*(F.sum(name).alias(name) for name in sales.columns if name not in SALES_KEY))
+
+
 def keep_daily_seller_sales(
     spark: SparkSession, inbox: str, target: str, orders: DataFrame, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep each seller's daily items, revenue and late items current as item rows arrive, given :func:`order_days`."""
-    items = stage_order_items(read_inbox(spark, inbox, FEEDS["order_items"].ddl, MAX_BATCH_BYTES))
-    key = ["order_date", "seller_id"]
-    totals = (
-        items.join(orders, "order_id", "left")
-        .groupBy(key)
-        .agg(
-            F.expr("sum(coalesce(copies, 1)) AS n_items"),
-            sum_or_zero("total_item_value * coalesce(copies, 1)").alias("revenue"),
-            sum_or_zero("late_copies").alias("late_items"),
+    """Keep each seller's daily items, revenue and late items current as item rows arrive, given :func:`order_days`.
+
+    The stored table is the state. Unlike a stateful query, a batch can then be reduced before it meets the
+    orders, and adaptive execution can split an order that holds much of it.
+    """
+    totals = Table(spark, target, SALES_KEY)
+
+    def add_batch(items: DataFrame, batch_id: int) -> None:
+        if has_batch(totals, batch_id):
+            return
+        sold = fact_totals(stage_order_items(items), orders, by=["seller_id"], revenue="total_item_value").selectExpr(
+            *SALES_KEY, "n_rows AS n_items", "coalesce(revenue, 0) AS revenue", "late_rows AS late_items"
         )
-    )
-    return upsert_aggregate(totals, Table(spark, target, key), poll_interval)
+        gained, size = materialize_measured(_add_up(sold), bytes=F.sum(row_bytes(sold.select(SALES_KEY))))
+        touched = hint_by_size(gained.select(SALES_KEY), size["bytes"])
+        before = skew_join(totals.read(if_absent=SALES_SCHEMA), touched, SALES_KEY, "left_semi", nulls_match=True)
+        totals.merge(_add_up(before.unionByName(gained)), batch_id=batch_id)
+
+    run_stream(read_inbox(spark, inbox, FEEDS["order_items"].ddl), target, add_batch, poll_interval)
+    return totals.read(if_absent=SALES_SCHEMA)
 
 
 def keep_postal_centres(spark: SparkSession, inbox: str, target: str, poll_interval: str | None = None) -> DataFrame:
-    """Keep the mean position of each postal prefix current. A point counts once, however often it is sent."""
-    arriving = read_inbox(spark, inbox, FEEDS["geolocation"].ddl, MAX_BATCH_BYTES)
+    """Keep the mean position of each postal prefix current, in Spark's state store.
+
+    A point counts once, however often it is sent.
+    """
+    arriving = read_inbox(spark, inbox, FEEDS["geolocation"].ddl)
     # State compares bytes, so adding zero is needed to make -0.0 and 0.0 the same coordinate.
     points = stage_geolocation(arriving.withColumns({name: F.expr(f"{name} + 0") for name in POSTAL_MEANS.values()}))
     centres = points.groupBy(F.expr("geolocation_zip_code_prefix AS zip_code_prefix")).agg(

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starmart.catalog import expected_sql
 from starmart.sources.feeds import FEEDS
@@ -39,7 +44,16 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str | Path, statement: str, *uses: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may read the exports and the library's SQL statements in ``uses``."""
+    connection = duck(data_dir)
+    for name in uses:
+        connection.execute(f"CREATE TABLE {name} AS {expected_sql(name)}")
+    return connection.execute(statement).fetchall()
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """How often each row occurs."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
@@ -58,7 +72,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     """The same rows in any order, with floating-point sums allowed to differ in their last digits."""
     found, wanted = bag(actual), bag(expected)
     extra, lacking = (sorted(rows.elements(), key=_sort_key) for rows in (found - wanted, wanted - found))
-    assert len(extra) == len(lacking), f"{found.total()} rows for {wanted.total()}: has {extra[:3]}, lacks {lacking[:3]}"
+    assert len(extra) == len(lacking), f"{found.total()} rows, not {wanted.total()}: {extra[:3]} for {lacking[:3]}"
     for a, b in zip(extra, lacking, strict=True):
         assert len(a) == len(b) and all(map(_same, a, b)), f"{a} is not {b}"
 
@@ -72,6 +86,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> No
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
@@ -79,7 +94,35 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Expect the enclosed job to die at the first call of ``method`` whose arguments meet ``when``."""
+    original = getattr(owner, method)
+
+    def guarded(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise Stop("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, guarded), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=False)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def executed_plan(rows: DataFrame) -> str:
