@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import skew_join
 from starmart.operators.ranking import running_totals
-from starmart.operators.skew import split_by_keys
+from starmart.operators.skew import has_key
 from starmart.sources.scratch import materialize
 
 
-def allocate(parts: DataFrame, amounts: DataFrame, group: str, part: str, large_groups: list | None = None) -> DataFrame:
+def allocate(
+    parts: DataFrame, amounts: DataFrame, group: str, part: str, large_groups: list | None = None
+) -> DataFrame:
     """Add each part's ``share`` of its group's amount, by the largest remainder method.
 
     Shares are first taken down to whole units. The units left over go one each to the largest
@@ -26,10 +28,9 @@ def allocate(parts: DataFrame, amounts: DataFrame, group: str, part: str, large_
     """
     if not large_groups:
         return _allocate_in_windows(parts, amounts, group, part).select(*parts.columns, "share")
-    large, others = split_by_keys(parts, group, large_groups)
-    large_amounts, other_amounts = split_by_keys(amounts, group, large_groups)
-    spread = _allocate_spread_out(materialize(large), large_amounts, group, part).select(*parts.columns, "share")
-    return allocate(others, other_amounts, group, part).unionByName(spread)
+    is_large = has_key(group, large_groups)
+    spread = _allocate_spread_out(materialize(parts.where(is_large)), amounts.where(is_large), group, part)
+    return allocate(parts.where(~is_large), amounts, group, part).union(spread.select(*parts.columns, "share"))
 
 
 def _whole_shares(parts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import hot_keys
+from starmart.operators.skew import has_key, hot_keys
 
 SALTS = 1024
 
@@ -79,16 +79,16 @@ def many_to_many_left_join(left: DataFrame, right: DataFrame, key: str, sample:
     sides = _salt(left, right.withColumn("_matched", F.lit(True)), key, hot_keys(left, key), "_row")
     right, left = _salt(*reversed(sides), key, hot, "_column")
     joined = skew_join(left, right, [key, "_row", "_column"])
-    return joined.where(F.col("_matched") | F.isnull(key) | ~F.col(key).isin(hot)).drop("_row", "_column", "_matched")
+    return joined.where(F.col("_matched") | ~has_key(key, hot)).drop("_row", "_column", "_matched")
 
 
 def _salt(crowded: DataFrame, other: DataFrame, key: str, hot: list[Any], salt: str) -> tuple[DataFrame, DataFrame]:
     """Deal the ``crowded`` side's rows of hot keys out over all salts, and copy their partners to each.
 
     The salt is the partition that a row comes from. Unlike a hash it spreads identical rows, and unlike
-    a random number it stays the same when a lost task is run again.
+    a random number it stays the same when a lost task is run again. Null keys have no partners to copy.
     """
-    is_hot = F.col(key).isin(hot)
+    is_hot = has_key(key, hot)
     dealt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % SALTS).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     return crowded.withColumn(salt, dealt), other.withColumn(salt, copies)

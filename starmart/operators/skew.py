@@ -28,7 +28,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """Non-null keys with too many rows for one task, estimated from a sample of the key column.
+    """The keys, null among them, with too many rows for one task, estimated from a sample of the key column.
 
     Callers use the answer only to route rows between exact plans, so a key that is missed or
     named wrongly costs time and never changes a result.
@@ -36,15 +36,14 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     if input_bytes(rows) < SMALL_INPUT_BYTES:
         return []
     hits = min(SAMPLE_HITS, HOT_KEY_ROWS)
-    counts = rows.select(key).dropna().sample(hits / HOT_KEY_ROWS, seed=0).groupBy(key).count()
+    counts = rows.select(key).sample(hits / HOT_KEY_ROWS, seed=0).groupBy(key).count()
     hottest = counts.where(f"count >= {hits}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return [row[key] for row in hottest.collect()]
 
 
-def split_by_keys(rows: DataFrame, key: str, keys: list[Any]) -> tuple[DataFrame, DataFrame]:
-    """The rows that have one of ``keys``, and all the others."""
-    listed = F.col(key).isin(keys)
-    return rows.where(listed), rows.where(F.isnull(key) | ~listed)
+def has_key(key: str, keys: list[Any]) -> Column:
+    """True where the ``key`` column is one of the non-null ``keys``, and false everywhere else."""
+    return F.coalesce(F.col(key).isin(keys), F.lit(False))
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -94,7 +94,7 @@ class History:
         oldest = screening.extracts[0].time
         if self._has_reached(oldest):
             raise StaleRunError(f"{self.versions.location} already holds a later run than {oldest}")
-        self.quarantine.merge(screening.set_aside())
+        screening.fill_quarantine(self.quarantine)
         yield from map(self._prepare_run, screening.extracts)
 
     def _prepare_run(self, extract: Extract) -> PreparedRun:

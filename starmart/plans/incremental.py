@@ -38,15 +38,14 @@ class CurrentOrders:
         """Write the starting table from a full export, unless there is one."""
         if not self.table.exists():
             screening = Screening.of_one(orders.select(ORDER_COLUMNS), "order_id", None)
-            self.quarantine.merge(screening.set_aside())
+            screening.fill_quarantine(self.quarantine)
             self.table.replace(screening.extracts[0].rows.withColumn("last_extracted_at", moment(None)))
 
     def merge(self, extracts: DataFrame) -> None:
         """Upsert the orders of each new extract, except those that a later extract has already supplied."""
         merged = _merged_times(self.table)
         screening = Screening(without_extracts(extracts, merged), "order_id")
-        if screening.extracts:
-            self.quarantine.merge(screening.set_aside())
+        screening.fill_quarantine(self.quarantine)
         for extract in screening.extracts:
             rows = extract.rows.withColumn("last_extracted_at", moment(extract.time))
             if extract.time.isoformat() < max(merged, default=""):

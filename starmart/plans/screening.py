@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from starmart.functions.dates import moment
 from starmart.operators.dedup import judge_keys
 from starmart.operators.joins import skew_join
 from starmart.operators.skew import fits_broadcast, hint_by_size, row_bytes
+from starmart.session import concurrently
 from starmart.sources.extracts import EXTRACTED_AT
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Table
@@ -74,6 +76,13 @@ class Screening:
         size = sum(extract.unusable_bytes for extract in self.extracts)
         return skew_join(self._rows, hint_by_size(faults, size), key, "inner", nulls_match=True)
 
+    def fill_quarantine(self, quarantine: Table) -> None:
+        """Store the rows that are set aside, in place of any that an earlier attempt at these extracts has left."""
+        if self.extracts:
+            times = F.explode(F.array(*(moment(extract.time) for extract in self.extracts))).alias(EXTRACTED_AT)
+            writes = [self.set_aside(), quarantine.spark.range(1, numPartitions=1).select(times)]
+            quarantine.merge(*concurrently(quarantine.spark, (partial(quarantine.stage, rows) for rows in writes)))
+
     def _usable(self, time: datetime | None) -> DataFrame:
         own = self._judged.where(F.col(EXTRACTED_AT).eqNullSafe(moment(time)) & F.isnull("set_aside_for"))
         return own.drop(EXTRACTED_AT, "copies", "set_aside_for")
@@ -86,5 +95,5 @@ def without_extracts(rows: DataFrame, times: Iterable[str]) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, location: str) -> Table:
-    """Rows that the job at ``location`` could not use. An extract that is screened again replaces its own rows."""
+    """Rows that the job at ``location`` could not use."""
     return Table(spark, f"{location}/quarantine", key=[EXTRACTED_AT])
