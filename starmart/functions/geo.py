@@ -12,20 +12,23 @@ EARTH_RADIUS_KM = 6371
 
 def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """Haversine distance: exactly 0 for equal coordinates, null if any of them is null."""
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
-        f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
-    )
-    arc = f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1D, greatest(0D, {haversine}))))"
-    return F.expr(f"IF(isnotnull({lat_a} + {lng_a} + {lat_b} + {lng_b}), {arc}, NULL)")
+
+    def haversine(start: str, end: str) -> Column:
+        return F.sin(F.radians(F.col(end) - F.col(start)) / 2) ** 2
+
+    total = haversine(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * haversine(lng_a, lng_b)
+    # Floating-point error can take the total just outside 0 to 1.
+    within_range = F.least(F.greatest(total, F.lit(0.0)), F.lit(1.0))
+    return F.when(total.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(within_range)))
 
 
 def cartesian_km(lat: str, lng: str) -> dict[str, Column]:
     """``x``, ``y`` and ``z`` from the centre of the globe, where poles and date line are nothing special."""
+    from_axis = EARTH_RADIUS_KM * F.cos(F.radians(lat))
     return {
-        "x": F.expr(f"{EARTH_RADIUS_KM} * cos(radians({lat})) * cos(radians({lng}))"),
-        "y": F.expr(f"{EARTH_RADIUS_KM} * cos(radians({lat})) * sin(radians({lng}))"),
-        "z": F.expr(f"{EARTH_RADIUS_KM} * sin(radians({lat}))"),
+        "x": from_axis * F.cos(F.radians(lng)),
+        "y": from_axis * F.sin(F.radians(lng)),
+        "z": EARTH_RADIUS_KM * F.sin(F.radians(lat)),
     }
 
 

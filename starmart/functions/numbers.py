@@ -1,14 +1,21 @@
-"""Amounts of money."""
+"""Amounts of money, and numbers that may be missing or not finite."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_finite(number: Column | str) -> Column:
+    """False for infinity and for NaN, which Spark sorts above it."""
+    return F.abs(number) < math.inf
+
+
 def cents(amount: str) -> Column:
     """Whole cents, with halves going away from zero. Null, NaN and infinity count as 0."""
-    return F.expr(f"IF(abs({amount}) < DOUBLE('Infinity'), CAST(round({amount} * 100) AS BIGINT), 0L)")
+    return F.when(is_finite(amount), F.round(F.col(amount) * 100).cast("long")).otherwise(0)
 
 
 def sum_or_zero(expression: str) -> Column:

@@ -21,14 +21,21 @@ def is_late_delivery(
     delivered: str = "order_delivered_customer_date", estimated: str = "order_estimated_delivery_date"
 ) -> Column:
     """Delivered strictly after the estimate, by full timestamp. Unknown is not late."""
-    return F.expr(f"coalesce({delivered} > {estimated}, false)")
+    return F.coalesce(F.col(delivered) > F.col(estimated), F.lit(False))
 
 
 def is_negative_review(score: str = "review_score") -> Column:
     """A score of at most two. A missing score is not negative."""
-    return F.expr(f"coalesce({score} <= {HIGHEST_NEGATIVE_SCORE}, false)")
+    return F.coalesce(F.col(score) <= HIGHEST_NEGATIVE_SCORE, F.lit(False))
 
 
 def total_item_value(price: str = "price", freight: str = "freight_value") -> Column:
     """Price plus freight, null if either is unknown."""
-    return F.expr(f"{price} + {freight}")
+    return F.col(price) + F.col(freight)
+
+
+def english_category(
+    translated: str = "product_category_name_english", original: str = "product_category_name"
+) -> Column:
+    """The translated name, or the original one so that an untranslated category does not vanish from reports."""
+    return F.coalesce(translated, original)

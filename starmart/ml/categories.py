@@ -9,13 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
+from starmart.functions.numbers import is_finite
 from starmart.models.warehouse import Warehouse
 from starmart.operators.dedup import one_row_per_key
-from starmart.operators.joins import skew_join
 from starmart.sources.scratch import materialize, materialize_measured
 
 CATEGORY = "product_category_name"
@@ -36,14 +36,14 @@ CLASSES_PER_PAGE = 1000
 MIN_VARIANCE = 1e-3
 
 
-def classify(training: DataFrame, label: str, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    """Add to distinct ``rows`` the most likely ``label``, given normal ``features`` of which any may be null.
+def _fit_classes(training: DataFrame, label: str, features: Sequence[str]) -> tuple[DataFrame, int, dict[str, float]]:
+    """Each class with its ``rarity`` and feature means; the number of classes; and each feature's variance.
 
-    Classes share each feature's variance, so that a class of a few rows is not overconfident. They are
-    packed into pages of bounded size, and a row is scored against a page at a time.
+    Classes share the variances, so that a class of a few rows is not overconfident. A class without any
+    value of a feature gets the overall mean.
     """
     moments = training.groupBy(F.col(label).alias("class")).agg(
-        F.expr("count(*) AS n"),
+        F.expr("-ln(count(*)) AS rarity"),
         *(F.expr(f"struct(count({x}) AS n, avg({x}) AS mean, var_pop({x}) AS variance) AS {x}") for x in features),
     )
     pooled = {
@@ -52,25 +52,38 @@ def classify(training: DataFrame, label: str, rows: DataFrame, features: Sequenc
         for moment in ("mean", "variance")
     }
     classes, overall = materialize_measured(moments, classes=F.count("*"), **pooled)
+    means = {x: F.coalesce(f"{x}.mean", F.lit(overall[f"mean_{x}"])) for x in features}
+    variances = {x: max(overall[f"variance_{x}"], MIN_VARIANCE) for x in features}
+    return classes.withColumns(means), overall["classes"], variances
 
-    last_page = max(math.ceil(overall["classes"] / CLASSES_PER_PAGE) - 1, 0)
-    means = ", ".join(f"coalesce({x}.mean, {overall[f'mean_{x}']!r}D) AS {x}" for x in features)
-    pages = classes.groupBy(F.expr(f"INT(pmod(xxhash64(class), {last_page + 1})) AS page")).agg(
-        F.expr(f"collect_list(struct(class, -ln(n) AS rarity, {means})) AS classes")
-    )
-    misfit = " + ".join(
-        f"coalesce(pow({x} - c.{x}, 2) / {2 * max(overall[f'variance_{x}'], MIN_VARIANCE)!r}D, 0D)" for x in features
-    )
-    best_of_page = f"array_min(transform(classes, c -> struct(c.rarity + {misfit} AS cost, c.class)))"
-    paged = skew_join(rows.selectExpr("*", f"explode(sequence(0, {last_page})) AS page"), pages, "page")
-    return paged.groupBy(*rows.columns).agg(F.expr(f"min({best_of_page}).class AS {name}"))
+
+def classify(training: DataFrame, label: str, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    """Add to ``rows`` the most likely ``label``, given normal ``features`` of which any may be null.
+
+    The classes reach the rows as an array, so scoring takes no join. Should there be very many, they come
+    in pages of bounded size, and each row keeps its best class so far.
+    """
+    classes, n_classes, variances = _fit_classes(training, label, features)
+
+    def rated(candidate: Column) -> Column:
+        misfits = (F.coalesce((F.col(x) - candidate[x]) ** 2 / (2 * variances[x]), F.lit(0.0)) for x in features)
+        return F.struct(sum(misfits, candidate["rarity"]).alias("cost"), candidate["class"].alias("class"))
+
+    scored = rows.withColumn("_best", F.lit(None))
+    n_pages = max(math.ceil(n_classes / CLASSES_PER_PAGE), 1)
+    for number in range(n_pages):
+        page = classes.where(F.pmod(F.xxhash64("class"), n_pages) == number).select(F.collect_list(F.struct("*")))
+        best = F.least("_best", F.array_min(F.transform("_page", rated)))
+        scored = materialize(scored) if number else scored
+        scored = scored.withColumn("_page", page.scalar()).withColumn("_best", best).drop("_page")
+    return scored.select(*rows.columns, F.col("_best.class").alias(name))
 
 
 @query
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for each product that lacks one, and for held-out products to check it against."""
     products = one_row_per_key(Warehouse.at(spark, data_dir)["stg_products"], "product_id", [CATEGORY, *MEASURES])
-    logarithms = {x: F.expr(f"IF({x} >= 0 AND {x} < DOUBLE('Infinity'), log1p({x}), NULL)") for x in MEASURES}
+    logarithms = {x: F.when(is_finite(x), F.log1p(x)) for x in MEASURES}
     products = materialize(products.withColumns(logarithms))
     is_asked = F.isnull(CATEGORY) | F.right("product_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
     suggested = classify(products.where(~is_asked), CATEGORY, products.where(is_asked), MEASURES, "predicted_category")

@@ -74,7 +74,7 @@ def delivery_examples(orders: DataFrame, train_before: datetime) -> DataFrame:
     examples, means = materialize_measured(
         described, **{name: F.expr(f"coalesce(avg(IF(is_training, {name}, NULL)), 0D)") for name in measures}
     )
-    centred = {f"{name}_offset": F.expr(f"coalesce({name} - {means[name]!r}D, 0D)") for name in measures}
+    centred = {f"{name}_offset": F.coalesce(F.col(name) - means[name], F.lit(0.0)) for name in measures}
     examples = examples.withColumns(centred)
 
     inputs = [f"{name}_offset" for name in MEASURES]

@@ -141,13 +141,14 @@ def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", f"{_TEXT} AS text")
         .selectExpr("*", r"IF(text RLIKE r'\S', unhex(md5(text)), NULL) AS text_id")
     )
+    negative = F.col("is_negative_review")
     texts = (
         reviews.where("text_id IS NOT NULL")
         .groupBy("text_id", "text")
-        .agg(F.expr("count_if(is_negative_review) AS n_negative"), F.expr("count_if(NOT is_negative_review) AS n_other"))
+        .agg(F.count_if(negative).alias("n_negative"), F.count_if(~negative).alias("n_other"))
     )
     assigned = materialize(
-        skew_join(reviews.where("is_negative_review"), main_complaints(texts), "text_id").selectExpr(
+        skew_join(reviews.where(negative), main_complaints(texts), "text_id").selectExpr(
             "review_id",
             "order_id",
             "review_score",

@@ -7,11 +7,11 @@ tested after the build rather than enforced: nothing is filtered, and a repeated
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starmart.functions import dates
+from starmart.functions import dates, rules
 from starmart.operators.calendar import date_bounds, date_spine
 from starmart.operators.frequent import most_frequent
 from starmart.operators.joins import many_to_many_left_join, skew_join
@@ -53,13 +53,14 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
 
 
 def seller_dimension(sellers: DataFrame) -> DataFrame:
+    """All sellers, also those without a sale."""
     return sellers.select(FEEDS["sellers"].names)
 
 
 def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with their English category name, or the original name where there is no translation."""
     product_id, category, *measures = products.columns
-    english = F.coalesce("product_category_name_english", category).alias("product_category_name_english")
+    english = rules.english_category().alias("product_category_name_english")
     return skew_join(products, translation, category).select(product_id, category, english, *measures)
 
 
@@ -85,13 +86,19 @@ def postal_dimension(points: DataFrame) -> DataFrame:
     )
 
 
-# Each mart table with the function that builds it and the staging views that the function takes.
-MARTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
-    "fct_pedidos": (item_fact, ("stg_order_items", "stg_orders")),
-    "fct_pagamentos": (payment_fact, ("stg_order_payments", "stg_orders")),
-    "dim_clientes": (customer_dimension, ("stg_customers",)),
-    "dim_vendedores": (seller_dimension, ("stg_sellers",)),
-    "dim_produtos": (product_dimension, ("stg_products", "stg_product_category_translation")),
-    "dim_data": (calendar_dimension, ("stg_orders",)),
-    "dim_geolocalizacao": (postal_dimension, ("stg_geolocation",)),
+class Mart(NamedTuple):
+    """The function that builds a mart table, and the staging views that it takes, the main one first."""
+
+    build: Callable[..., DataFrame]
+    inputs: list[str]
+
+
+MARTS = {
+    "fct_pedidos": Mart(item_fact, ["stg_order_items", "stg_orders"]),
+    "fct_pagamentos": Mart(payment_fact, ["stg_order_payments", "stg_orders"]),
+    "dim_clientes": Mart(customer_dimension, ["stg_customers"]),
+    "dim_vendedores": Mart(seller_dimension, ["stg_sellers"]),
+    "dim_produtos": Mart(product_dimension, ["stg_products", "stg_product_category_translation"]),
+    "dim_data": Mart(calendar_dimension, ["stg_orders"]),
+    "dim_geolocalizacao": Mart(postal_dimension, ["stg_geolocation"]),
 }

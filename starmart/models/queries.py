@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import query
-from starmart.models.staging import STAGING_VIEWS
 from starmart.models.warehouse import Warehouse
 from starmart.operators.profile import profile_columns
 from starmart.sources.scratch import new_scratch
@@ -22,9 +21,8 @@ def publish_mart(spark: SparkSession, raw_location: str, name: str, target: str
 @query
 def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nine staging views and count the rows, nulls and distinct values of every column."""
-    Warehouse.at(spark, data_dir).publish_staging_views()
-    profile = profile_columns({name: spark.table(name) for name in STAGING_VIEWS})
-    return profile.withColumnRenamed("table_name", "view_name")
+    views = Warehouse.at(spark, data_dir).publish_staging_views()
+    return profile_columns(views).withColumnRenamed("table_name", "view_name")
 
 
 @query

@@ -16,36 +16,44 @@ from starmart.sources.feeds import FEEDS
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
+    """Adds the delivery time in days and the late flag."""
     derived = {"delivery_days": rules.delivery_days(), "is_late_delivery": rules.is_late_delivery()}
     return raw.select(FEEDS["orders"].names).withColumns(derived)
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
+    """Drops the load stamp."""
     return raw.select(FEEDS["customers"].names)
 
 
 def stage_order_items(raw: DataFrame) -> DataFrame:
+    """Adds price plus freight as the item's total value."""
     return raw.select(FEEDS["order_items"].names).withColumn("total_item_value", rules.total_item_value())
 
 
 def stage_products(raw: DataFrame) -> DataFrame:
+    """Puts the source's misspelt column names right."""
     names = FEEDS["products"].names
     return raw.select(names).toDF(*(name.replace("lenght", "length") for name in names))
 
 
 def stage_sellers(raw: DataFrame) -> DataFrame:
+    """Drops the load stamp."""
     return raw.select(FEEDS["sellers"].names)
 
 
 def stage_order_payments(raw: DataFrame) -> DataFrame:
+    """Drops the load stamp."""
     return raw.select(FEEDS["order_payments"].names)
 
 
 def stage_order_reviews(raw: DataFrame) -> DataFrame:
+    """Adds the flag for negative reviews. Their text passes through whole."""
     return raw.select(FEEDS["order_reviews"].names).withColumn("is_negative_review", rules.is_negative_review())
 
 
 def stage_geolocation(raw: DataFrame) -> DataFrame:
+    """Keeps each point once, so that repeats do not weigh on an area's centre."""
     return distinct_rows(raw, FEEDS["geolocation"].names)
 
 

@@ -7,11 +7,13 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.numbers import is_finite
 from starmart.models.marts import MARTS, POSTAL_MEANS
 from starmart.models.staging import STAGING_VIEWS
 from starmart.operators.dedup import one_row_per_key
 from starmart.operators.frequent import group_mean
 from starmart.operators.joins import salted_join
+from starmart.session import concurrently
 from starmart.sources.feeds import read_raw
 
 
@@ -23,14 +25,15 @@ class Warehouse(Mapping[str, DataFrame]):
     columns of each non-null id's least row.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame]):
+        self.spark = spark
         self.raw = cache(raw)
         self._models: dict[str, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, raw_location: str) -> Warehouse:
         """Over a folder of ``raw_<feed>.parquet`` exports, or over a namespace that ingestion has loaded."""
-        return cls(partial(read_raw, spark, raw_location))
+        return cls(spark, partial(read_raw, spark, raw_location))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._models:
@@ -44,15 +47,19 @@ class Warehouse(Mapping[str, DataFrame]):
         return len(STAGING_VIEWS) + len(MARTS)
 
     def orders(self, *columns: str) -> DataFrame:
+        """One row per ``order_id``."""
         return one_row_per_key(self["stg_orders"], "order_id", columns)
 
     def customers(self, *columns: str) -> DataFrame:
+        """One row per ``customer_id``."""
         return one_row_per_key(self["dim_clientes"], "customer_id", columns)
 
     def sellers(self, *columns: str) -> DataFrame:
+        """One row per ``seller_id``."""
         return one_row_per_key(self["dim_vendedores"], "seller_id", columns)
 
     def products(self, *columns: str) -> DataFrame:
+        """One row per ``product_id``."""
         return one_row_per_key(self["dim_produtos"], "product_id", columns)
 
     def product_categories(self) -> DataFrame:
@@ -73,12 +80,16 @@ class Warehouse(Mapping[str, DataFrame]):
         """``latitude`` and ``longitude`` of each non-null ``zip_code_prefix`` where both are finite."""
         points = self["stg_geolocation"].withColumnRenamed("geolocation_zip_code_prefix", "zip_code_prefix")
         centres = group_mean(points.where("zip_code_prefix IS NOT NULL"), ["zip_code_prefix"], POSTAL_MEANS)
-        return centres.where("abs(latitude) < DOUBLE('Infinity') AND abs(longitude) < DOUBLE('Infinity')")
+        return centres.where(is_finite("latitude") & is_finite("longitude"))
 
-    def publish_staging_views(self) -> None:
-        """Register the nine staging models as session views, which store no data."""
-        for name in STAGING_VIEWS:
+    def publish_staging_views(self) -> dict[str, DataFrame]:
+        """Register the nine staging models as session views, which store no data, and return the views."""
+
+        def publish(name: str) -> tuple[str, DataFrame]:
             self[name].createOrReplaceTempView(name)
+            return name, self.spark.table(name)
+
+        return dict(concurrently(self.spark, (partial(publish, name) for name in STAGING_VIEWS)))
 
     def _build(self, name: str) -> DataFrame:
         if name in STAGING_VIEWS:

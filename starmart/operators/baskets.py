@@ -100,7 +100,7 @@ class Baskets:
 
 
 def _meetings(left: DataFrame, right: DataFrame, right_rows: str, where: str) -> DataFrame:
-    """``a`` and ``b`` once per basket that has ``a`` among its playing ``left`` and ``b`` among its ``right`` members."""
+    """Each playing ``left`` member ``a`` with each ``right`` member ``b`` of the same basket, tile by tile."""
 
     def tiled(seats: DataFrame, side: str, rows: str, other: str, other_rows: str) -> DataFrame:
         return seats.selectExpr(

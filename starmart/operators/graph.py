@@ -58,10 +58,10 @@ def basket_page_rank(baskets: Baskets, iterations: int, damping: float) -> DataF
     flows = materialize(shared.unionByName(private))
 
     start = 1 / max(found["n"], 1)
-    scores = items.selectExpr("node", f"{start!r}D AS score")
+    scores = items.select("node", F.lit(start).alias("score"))
+    new_score = ((1 - damping) * start + damping * F.expr("sum(intake * pool)")).alias("score")
     for iteration in range(1, iterations + 1):
         pools = skew_join(flows, scores, "node", "inner").groupBy("basket").agg(F.expr("sum(offer * score) AS pool"))
-        new_score = F.expr(f"{(1 - damping) * start!r}D + {damping!r}D * sum(intake * pool) AS score")
         scores = skew_join(flows, pools, "basket", "inner").groupBy("node").agg(new_score)
         if iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)

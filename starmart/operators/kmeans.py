@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Centre:
+    """A position, and the total weight of the points that were last given to it."""
+
     x: float
     y: float
     weight: int = 0
@@ -22,14 +24,12 @@ def weighted_kmeans(points: DataFrame, start: Sequence[Centre], iterations: int)
     A step gives each point to the nearest centre, ties going to the earlier one, and moves each centre
     to its points' mean; a centre without points stays. It is one scan that returns a row per centre.
     """
+    x, y, weight, total = F.col("x"), F.col("y"), F.col("weight"), F.sum("weight")
     centres = list(start)
     for _ in range(iterations if centres else 0):
-        distances = ", ".join(f"pow(x - {centre.x!r}D, 2) + pow(y - {centre.y!r}D, 2)" for centre in centres)
-        means = (
-            points.selectExpr("*", f"array({distances}) AS distances")
-            .groupBy(F.expr("array_position(distances, array_min(distances)) - 1"))
-            .agg(F.expr("sum(x * weight) / sum(weight)"), F.expr("sum(y * weight) / sum(weight)"), F.sum("weight"))
-        )
+        distances = F.array(*((x - centre.x) ** 2 + (y - centre.y) ** 2 for centre in centres))
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        means = points.groupBy(nearest).agg(F.sum(x * weight) / total, F.sum(y * weight) / total, total)
         moved = {number: Centre(*mean) for number, *mean in means.collect()}
         updated = [moved.get(number, replace(centre, weight=0)) for number, centre in enumerate(centres)]
         if updated == centres:

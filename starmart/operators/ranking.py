@@ -66,9 +66,9 @@ def quantile_scores(rows: DataFrame, measures: Mapping[str, str], levels: int) -
     score = F.expr(f"{levels} * (through - count) DIV {max(rows.count(), 1)} AS steps")
     cutoffs = ranked.groupBy("measure", score).agg(F.expr("min(value) AS lowest")).collect()
 
-    def scored(name: str) -> str:
-        own = sorted((cutoff for cutoff in cutoffs if cutoff.measure == name), key=lambda cutoff: -cutoff.steps)
-        branches = " ".join(f"WHEN {measures[name]} >= {cutoff.lowest}L THEN {cutoff.steps + 1}L" for cutoff in own)
-        return f"CASE {branches} END AS {name}" if own else f"1L AS {name}"
+    def scored(name: str) -> Column:
+        value = F.expr(measures[name])
+        reached = (F.when(value >= lowest, steps + 1) for measure, steps, lowest in cutoffs if measure == name)
+        return F.array_max(F.array(F.lit(1), *reached)).cast("long")
 
-    return rows.selectExpr("*", *map(scored, measures))
+    return rows.withColumns({name: scored(name) for name in measures})

@@ -10,30 +10,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
-from starmart.functions.sql import identifier, identifiers
+from starmart.functions.sql import identifier
 from starmart.operators.joins import salted_join
 
 VERSION_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 VERSION_DDL = "scd_id string, updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
 
-def _opening(key: str, run_time: datetime) -> list[str]:
-    opened = f"TIMESTAMP_NTZ '{run_time.isoformat()}'"
-    return [
-        f"md5(CAST({identifier(key)} AS STRING) || '|{run_time.isoformat()}') AS scd_id",
-        f"{opened} AS updated_at",
-        f"{opened} AS valid_from",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to",
-    ]
+def _source_columns(stored: Sequence[str]) -> list[str]:
+    return [name for name in stored if name not in VERSION_COLUMNS]
 
 
-def first_versions(source: DataFrame, key: str, run_time: datetime) -> DataFrame:
-    """An open version of every source row. ``scd_id`` depends only on the key and the run time."""
-    return source.selectExpr("*", *_opening(key, run_time))
+def _differs(names: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS DISTINCT FROM previous.{name}" for name in map(identifier, names)))
 
 
 def compare_to_history(history: DataFrame, source: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -41,34 +34,32 @@ def compare_to_history(history: DataFrame, source: DataFrame, key: str, tracked:
 
     The action is ``inserted``, ``changed``, ``untracked`` (only other columns differ) or ``unchanged``.
     """
-
-    def same(names: Sequence[str]) -> str:
-        return " AND ".join(f"{identifier(name)} <=> previous.{identifier(name)}" for name in names)
-
-    open_versions = history.where("valid_to IS NULL").selectExpr(identifier(key), "struct(*) AS previous")
-    paired = source.join(open_versions, key, "left")
-    return paired.selectExpr(
-        "*",
-        f"""CASE
-            WHEN previous IS NULL THEN 'inserted'
-            WHEN NOT ({same(tracked)}) THEN 'changed'
-            WHEN NOT ({same([name for name in history.columns if name not in VERSION_COLUMNS])}) THEN 'untracked'
-            ELSE 'unchanged'
-        END AS action""",
+    open_versions = history.where("valid_to IS NULL").select(key, F.struct("*").alias("previous"))
+    action = (
+        F.when(F.isnull("previous"), "inserted")
+        .when(_differs(tracked), "changed")
+        .when(_differs(_source_columns(history.columns)), "untracked")
+        .otherwise("unchanged")
     )
+    return source.join(open_versions, key, "left").withColumn("action", action)
 
 
 def version_changes(compared: DataFrame, key: str, run_time: datetime) -> DataFrame:
-    """The versions that a run opens and closes, to be merged into the history by ``scd_id``."""
-    stored = compared.schema["previous"].dataType.names
-    opened = [*(identifier(name) for name in stored if name not in VERSION_COLUMNS), *_opening(key, run_time)]
-    closed = [
-        f"TIMESTAMP_NTZ '{run_time.isoformat()}' AS valid_to" if name == "valid_to" else f"previous.{identifier(name)}"
-        for name in stored
-    ]
-    versions = f"array(struct({', '.join(opened)}), struct({', '.join(closed)}))"
-    wanted = "CASE action WHEN 'inserted' THEN 1 WHEN 'changed' THEN 2 ELSE 0 END"
-    return compared.selectExpr(f"inline(slice({versions}, 1, {wanted}))")
+    """The versions that a run opens and closes, to be merged into the history by ``scd_id``.
+
+    That id depends only on the key and the run time, so it is the same if the run is done again.
+    """
+    now = moment(run_time)
+    opened = F.struct(
+        *_source_columns(compared.schema["previous"].dataType.names),
+        F.md5(F.concat_ws("|", key, F.lit(run_time.isoformat()))).alias("scd_id"),
+        now.alias("updated_at"),
+        now.alias("valid_from"),
+        moment(None).alias("valid_to"),
+    )
+    closed = F.col("previous").withField("valid_to", now)
+    versions = F.when(F.isnull("previous"), F.array(opened)).otherwise(F.array(opened, closed))
+    return compared.where("action IN ('inserted', 'changed')").select(F.inline(versions))
 
 
 def versions_of_extracts(extracts: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
@@ -76,14 +67,16 @@ def versions_of_extracts(extracts: DataFrame, key: str, time: str, tracked: Sequ
 
     ``extracts`` has one row per key and ``time``, so no key has more rows than there are extracts.
     """
-    in_time = f"OVER (PARTITION BY {identifier(key)} ORDER BY {identifier(time)})"
-    state = f"struct({identifiers(tracked)})"
-    openings = extracts.selectExpr("*", f"{state} <=> lag({state}) {in_time} AS _same").where("NOT _same")
-    return openings.selectExpr(
-        *(identifier(name) for name in extracts.columns if name != time),
-        f"BIGINT(row_number() {in_time}) AS version_no",
-        f"{identifier(time)} AS valid_from",
-        f"lead({identifier(time)}) {in_time} AS valid_to",
+    in_time = Window.partitionBy(key).orderBy("valid_from")
+    state = F.struct(*tracked)
+    return (
+        extracts.withColumnRenamed(time, "valid_from")
+        .withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(in_time)))
+        .where("_opens")
+        .drop("_opens")
+        .withColumns(
+            {"version_no": F.row_number().over(in_time).cast("long"), "valid_to": F.lead("valid_from").over(in_time)}
+        )
     )
 
 
@@ -101,9 +94,8 @@ def join_as_of(events: DataFrame, history: DataFrame, key: str, time: str, colum
 
     They are null if the time is null or before the first version. ``history`` needs a ``version_no``.
     """
-    time = identifier(time)
     versions = history.select(*dict.fromkeys([key, "version_no", "valid_from", "valid_to", *columns]))
-    too_early = f"version_no = 1 AND coalesce({time} < valid_from, true)"
-    joined = salted_join(events, versions, key, "inner", where=f"({_valid_at(time)}) OR ({too_early})")
-    shown = [f"IF(valid_from <= {time}, {name}, NULL) AS {name}" for name in map(identifier, columns)]
-    return joined.selectExpr(*map(identifier, events.columns), *shown)
+    too_early = f"version_no = 1 AND coalesce({identifier(time)} < valid_from, true)"
+    joined = salted_join(events, versions, key, "inner", where=f"({_valid_at(identifier(time))}) OR ({too_early})")
+    has_begun = F.col("valid_from") <= F.col(time)
+    return joined.select(*events.columns, *(F.when(has_begun, F.col(name)).alias(name) for name in columns))

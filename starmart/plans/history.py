@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import scd2
 from starmart.plans.screening import Extract, Screening, StaleRunError, quarantine_table, without_extracts
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Staged, Table
 
 
@@ -59,10 +60,12 @@ class History:
         """The completed runs, oldest first."""
         return [Run(**notes) for notes in self.versions.log()]
 
+    @scratch_scope()
     def apply(self, source: DataFrame, run_time: datetime) -> None:
         """Advance the history by one run."""
         self.commit(self.prepare(source, run_time))
 
+    @scratch_scope()
     def catch_up(self, extracts: DataFrame) -> None:
         """Advance the history by one run for each ``extracted_at`` that it has not seen yet, oldest first."""
         for prepared in self.prepare_each(extracts):

@@ -19,7 +19,7 @@ from starmart.operators.skew import hint_by_size
 from starmart.plans.screening import Extract, Screening, StaleRunError, quarantine_table, without_extracts
 from starmart.sources.extracts import read_order_extracts
 from starmart.sources.feeds import ORDER_COLUMNS, read_raw
-from starmart.sources.scratch import new_scratch
+from starmart.sources.scratch import new_scratch, scratch_scope
 from starmart.sources.tables import Table
 
 
@@ -34,6 +34,7 @@ class CurrentOrders:
         self.table = Table(spark, location, key=["order_id"])
         self.quarantine = quarantine_table(spark, location)
 
+    @scratch_scope()
     def start(self, orders: DataFrame) -> None:
         """Write the starting table from a full export, unless there is one."""
         if not self.table.exists():
@@ -41,6 +42,7 @@ class CurrentOrders:
             screening.fill_quarantine(self.quarantine)
             self.table.replace(screening.extracts[0].rows.withColumn("last_extracted_at", moment(None)))
 
+    @scratch_scope()
     def merge(self, extracts: DataFrame) -> None:
         """Upsert the orders of each new extract, except those that a later extract has already supplied."""
         merged = _merged_times(self.table)
@@ -70,6 +72,7 @@ class IncrementalItemFact:
             fact = salted_join(stage_order_items(items), attributes, "order_id").select(ITEM_FACT_COLUMNS)
             self.table.replace(fact.sortWithinPartitions("order_date"))
 
+    @scratch_scope()
     def merge(self, extracts: DataFrame) -> None:
         """For each new extract, rewrite the items of the orders whose attributes it changes or supplies at last."""
         merged = _merged_times(self.table)

@@ -19,7 +19,7 @@ from starmart.sources.csv_loader import MAX_BAD_RECORDS, LoadResult, last_load,
 from starmart.sources.csv_records import read_files
 from starmart.sources.feeds import FEEDS, ORDER_COLUMNS
 from starmart.sources.journal import Journal, entries_frame
-from starmart.sources.scratch import new_scratch
+from starmart.sources.scratch import new_scratch, scratch_scope
 from starmart.sources.tables import Table
 
 Manifest = Mapping[str, str | list[str]]
@@ -47,6 +47,7 @@ class RawZone:
         self.deliveries = Journal(spark, f"{location}/deliveries")
         self.completions = Journal(spark, f"{location}/completions")
 
+    @scratch_scope()
     def load_feed(self, feed: str, path: str | list[str], run_time: datetime) -> LoadResult:
         """Replace one raw table if its files are within the budget. A load that is already in place is kept."""
         table = self.tables[feed]
@@ -153,14 +154,14 @@ def csv_load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scan_restored_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     files = read_files(spark, landing.restore_landing(spark, data_dir, [feed]), FEEDS[feed].record_start)
     rows = well_formed_rows(files, FEEDS[feed])
-    return rows.selectExpr(f"{landing.arrival_of('file')} AS arrived_at", "*")
+    return rows.withColumn("arrived_at", landing.arrival_of("file"))
 
 
 @query
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all delivered order files into typed rows, each with its delivery and file number."""
     orders = _scan_restored_files(spark, data_dir, "orders")
-    return orders.selectExpr("arrived_at", f"{landing.file_no_of('file')} AS file_no", *ORDER_COLUMNS)
+    return orders.select("arrived_at", landing.file_no_of("file").alias("file_no"), *ORDER_COLUMNS)
 
 
 @query

@@ -21,7 +21,7 @@ from starmart.quality.suite import WAREHOUSE_CHECKS
 from starmart.session import concurrently
 from starmart.sources.feeds import ORDER_COLUMNS
 from starmart.sources.journal import Journal, entries_frame
-from starmart.sources.scratch import new_scratch
+from starmart.sources.scratch import new_scratch, scratch_scope
 from starmart.sources.tables import Staged, Table
 
 logger = logging.getLogger(__name__)
@@ -58,14 +58,14 @@ class PublishedWarehouse:
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
 
+    @scratch_scope()
     def refresh(self, models: Warehouse, run_time: datetime) -> dict[str, Any]:
         """Rebuild everything, test it, and return the journal entry with its ``objects`` and ``checks``.
 
         Nothing is committed until all tables are written. The checks come last, because some span two
         layers, and their failures undo nothing. Repeating a run adds no rows or versions.
         """
-        concurrently(self.spark, (partial(models.get, name) for name in STAGING_VIEWS))
-        models.publish_staging_views()
+        views = models.publish_staging_views()
 
         def stage_mart(name: str) -> Staged:
             return self.marts[name].stage(models[name])
@@ -78,7 +78,7 @@ class PublishedWarehouse:
                 self.marts[name].register(self.database, name)
         self.history.commit(prepared)
 
-        published = {**{name: self.spark.table(name) for name in STAGING_VIEWS}, **self.tables()}
+        published = {**views, **self.tables()}
         sizes, checks = concurrently(
             self.spark, [_measure(published).collect, run_checks(published, WAREHOUSE_CHECKS).collect]
         )

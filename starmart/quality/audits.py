@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
-from starmart.functions.money import sum_or_zero
+from starmart.functions.numbers import sum_or_zero
 from starmart.functions.text import fold_spelling
 from starmart.models.warehouse import Warehouse
 from starmart.operators.checks import broken_rules
 from starmart.operators.joins import skew_join, union_all
+from starmart.operators.skew import broadcast_if_small
 
 TIMELINE_RULES = {
     "approved_before_purchase": "order_approved_at < order_purchase_timestamp",
@@ -103,5 +104,5 @@ def address_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in ("state", "city"):
         both = (part, f"expected_{part}")
         issue = issue.when(~F.equal_null(*both) & ~F.equal_null(*map(fold_spelling, both)), f"{part}_differs")
-    checked = skew_join(parties, areas, "zip_code_prefix").withColumn("issue", issue)
+    checked = skew_join(parties, broadcast_if_small(areas), "zip_code_prefix").withColumn("issue", issue)
     return checked.where("issue IS NOT NULL").drop("known")

@@ -11,7 +11,6 @@ from starmart.operators.joins import skew_join, union_all
 from starmart.operators.ranking import top_per_group
 from starmart.operators.skew import broadcast_if_small
 from starmart.sources.csv_fields import judge_records, value_digest
-from starmart.sources.csv_format import CsvFormat
 from starmart.sources.csv_inference import infer_file_columns
 from starmart.sources.csv_loader import ERRORS_SHOWN, MAX_BAD_RECORDS
 from starmart.sources.feeds import FEEDS

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
+from starmart.models.marts import MARTS
+from starmart.models.order_totals import fact_totals, order_copies
 from starmart.models.warehouse import Warehouse
 from starmart.operators import checks
 from starmart.operators.joins import union_all
+from starmart.operators.skew import broadcast_if_small
 
 NO_NEGATIVE_DELIVERY_DAYS = checks.accepted_range("stg_orders", "delivery_days", min_value=0, name="non_negative")
 
@@ -94,14 +97,21 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of order and sequence number that break the grain of either fact."""
+    """The pairs of order and sequence number that break the grain of either fact, nulls being equal.
+
+    A pair's rows are counted and then multiplied by the rows of its order, so the facts need not be built.
+    """
     warehouse = Warehouse.at(spark, data_dir)
-    return union_all(
-        checks.unique_combination(fact, "order_id", sequence)
-        .violations(warehouse)
-        .selectExpr(f"'{fact}' AS table_name", "order_id", f"{sequence} AS sequence_no", "occurrences")
-        for fact, sequence in SEQUENCE_COLUMNS.items()
-    )
+    repeated_orders = broadcast_if_small(order_copies(warehouse["stg_orders"]).where("copies > 1"))
+
+    def repeated_pairs(fact: str, sequence: str) -> DataFrame:
+        lines = warehouse[MARTS[fact].inputs[0]]
+        pairs = fact_totals(lines, repeated_orders, by=[sequence]).where("n_rows > 1")
+        return pairs.selectExpr(
+            f"'{fact}' AS table_name", "order_id", f"{sequence} AS sequence_no", "n_rows AS occurrences"
+        )
+
+    return union_all(repeated_pairs(fact, sequence) for fact, sequence in SEQUENCE_COLUMNS.items())
 
 
 @query

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import query
 from starmart.functions.dates import calendar_days_between, month_of
-from starmart.functions.money import cents, sum_or_zero
+from starmart.functions.numbers import cents, sum_or_zero
 from starmart.models.warehouse import Warehouse
 from starmart.operators.ranking import quantile_scores
 from starmart.sources.scratch import materialize

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import query
 from starmart.functions.dates import month_of
-from starmart.functions.money import cents, sum_or_zero
+from starmart.functions.numbers import cents, sum_or_zero
 from starmart.models.order_totals import fact_totals, order_copies
 from starmart.models.warehouse import Warehouse
 from starmart.operators.allocation import allocate

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
-from starmart.functions.money import cents, sum_or_zero
+from starmart.functions.numbers import cents, sum_or_zero
 from starmart.models.warehouse import Warehouse
 from starmart.operators.joins import salted_join
 from starmart.operators.ranking import running_totals

@@ -24,6 +24,7 @@ class Location:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
     def names(self) -> list[str]:
@@ -39,17 +40,10 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def has_files(self) -> bool:
-        """Whether this is a file, or a folder with an entry that Spark would read. Stops at the first one."""
+        """Whether this is a file, or a folder with an entry that Spark would read."""
         entries = self._fs.listStatus(self._path) if self.exists() else ()
         return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
-
     def move_to(self, destination: str) -> None:
         """Rename in one step, refusing to replace anything."""
         target = Location(self._spark, destination)
@@ -69,3 +63,20 @@ class Location:
         with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(text.encode())
         draft.move_to(self.path)
+
+
+class TemporaryFolder(Location):
+    """A new folder inside ``parent`` that lasts until it is removed or the application ends.
+
+    These are the only paths that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/starmart-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder now, with all that is in it."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starmart.sources.filesystem import Location
+from starmart.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Nobody learns of a folder before its write has returned, so it needs no marker file.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -28,10 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    path = f"{shared_folder(spark)}/starmart-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    """A new, empty shared folder. It lasts as long as the enclosing :func:`scratch_scope`, or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the enclosed work makes, so that a long-lived job does not pile them up.
+
+    The work must leave its results in tables, and not in DataFrames that still read those folders.
+    """
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def write_measured(rows: DataFrame, path: str, partition_by: str | None = None, **metrics: Column) -> dict[str, Any]:

@@ -37,6 +37,11 @@ class Staged:
     schema: StructType
     metrics: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def key_bytes(self) -> int:
+        """The memory that a broadcast of the rows' keys would take, if their table has a key."""
+        return self.metrics["key_bytes"] or 0
+
 
 class Table:
     """A stored table that can be replaced, appended to and, given a ``key``, merged into.
@@ -117,7 +122,7 @@ class Table:
             raise ValueError(f"merging into {self.location} needs a key")
         staged = self._staged(rows)
         keys = staged if replacing is None else self._staged(replacing)
-        part = {"rows": staged.folder, "replaces": keys.folder, "key_bytes": keys.metrics["key_bytes"] or 0}
+        part = {"rows": staged.folder, "replaces": keys.folder, "key_bytes": keys.key_bytes}
         self._extend(part, staged.schema, notes)
 
     def register(self, database: str, name: str) -> None:

@@ -33,14 +33,14 @@ def watch_feed(
     table = Table(spark, f"{raw_location}/{feed}")
 
     def load_deliveries(text: DataFrame, _batch_id: int) -> None:
-        names = text.select("path").distinct().selectExpr(landing.delivery_name_of("path")).distinct()
-        for arrived_at, name in sorted((landing.arrival_time(name), name) for (name,) in names.collect()):
-            present = last_load(table)
+        files = files_of_lines(lines_of_text(text), {"true": FEEDS[feed].record_start})
+        delivery = landing.delivery_name_of("file")
+        for name in sorted(files.headers.select(F.collect_set(delivery)).first()[0], key=landing.arrival_time):
+            arrived_at, present = landing.arrival_time(name), last_load(table)
             if present and datetime.fromisoformat(present.loaded_at) >= arrived_at:
                 logger.warning("%s: ignoring files of %s, as the table is not older", table.location, name)
             else:
-                lines = lines_of_text(text.where(F.col("path").contains(f"/{name}/")))
-                load_files(files_of_lines(lines, {"true": FEEDS[feed].record_start}), FEEDS[feed], table, arrived_at)
+                load_files(files.where(delivery == name), FEEDS[feed], table, arrived_at)
 
     arriving = scan_text(spark.readStream.options(**INBOX_OPTIONS), f"{landing_dir}/delivery=*/feed={feed}")
     run_stream(arriving, table.location, load_deliveries, poll_interval)

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.catalog import query
 from starmart.models.marts import payment_fact
 from starmart.operators.joins import skew_join, union_all
+from starmart.operators.skew import hint_by_size
 from starmart.session import concurrently
 from starmart.sources.feeds import FEEDS, read_raw
-from starmart.sources.tables import Table
+from starmart.sources.scratch import materialize
+from starmart.sources.tables import Staged, Table
 from starmart.streaming.replay import Replay, replay_through
 from starmart.streaming.runner import has_batch, read_inbox, run_stream
 
@@ -27,45 +29,56 @@ FACT_SCHEMA = """
 ORDER_DATING = ["order_id", "order_purchase_timestamp"]
 
 
-def keep_payment_fact(
-    spark: SparkSession, payments_inbox: str, orders_inbox: str, target: str, poll_interval: str | None = None
-) -> DataFrame:
-    """Keep the payment fact in ``target`` equal to a rebuild from all that has arrived, and return it.
+class StreamedPaymentFact:
+    """The stored fact, and the two tables of all payment and order rows that have arrived."""
 
-    New payments are added with the orders known so far. A new order row replaces the fact rows of its id.
-    """
-    fact = Table(spark, target, key=["order_id"])
-    payments, orders = Table(spark, f"{target}/payments_seen"), Table(spark, f"{target}/orders_seen")
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.table = Table(spark, location, key=["order_id"])
+        self._payments = Table(spark, f"{location}/payments_seen", key=["order_id"])
+        self._orders = Table(spark, f"{location}/orders_seen", key=["order_id"])
 
-    def remember(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-        staged = table.stage(rows)
-        if not has_batch(table, batch_id):
-            table.append(staged, batch_id=batch_id)
-        return table.read_staged(staged)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(fact, batch_id):
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add new payments with the orders known so far, and rebuild the fact rows of every new order row's id."""
+        if has_batch(self.table, batch_id):
             return
-        sides = [
-            (payments, batch.where("is_payment").select(FEEDS["order_payments"].names)),
-            (orders, batch.where("NOT is_payment AND order_id IS NOT NULL").select(ORDER_DATING)),
-        ]
-        new_payments, new_orders = concurrently(spark, (partial(remember, *side, batch_id) for side in sides))
+        sides = {
+            self._payments: batch.where("is_payment").select(FEEDS["order_payments"].names),
+            self._orders: batch.where("NOT is_payment AND order_id IS NOT NULL").select(ORDER_DATING),
+        }
+        staged = concurrently(self.spark, (partial(_remember, *side, batch_id) for side in sides.items()))
+        new_payments, new_orders = map(Table.read_staged, sides, staged)
+        id_bytes = sum(side.key_bytes for side in staged)
+
         new_ids = new_orders.select("order_id").distinct()
-        affected = skew_join(payments.read(), new_ids, "order_id", "left_semi").unionByName(
-            skew_join(new_payments, new_ids, "order_id", "left_anti")
-        )
         touched_ids = new_orders.select("order_id").union(new_payments.select("order_id")).distinct()
-        their_orders = skew_join(orders.read(), touched_ids, "order_id", "left_semi")
-        writes = [partial(fact.stage, payment_fact(affected, their_orders)), partial(fact.stage, new_ids)]
-        fact.merge(*concurrently(spark, writes), batch_id=batch_id)
+        rebuilt = skew_join(self._payments.read(), hint_by_size(new_ids, id_bytes), "order_id", "left_semi")
+        added = skew_join(new_payments, hint_by_size(new_ids, id_bytes), "order_id", "left_anti")
+        orders = skew_join(self._orders.read(), hint_by_size(touched_ids, id_bytes), "order_id", "left_semi")
+        affected = concurrently(self.spark, (partial(materialize, rows) for rows in (rebuilt.union(added), orders)))
+
+        writes = (partial(self.table.stage, rows) for rows in (payment_fact(*affected), new_ids))
+        self.table.merge(*concurrently(self.spark, writes), batch_id=batch_id)
 
+
+def _remember(table: Table, rows: DataFrame, batch_id: int) -> Staged:
+    staged = table.stage(rows)
+    if not has_batch(table, batch_id):
+        table.append(staged, batch_id=batch_id)
+    return staged
+
+
+def keep_payment_fact(
+    spark: SparkSession, payments_inbox: str, orders_inbox: str, target: str, poll_interval: str | None = None
+) -> DataFrame:
+    """Keep the payment fact in ``target`` equal to a rebuild from all that has arrived, and return it."""
+    fact = StreamedPaymentFact(spark, target)
     arriving = [
         read_inbox(spark, payments_inbox, FEEDS["order_payments"].ddl).selectExpr("*", "true AS is_payment"),
         read_inbox(spark, orders_inbox, FEEDS["orders"].ddl).selectExpr(*ORDER_DATING, "false AS is_payment"),
     ]
-    run_stream(union_all(arriving), target, update, poll_interval)
-    return fact.read(if_absent=FACT_SCHEMA)
+    run_stream(union_all(arriving), target, fact.add_batch, poll_interval)
+    return fact.table.read(if_absent=FACT_SCHEMA)
 
 
 @query

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Table
 
 # State that never expires must be able to outgrow the heap.
@@ -47,7 +48,7 @@ def run_stream(
 
     Returns once all that has arrived is processed. With a ``poll_interval`` such as ``"1 minute"`` it keeps watching.
     """
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(scratch_scope()(on_batch)).outputMode(output_mode)
     writer = writer.trigger(processingTime=poll_interval) if poll_interval else writer.trigger(availableNow=True)
     with _defaults(stream.sparkSession, STATE_SETTINGS):
         running = writer.start(checkpointLocation=f"{target}/progress")

@@ -58,7 +58,7 @@ def write_exports(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
 
 def read_exports(folder: str) -> dict[str, list[tuple]]:
     """The rows of every export, as :func:`write_exports` takes them."""
-    tables = {name: pq.read_table(f"{folder}/{name}.parquet", columns=list(own)) for name, own in EXPORT_COLUMNS.items()}
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet") for name in EXPORT_COLUMNS}
     return {name: [tuple(row.values()) for row in table.to_pylist()] for name, table in tables.items()}
 
 

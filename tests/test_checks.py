@@ -10,7 +10,7 @@ from starmart.quality.freshness import check_freshness, source_freshness
 from tests.helpers import assert_rows, at, frame
 
 SCHEMA = "id string, part string, amount double"
-FAULTY = [("a", None, -0.01), ("a", None, 0.0), (None, "x", None), (None, "x", math.nan), ("A", "", 5.0), ("", "A", 9.0)]
+FAULTY = [("a", None, -0.01), ("a", None, 0), (None, "x", None), (None, "x", math.nan), ("A", "", 5), ("", "A", 9)]
 CLEAN = [("a", "x", 1.0), ("b", "x", 2.0)]
 
 FAILURES = {
@@ -25,7 +25,8 @@ FAILURES = {
 
 
 def tables(spark, rows):
-    return {"rows": frame(spark, rows, SCHEMA), "parents": frame(spark, [("a",), ("a",), ("b",), (None,)], "key string")}
+    parents = frame(spark, [("a",), ("a",), ("b",), (None,)], "key string")
+    return {"rows": frame(spark, rows, SCHEMA), "parents": parents}
 
 
 @pytest.mark.parametrize("check", FAILURES, ids=lambda check: check.name)

@@ -9,7 +9,7 @@ import pytest
 
 from starmart.ml import categories, delivery, forecast, recommendations, reviews
 from tests.brute_force import area_under_roc
-from tests.helpers import assert_rows, at, frame, select
+from tests.helpers import assert_rows, at, select
 from tests.marketplace import read_exports, write_exports
 
 CUTOFF = at("2024-09-01")
@@ -84,7 +84,9 @@ def test_late_deliveries_are_told_from_punctual_ones(spark, large_sample_dir):
 
 
 def test_predicted_days_beat_the_median(spark, large_sample_dir):
-    training = "SELECT delivery_days FROM least_orders WHERE order_purchase_timestamp < '2024-09-01' AND delivery_days >= 0"
+    training = """
+        SELECT delivery_days FROM least_orders WHERE order_purchase_timestamp < '2024-09-01' AND delivery_days >= 0
+    """
     usual = median(days for (days,) in select(large_sample_dir, training, "least_orders"))
     rows = delivery.delivery_days_model(spark, large_sample_dir).collect()
     assert fmean(abs(days - predicted) for _, days, predicted in rows) <= 0.93 * fmean(
@@ -150,7 +152,8 @@ def test_suggestions_depend_neither_on_held_out_categories_nor_on_paging(spark,
 
 def test_the_forecast_halves_the_error_of_the_daily_mean(spark, large_sample_dir):
     past = """
-        SELECT customer_state, order_purchase_timestamp::DATE FROM least_orders LEFT JOIN least_customers USING (customer_id)
+        SELECT customer_state, order_purchase_timestamp::DATE
+        FROM least_orders LEFT JOIN least_customers USING (customer_id)
         WHERE order_purchase_timestamp < '2024-10-01'
     """
     states, days = zip(*select(large_sample_dir, past, "least_orders", "least_customers"), strict=True)
@@ -190,7 +193,8 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large_sample_di
     best_sellers = [product for product, _ in Counter(p for own in bought.values() for p in own).most_common(500)]
     returning = bought.keys() & bought_later.keys()
     baseline = sum(
-        not bought_later[buyer].isdisjoint([p for p in best_sellers if p not in bought[buyer]][:10]) for buyer in returning
+        not bought_later[buyer].isdisjoint([p for p in best_sellers if p not in bought[buyer]][:10])
+        for buyer in returning
     )
     recommended = recommendations.product_recommendations(spark, large_sample_dir).collect()
     assert len({buyer for buyer, _, product, _ in recommended if product in bought_later[buyer]}) > baseline

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from starmart.functions.dates import hours_between
 from starmart.functions.geo import great_circle_km
-from starmart.functions.money import cents
+from starmart.functions.numbers import cents
 from starmart.functions.text import fold_spelling, words
 from starmart.models import marts, queries, staging
 from starmart.models.warehouse import Warehouse
@@ -18,8 +18,9 @@ from tests.helpers import assert_rows, at, frame, select
 from tests.marketplace import write_exports
 
 
-def order(order_id, purchased, delivered, estimated):
-    return order_id, "c1", "delivered", at(purchased), None, None, delivered and at(delivered), estimated and at(estimated)
+def order(order_id, *times):
+    purchased, delivered, estimated = (time and at(time) for time in times)
+    return order_id, "c1", "delivered", purchased, None, None, delivered, estimated
 
 
 TABLES = {
@@ -129,8 +130,8 @@ def test_the_profile_of_the_published_views_counts_exactly(spark, request, data)
     for view in staging.STAGING_VIEWS:
         assert spark.catalog.getTable(view).isTemporary
         counts = [
-            f"SELECT '{view}', '{name}', {place}, count(*), count(*) - count({name}), count(DISTINCT {name}) FROM {view}"
-            for place, name in enumerate(spark.table(view).columns, start=1)
+            f"SELECT '{view}', '{name}', {n}, count(*), count(*) - count({name}), count(DISTINCT {name}) FROM {view}"
+            for n, name in enumerate(spark.table(view).columns, start=1)
         ]
         expected += select(data_dir, " UNION ALL ".join(counts), view)
     assert_rows(profile, expected)

@@ -81,7 +81,8 @@ def test_basket_results_are_exact_however_many_baskets_count_as_large(spark, dra
     weights = brute_force.shared_baskets(rows)
 
     found = baskets.Baskets(frame(spark, rows, "basket int, item int"), "basket", "item")
-    assert_rows(found.pairs().select("a", "b", "shared"), [(a, b, n) for (a, b), n in weights.items() if a < b and n > 1])
+    pairs = [(a, b, shared) for (a, b), shared in weights.items() if a < b and shared > 1]
+    assert_rows(found.pairs().select("a", "b", "shared"), pairs)
     assert_rows(found.partner_counts(), Counter(a for a, _ in weights).items())
     assert_rows(basket_page_rank(found, 4, 0.85), brute_force.page_rank(weights, 4, 0.85).items())
 

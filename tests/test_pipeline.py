@@ -23,13 +23,14 @@ def landing_dir(spark, odd_dir):
 
 def expected_runs(odd_dir, folder):
     """Each complete delivery parsed by SQL, stored as exports, and summed up by the SQL of the refresh."""
-    records = select(odd_dir, "SELECT arrived_at, feed, v FROM delivered_records WHERE reason IS NULL", "delivered_records")
+    well_formed = "SELECT arrived_at, feed, v FROM delivered_records WHERE reason IS NULL"
+    records = select(odd_dir, well_formed, "delivered_records")
     extracts = []
     for delivery in COMPLETE_DELIVERIES:
         tables = {f"raw_{feed}": [] for feed in FEEDS}
         for _, feed, texts in (record for record in records if record[0] == delivery):
-            kinds = FEEDS[feed].columns.values()
-            tables[f"raw_{feed}"].append([text and PARSERS[kind](text) for text, kind in zip(texts, kinds, strict=True)])
+            fields = zip(texts, FEEDS[feed].columns.values(), strict=True)
+            tables[f"raw_{feed}"].append([text and PARSERS[kind](text) for text, kind in fields])
         extracts += [(*order, delivery) for order in tables["raw_orders"]]
         exports = write_exports(folder / str(delivery.day), {**tables, "order_extracts": extracts})
         summary = f"""
@@ -39,7 +40,7 @@ def expected_runs(odd_dir, folder):
         yield from ((delivery, *row) for row in select(exports, summary, "warehouse_refresh", ORDER_HISTORY))
 
 
-def test_the_daily_chain_survives_stops_and_transforms_each_complete_delivery_once(spark, odd_dir, landing_dir, tmp_path):
+def test_the_chain_survives_stops_and_transforms_each_complete_delivery_once(spark, odd_dir, landing_dir, tmp_path):
     target = str(tmp_path / "warehouse")
     with stopping(Table, "replace", lambda table, *_, **notes: table.location.endswith("raw/products")):
         run_daily_chain(spark, landing_dir, target)

@@ -40,7 +40,8 @@ def test_product_families(spark, data_dir):
 def test_product_copurchase_rank(spark, data_dir):
     shared = brute_force.shared_baskets(memberships(data_dir))
     partners = Counter(product for product, _ in shared)
-    expected = [(product, partners[product], score) for product, score in brute_force.page_rank(shared, 15, 0.85).items()]
+    scores = brute_force.page_rank(shared, 15, 0.85)
+    expected = [(product, partners[product], score) for product, score in scores.items()]
     assert_rows(products.product_copurchase_rank(spark, data_dir), expected)
 
 

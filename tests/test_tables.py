@@ -6,8 +6,9 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
+from starmart.session import concurrently
 from starmart.sources.journal import Journal
-from starmart.sources.scratch import materialize, shared_folder
+from starmart.sources.scratch import materialize, new_scratch, scratch_scope, shared_folder
 from starmart.sources.tables import Table
 from tests.helpers import assert_rows, frame
 
@@ -81,6 +82,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert files and all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outer = new_scratch(spark)
+    with scratch_scope():
+        inner = [new_scratch(spark), *concurrently(spark, [lambda: new_scratch(spark)])]
+    assert [Path(folder).exists() for folder in (outer, *inner)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
