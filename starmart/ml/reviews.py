@@ -43,7 +43,10 @@ def text_features(rows: DataFrame, text: str) -> DataFrame:
 
 @query
 def negative_review_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
-    """The probability, from its text alone, that each review written after the training period is negative."""
+    """The probability, from its text alone, that each review written after the training period is negative.
+
+    The model is a logistic regression on the words and word pairs of the whole title and message.
+    """
     reviews = (
         Warehouse.at(spark, data_dir)["stg_order_reviews"]
         .where("review_score IS NOT NULL AND review_creation_date IS NOT NULL AND review_comment_message != ''")

@@ -81,19 +81,29 @@ def stg_product_category_translation(spark: SparkSession, data_dir: str) -> Data
 
 @query
 def fct_pedidos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the item fact: every unit sold with its order's date, status and delivery measures."""
+    """Publish the item fact: every unit sold with its order's date, status and delivery measures.
+
+    Nothing is filtered. An item without an order keeps its row, and an order id that the source repeats
+    multiplies its items.
+    """
     return publish_mart(spark, data_dir, "fct_pedidos")
 
 
 @query
 def fct_pagamentos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the payment fact: every payment with its order's date."""
+    """Publish the payment fact: every payment with its order's date.
+
+    It is apart from the item fact, where an order's payments would count once per item.
+    """
     return publish_mart(spark, data_dir, "fct_pagamentos")
 
 
 @query
 def dim_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the customer dimension."""
+    """Publish the customer dimension.
+
+    There is a row per customer id, so a returning buyer has several.
+    """
     return publish_mart(spark, data_dir, "dim_clientes")
 
 
@@ -105,7 +115,11 @@ def dim_vendedores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def dim_produtos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the product dimension with English category names."""
+    """Publish the product dimension with English category names.
+
+    An untranslated category keeps its name. One that is translated twice doubles its products, for the checks
+    to find.
+    """
     return publish_mart(spark, data_dir, "dim_produtos")
 
 
@@ -117,5 +131,9 @@ def dim_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def dim_geolocalizacao(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the postal dimension: each prefix's mean position and most frequent city and state."""
+    """Publish the postal dimension: each prefix's mean position and most frequent city and state.
+
+    Joining to the raw points would multiply rows. Repeated points count once, and null is a prefix like any
+    other.
+    """
     return publish_mart(spark, data_dir, "dim_geolocalizacao")

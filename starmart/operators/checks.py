@@ -75,7 +75,9 @@ class UniqueCheck(Check):
 
     def tallies(self) -> list[Tally]:
         texts = [f"CAST({identifier(column)} AS STRING)" for column in self.columns]
-        return [Tally(self.table, self.among, texts[0] if len(texts) == 1 else f"to_json(array({', '.join(texts)}))")]
+        # With its length in front, no value can pass for null or run into the next one.
+        combined = " || ".join(f"coalesce(octet_length({text}) || ':' || {text}, '-')" for text in texts)
+        return [Tally(self.table, self.among, combined if len(texts) > 1 else texts[0])]
 
     def failures_per_key(self) -> str:
         return "IF(n_rows > 1, 1, 0)"

@@ -50,5 +50,8 @@ def run_daily_chain(
 
 @query
 def files_to_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Restore the archived deliveries as files and run the whole daily chain over them."""
+    """Restore the archived deliveries as files and run the whole daily chain over them.
+
+    Returns the size, amount and failed checks of every mart and of the history, after each complete delivery.
+    """
     return run_daily_chain(spark, restore_landing(spark, data_dir), target or new_scratch(spark))

@@ -103,7 +103,11 @@ class IncrementalItemFact:
 
 @query
 def orders_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep a current orders table by merging each daily extract into the raw orders."""
+    """Keep a current orders table by merging each daily extract into the raw orders.
+
+    An order's latest row wins whole and nothing is deleted. ``last_extracted_at`` is null for an order that no
+    extract has shown.
+    """
     orders = CurrentOrders(spark, target or new_scratch(spark))
     orders.start(read_raw(spark, data_dir, "orders"))
     orders.merge(read_order_extracts(spark, data_dir))
@@ -112,7 +116,10 @@ def orders_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
 
 @query
 def fct_pedidos_incremental(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep the item fact current as orders change or arrive late, without rebuilding it."""
+    """Keep the item fact current as orders change or arrive late, without rebuilding it.
+
+    There is exactly one row per item row, and the table equals a rebuild from the current orders.
+    """
     fact = IncrementalItemFact(spark, target or new_scratch(spark))
     fact.start(read_raw(spark, data_dir, "order_items"), read_raw(spark, data_dir, "orders"))
     fact.merge(read_order_extracts(spark, data_dir))

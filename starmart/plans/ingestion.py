@@ -137,7 +137,11 @@ def ingest_landing(
 
 @query
 def raw_ingestion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived deliveries as files, load them day by day, and report on every feed of each."""
+    """Restore the archived deliveries as files, load them day by day, and report on every feed of each.
+
+    A feed is ``skipped`` if its delivery has no orders, ``missing`` if it has no files, ``failed`` if one of
+    them is over the budget, and else ``loaded``. Only that last one touches its table.
+    """
     return ingest_landing(spark, landing.restore_landing(spark, data_dir), f"{new_scratch(spark)}/raw").report()
 
 
@@ -159,7 +163,10 @@ def _scan_restored_files(spark: SparkSession, data_dir: str, feed: str) -> DataF
 
 @query
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all delivered order files into typed rows, each with its delivery and file number."""
+    """Read all delivered order files into typed rows, each with its delivery and file number.
+
+    Malformed records are left out, however many.
+    """
     orders = _scan_restored_files(spark, data_dir, "orders")
     return orders.select("arrived_at", landing.file_no_of("file").alias("file_no"), *ORDER_COLUMNS)
 

@@ -126,6 +126,9 @@ def run_summary(spark: SparkSession, run: dict[str, Any]) -> DataFrame:
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = FIRST_RUN_TIME
 ) -> DataFrame:
-    """Publish staging views, marts and order history from the raw tables, and report on each object."""
+    """Publish staging views, marts and order history from the raw tables, and report on each object.
+
+    Sizes and amounts are measured by reading back what was published.
+    """
     run = PublishedWarehouse(spark, target or new_scratch(spark)).refresh(Warehouse.at(spark, data_dir), run_time)
     return run_summary(spark, run)

@@ -62,7 +62,11 @@ def scd2_initial(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_
 
 @query
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest extract into a history of all raw orders, and tell what that did to each order."""
+    """Merge the latest extract into a history of all raw orders, and tell what that did to each order.
+
+    The action is ``inserted``, ``changed``, ``untracked``, ``unchanged`` or ``absent``. The values are those of
+    the open version afterwards, so an untracked change does not show.
+    """
     raw_orders = read_raw(spark, data_dir, "orders").select(ORDER_COLUMNS)
     extracts = read_order_extracts(spark, data_dir)
     run_time = max(extract_times(extracts), default=FIRST_RUN_TIME)
@@ -125,7 +129,10 @@ def snapshot_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def product_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the type-2 history of product category and weight, with one stored run per loadable delivery."""
+    """Build the type-2 history of product category and weight, with one stored run per loadable delivery.
+
+    A delivery is loadable if none of its product files is over the budget of malformed records.
+    """
     products = FEEDS["products"]
     records = materialize(
         judge_records(archived_files(spark, data_dir, ["products"]), products).selectExpr(

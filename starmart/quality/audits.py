@@ -40,14 +40,22 @@ COVERAGE_RULES = [
 
 @query
 def check_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose steps are out of sequence or whose status disagrees with their delivery time."""
+    """The orders whose steps are out of sequence or whose status disagrees with their delivery time.
+
+    There is a row for each of the :data:`TIMELINE_RULES` that an order row breaks. A step that is missing is
+    not out of sequence.
+    """
     broken = broken_rules(Warehouse.at(spark, data_dir)["stg_orders"], TIMELINE_RULES, "rule_name")
     return broken.select("order_id", "order_status", "rule_name")
 
 
 @query
 def check_order_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items, payments and reviews without an order, and orders without items or payments."""
+    """Items, payments and reviews without an order, and orders without items or payments.
+
+    The standard tests miss most of these, because an item without an order only gets null attributes.
+    ``n_rows`` counts the id's rows on the side that has them.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     counts = (
         union_all(warehouse[view].selectExpr("order_id", f"'{side}' AS side") for side, view in COVERAGE_VIEWS.items())
@@ -88,7 +96,11 @@ def fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def address_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and sellers whose address disagrees with the postal dimension in more than spelling."""
+    """Customers and sellers whose address disagrees with the postal dimension in more than spelling.
+
+    Case, accents and outer spaces do not matter. The ``issue`` is the first of ``no_prefix``,
+    ``unknown_prefix``, ``state_differs`` and ``city_differs`` that applies.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     address = ("zip_code_prefix", "city", "state")
     parties = union_all(

@@ -38,7 +38,10 @@ def csv_bad_records(spark: SparkSession, data_dir: str, target: str | None = Non
 
 @query
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file, how many records are usable, how many are not, and its first errors."""
+    """For each delivered file, how many records are usable, how many are not, and its first errors.
+
+    The status is ``ok`` without malformed records, ``warning`` within the budget and ``failed`` beyond it.
+    """
     files = archived_files(spark, data_dir)
     # A file's well-formed records fold into one row, while each malformed one keeps its place.
     tallies = materialize(
@@ -72,7 +75,10 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file, the columns that it lacks, adds or reorders compared with what staging expects."""
+    """For each delivered file, the columns that it lacks, adds or reorders compared with what staging expects.
+
+    Only a missing column breaks staging, since columns bind by name.
+    """
     named_feeds = [feed for feed, csv_format in FEEDS.items() if not csv_format.by_position]
     headers = archived_files(spark, data_dir, named_feeds).headers.selectExpr("*", f"{_EXPECTED_COLUMNS} AS expected")
 

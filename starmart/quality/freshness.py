@@ -50,7 +50,10 @@ def source_freshness(
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
-    """Tell which of the nine raw tables have not been loaded recently enough, or at all."""
+    """Tell which of the nine raw tables have not been loaded recently enough, or at all.
+
+    An age of exactly the limit is still within it.
+    """
 
     def read_if_loaded(feed: str) -> DataFrame:
         try:

@@ -74,7 +74,10 @@ def _failing_fact_rows(tables: checks.Tables, fact_checks: Iterable[checks.Check
 
 @query
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all the warehouse's data tests and report the number of failures of each."""
+    """Run all the warehouse's data tests and report the number of failures of each.
+
+    A uniqueness test fails once per repeated value, and every other test once per row.
+    """
     return checks.run_checks(Warehouse.at(spark, data_dir), WAREHOUSE_CHECKS)
 
 
@@ -116,7 +119,10 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows that point to a product, seller, customer or order that does not exist."""
+    """The fact rows that point to a product, seller, customer or order that does not exist.
+
+    Null values pass, and a row is listed once for each reference that leads nowhere.
+    """
     return _failing_fact_rows(Warehouse.at(spark, data_dir), _checks_named("relationships"), "missing_value")
 
 

@@ -23,7 +23,10 @@ SKETCH_BITS = 15
 
 @query
 def buyer_rfm(spark: SparkSession, data_dir: str, today: date = SCORING_DAY) -> DataFrame:
-    """Every buyer scored from 1 to 5 on recency, frequency and money spent; equal values score alike."""
+    """Every buyer scored from 1 to 5 on recency, frequency and money spent; equal values score alike.
+
+    A score tells which fifth of all buyers this one is in, and 5 is best. Orders of any status count.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     paid = warehouse["stg_order_payments"].groupBy("order_id").agg(F.sum(cents("payment_value")).alias("paid"))
     buyers = (
@@ -42,7 +45,11 @@ def buyer_rfm(spark: SparkSession, data_dir: str, today: date = SCORING_DAY) ->
 
 @query
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers grouped by the month of their first order, and how many of them order in each later month."""
+    """Buyers grouped by the month of their first order, and how many of them order in each later month.
+
+    ``retention`` is the share of the cohort that is active, so it is 1 in month 0. Months without orders have
+    no row.
+    """
     active_months = (
         Warehouse.at(spark, data_dir)
         .buyer_orders()
@@ -60,7 +67,10 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per state, in each month and in all months so far, from mergeable sketches."""
+    """Estimated distinct buyers per state, in each month and in all months so far, from mergeable sketches.
+
+    A returning buyer counts once in ``buyers_to_date``. The count of orders is exact.
+    """
     sketch = F.hll_sketch_agg(F.xxhash64("customer_unique_id"), SKETCH_BITS)
     months = (
         Warehouse.at(spark, data_dir)

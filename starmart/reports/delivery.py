@@ -23,7 +23,10 @@ QUANTILE_ACCURACY = 10_000
 
 @query
 def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per purchase month, how many orders have passed each step and all before it, and how long the steps take."""
+    """Per purchase month, how many orders have passed each step and all before it, and how long the steps take.
+
+    A mean duration covers the orders that have both of its timestamps in the right order.
+    """
     times = ["order_purchase_timestamp", *(end for _, _, end in FUNNEL_STEPS)]
     counts, durations = [F.expr("count(*) AS n_orders")], []
     for n, (count, duration, end) in enumerate(FUNNEL_STEPS):
@@ -74,7 +77,11 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 @query
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review scores by how many calendar days after the estimate the order arrived."""
+    """Review scores by how many calendar days after the estimate the order arrived.
+
+    Reviews of unknown and of undelivered orders have bands of their own. A blank message counts as a comment;
+    an empty one does not.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     bands = (
         warehouse.orders("order_delivered_customer_date", "order_estimated_delivery_date", "is_late_delivery")

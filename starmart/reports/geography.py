@@ -44,7 +44,10 @@ def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def nearest_seller_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each postal area with customers, the nearest area with a seller and the sellers within 100 km."""
+    """For each postal area with customers, the nearest area with a seller and the sellers within 100 km.
+
+    The search is exact however far the nearest seller is, and ties go to the smallest prefix.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     areas = _populated_areas(
         warehouse,

@@ -27,7 +27,10 @@ def _versions(extracts: DataFrame, tracked: Sequence[str]) -> DataFrame:
 
 @query
 def orders_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MOMENTS) -> DataFrame:
-    """The orders as the history showed them at given moments."""
+    """The orders as the history showed them at given moments.
+
+    Untracked columns have the values that they had when the version opened.
+    """
     history = _versions(read_order_extracts(spark, data_dir), TRACKED_ORDER_COLUMNS)
     return scd2.as_of(history, moments).select(
         "as_of", "order_id", *TRACKED_ORDER_COLUMNS, "order_estimated_delivery_date", "valid_from"
@@ -36,7 +39,10 @@ def orders_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime]
 
 @query
 def items_status_at_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item of an order that has a history, with the status that the order had at the item's shipping deadline."""
+    """Each item of an order that has a history, with the status that the order had at the item's shipping deadline.
+
+    The status is null if the deadline is unknown or comes before the order's first version.
+    """
     deadline = "shipping_limit_date"
     items = read_raw(spark, data_dir, "order_items").select("order_id", "order_item_id", "seller_id", deadline)
     history = _versions(read_order_extracts(spark, data_dir), TRACKED_ORDER_COLUMNS)
@@ -46,7 +52,11 @@ def items_status_at_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often orders move from one status to another, and how long they had stayed in the first."""
+    """How often orders move from one status to another, and how long they had stayed in the first.
+
+    A stay runs from the first extract that shows a status to the first that shows another. Absence does not end
+    it.
+    """
     spells = _versions(read_order_extracts(spark, data_dir), ["order_status"])
     hours = hours_between("valid_from", "valid_to")
     return (

@@ -45,7 +45,10 @@ def roll_up_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
 
 @query
 def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both facts at one row per order, without counting a payment once per item."""
+    """Both facts at one row per order, without counting a payment once per item.
+
+    An order that is in only one fact has a count of 0 and a null sum for the other.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     totals = roll_up_orders(warehouse["stg_order_items"], warehouse["stg_order_payments"])
     as_in_facts = [f"{name} * coalesce(copies, 1) AS {name}" for name in totals.columns[1:]]
@@ -54,7 +57,10 @@ def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose payments miss the value of their items by more than a cent, or that lack either."""
+    """The orders whose payments miss the value of their items by more than a cent, or that lack either.
+
+    Every amount is taken to whole cents before it is summed, so floating-point error raises no alarm.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     totals = roll_up_orders(
         warehouse["stg_order_items"].withColumn("total_item_value", _item_cents()),
@@ -76,7 +82,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def payment_allocation_to_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's payments split among its sellers by item value, so that no cent is lost or counted twice."""
+    """Each order's payments split among its sellers by item value, so that no cent is lost or counted twice.
+
+    A seller whose items are worth less than nothing gets no share, unless nobody's are worth anything. Payments
+    of orders without items are left out.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     items = warehouse["stg_order_items"].where("order_id IS NOT NULL")
     parts = items.groupBy("order_id", "seller_id").agg(F.sum(_item_cents()).alias("item_cents"))

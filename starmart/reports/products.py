@@ -23,7 +23,11 @@ def _order_baskets(spark: SparkSession, data_dir: str) -> Baskets:
 
 @query
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least two orders, with confidence in both directions and lift."""
+    """Pairs of products that share at least two orders, with confidence in both directions and lift.
+
+    ``confidence_a`` is the share of the orders with ``product_a`` that also have ``product_b``. Lift compares
+    the pair's orders with what chance would give.
+    """
     baskets = _order_baskets(spark, data_dir)
     return baskets.pairs(MIN_SHARED_ORDERS).selectExpr(
         "a AS product_a",
@@ -37,7 +41,10 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products grouped into families by chains of pairs that share at least 5% of the orders of both."""
+    """Products grouped into families by chains of pairs that share at least 5% of the orders of both.
+
+    A family is named after its smallest product id. A product without such a pair is a family of one.
+    """
     baskets = _order_baskets(spark, data_dir)
     is_link = f"100 * shared >= {MIN_LINK_PERCENT} * greatest(baskets_a, baskets_b)"
     relatives = connected_components(baskets.pairs(MIN_SHARED_ORDERS).where(is_link)).toDF("product_id", "family_id")
@@ -49,7 +56,10 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is among products bought together, by weighted PageRank, and its number of partners."""
+    """How central each product is among products bought together, by weighted PageRank, and its number of partners.
+
+    Scores add up to 1. Products that are only ever bought alone have no row.
+    """
     baskets = _order_baskets(spark, data_dir)
     ranked = basket_page_rank(baskets, PAGE_RANK_ITERATIONS, DAMPING).join(baskets.partner_counts(), "item")
     return ranked.selectExpr("item AS product_id", "n_partners AS n_neighbours", "score")

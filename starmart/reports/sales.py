@@ -43,7 +43,11 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items, orders, revenue and late items by purchase month and English product category."""
+    """Items, orders, revenue and late items by purchase month and English product category.
+
+    Revenue includes freight. Unknown months and categories are groups of their own, so ``n_items`` adds up to
+    the item fact.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     items = salted_join(warehouse["stg_order_items"], warehouse.product_categories(), "product_id")
     orders = order_copies(warehouse["stg_orders"], **dates.date_parts("order_purchase_timestamp", "year", "month"))
@@ -123,7 +127,10 @@ def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The products with the highest sales, freight excluded, in each English category."""
+    """The products with the highest sales, freight excluded, in each English category.
+
+    Ties go to the smaller product id, so ranks have neither ties nor gaps.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     sales = (
         warehouse["stg_order_items"]

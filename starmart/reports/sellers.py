@@ -17,7 +17,11 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 @query
 def seller_sales_abc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sellers ranked by sales, and classed A, B or C by their place in the cumulative total."""
+    """All sellers ranked by sales, and classed A, B or C by their place in the cumulative total.
+
+    Sales are prices in whole cents, without freight. If their total is not positive, all sellers are in class
+    C.
+    """
     sales = (
         Warehouse.at(spark, data_dir)["stg_order_items"]
         .where("seller_id IS NOT NULL")

@@ -86,5 +86,9 @@ def stream_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the extracts as a stream, raising one alert per overdue order and noting when it clears."""
+    """Replay the extracts as a stream, raising one alert per overdue order and noting when it clears.
+
+    An order is overdue while it is undelivered past its estimate and neither canceled nor unavailable. Absence
+    from an extract clears nothing.
+    """
     return replay_through(keep_overdue_alerts, spark, Replay.of_extracts(read_order_extracts(spark, data_dir)))

@@ -83,6 +83,9 @@ def keep_payment_fact(
 
 @query
 def stream_fct_pagamentos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay payments and orders as two streams into the payment fact."""
+    """Replay payments and orders as two streams into the payment fact.
+
+    The result equals the batch fact, whichever side of a payment arrives first.
+    """
     hold_back = [partial(Replay.of_rows, read_raw(spark, data_dir, feed)) for feed in ("order_payments", "orders")]
     return replay_through(keep_payment_fact, spark, *concurrently(spark, hold_back))

@@ -6,16 +6,16 @@ appear together. A job keeps its progress next to the table it maintains; the tw
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import session_settings
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Table
 
 # State that never expires must be able to outgrow the heap.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -43,37 +43,35 @@ def run_stream(
     on_batch: Callable[[DataFrame, int], None],
     poll_interval: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each new batch to ``on_batch``, going on from the progress saved in ``target``.
 
     Returns once all that has arrived is processed. With a ``poll_interval`` such as ``"1 minute"`` it keeps watching.
+    The stream takes ``settings`` along in its own copy of the session.
     """
     writer = stream.writeStream.foreachBatch(scratch_scope()(on_batch)).outputMode(output_mode)
     writer = writer.trigger(processingTime=poll_interval) if poll_interval else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with session_settings(stream.sparkSession, settings or {}):
         running = writer.start(checkpointLocation=f"{target}/progress")
     running.awaitTermination()
 
 
-def upsert_aggregate(aggregate: DataFrame, table: Table, poll_interval: str | None = None) -> DataFrame:
-    """Keep a keyed table equal to a streaming aggregate, writing only the groups that each batch changes."""
+def upsert_aggregate(
+    aggregate: DataFrame, table: Table, poll_interval: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """Keep a keyed table equal to a streaming aggregate, writing only the groups that each batch changes.
+
+    The first start fixes the number of ``state_partitions``, by default at the session's shuffle partitions.
+    Each of them has a store to open and commit in every batch, however few rows it gets.
+    """
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # A replayed batch has to be computed again for its state to be saved; merging it twice does no harm.
         table.merge(changed, batch_id=batch_id)
 
-    run_stream(aggregate, table.location, upsert, poll_interval, "update")
+    settings = {name: table.spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    run_stream(aggregate, table.location, upsert, poll_interval, "update", settings)
     return table.read(if_absent=aggregate.schema.toDDL())
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the user has left open, for as long as it takes a stream to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -13,7 +13,7 @@ from starmart.models.marts import POSTAL_MEANS
 from starmart.models.order_totals import fact_totals, order_copies
 from starmart.models.staging import stage_geolocation, stage_order_items, stage_orders
 from starmart.operators.joins import skew_join
-from starmart.operators.skew import hint_by_size, row_bytes
+from starmart.operators.skew import hint_by_size, input_bytes, row_bytes
 from starmart.sources.feeds import FEEDS, read_raw
 from starmart.sources.scratch import materialize, materialize_measured
 from starmart.sources.tables import Table
@@ -23,6 +23,8 @@ from starmart.streaming.runner import has_batch, read_inbox, run_stream, upsert_
 SALES_KEY = ["order_date", "seller_id"]
 SALES_SCHEMA = "order_date date, seller_id string, n_items bigint, revenue double, late_items bigint"
 
+INPUT_BYTES_PER_STATE_STORE = 256 << 20
+
 
 def order_days(raw_orders: DataFrame) -> DataFrame:
     """The fixed side of :func:`keep_daily_seller_sales`, reduced once rather than in every batch."""
@@ -58,7 +60,9 @@ def keep_daily_seller_sales(
     return totals.read(if_absent=SALES_SCHEMA)
 
 
-def keep_postal_centres(spark: SparkSession, inbox: str, target: str, poll_interval: str | None = None) -> DataFrame:
+def keep_postal_centres(
+    spark: SparkSession, inbox: str, target: str, poll_interval: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep the mean position of each postal prefix current, in Spark's state store.
 
     A point counts once, however often it is sent.
@@ -69,7 +73,7 @@ def keep_postal_centres(spark: SparkSession, inbox: str, target: str, poll_inter
     centres = points.groupBy(F.expr("geolocation_zip_code_prefix AS zip_code_prefix")).agg(
         F.expr("count(*) AS n_points"), *(F.expr(f"avg({column}) AS {name}") for name, column in POSTAL_MEANS.items())
     )
-    return upsert_aggregate(centres, Table(spark, target, ["zip_code_prefix"]), poll_interval)
+    return upsert_aggregate(centres, Table(spark, target, ["zip_code_prefix"]), poll_interval, state_partitions)
 
 
 @query
@@ -82,4 +86,7 @@ def stream_daily_seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_postal_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the geolocation points as a stream into the centre of each postal area."""
-    return replay_through(keep_postal_centres, spark, Replay.of_rows(read_raw(spark, data_dir, "geolocation")))
+    points = read_raw(spark, data_dir, "geolocation")
+    state_partitions = max(spark.sparkContext.defaultParallelism, input_bytes(points) // INPUT_BYTES_PER_STATE_STORE)
+    job = partial(keep_postal_centres, state_partitions=state_partitions)
+    return replay_through(job, spark, Replay.of_rows(points))

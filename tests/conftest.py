@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starmart.operators import skew
-from starmart.session import build_session
+from starmart.session import build_session, session_settings
 from tests import marketplace
-from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -62,5 +61,5 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -81,23 +81,11 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> No
     """The columns, types and rows of the SQL statement ``name``."""
     expected = duck(data_dir).sql(expected_sql(name))
     assert result.dtypes == [(n, SPARK_TYPES[str(t)]) for n, t in zip(expected.columns, expected.types, strict=True)]
-    assert_rows(result, expected.fetchall())
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
     try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        assert_rows(result, expected.fetchall())
+    except AssertionError as error:
+        error.add_note(f"{name} on {data_dir}")
+        raise
 
 
 class Stop(Exception):

@@ -9,6 +9,7 @@ from datetime import date
 
 import pytest
 
+from starmart.session import session_settings
 from starmart.sources import csv_records, landing
 from starmart.sources.csv_fields import judge_records, well_formed_rows
 from starmart.sources.csv_format import BY_QUOTES, EVERY_LINE, FIELD_TYPES, CsvFormat
@@ -16,7 +17,7 @@ from starmart.sources.csv_inference import infer_columns
 from starmart.sources.csv_loader import BudgetExceededError, last_load, load_csv
 from starmart.sources.csv_records import read_files
 from starmart.sources.tables import Table
-from tests.helpers import assert_rows, at, bag, executed_plan, frame, settings
+from tests.helpers import assert_rows, at, bag, executed_plan, frame
 
 NOTES = CsvFormat({"id": "bigint", "note": "string"})
 MONDAY, TUESDAY = at("2024-01-01 03:00"), at("2024-01-02 03:00")
@@ -36,7 +37,7 @@ def either_reader(request, spark, monkeypatch):
         return
     monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
     monkeypatch.setattr(csv_records, "SEGMENT_LINES", 3)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"}):
         yield
 
 
@@ -102,7 +103,7 @@ def test_the_length_of_a_file_does_not_change_its_records(spark, tmp_path, monke
 
     monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
     monkeypatch.setattr(csv_records, "SEGMENT_LINES", 4)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.adaptive.enabled": "false"}):
         assert_rows(read_files(spark, str(tmp_path), record_start).records.selectExpr(columns), whole)
 
 

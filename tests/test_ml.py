@@ -132,6 +132,13 @@ def test_planted_complaints_are_discovered_anywhere_in_a_text(spark, tmp_path):
     assert_rows(found.select("review_id", "topic", "topic_reviews"), expected)
 
 
+def test_every_negative_review_gets_one_topic_however_odd(spark, odd_dir):
+    rows = reviews.review_complaint_topics(spark, odd_dir).collect()
+    negative = "SELECT review_id, order_id, review_score FROM raw_order_reviews WHERE review_score <= 2"
+    assert_rows((row[:3] for row in rows), select(odd_dir, negative))
+    assert {row[3:] for row in rows} == set(Counter(row.topic for row in rows if row.topic).items())
+
+
 def test_suggested_categories_beat_the_commonest_one_twice_over(spark, large_sample_dir):
     rows = categories.product_category_model(spark, large_sample_dir).dropna(subset=categories.CATEGORY).collect()
     commonest = Counter(category for _, category, _ in rows).most_common(1)[0][1]

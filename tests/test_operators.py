@@ -12,8 +12,9 @@ from starmart.operators.dedup import one_row_per_key
 from starmart.operators.frequent import approx_top_values
 from starmart.operators.graph import basket_page_rank, connected_components
 from starmart.operators.ranking import quantile_scores, running_totals
+from starmart.session import session_settings
 from tests import brute_force
-from tests.helpers import assert_rows, frame, settings
+from tests.helpers import assert_rows, frame
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def draw():
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging a few rows into one partition, where a distributed method cannot go wrong."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -1,10 +1,16 @@
 """Every query that SQL can state returns what DuckDB computes from its naive statement."""
 
+import re
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from starmart.catalog import named_queries, sql_statements
+from starmart.session import concurrently
 from tests.helpers import assert_matches_sql, executed_plan
 
+QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in sql_statements()]
 
@@ -24,14 +30,26 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, odd_dir, empty_dir):
+    """A session for each data set, so that the three can be tested side by side without sharing views."""
+    return {data_dir: spark.newSession() for data_dir in (sample_dir, odd_dir, empty_dir)}
+
+
+def assert_documented(result, name):
+    (line,) = (line for line in QUERY_GUIDE.read_text().splitlines() if line.startswith(f"| `{name}` |"))
+    assert line.endswith(f"| {', '.join(result.columns)} |")
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, name, data_dir)
-    plan = executed_plan(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+def test_query_matches_its_sql(spark, sessions, name):
+    def compare(data_dir, session):
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, name, data_dir)
+        assert_documented(result, name)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+
+    concurrently(spark, (partial(compare, *pair) for pair in sessions.items()))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -42,4 +60,6 @@ def test_plans_for_large_data_give_the_same_rows(spark, odd_dir, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED_IN_SQL, "staging_views"}))
 def test_other_queries_make_nothing_of_nothing(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    result = QUERIES[name](spark, empty_dir)
+    assert result.collect() == []
+    assert_documented(result, name)

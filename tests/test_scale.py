@@ -11,8 +11,9 @@ from starmart.operators.baskets import Baskets
 from starmart.operators.dedup import one_row_per_key
 from starmart.operators.joins import many_to_many_left_join, salted_join, skew_join
 from starmart.quality.suite import check_accepted_range
+from starmart.session import session_settings
 from starmart.sources.tables import Table
-from tests.helpers import assert_rows, executed_plan, settings
+from tests.helpers import assert_rows, executed_plan
 
 ROWS = 60_000
 SHUFFLE_JOINS = {
@@ -45,7 +46,7 @@ def sampling(monkeypatch):
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot_side):
     sides = (lopsided(spark), lookup(spark)) if hot_side == "left" else (lookup(spark), lopsided(spark))
-    with settings(spark, {**SHUFFLE_JOINS, "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {**SHUFFLE_JOINS, "spark.sql.adaptive.enabled": "false"}):
         plain = task_sizes(sides[0].join(sides[1], "key", "left"))
         salted = task_sizes(many_to_many_left_join(*sides, "key"))
     assert sum(salted) == sum(plain)
@@ -54,7 +55,7 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot_side):
 
 @pytest.mark.usefixtures("sampling")
 def test_salting_spreads_null_keys(spark):
-    with settings(spark, {**SHUFFLE_JOINS, "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {**SHUFFLE_JOINS, "spark.sql.adaptive.enabled": "false"}):
         sizes = task_sizes(salted_join(lopsided(spark, "NULL"), lookup(spark), "key").fillna(0))
     assert sum(sizes) == ROWS
     assert max(sizes) < ROWS / 8
@@ -67,7 +68,7 @@ def test_adaptive_execution_can_split_a_join_to_a_side_that_was_just_grouped(spa
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, {**SHUFFLE_JOINS, **thresholds}):
+    with session_settings(spark, {**SHUFFLE_JOINS, **thresholds}):
         totals = skew_join(hot, grouped, "key").groupBy("key").agg(F.max("payload"), F.sum("value"))
         totals.collect()
     assert "skew=true" in executed_plan(totals)

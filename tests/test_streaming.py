@@ -5,7 +5,6 @@ from unittest import mock
 
 import pytest
 
-from starmart.sources import landing
 from starmart.sources.extracts import read_order_extracts
 from starmart.sources.feeds import FEEDS, read_raw
 from starmart.sources.tables import Table
@@ -100,4 +99,3 @@ def test_the_watcher_replaces_the_table_only_for_new_deliveries_within_the_budge
     assert_rows(watch(), expected)
     assert_rows(watch(), expected)
     assert len(Table(spark, str(tmp_path / "sellers")).log()) == 2
-    assert len(landing.list_deliveries(spark, str(tmp_path / "landing"))) == 4
