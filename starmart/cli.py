@@ -1,7 +1,8 @@
 """The command line: one command per job, for a scheduler or a person to call.
 
-The exit status is 0 if all is well and 1 if the job ran but found a fault in the data, such as an
-incomplete delivery, a failed check or a stale table. Every job can safely be started again.
+The exit status is 0 if all is well and 1 if the job did not finish, in which case it can safely be started
+again. It is 3 if the job found a fault in the data, such as an incomplete delivery, a failed check or a
+stale table, which a retry would not mend.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from starmart.models.warehouse import Warehouse
 from starmart.plans.daily import raw_location, run_daily_chain
 from starmart.plans.ingestion import RawZone, ingest_landing
 from starmart.plans.refresh import PublishedWarehouse, run_summary
+from starmart.plans.screening import StaleRunError
 from starmart.plans.snapshots import run_accounts, snapshot_orders
 from starmart.quality import freshness
 from starmart.quality.suite import quality_report
@@ -33,11 +35,12 @@ from starmart.streaming.arrivals import watch_feed
 logger = logging.getLogger(__name__)
 
 ROWS_SHOWN = 100
+JOB_FAILED, DATA_FAULT = 1, 3
 
 
 def _report(rows: DataFrame, fails_if: str = "false") -> int:
     rows.show(ROWS_SHOWN, truncate=False)
-    return 0 if rows.where(fails_if).isEmpty() else 1
+    return 0 if rows.where(fails_if).isEmpty() else DATA_FAULT
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def _load_csv(spark: SparkSession, args: Namespace) -> int:
         result = load_csv(args.csv, table, args.run_time, None, args.max_bad_records, args.record_start)
     except BudgetExceededError as error:
         logger.error("%s", error)
-        return 1
+        return DATA_FAULT
     print(f"{result.good_records} rows loaded, {result.bad_records} malformed records dropped")
     return 0
 
@@ -182,6 +185,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int], Sequence[str
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     options = _options()
@@ -194,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, function in named_queries().items():
@@ -201,4 +206,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(message)s")
     job, _ = COMMANDS[args.command]
-    return job(build_session(), args)
+    try:
+        return job(build_session(), args)
+    except (FileNotFoundError, StaleRunError) as error:
+        logger.error("%s", error)
+        return JOB_FAILED

@@ -14,9 +14,7 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_HITS = 20
 
-# Inputs below this size are not worth a job that looks at them first.
 SMALL_INPUT_BYTES = 8 << 20
-
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
 
@@ -27,13 +25,18 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(n).computeStats().sizeInBytes())) for n in range(sources.size()))
 
 
+def is_small_input(rows: DataFrame) -> bool:
+    """Whether ``rows`` read so little that no plan for them is worth an extra job."""
+    return input_bytes(rows) < SMALL_INPUT_BYTES
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The keys, null among them, with too many rows for one task, estimated from a sample of the key column.
 
     Callers use the answer only to route rows between exact plans, so a key that is missed or
     named wrongly costs time and never changes a result.
     """
-    if input_bytes(rows) < SMALL_INPUT_BYTES:
+    if is_small_input(rows):
         return []
     hits = min(SAMPLE_HITS, HOT_KEY_ROWS)
     counts = rows.select(key).sample(hits / HOT_KEY_ROWS, seed=0).groupBy(key).count()
@@ -69,7 +72,7 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     Spark assumes that an aggregate is about as large as its input, and would shuffle the large side
     before finding out otherwise. So the summary is stored and measured first.
     """
-    if input_bytes(summary) < SMALL_INPUT_BYTES:
+    if is_small_input(summary):
         return summary
     stored, size = materialize_measured(summary, bytes=F.sum(row_bytes(summary)))
     return hint_by_size(stored, size["bytes"])

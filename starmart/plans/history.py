@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import scd2
+from starmart.operators.skew import is_small_input
 from starmart.plans.screening import Extract, Screening, StaleRunError, quarantine_table, without_extracts
+from starmart.session import concurrently
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Staged, Table
 
@@ -94,18 +97,26 @@ class History:
     def _prepare_screened(self, screening: Screening) -> Iterator[PreparedRun]:
         if not screening.extracts:
             return
-        oldest = screening.extracts[0].time
-        if self._has_reached(oldest):
-            raise StaleRunError(f"{self.versions.location} already holds a later run than {oldest}")
-        screening.fill_quarantine(self.quarantine)
-        yield from map(self._prepare_run, screening.extracts)
+        first, *later = screening.extracts
+        if self._has_reached(first.time):
+            raise StaleRunError(f"{self.versions.location} already holds a later run than {first.time}")
+        writes = [partial(self._prepare_run, first), partial(screening.fill_quarantine, self.quarantine)]
+        yield concurrently(self.versions.spark, writes)[0]
+        yield from map(self._prepare_run, later)
+
+    def _open_versions(self, extract: Extract) -> DataFrame:
+        """A key's open version is its latest. Finding that takes no shuffle beyond the one that meets the extract."""
+        stored = self.versions.read(f"{extract.rows.schema.toDDL()}, {scd2.VERSION_DDL}", with_replaced=True)
+        if extract.is_small and not is_small_input(stored):
+            # Only the versions of the extract's keys are shuffled, however large the history is.
+            keys = F.broadcast(extract.rows.select(self.key))
+            stored = stored.join(keys, self.key, "left_semi").select(stored.columns)
+        latest = F.max("valid_from").over(Window.partitionBy(self.key))
+        opened = stored.where("valid_to IS NULL").withColumn("_latest", latest)
+        return opened.where("valid_from = _latest").drop("_latest")
 
     def _prepare_run(self, extract: Extract) -> PreparedRun:
-        history = self.read(extract.rows.schema.toDDL())
-        if extract.is_small:
-            # Only the versions of the extract's keys are shuffled, however large the history is.
-            history = history.join(F.broadcast(extract.rows.select(self.key)), self.key, "left_semi")
-        compared = scd2.compare_to_history(history, extract.rows, self.key, self.tracked)
+        compared = scd2.compare_to_history(self._open_versions(extract), extract.rows, self.key, self.tracked)
         versions = self.versions.stage(
             scd2.version_changes(compared, self.key, extract.time),
             opened=F.count_if(F.isnull("valid_to")),

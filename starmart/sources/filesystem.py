@@ -23,6 +23,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The path in full, so that it means the same in any application."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.functions.sql import identifier, text_literal
+from starmart.functions.sql import identifier, text_array
 from starmart.operators.joins import skew_join
 from starmart.operators.skew import hint_by_size, row_bytes
 from starmart.sources.filesystem import Location
@@ -73,14 +73,16 @@ class Table:
         """The notes of every write, oldest first."""
         return [commit["notes"] for commit in self._commits.entries()]
 
-    def read(self, if_absent: str | None = None) -> DataFrame:
+    def read(self, if_absent: str | None = None, with_replaced: bool = False) -> DataFrame:
         """The table as it is now. Later writes do not disturb the returned DataFrame.
 
         A table that has never been written is an error, or has no rows of the DDL schema ``if_absent``.
+        A caller that can tell replaced rows by their values saves a join by taking them ``with_replaced``.
         """
         head = self._head()
         if head["parts"]:
-            return self._assemble(head["parts"], StructType.fromJson(head["schema"]), head["key"])
+            parts = [{"rows": part["rows"]} if with_replaced else part for part in head["parts"]]
+            return self._assemble(parts, StructType.fromJson(head["schema"]), head["key"])
         if if_absent is None:
             raise FileNotFoundError(f"no table has been published at {self.location}")
         return entries_frame(self.spark, [], if_absent).limit(0)
@@ -127,10 +129,10 @@ class Table:
 
     def register(self, database: str, name: str) -> None:
         """Point a lasting catalog view at the table's present rows, for SQL tools in other applications."""
-        parts = self._head()["parts"]
-        if len(parts) != 1:
+        paths = self._paths(self._head()["parts"], "rows")
+        if len(paths) != 1:
             raise ValueError(f"{self.location} is not stored in one piece, so a plain view cannot read it")
-        folder = identifier(f"{self._data}/{parts[0]['rows']}")
+        folder = identifier(Location(self.spark, paths[0]).address())
         view = f"{identifier(database)}.{identifier(name)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
@@ -143,23 +145,23 @@ class Table:
 
     def _assemble(self, parts: list[Part], schema: StructType, key: list[str]) -> DataFrame:
         """The rows of all parts, less those whose key a later part replaces."""
-        if len(parts) == 1:
-            return self.read_staged(Staged(parts[0]["rows"], schema))
+        if not any("replaces" in part for part in parts):
+            return self.spark.read.schema(schema).parquet(*self._paths(parts, "rows"))
         rows = self._read_numbered(parts, "rows", schema)
-        if any("replaces" in part for part in parts):
-            keys = self._read_numbered(parts, "replaces", StructType([schema[name] for name in key]))
-            replaced = keys.groupBy(key).agg(F.expr("max(_part) AS _replaced_by"))
-            replaced = hint_by_size(replaced, sum(part.get("key_bytes", 0) for part in parts))
-            rows = skew_join(rows, replaced, key, "left_anti", nulls_match=True, where="_part < _replaced_by")
-        return rows.drop("_part")
+        keys = self._read_numbered(parts, "replaces", StructType([schema[name] for name in key]))
+        replaced = keys.groupBy(key).agg(F.expr("max(_part) AS _replaced_by"))
+        replaced = hint_by_size(replaced, sum(part.get("key_bytes", 0) for part in parts))
+        return skew_join(rows, replaced, key, "left_anti", nulls_match=True, where="_part < _replaced_by").drop("_part")
 
     def _read_numbered(self, parts: list[Part], role: str, schema: StructType) -> DataFrame:
         """One scan over a folder of each part, with the part's number as ``_part``."""
-        paths = [f"{self._data}/{part[role]}" for part in parts if role in part]
-        ids = ", ".join(text_literal(part.get(role, "").partition("=")[2]) for part in parts)
+        ids = text_array(part.get(role, "").partition("=")[2] for part in parts)
         reader = self.spark.read.schema(StructType([*schema, StructField(WRITE_ID, StringType())]))
-        rows = reader.option("basePath", self._data).parquet(*paths)
-        return rows.selectExpr(*map(identifier, schema.names), f"array_position(array({ids}), {WRITE_ID}) AS _part")
+        rows = reader.option("basePath", self._data).parquet(*self._paths(parts, role))
+        return rows.selectExpr(*map(identifier, schema.names), f"array_position({ids}, {WRITE_ID}) AS _part")
+
+    def _paths(self, parts: list[Part], role: str) -> list[str]:
+        return [f"{self._data}/{part[role]}" for part in parts if role in part]
 
     def _extend(self, part: Part, schema: StructType, notes: dict[str, Any]) -> None:
         head = self._head()

@@ -51,9 +51,14 @@ def keep_daily_seller_sales(
         sold = fact_totals(stage_order_items(items), orders, by=["seller_id"], revenue="total_item_value").selectExpr(
             *SALES_KEY, "n_rows AS n_items", "coalesce(revenue, 0) AS revenue", "late_rows AS late_items"
         )
-        gained, size = materialize_measured(_add_up(sold), bytes=F.sum(row_bytes(sold.select(SALES_KEY))))
-        touched = hint_by_size(gained.select(SALES_KEY), size["bytes"])
-        before = skew_join(totals.read(if_absent=SALES_SCHEMA), touched, SALES_KEY, "left_semi", nulls_match=True)
+        gained, found = materialize_measured(
+            _add_up(sold), first_day=F.min("order_date").cast("string"), bytes=F.sum(row_bytes(sold.select(SALES_KEY)))
+        )
+        # Most batches are about the last few days, so the files of earlier ones are skipped.
+        is_recent = (F.col("order_date") >= F.lit(found["first_day"]).cast("date")) | F.isnull("order_date")
+        stored = totals.read(if_absent=SALES_SCHEMA).where(is_recent)
+        touched = hint_by_size(gained.select(SALES_KEY), found["bytes"])
+        before = skew_join(stored, touched, SALES_KEY, "left_semi", nulls_match=True)
         totals.merge(_add_up(before.unionByName(gained)), batch_id=batch_id)
 
     run_stream(read_inbox(spark, inbox, FEEDS["order_items"].ddl), target, add_batch, poll_interval)

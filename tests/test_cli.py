@@ -4,6 +4,7 @@ import pytest
 
 from starmart import cli
 from starmart.catalog import named_queries
+from starmart.cli import DATA_FAULT, JOB_FAILED
 from starmart.sources.feeds import FEEDS
 from tests.helpers import assert_rows, at
 from tests.marketplace import csv_line
@@ -40,7 +41,7 @@ def test_from_a_flat_folder_to_sql(spark, starmart, tmp_path):
     assert starmart("load-folder", tmp_path / "export", *raw, "--run-time", "2024-01-08T00:00-03:00") == 0
     assert starmart("refresh", *raw, *target) == 0
     assert starmart("freshness", *raw, "--run-time", "2024-01-11T03:00") == 0
-    assert starmart("freshness", *raw, "--run-time", "2024-01-11T03:00", "--error-after", "71.5") == 1
+    assert starmart("freshness", *raw, "--run-time", "2024-01-11T03:00", "--error-after", "71.5") == DATA_FAULT
 
     statement = """
         SELECT product_category_name_english, total_item_value, review_comment_message
@@ -52,17 +53,23 @@ def test_from_a_flat_folder_to_sql(spark, starmart, tmp_path):
 
 def test_an_incomplete_delivery_fails_the_daily_job_and_builds_no_marts(starmart, tmp_path):
     write_feed(tmp_path / "landing" / "delivery=20240108T030000" / "feed=orders" / "1.csv", "orders")
-    assert starmart("daily", "--landing", tmp_path / "landing", "--target", tmp_path / "warehouse") == 1
+    assert starmart("daily", "--landing", tmp_path / "landing", "--target", tmp_path / "warehouse") == DATA_FAULT
     assert [folder.name for folder in (tmp_path / "warehouse").iterdir()] == ["raw"]
 
 
 def test_faults_in_the_data_set_the_exit_status(starmart, odd_dir, tmp_path):
-    assert starmart("check", "--raw", odd_dir) == 1
+    assert starmart("check", "--raw", odd_dir) == DATA_FAULT
     (tmp_path / "a.csv").write_text("id\n1\n2,3\n")
-    assert starmart("load-csv", tmp_path / "a.csv", "--table", tmp_path / "table", "--max-bad-records", 0) == 1
+    assert starmart("load-csv", tmp_path / "a.csv", "--table", tmp_path / "table", "--max-bad-records", 0) == DATA_FAULT
     assert starmart("load-csv", tmp_path / "a.csv", "--table", tmp_path / "table") == 0
 
 
+def test_a_mistyped_input_folder_is_an_error(starmart, tmp_path):
+    assert starmart("ingest", "--landing", tmp_path / "absent", "--raw", tmp_path / "raw") == JOB_FAILED
+    assert starmart("load-folder", tmp_path / "absent", "--raw", tmp_path / "raw") == JOB_FAILED
+    assert not list(tmp_path.iterdir())
+
+
 def test_named_queries_can_be_listed_and_run(starmart, odd_dir, capsys):
     assert starmart("list") == 0
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())

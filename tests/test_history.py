@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from starmart.operators import scd2
+from starmart.operators import scd2, skew
 from starmart.plans.history import History, Run
 from starmart.plans.incremental import CurrentOrders, IncrementalItemFact, fct_pedidos_incremental, orders_upsert
 from starmart.plans.screening import StaleRunError
@@ -94,6 +94,15 @@ def test_a_stopped_run_is_invisible_and_may_be_redone_from_a_mended_source(spark
     assert restarted.quarantine.read().isEmpty()
 
 
+def test_a_small_source_updates_a_large_history_whose_key_is_not_its_first_column(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    history = History(spark, str(tmp_path), "id", ["status"])
+    history.versions.compact_after = 2
+    for run_time, rows in SOURCES.items():
+        history.apply(frame(spark, rows, SCHEMA).select("note", "id", "status"), run_time)
+    assert_rows(history.read().select("id", "status", "note", "valid_from", "valid_to"), VERSIONS)
+
+
 @pytest.mark.parametrize("job", [snapshot_order_status, orders_upsert, fct_pedidos_incremental])
 def test_a_restarted_job_ends_like_an_undisturbed_one(spark, odd_dir, tmp_path, job):
     with stopping(Table, "merge", lambda *_, **notes: EXTRACT_TIMES[2].isoformat() in notes.values()):
