@@ -71,29 +71,29 @@ def delivery_examples(orders: DataFrame, train_before: datetime) -> DataFrame:
         (F.col("order_purchase_timestamp") < moment(train_before)).alias("is_training"),
         *(F.expr(value).alias(name) for name, value in measures.items()),
     )
-    examples, means = materialize_measured(
+    stored, means = materialize_measured(
         described, **{name: F.expr(f"coalesce(avg(IF(is_training, {name}, NULL)), 0D)") for name in measures}
     )
     centred = {f"{name}_offset": F.coalesce(F.col(name) - means[name], F.lit(0.0)) for name in measures}
-    examples = examples.withColumns(centred)
+    examples = measured = stored.withColumns(centred)
 
     inputs = [f"{name}_offset" for name in MEASURES]
-    training = examples.where("is_training")
     for key in TRACK_RECORD_KEYS:
         # The usual distance comes along, so that the model can tell a slow seller from a remote one.
         records = {f"{key}_days": "log_days_offset", f"{key}_km": "km_offset"}
-        examples = _with_track_record(examples, training, key, records)
+        examples = _with_track_record(examples, measured, key, records)
         inputs += records
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
     outcomes = ["delivery_days", "log_days", "is_late_delivery"]
     return materialize(assembled.select("order_id", "is_training", "promised_days", *outcomes, "features"))
 
 
-def _with_track_record(examples: DataFrame, training: DataFrame, key: str, records: dict[str, str]) -> DataFrame:
-    """Add each ``name: column`` as the column's mean over the other training rows of the same ``key``.
+def _with_track_record(examples: DataFrame, measured: DataFrame, key: str, records: dict[str, str]) -> DataFrame:
+    """Add each ``name: column`` as that ``measured`` column's mean over the other training rows of the same ``key``.
 
     Leaving a row out of its own mean keeps its outcome from leaking into its inputs.
     """
+    training = measured.where("is_training")
     totals = training.groupBy(key).agg(
         F.expr("count(*) AS _orders"), *(F.sum(column).alias(name) for name, column in records.items())
     )
@@ -102,7 +102,7 @@ def _with_track_record(examples: DataFrame, training: DataFrame, key: str, recor
         name: F.expr(f"coalesce(({name} - IF(is_training, {column}, 0D)) / {others}, 0D)")
         for name, column in records.items()
     }
-    return salted_join(examples, totals, key, sample=training).withColumns(means).drop("_orders")
+    return salted_join(examples, totals, key, sample=measured).withColumns(means).drop("_orders")
 
 
 @query

@@ -32,7 +32,7 @@ def one_row_per_key(rows: DataFrame, key: str, keep: Sequence[str]) -> DataFrame
 
 
 def judge_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
-    """One row per ``key`` and ``within`` group, with the number of rows it stands for as ``copies``.
+    """One row per ``key`` and ``within`` group, with the number of rows it stands for as ``_copies``.
 
     ``set_aside_for`` is null if that row can be trusted, and otherwise ``null_key``, or ``conflict`` if the
     key's rows differ, which they do exactly if the least of them is not also the greatest.
@@ -40,13 +40,13 @@ def judge_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFra
     group = [*within, key]
     values = F.expr(f"struct({identifiers(name for name in rows.columns if name not in group)})")
     ranges = rows.groupBy(*group).agg(
-        F.min(values).alias("_least"), F.max(values).alias("_greatest"), F.count("*").alias("copies")
+        F.min(values).alias("_least"), F.max(values).alias("_greatest"), F.count("*").alias("_copies")
     )
     fault = f"CASE WHEN {identifier(key)} IS NULL THEN 'null_key' WHEN _least != _greatest THEN 'conflict' END"
     columns = [identifier(name) if name in group else f"_least.{identifier(name)}" for name in rows.columns]
-    return ranges.selectExpr(*columns, "copies", f"{fault} AS set_aside_for")
+    return ranges.selectExpr(*columns, "_copies", f"{fault} AS set_aside_for")
 
 
 def unambiguous_rows(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """One row for each non-null key whose rows in a ``within`` group all agree."""
-    return judge_keys(rows, key, within).where("set_aside_for IS NULL").drop("copies", "set_aside_for")
+    return judge_keys(rows, key, within).where("set_aside_for IS NULL").drop("_copies", "set_aside_for")

@@ -1,4 +1,9 @@
-"""Joins that keep working when one key holds a large share of the rows."""
+"""Joins that keep working when one key holds a large share of the rows.
+
+:func:`salted_join` looks for hot keys first, and suits a side that is cheap to sample. :func:`skew_join` does
+not look, and leaves them to adaptive execution. In both, ``where`` is a further SQL condition on matching
+pairs, key columns appear once, and Spark still broadcasts a side that it measures to be small.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.sql import identifier
 from starmart.operators.skew import has_key, hot_keys
 
 SALTS = 1024
@@ -32,21 +38,10 @@ def skew_join(
     Spark splits an oversized join partition only if each input comes straight from a shuffle and
     nothing downstream counts on the join's partitioning. A side that was just grouped by the key, or
     a later ``groupBy`` on it, silently rules that out. Joining on ``greatest(key, key)`` gives the
-    same rows but hides the key from the planner, so the join gets shuffles of its own. Spark still
-    broadcasts a side that it measures to be small.
-
-    ``where`` is a further SQL condition on matching pairs. Key columns appear once, from the left.
+    same rows but hides the key from the planner, so the join gets shuffles of its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_right_{key}" for key in keys}
-    equals = "<=>" if nulls_match else "="
-    conditions = [f"greatest(`{a}`, `{a}`) {equals} greatest(`{b}`, `{b}`)" for a, b in renamed.items()]
-    if not nulls_match:
-        conditions += [f"`{name}` IS NOT NULL" for name in renamed.values()]
-    if where:
-        conditions.append(f"({where})")
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-    return joined.drop(*renamed.values())
+    equals = "<=> greatest({1}, {1})" if nulls_match else "= greatest({1}, {1}) AND {1} IS NOT NULL"
+    return _join(left, right, [on] if isinstance(on, str) else on, how, where, "greatest({0}, {0}) " + equals)
 
 
 def salted_join(
@@ -57,28 +52,31 @@ def salted_join(
     where: str | None = None,
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """A :func:`skew_join` that spreads the left side's hot keys itself, whatever the session's settings.
+    """An equi-join that spreads the left side's hot keys, whatever the session's settings.
 
-    The keys are found by sampling ``left``. If that is costly to compute, name the table that its
-    keys come from as ``sample``.
+    Without any it is a plain join, which reuses the partitioning that a side already has. If ``left`` is costly
+    to compute, name a table that has at least as many rows of each key as the ``sample`` to look in.
     """
     hot = hot_keys(left if sample is None else sample, key)
     if not hot:
-        return skew_join(left, right, key, how, where=where)
-    return skew_join(*_salt(left, right, key, hot, "_salt"), [key, "_salt"], how, where=where).drop("_salt")
+        return _join(left, right, [key], how, where)
+    return _join(*_salt(left, right, key, hot, "_salt"), [key, "_salt"], how, where).drop("_salt")
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, key: str, sample: DataFrame | None = None) -> DataFrame:
-    """A left join in which a key may be hot on either side. ``sample`` stands in for ``right`` in finding out.
+def many_to_many_left_join(
+    left: DataFrame, right: DataFrame, key: str, samples: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """A :func:`salted_join` in which a key may be hot on either side. The right sample must have just its side's keys.
 
     A key that is hot on the right is known to have a match, so a copy of a left row that finds none is dropped.
     """
-    hot = hot_keys(right if sample is None else sample, key)
+    left_sample, right_sample = samples or (left, right)
+    hot = hot_keys(right_sample, key)
     if not hot:
-        return salted_join(left, right, key)
-    sides = _salt(left, right.withColumn("_matched", F.lit(True)), key, hot_keys(left, key), "_row")
-    right, left = _salt(*reversed(sides), key, hot, "_column")
-    joined = skew_join(left, right, [key, "_row", "_column"])
+        return salted_join(left, right, key, sample=left_sample)
+    left, right = _salt(left, right.withColumn("_matched", F.lit(True)), key, hot_keys(left_sample, key), "_row")
+    right, left = _salt(right, left, key, hot, "_column")
+    joined = _join(left, right, [key, "_row", "_column"], "left")
     return joined.where(F.col("_matched") | ~has_key(key, hot)).drop("_row", "_column", "_matched")
 
 
@@ -92,3 +90,13 @@ def _salt(crowded: DataFrame, other: DataFrame, key: str, hot: list[Any], salt:
     dealt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % SALTS).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     return crowded.withColumn(salt, dealt), other.withColumn(salt, copies)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: str | None = None, match: str = "{0} = {1}"
+) -> DataFrame:
+    """Join where each key's left and right value ``match``. Unlike a join by name, this keeps the column order."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    conditions = [match.format(identifier(key), identifier(other)) for key, other in renamed.items()]
+    condition = " AND ".join([*conditions, f"({where})"] if where else conditions)
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

@@ -26,22 +26,22 @@ def _source_columns(stored: Sequence[str]) -> list[str]:
 
 
 def _differs(names: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS DISTINCT FROM previous.{name}" for name in map(identifier, names)))
+    return F.expr(" OR ".join(f"{name} IS DISTINCT FROM _previous.{name}" for name in map(identifier, names)))
 
 
 def compare_to_history(history: DataFrame, source: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Each source row with its open version as ``previous``, and the ``action`` that it calls for.
+    """Each source row with its open version as ``_previous``, and the ``_action`` that it calls for.
 
     The action is ``inserted``, ``changed``, ``untracked`` (only other columns differ) or ``unchanged``.
     """
-    open_versions = history.where("valid_to IS NULL").select(key, F.struct("*").alias("previous"))
+    open_versions = history.where("valid_to IS NULL").select(key, F.struct("*").alias("_previous"))
     action = (
-        F.when(F.isnull("previous"), "inserted")
+        F.when(F.isnull("_previous"), "inserted")
         .when(_differs(tracked), "changed")
         .when(_differs(_source_columns(history.columns)), "untracked")
         .otherwise("unchanged")
     )
-    return source.join(open_versions, key, "left").withColumn("action", action)
+    return source.join(open_versions, key, "left").withColumn("_action", action)
 
 
 def version_changes(compared: DataFrame, key: str, run_time: datetime) -> DataFrame:
@@ -51,15 +51,15 @@ def version_changes(compared: DataFrame, key: str, run_time: datetime) -> DataFr
     """
     now = moment(run_time)
     opened = F.struct(
-        *_source_columns(compared.schema["previous"].dataType.names),
+        *_source_columns(compared.schema["_previous"].dataType.names),
         F.md5(F.concat_ws("|", key, F.lit(run_time.isoformat()))).alias("scd_id"),
         now.alias("updated_at"),
         now.alias("valid_from"),
         moment(None).alias("valid_to"),
     )
-    closed = F.col("previous").withField("valid_to", now)
-    versions = F.when(F.isnull("previous"), F.array(opened)).otherwise(F.array(opened, closed))
-    return compared.where("action IN ('inserted', 'changed')").select(F.inline(versions))
+    closed = F.col("_previous").withField("valid_to", now)
+    versions = F.when(F.isnull("_previous"), F.array(opened)).otherwise(F.array(opened, closed))
+    return compared.where("_action IN ('inserted', 'changed')").select(F.inline(versions))
 
 
 def versions_of_extracts(extracts: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:

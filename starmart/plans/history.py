@@ -98,6 +98,8 @@ class History:
         if not screening.extracts:
             return
         first, *later = screening.extracts
+        if taken := set(first.rows.columns).intersection(scd2.VERSION_COLUMNS):
+            raise ValueError(f"rename the source's columns {sorted(taken)}, which the history needs for itself")
         if self._has_reached(first.time):
             raise StaleRunError(f"{self.versions.location} already holds a later run than {first.time}")
         writes = [partial(self._prepare_run, first), partial(screening.fill_quarantine, self.quarantine)]

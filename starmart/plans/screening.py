@@ -54,8 +54,8 @@ class Screening:
         self._judged = materialize(judge_keys(rows, key, within=[EXTRACTED_AT]), partition_by=EXTRACTED_AT)
         usable = F.isnull("set_aside_for").cast("int")
         findings = self._judged.groupBy(EXTRACTED_AT).agg(
-            F.sum("copies"),
-            F.sum((1 - usable) * F.col("copies")),
+            F.sum("_copies"),
+            F.sum((1 - usable) * F.col("_copies")),
             F.sum(usable),
             F.sum(usable * row_bytes(rows)),
             F.sum((1 - usable) * row_bytes(rows)),
@@ -85,7 +85,7 @@ class Screening:
 
     def _usable(self, time: datetime | None) -> DataFrame:
         own = self._judged.where(F.col(EXTRACTED_AT).eqNullSafe(moment(time)) & F.isnull("set_aside_for"))
-        return own.drop(EXTRACTED_AT, "copies", "set_aside_for")
+        return own.drop(EXTRACTED_AT, "_copies", "set_aside_for")
 
 
 def without_extracts(rows: DataFrame, times: Iterable[str]) -> DataFrame:

@@ -81,10 +81,10 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = history.read().selectExpr("*", "count(*) OVER (PARTITION BY order_id) AS versions")
     return (
         stored.where("valid_to IS NULL")
-        .join(compared.select("order_id", "action"), "order_id", "left")
+        .join(compared.select("order_id", "_action"), "order_id", "left")
         .selectExpr(
             "order_id",
-            "coalesce(action, 'absent') AS action",
+            "coalesce(_action, 'absent') AS action",
             "versions",
             *TRACKED_ORDER_COLUMNS,
             "order_estimated_delivery_date",

@@ -34,9 +34,9 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.at(spark, data_dir)
     items, orders = warehouse["stg_order_items"], warehouse["stg_orders"]
     with_customer = salted_join(order_attributes(orders), warehouse.customers(*STAR_CUSTOMER), "customer_id")
-    star = many_to_many_left_join(items, with_customer, "order_id", sample=orders)
-    star = salted_join(star, warehouse.products(*STAR_PRODUCT), "product_id", sample=items)
-    star = salted_join(star, warehouse.sellers(*STAR_SELLER), "seller_id", sample=items)
+    with_product = salted_join(items, warehouse.products(*STAR_PRODUCT), "product_id")
+    with_seller = salted_join(with_product, warehouse.sellers(*STAR_SELLER), "seller_id", sample=items)
+    star = many_to_many_left_join(with_seller, with_customer, "order_id", samples=(items, orders))
     calendar = {**dates.date_parts("order_date", "year", "month"), "is_weekend": dates.is_weekend("order_date")}
     return star.select(*ITEM_FACT_COLUMNS, *STAR_CUSTOMER, *STAR_PRODUCT, *STAR_SELLER).withColumns(calendar)
 

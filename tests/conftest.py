@@ -15,10 +15,10 @@ from tests import marketplace
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """The zone is far from UTC on purpose: no result may depend on it."""
+    """A failed task is tried again, as on a cluster. The zone is far from UTC, since no result may depend on it."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -94,6 +94,12 @@ def test_a_stopped_run_is_invisible_and_may_be_redone_from_a_mended_source(spark
     assert restarted.quarantine.read().isEmpty()
 
 
+def test_a_source_column_cannot_take_the_name_of_a_version_column(spark, tmp_path):
+    source = frame(spark, [(1, "a", DAY_1)], "id bigint, status string, updated_at timestamp_ntz")
+    with pytest.raises(ValueError, match="updated_at"):
+        History(spark, str(tmp_path), "id", ["status"]).apply(source, DAY_1)
+
+
 def test_a_small_source_updates_a_large_history_whose_key_is_not_its_first_column(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     history = History(spark, str(tmp_path), "id", ["status"])

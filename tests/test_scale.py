@@ -61,6 +61,13 @@ def test_salting_spreads_null_keys(spark):
     assert max(sizes) < ROWS / 8
 
 
+@pytest.mark.usefixtures("sampling")
+def test_without_hot_keys_a_grouped_side_is_not_shuffled_again(spark):
+    grouped = lookup(spark).groupBy(F.expr("key % 100 AS key")).count()
+    with session_settings(spark, SHUFFLE_JOINS):
+        assert executed_plan(salted_join(lookup(spark), grouped, "key")).count("Exchange") == 2
+
+
 def test_adaptive_execution_can_split_a_join_to_a_side_that_was_just_grouped(spark):
     hot = spark.range(ROWS, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(STRING(id)) AS payload")
     grouped = lookup(spark).groupBy("key").agg(F.max("value").alias("value"))

@@ -4,7 +4,9 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starmart.session import concurrently
 from starmart.sources.journal import Journal
@@ -60,6 +62,19 @@ def test_merges_replace_all_rows_of_a_key_before_and_after_compaction(spark, req
     assert len(table.unused_folders()) == 5
 
 
+def test_tasks_that_die_halfway_double_neither_rows_nor_counts(spark, table):
+    @F.udf("bigint")
+    def fragile(value):
+        if value % 5000 == 4999 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+        return value
+
+    rows = spark.range(20_000, numPartitions=4).select(F.col("id").cast("string"), fragile("id").alias("value"))
+    staged = table.stage(rows, n=F.count("*"))
+    table.replace(staged)
+    assert staged.metrics["n"] == table.read().count() == table.read().distinct().count() == 20_000
+
+
 def test_rows_with_other_columns_are_refused(spark, table):
     table.replace(frame(spark, [("a", 1)], SCHEMA))
     with pytest.raises(ValueError, match="columns"):
