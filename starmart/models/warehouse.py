@@ -12,9 +12,11 @@ from starmart.models.marts import MARTS, POSTAL_MEANS
 from starmart.models.staging import STAGING_VIEWS
 from starmart.operators.dedup import one_row_per_key
 from starmart.operators.frequent import group_mean
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import salted_join, skew_join
+from starmart.operators.skew import broadcast_if_small, is_small_input
 from starmart.session import concurrently
 from starmart.sources.feeds import read_raw
+from starmart.sources.scratch import materialize
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -82,6 +84,19 @@ class Warehouse(Mapping[str, DataFrame]):
         centres = group_mean(points.where("zip_code_prefix IS NOT NULL"), ["zip_code_prefix"], POSTAL_MEANS)
         return centres.where(is_finite("latitude") & is_finite("longitude"))
 
+    def fact_rows(self, fact: str, condition: str) -> DataFrame:
+        """The rows of a fact whose own item or payment meets a SQL condition that few do.
+
+        Only their orders are joined, where a filter on the whole fact would still shuffle all orders.
+        """
+        build, views = MARTS[fact]
+        lines, orders = self[views[0]].where(condition), self[views[1]]
+        if not is_small_input(orders):
+            lines = materialize(lines)
+            wanted = broadcast_if_small(lines.select("order_id").distinct())
+            orders = materialize(skew_join(orders, wanted, "order_id", "left_semi"))
+        return build(lines, orders)
+
     def publish_staging_views(self) -> dict[str, DataFrame]:
         """Register the nine staging models as session views, which store no data, and return the views."""
 

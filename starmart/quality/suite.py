@@ -85,7 +85,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fact's rows that lack a key value, once per column that they lack."""
     rules = {check.columns[0]: check.fails_if for check in _checks_named("not_null") if check.table == "fct_pedidos"}
-    return checks.broken_rules(Warehouse.at(spark, data_dir)["fct_pedidos"], rules, "column_name")
+    faulty = Warehouse.at(spark, data_dir).fact_rows("fct_pedidos", " OR ".join(rules.values()))
+    return checks.broken_rules(faulty, rules, "column_name")
 
 
 @query
@@ -129,7 +130,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose price or payment is negative or not a number."""
-    return _failing_fact_rows(Warehouse.at(spark, data_dir), _checks_named("accepted_range"), "bad_value")
+    warehouse, ranges = Warehouse.at(spark, data_dir), _checks_named("accepted_range")
+    faulty = {check.table: warehouse.fact_rows(check.table, check.fails_if) for check in ranges}
+    return _failing_fact_rows(faulty, ranges, "bad_value")
 
 
 @query

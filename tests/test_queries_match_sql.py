@@ -16,6 +16,9 @@ STATED_IN_SQL = [name for name in QUERIES if name in sql_statements()]
 SIZE_DEPENDENT = [
     "star_join",
     "fct_pagamentos",
+    "check_not_null",
+    "check_accepted_range",
+    "check_unique_combination",
     "items_status_at_deadline",
     "payment_allocation_to_sellers",
     "route_delivery_performance",
