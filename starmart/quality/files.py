@@ -105,7 +105,7 @@ def csv_null_drift(spark: SparkSession, data_dir: str, min_shift: float = MIN_NU
     """
     records = judge_records(archived_files(spark, data_dir), FORMAT_OF_FILES).where("reason IS NULL")
     places = range(max(len(csv_format.columns) for csv_format in FEEDS.values()))
-    nulls = F.array(*(F.count_if(F.expr(f"coalesce(texts[{place}], '') = ''")) for place in places))
+    nulls = F.array(*(F.count_if(F.expr(f"coalesce(get(texts, {place}), '') = ''")) for place in places))
     loads = records.groupBy("feed", "arrived_at").agg(F.count("*").alias("n_records"), nulls.alias("nulls"))
     before = "lag(null_share) OVER (PARTITION BY feed, column_name ORDER BY arrived_at)"
     return (

@@ -163,6 +163,11 @@ def test_inference_takes_the_first_type_that_fits_every_value(spark, tmp_path):
     assert list(infer_columns(read_files(spark, str(tmp_path))).items()) == list(zip(columns, kinds, strict=True))
 
 
+def test_inference_refuses_to_lose_a_column_with_a_repeated_name(spark, tmp_path):
+    with pytest.raises(ValueError, match="more than one column named .'a'."):
+        infer_columns(read_files(spark, write(tmp_path / "a.csv", "a,b,a\n1,2,3\n")))
+
+
 def test_a_load_infers_stamps_and_replaces(spark, tmp_path):
     table = Table(spark, str(tmp_path / "new_namespace" / "notes"))
     load_csv(write(tmp_path / "1.csv", "id,note\n1,old\n"), table, MONDAY)
