@@ -62,10 +62,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        """:meth:`create_bytes` for text, in UTF-8."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists."""
         draft = Location(self._spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self.path)
 
 
