@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,21 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+# What url_verdicts returns, stated naively for DuckDB to test against.
+URL_VERDICTS_SQL = f"""
+    SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(rule_verdict, 'allow') AS verdict
+    FROM (
+        SELECT
+            page_id,
+            translate(parts.host, '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+            parts.path AS path
+        FROM (SELECT *, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts FROM pages)
+    )
+    LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) AS rules (rule_host, rule_path, rule_verdict)
+        ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC, length(rule_host) DESC) = 1
+"""
+
 # Each model is kept from the documents whose id's CRC-32, divided by the first number, leaves the second.
 LANGUAGE_MODEL_FOLD = (7, 2)
 TOXICITY_FOLD = (5, 0)
