@@ -24,12 +24,13 @@ class MultiIndex:
     def fit(cls, sample: np.ndarray, codes: int, threshold: float, recall: float) -> MultiIndex:
         """Codebooks of ``codes`` centroids for a sample of unit vectors, and the margin that reaches ``recall``.
 
-        Each sampled vector gets a partner in a random direction at exactly the cosine ``threshold``, the hardest
-        pair there is. The margin is the smallest at which that share of them visit each other's cell either way.
+        A quarter of the sample is held back, because vectors lie deeper in cells that were fitted to them. Each of
+        those gets a partner in a random direction at exactly the cosine ``threshold``, the hardest pair there is.
+        The margin is the smallest at which that share of them visit each other's cell either way.
         """
-        random = np.random.default_rng(0)
-        index = cls(tuple(_k_means(half, codes, random) for half in np.array_split(sample, 2, axis=1)))
-        vectors = sample[random.integers(len(sample), size=CALIBRATION_PAIRS)]
+        random, n_held = np.random.default_rng(0), len(sample) // 4
+        index = cls(tuple(_k_means(half, codes, random) for half in np.array_split(sample[n_held:], 2, axis=1)))
+        vectors = sample[random.integers(max(n_held, 1), size=CALIBRATION_PAIRS)]
         aside = random.normal(size=vectors.shape)
         aside -= vectors * (aside * vectors).sum(axis=1, keepdims=True)
         aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(1e-12)
