@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import skew_join
 from starmart.operators.ranking import running_totals
-from starmart.operators.skew import has_key
+from starmart.operators.skew import broadcast_if_small
 from starmart.sources.scratch import materialize
 
 
 def allocate(
-    parts: DataFrame, amounts: DataFrame, group: str, part: str, large_groups: list | None = None
+    parts: DataFrame, amounts: DataFrame, group: str, part: str, large_groups: DataFrame | None = None
 ) -> DataFrame:
     """Add each part's ``share`` of its group's amount, by the largest remainder method.
 
@@ -23,14 +23,15 @@ def allocate(
     Args:
         parts: One row per non-null ``group`` and ``part``, with a whole ``weight`` of at least 0.
         amounts: At most one row per ``group``, with a whole ``amount``. A group without one shares 0.
-        large_groups: Groups with too many parts for one task. They get the same result from
-            aggregates and a range-partitioned rank instead of a window.
+        large_groups: A stored table of the groups with too many parts for one task. They get the same result
+            from aggregates and a range-partitioned rank instead of a window.
     """
-    if not large_groups:
+    if large_groups is None:
         return _allocate_in_windows(parts, amounts, group, part).select(*parts.columns, "share")
-    is_large = has_key(group, large_groups)
-    spread = _allocate_spread_out(materialize(parts.where(is_large)), amounts.where(is_large), group, part)
-    return allocate(parts.where(~is_large), amounts, group, part).union(spread.select(*parts.columns, "share"))
+    large = broadcast_if_small(large_groups.select(group))
+    large_parts, large_amounts = (skew_join(rows, large, group, "left_semi") for rows in (parts, amounts))
+    spread = _allocate_spread_out(materialize(large_parts), large_amounts, group, part).select(*parts.columns, "share")
+    return allocate(skew_join(parts, large, group, "left_anti"), amounts, group, part).union(spread)
 
 
 def _whole_shares(parts: DataFrame) -> DataFrame:
@@ -69,9 +70,8 @@ def _allocate_in_windows(parts: DataFrame, amounts: DataFrame, group: str, part:
 
 
 def _allocate_spread_out(parts: DataFrame, amounts: DataFrame, group: str, part: str) -> DataFrame:
-    """Both broadcasts have one row per listed large group."""
     sizes = parts.groupBy(group).agg(F.expr("sum(weight) AS _weights"), F.expr("count(*) AS _parts"))
-    shares = _whole_shares(skew_join(parts, F.broadcast(materialize(sizes.join(amounts, group, "left"))), group))
+    shares = _whole_shares(skew_join(parts, broadcast_if_small(sizes.join(amounts, group, "left")), group))
     handed_out = shares.groupBy(group).agg(F.expr("sum(_whole) AS _handed_out"))
     queued = running_totals(shares, _queue(part), {"_place": "1"}, within=[group])
-    return _with_leftovers(skew_join(queued, F.broadcast(handed_out), group))
+    return _with_leftovers(skew_join(queued, broadcast_if_small(handed_out), group))

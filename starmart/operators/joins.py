@@ -7,17 +7,23 @@ pairs, key columns appear once, and Spark still broadcasts a side that it measur
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import Any
+from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sql import identifier
-from starmart.operators.skew import has_key, hot_keys
+from starmart.operators import skew
+from starmart.session import shuffle_partitions
+from starmart.sources.scratch import materialize
 
-SALTS = 1024
+# A hot key is cut into pieces with this share of the rows that make a key hot, or into so many for every task.
+PIECE_SHARE = 0.25
+PIECES_PER_TASK = 16
+NULL_SALTS = 1 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,49 +53,83 @@ def skew_join(
 def salted_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     where: str | None = None,
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """An equi-join that spreads the left side's hot keys, whatever the session's settings.
+    """An equi-join that spreads the left side's hot keys, however many and whatever the session's settings.
 
     Without any it is a plain join, which reuses the partitioning that a side already has. If ``left`` is costly
     to compute, name a table that has at least as many rows of each key as the ``sample`` to look in.
     """
-    hot = hot_keys(left if sample is None else sample, key)
-    if not hot:
-        return _join(left, right, [key], how, where)
-    return _join(*_salt(left, right, key, hot, "_salt"), [key, "_salt"], how, where).drop("_salt")
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = skew.hot_keys(left if sample is None else sample, keys)
+    if hot is None:
+        return _join(left, right, keys, how, where)
+    grids = hot.selectExpr(*keys, f"ceil(_rows / {_piece_rows(left, '_rows')}) AS _down", "1L AS _across")
+    return _grid_join(left, right, keys, grids, how, where).drop("_across")
 
 
 def many_to_many_left_join(
     left: DataFrame, right: DataFrame, key: str, samples: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
-    """A :func:`salted_join` in which a key may be hot on either side. The right sample must have just its side's keys.
+    """A left join that splits a key by the rows it makes, which are the product of its counts on the two sides.
+
+    The right sample must have just its side's keys. A key whose right rows are split is then known to have a
+    match, so a copy of a left row that finds none is dropped.
+    """
+    left_rows, right_rows = (
+        skew.estimated_rows(side, [key], math.sqrt(skew.HOT_KEY_ROWS)) for side in samples or (left, right)
+    )
+    sides = [left_rows.toDF(key, "_left"), right_rows.dropna().toDF(key, "_right")]
+    counts = union_all(sides).groupBy(key).agg(*(F.expr(f"greatest(sum({n}), 1) AS {n}") for n in ("_left", "_right")))
+    hot = counts.where(f"_left * _right >= {skew.HOT_KEY_ROWS}")
+    if not hot.count():
+        return _join(left, right, [key], "left")
+    # Square pieces need the fewest copies, unless one side is shorter than such a square.
+    made = _piece_rows(left, "_left * _right")
+    down, across = (f"ceil({a} / greatest(sqrt({made}), {made} / {b}))" for a, b in permutations(["_left", "_right"]))
+    grids = materialize(hot.selectExpr(key, f"{down} AS _down", f"{across} AS _across"))
+    joined = _grid_join(left, right.withColumn("_matched", F.lit(True)), [key], grids, "left")
+    return joined.where("_matched OR _across = 1").drop("_across", "_matched")
+
+
+def _piece_rows(side: DataFrame, key_rows: str) -> str:
+    most_pieces = PIECES_PER_TASK * shuffle_partitions(side.sparkSession)
+    return f"greatest({skew.HOT_KEY_ROWS * PIECE_SHARE}D, {key_rows} / {most_pieces})"
+
+
+def _grid_join(
+    left: DataFrame, right: DataFrame, keys: list[str], grids: DataFrame, how: str, where: str | None = None
+) -> DataFrame:
+    """Deal a hot key's left rows out ``_down`` a grid and its right rows ``_across``, and copy each along its line.
 
-    A key that is hot on the right is known to have a match, so a copy of a left row that finds none is dropped.
+    Null keys have no partners, so they are only spread.
     """
-    left_sample, right_sample = samples or (left, right)
-    hot = hot_keys(right_sample, key)
-    if not hot:
-        return salted_join(left, right, key, sample=left_sample)
-    left, right = _salt(left, right.withColumn("_matched", F.lit(True)), key, hot_keys(left_sample, key), "_row")
-    right, left = _salt(right, left, key, hot, "_column")
-    joined = _join(left, right, [key, "_row", "_column"], "left")
-    return joined.where(F.col("_matched") | ~has_key(key, hot)).drop("_row", "_column", "_matched")
+    grids = skew.broadcast_if_small(grids.dropna())
+
+    def sized(side: DataFrame) -> DataFrame:
+        return skew_join(side, grids, keys).fillna(1, ["_down", "_across"])
+
+    def copies(lines: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(lines) - 1))
+
+    has_null = F.expr(" OR ".join(f"{identifier(key)} IS NULL" for key in keys))
+    row = F.pmod(_salt(left), F.when(has_null, NULL_SALTS).otherwise(F.col("_down")))
+    dealt_left = sized(left).withColumn("_row", row).withColumn("_column", copies("_across")).drop("_down")
+    column = F.pmod(_salt(right), "_across")
+    dealt_right = sized(right).withColumn("_column", column).withColumn("_row", copies("_down"))
+    joined = _join(dealt_left, dealt_right.drop("_down", "_across"), [*keys, "_row", "_column"], how, where)
+    return joined.drop("_row", "_column")
 
 
-def _salt(crowded: DataFrame, other: DataFrame, key: str, hot: list[Any], salt: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the ``crowded`` side's rows of hot keys out over all salts, and copy their partners to each.
+def _salt(rows: DataFrame) -> Column:
+    """A hash of a row and its partition: it spreads the rows of one partition, and identical rows of many.
 
-    The salt is the partition that a row comes from. Unlike a hash it spreads identical rows, and unlike
-    a random number it stays the same when a lost task is run again. Null keys have no partners to copy.
+    Unlike a random number, it stays the same when a lost task is run again.
     """
-    is_hot = has_key(key, hot)
-    dealt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % SALTS).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    return crowded.withColumn(salt, dealt), other.withColumn(salt, copies)
+    return F.xxhash64(F.spark_partition_id(), *map(identifier, rows.columns))
 
 
 def _join(

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from typing import Any
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sql import identifier
-from starmart.sources.scratch import materialize_measured
+from starmart.sources.scratch import materialize, materialize_measured
 
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
 SAMPLE_HITS = 20
 
 SMALL_INPUT_BYTES = 8 << 20
+FOOTERS_READ = 16
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
 
@@ -30,23 +31,38 @@ def is_small_input(rows: DataFrame) -> bool:
     return input_bytes(rows) < SMALL_INPUT_BYTES
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The keys, null among them, with too many rows for one task, estimated from a sample of the key column.
+def has_fewer_rows(rows: DataFrame, limit: int) -> bool:
+    """Whether ``rows`` are known to read fewer than ``limit`` rows, from the footers of a few small Parquet files.
 
-    Callers use the answer only to route rows between exact plans, so a key that is missed or
-    named wrongly costs time and never changes a result.
+    Bytes alone would not do, since a key that repeats takes next to none.
     """
-    if is_small_input(rows):
-        return []
-    hits = min(SAMPLE_HITS, HOT_KEY_ROWS)
-    counts = rows.select(key).sample(hits / HOT_KEY_ROWS, seed=0).groupBy(key).count()
-    hottest = counts.where(f"count >= {hits}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in hottest.collect()]
+    files = rows.inputFiles() if is_small_input(rows) else []
+    if not files or len(files) > FOOTERS_READ or not all(file.endswith(".parquet") for file in files):
+        return False
+    jvm, settings = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    for file in files:
+        path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file))
+        with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(settings, path)) as footer:
+            limit -= footer.getRecordCount()
+    return limit > 0
+
+
+def estimated_rows(rows: DataFrame, keys: Sequence[str], smallest: float) -> DataFrame:
+    """About how many ``_rows`` each key has, from a sample that is dense enough for keys with ``smallest`` rows."""
+    share = min(1.0, SAMPLE_HITS / smallest)
+    return rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
+
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """All keys, null among them, with too many ``_rows`` for one task, as a stored table; None if there are none.
 
-def has_key(key: str, keys: list[Any]) -> Column:
-    """True where the ``key`` column is one of the non-null ``keys``, and false everywhere else."""
-    return F.coalesce(F.col(key).isin(keys), F.lit(False))
+    Callers use the answer only to route rows between exact plans, so a key that is missed or
+    named wrongly costs time and never changes a result.
+    """
+    if has_fewer_rows(rows, HOT_KEY_ROWS):
+        return None
+    hot = estimated_rows(rows, keys, HOT_KEY_ROWS).where(f"_rows >= {HOT_KEY_ROWS}")
+    return materialize(hot) if hot.count() else None
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -76,3 +92,9 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
         return summary
     stored, size = materialize_measured(summary, bytes=F.sum(row_bytes(summary)))
     return hint_by_size(stored, size["bytes"])
+
+
+def measured_keys(rows: DataFrame, key: str) -> DataFrame:
+    """One column of rows that are cheap to read twice, as a broadcast if it measures small, to filter a large table."""
+    keys = rows.select(key)
+    return hint_by_size(keys, keys.select(F.sum(row_bytes(keys))).first()[0])
