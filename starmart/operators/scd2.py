@@ -30,24 +30,26 @@ def _differs(names: Sequence[str]) -> Column:
 
 
 def compare_to_history(history: DataFrame, source: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Each source row with its open version as ``_previous``, and the ``_action`` that it calls for.
+    """Each key with its source row, its open version as ``_previous``, and the ``_action`` that they call for.
 
-    The action is ``inserted``, ``changed``, ``untracked`` (only other columns differ) or ``unchanged``.
+    The action is ``inserted``, ``absent``, ``changed``, ``untracked`` (only other columns differ) or ``unchanged``.
     """
     open_versions = history.where("valid_to IS NULL").select(key, F.struct("*").alias("_previous"))
     action = (
         F.when(F.isnull("_previous"), "inserted")
+        .when(F.isnull("_in_source"), "absent")
         .when(_differs(tracked), "changed")
         .when(_differs(_source_columns(history.columns)), "untracked")
         .otherwise("unchanged")
     )
-    return source.join(open_versions, key, "left").withColumn("_action", action)
+    paired = source.withColumn("_in_source", F.lit(True)).join(open_versions, key, "full")
+    return paired.withColumn("_action", action).drop("_in_source")
 
 
-def version_changes(compared: DataFrame, key: str, run_time: datetime) -> DataFrame:
-    """The versions that a run opens and closes, to be merged into the history by ``scd_id``.
+def versions_after_run(compared: DataFrame, key: str, run_time: datetime) -> DataFrame:
+    """The versions that take the place of the compared ones: those that stay open, are closed and are opened.
 
-    That id depends only on the key and the run time, so it is the same if the run is done again.
+    A version's ``scd_id`` depends only on the key and the run time, so it is the same if the run is done again.
     """
     now = moment(run_time)
     opened = F.struct(
@@ -58,8 +60,12 @@ def version_changes(compared: DataFrame, key: str, run_time: datetime) -> DataFr
         moment(None).alias("valid_to"),
     )
     closed = F.col("_previous").withField("valid_to", now)
-    versions = F.when(F.isnull("_previous"), F.array(opened)).otherwise(F.array(opened, closed))
-    return compared.where("_action IN ('inserted', 'changed')").select(F.inline(versions))
+    versions = (
+        F.when(F.col("_action") == "inserted", F.array(opened))
+        .when(F.col("_action") == "changed", F.array(opened, closed))
+        .otherwise(F.array("_previous"))
+    )
+    return compared.select(F.inline(versions))
 
 
 def versions_of_extracts(extracts: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:

@@ -7,15 +7,17 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import moment
 from starmart.operators import scd2
-from starmart.operators.skew import is_small_input
-from starmart.plans.screening import Extract, Screening, StaleRunError, quarantine_table, without_extracts
+from starmart.plans.screening import Extract, Screening, StaleRunError, pending_extracts, quarantine_table
 from starmart.session import concurrently
 from starmart.sources.scratch import scratch_scope
-from starmart.sources.tables import Staged, Table
+from starmart.sources.tables import Partitioning, Staged, Table
+
+OPEN = "open-"
 
 
 @dataclass(frozen=True)
@@ -35,24 +37,39 @@ class Run:
 
 @dataclass(frozen=True)
 class PreparedRun:
-    """A run whose versions are written but not yet visible."""
+    """A run whose versions are written, but have not yet taken the place of the ``partitions`` it touches."""
 
     run: Run
     versions: Staged
+    partitions: set[str]
 
 
 class History:
     """The versions of a source by ``key``; a change in a ``tracked`` column closes one and opens the next.
 
-    A run writes only the versions it opens and closes, and they become visible in the same commit as the
-    record of the run. Identical source rows count once; unusable ones go to the quarantine. Repeating a
-    completed run changes nothing, and a new run that is older than the history is a :class:`StaleRunError`.
+    Open versions are stored by the source's ``partitioning``, and a run rewrites only the partitions that it has
+    keys in. The versions that it closes become a partition of their own, which no later run reads or writes.
+    All become visible in the same commit as the record of the run.
+
+    Identical source rows count once; unusable ones go to the quarantine. Repeating a completed run changes
+    nothing, and a new run that is older than the history is a :class:`StaleRunError`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: str, tracked: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        key: str,
+        tracked: Sequence[str],
+        partitioning: Partitioning = Partitioning(),
+    ):
         self.key = key
         self.tracked = list(tracked)
-        self.versions = Table(spark, location, key=["scd_id"])
+        self._while_open = Partitioning(f"'{OPEN}' || {partitioning.name}")
+        once_closed = "'closed-' || translate(STRING(valid_to), '-: .', '')"
+        self.versions = Table(
+            spark, location, [key], Partitioning(f"coalesce({once_closed}, {self._while_open.name})", follows_key=False)
+        )
         self.quarantine = quarantine_table(spark, location)
 
     def read(self, source_schema: str | None = None) -> DataFrame:
@@ -76,19 +93,18 @@ class History:
 
     def prepare(self, source: DataFrame, run_time: datetime) -> PreparedRun | None:
         """Do all the work of a run but the commit. None if the run has already completed."""
-        if self._has_reached(run_time) and run_time.isoformat() in (run.run_time for run in self.runs()):
+        if self.versions.has_run(run_time.isoformat()):
             return None
-        return next(self._prepare_screened(Screening.of_one(source, self.key, run_time)))
+        return next(self._prepare_screened(Screening.of_one(source, self.key, run_time, self._while_open)))
 
     def prepare_each(self, extracts: DataFrame) -> Iterator[PreparedRun]:
         """:meth:`prepare` for one new extract after the other. Commit each run before asking for the next."""
-        pending = without_extracts(extracts, (run.run_time for run in self.runs()))
-        return self._prepare_screened(Screening(pending, self.key))
+        return self._prepare_screened(Screening(pending_extracts(extracts, self.versions), self.key, self._while_open))
 
     def commit(self, prepared: PreparedRun | None) -> None:
         """Show a prepared run to readers."""
         if prepared:
-            self.versions.merge(prepared.versions, **asdict(prepared.run))
+            self.versions.replace_partitions(prepared.versions, prepared.partitions, **asdict(prepared.run))
 
     def _has_reached(self, run_time: datetime) -> bool:
         latest = self.versions.notes().get("run_time")
@@ -106,22 +122,13 @@ class History:
         yield concurrently(self.versions.spark, writes)[0]
         yield from map(self._prepare_run, later)
 
-    def _open_versions(self, extract: Extract) -> DataFrame:
-        """A key's open version is its latest. Finding that takes no shuffle beyond the one that meets the extract."""
-        stored = self.versions.read(f"{extract.rows.schema.toDDL()}, {scd2.VERSION_DDL}", with_replaced=True)
-        if extract.is_small and not is_small_input(stored):
-            # Only the versions of the extract's keys are shuffled, however large the history is.
-            keys = F.broadcast(extract.rows.select(self.key))
-            stored = stored.join(keys, self.key, "left_semi").select(stored.columns)
-        latest = F.max("valid_from").over(Window.partitionBy(self.key))
-        opened = stored.where("valid_to IS NULL").withColumn("_latest", latest)
-        return opened.where("valid_from = _latest").drop("_latest")
-
     def _prepare_run(self, extract: Extract) -> PreparedRun:
-        compared = scd2.compare_to_history(self._open_versions(extract), extract.rows, self.key, self.tracked)
+        touched = extract.touched(self.versions, (name for name in self.versions.partitions() if name.startswith(OPEN)))
+        stored = self.versions.read(f"{extract.rows.schema.toDDL()}, {scd2.VERSION_DDL}", touched)
+        compared = scd2.compare_to_history(stored, extract.rows, self.key, self.tracked)
         versions = self.versions.stage(
-            scd2.version_changes(compared, self.key, extract.time),
-            opened=F.count_if(F.isnull("valid_to")),
+            scd2.versions_after_run(compared, self.key, extract.time),
+            opened=F.count_if(F.col("valid_from") == moment(extract.time)),
             closed=F.count("valid_to"),
         )
         opened, closed = versions.metrics["opened"], versions.metrics["closed"]
@@ -138,4 +145,4 @@ class History:
             total_keys=total_keys,
             total_versions=before.get("total_versions", 0) + opened,
         )
-        return PreparedRun(run, versions)
+        return PreparedRun(run, versions, touched)

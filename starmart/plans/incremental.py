@@ -1,7 +1,8 @@
 """Keeping current orders and the item fact up to date from extracts, instead of reloading everything.
 
-A merge writes only the rows that the extract touches, and is committed with the extract's time. So both
-jobs can be started again with all extracts after a stop.
+Both tables are stored by purchase month. A merge rewrites only the months that the extract has orders in; of the
+others it reads just the ids, to find orders whose date has changed. It is committed with the extract's time, so
+both jobs can be started again with all extracts after a stop.
 """
 
 from __future__ import annotations
@@ -15,23 +16,20 @@ from starmart.models.marts import ITEM_FACT_COLUMNS, ORDER_ATTRIBUTES, order_att
 from starmart.models.staging import stage_order_items, stage_orders
 from starmart.operators.dedup import unambiguous_rows
 from starmart.operators.joins import salted_join, skew_join
+from starmart.operators.ranking import top_per_group
 from starmart.operators.skew import hint_by_size
-from starmart.plans.screening import Extract, Screening, StaleRunError, quarantine_table, without_extracts
-from starmart.sources.extracts import read_order_extracts
+from starmart.plans.screening import Screening, StaleRunError, pending_extracts, quarantine_table
+from starmart.sources.extracts import BY_PURCHASE_MONTH, read_order_extracts
 from starmart.sources.feeds import ORDER_COLUMNS, read_raw
 from starmart.sources.scratch import new_scratch, scratch_scope
-from starmart.sources.tables import Table
-
-
-def _merged_times(table: Table) -> list[str]:
-    return [notes["extracted_at"] for notes in table.log() if notes]
+from starmart.sources.tables import Table, by_month
 
 
 class CurrentOrders:
     """A stored table with each order's row from its latest extract. Extracts may come in any order."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = Table(spark, location, key=["order_id"])
+        self.table = Table(spark, location, ["order_id"], BY_PURCHASE_MONTH)
         self.quarantine = quarantine_table(spark, location)
 
     @scratch_scope()
@@ -45,60 +43,41 @@ class CurrentOrders:
     @scratch_scope()
     def merge(self, extracts: DataFrame) -> None:
         """Upsert the orders of each new extract, except those that a later extract has already supplied."""
-        merged = _merged_times(self.table)
-        screening = Screening(without_extracts(extracts, merged), "order_id")
+        screening = Screening(pending_extracts(extracts, self.table), "order_id", BY_PURCHASE_MONTH)
         screening.fill_quarantine(self.quarantine)
         for extract in screening.extracts:
             rows = extract.rows.withColumn("last_extracted_at", moment(extract.time))
-            if extract.time.isoformat() < max(merged, default=""):
-                fresher = self.table.read().where(F.col("last_extracted_at") > moment(extract.time))
-                rows = rows.join(fresher, "order_id", "left_anti")
-            self.table.merge(rows, extracted_at=extract.time.isoformat())
+            touched = extract.touched(self.table)
+            candidates = self.table.read(rows.schema.toDDL(), touched).union(rows)
+            latest = top_per_group(candidates, ["order_id"], "last_extracted_at DESC NULLS LAST", 1)
+            self.table.replace_partitions(latest.select(rows.columns), touched, run_time=extract.time.isoformat())
 
 
 class IncrementalItemFact:
     """The item fact with one row per item row, whose order attributes follow the extracts in time order."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = Table(spark, location, key=["order_id"])
+        self.table = Table(spark, location, ["order_id"], by_month("order_date"))
 
     def start(self, items: DataFrame, orders: DataFrame) -> None:
-        """Write the fact once from the raw tables, unless there is one.
-
-        Each file is in date order, so that a merge can skip the days that it does not touch.
-        """
+        """Write the fact once from the raw tables, unless there is one."""
         if not self.table.exists():
             attributes = order_attributes(stage_orders(unambiguous_rows(orders.select(ORDER_COLUMNS), "order_id")))
-            fact = salted_join(stage_order_items(items), attributes, "order_id").select(ITEM_FACT_COLUMNS)
-            self.table.replace(fact.sortWithinPartitions("order_date"))
+            self.table.replace(salted_join(stage_order_items(items), attributes, "order_id").select(ITEM_FACT_COLUMNS))
 
     @scratch_scope()
     def merge(self, extracts: DataFrame) -> None:
-        """For each new extract, rewrite the items of the orders whose attributes it changes or supplies at last."""
-        merged = _merged_times(self.table)
-        for extract in Screening(without_extracts(extracts, merged), "order_id").extracts:
-            if extract.time.isoformat() < max(merged, default=""):
+        """For each new extract, give the items of its orders the attributes that it changes or supplies at last."""
+        updated = {name: F.expr(f"IF(latest IS NULL, {name}, latest.{name})") for name in ORDER_ATTRIBUTES}
+        for extract in Screening(pending_extracts(extracts, self.table), "order_id", BY_PURCHASE_MONTH).extracts:
+            if extract.time.isoformat() < self.table.notes().get("run_time", ""):
                 raise StaleRunError(f"{self.table.location} already holds a later extract than {extract.time}")
-            self.table.merge(self._updated_items(extract), extracted_at=extract.time.isoformat())
-
-    def _updated_items(self, extract: Extract) -> DataFrame:
-        attributes = f"struct({', '.join(ORDER_ATTRIBUTES)})"
-        latest = order_attributes(stage_orders(extract.rows)).selectExpr("order_id", f"{attributes} AS latest")
-        stored = self.table.read() if extract.is_small else self._items_of_same_days(extract.rows)
-        outdated = skew_join(
-            stored, hint_by_size(latest, extract.usable_bytes), "order_id", "inner", where=f"{attributes} != latest"
-        )
-        return outdated.select(*(f"latest.{name}" if name in ORDER_ATTRIBUTES else name for name in ITEM_FACT_COLUMNS))
-
-    def _items_of_same_days(self, orders: DataFrame) -> DataFrame:
-        """The stored items without a date, and those of the days on which ``orders`` are stored.
-
-        An extract covers a few weeks. Finding them takes only ids and dates, and spares all other rows a shuffle.
-        """
-        stored = self.table.read()
-        places = stored.select("order_id", "order_date").distinct().join(orders, "order_id", "left_semi")
-        days = places.agg(F.collect_set("order_date")).first()[0]
-        return stored.where(F.col("order_date").isin(days) | F.isnull("order_date"))
+            orders, touched = order_attributes(stage_orders(extract.rows)), extract.touched(self.table)
+            latest = orders.select("order_id", F.struct(*ORDER_ATTRIBUTES).alias("latest"))
+            stored = self.table.read(partitions=touched)
+            items = skew_join(stored, hint_by_size(latest, extract.usable_bytes), "order_id")
+            rows = items.withColumns(updated).drop("latest")
+            self.table.replace_partitions(rows, touched, run_time=extract.time.isoformat())
 
 
 @query

@@ -5,10 +5,9 @@ However many extracts there are, they are read and reduced once. Each merge then
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,10 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import moment
 from starmart.operators.dedup import judge_keys
 from starmart.operators.joins import skew_join
-from starmart.operators.skew import fits_broadcast, hint_by_size, row_bytes
-from starmart.session import concurrently
-from starmart.sources.extracts import EXTRACTED_AT
+from starmart.operators.skew import hint_by_size, row_bytes
+from starmart.sources.extracts import EXTRACTED_AT, extract_times
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import Table
+from starmart.sources.tables import Partitioning, Table
 
 
 class StaleRunError(ValueError):
@@ -29,7 +27,7 @@ class StaleRunError(ValueError):
 
 @dataclass(frozen=True)
 class Extract:
-    """The usable ``rows`` of one extract, one per key, and what screening found."""
+    """The usable ``rows`` of one extract, one per key, the ``partitions`` they belong in, and what screening found."""
 
     time: datetime | None
     rows: DataFrame
@@ -38,17 +36,23 @@ class Extract:
     usable_keys: int = 0
     usable_bytes: int = 0
     unusable_bytes: int = 0
+    key_bytes: int = 0
+    partitions: Sequence[str] = ()
 
-    @property
-    def is_small(self) -> bool:
-        """Whether ``rows`` may be broadcast."""
-        return fits_broadcast(self.usable_bytes)
+    def keys(self, table: Table) -> DataFrame:
+        """The keys of the rows, as a broadcast if they measure small."""
+        return hint_by_size(self.rows.select(table.key), self.key_bytes)
+
+    def touched(self, table: Table, among: Iterable[str] | None = None) -> set[str]:
+        """The partitions that the rows belong in, and those ``among`` the others that hold one of their keys now."""
+        others = set(table.partitions() if among is None else among).difference(self.partitions)
+        return table.partitions_with(self.keys(table), others).union(self.partitions)
 
 
 class Screening:
     """The ``extracts``, oldest first, of rows that have a ``key`` and an ``extracted_at``."""
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, partitioning: Partitioning = Partitioning()):
         self._rows = rows
         self._key = key
         self._judged = materialize(judge_keys(rows, key, within=[EXTRACTED_AT]), partition_by=EXTRACTED_AT)
@@ -59,13 +63,17 @@ class Screening:
             F.sum(usable),
             F.sum(usable * row_bytes(rows)),
             F.sum((1 - usable) * row_bytes(rows)),
+            F.sum(usable * row_bytes(rows.select(key))),
+            F.collect_set(F.when(usable == 1, F.expr(partitioning.name))),
         )
         self.extracts = [Extract(time, self._usable(time), *found) for time, *found in sorted(findings.collect())]
 
     @classmethod
-    def of_one(cls, source: DataFrame, key: str, time: datetime | None) -> Screening:
+    def of_one(
+        cls, source: DataFrame, key: str, time: datetime | None, partitioning: Partitioning = Partitioning()
+    ) -> Screening:
         """A single extract, which counts even if it has no rows."""
-        screening = cls(source.withColumn(EXTRACTED_AT, moment(time)), key)
+        screening = cls(source.withColumn(EXTRACTED_AT, moment(time)), key, partitioning)
         screening.extracts = screening.extracts or [Extract(time, screening._usable(time))]
         return screening
 
@@ -79,21 +87,31 @@ class Screening:
     def fill_quarantine(self, quarantine: Table) -> None:
         """Store the rows that are set aside, in place of any that an earlier attempt at these extracts has left."""
         if self.extracts:
-            times = F.explode(F.array(*(moment(extract.time) for extract in self.extracts))).alias(EXTRACTED_AT)
-            writes = [self.set_aside(), quarantine.spark.range(1, numPartitions=1).select(times)]
-            quarantine.merge(*concurrently(quarantine.spark, (partial(quarantine.stage, rows) for rows in writes)))
+            quarantine.replace_partitions(self.set_aside(), [_digits(extract.time) for extract in self.extracts])
 
     def _usable(self, time: datetime | None) -> DataFrame:
         own = self._judged.where(F.col(EXTRACTED_AT).eqNullSafe(moment(time)) & F.isnull("set_aside_for"))
         return own.drop(EXTRACTED_AT, "_copies", "set_aside_for")
 
 
-def without_extracts(rows: DataFrame, times: Iterable[str]) -> DataFrame:
-    """The rows of all extracts but those at the given ISO times, which a job has already taken in."""
-    done = [moment(datetime.fromisoformat(time)) for time in times]
-    return rows.where(~F.col(EXTRACTED_AT).isin(done)) if done else rows
+def without_extracts(rows: DataFrame, times: Iterable[datetime]) -> DataFrame:
+    """The rows of all extracts but those at the given times."""
+    left_out = list(map(moment, times))
+    return rows.where(~F.col(EXTRACTED_AT).isin(left_out)) if left_out else rows
+
+
+def pending_extracts(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows of those extracts that ``table`` has not taken in yet."""
+    times = extract_times(rows) if table.notes() else []
+    return without_extracts(rows, (time for time in times if table.has_run(time.isoformat())))
 
 
 def quarantine_table(spark: SparkSession, location: str) -> Table:
-    """Rows that the job at ``location`` could not use."""
-    return Table(spark, f"{location}/quarantine", key=[EXTRACTED_AT])
+    """Rows that the job at ``location`` could not use, with one partition per extract."""
+    digits = f"coalesce(rpad(translate(STRING({EXTRACTED_AT}), '-: .', ''), 20, '0'), 'start')"
+    return Table(spark, f"{location}/quarantine", partitioning=Partitioning(digits))
+
+
+def _digits(time: datetime | None) -> str:
+    """The name of an extract's partition in the quarantine."""
+    return f"{time.year:04}{time:%m%d%H%M%S%f}" if time else "start"

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +14,12 @@ from starmart.catalog import query
 from starmart.functions.dates import moment
 from starmart.operators import scd2
 from starmart.operators.dedup import unambiguous_rows
+from starmart.operators.joins import union_all
 from starmart.plans.history import History
 from starmart.plans.screening import Screening, without_extracts
 from starmart.sources.csv_fields import judge_records, typed_columns
 from starmart.sources.csv_loader import MAX_BAD_RECORDS
-from starmart.sources.extracts import EXTRACTED_AT, extract_times, read_order_extracts
+from starmart.sources.extracts import BY_PURCHASE_MONTH, EXTRACTED_AT, extract_times, read_order_extracts
 from starmart.sources.feeds import FEEDS, ORDER_COLUMNS, read_raw
 from starmart.sources.journal import entries_frame
 from starmart.sources.landing import archived_files
@@ -29,7 +33,7 @@ FIRST_RUN_TIME = datetime(2024, 12, 3, 4)
 
 def order_history(spark: SparkSession, location: str) -> History:
     """The history of order status and delivery time that is stored at ``location``."""
-    return History(spark, location, "order_id", TRACKED_ORDER_COLUMNS)
+    return History(spark, location, "order_id", TRACKED_ORDER_COLUMNS, BY_PURCHASE_MONTH)
 
 
 def snapshot_orders(source: DataFrame, location: str, run_time: datetime) -> History:
@@ -39,8 +43,8 @@ def snapshot_orders(source: DataFrame, location: str, run_time: datetime) -> His
     return history
 
 
-def run_accounts(history: History) -> DataFrame:
-    """One row per completed run of an order history, from its stored record."""
+def run_accounts(spark: SparkSession, runs: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """The stored records of runs of an order history, one row each."""
     counts = {
         "source_rows": "source_rows",
         "rows_set_aside": "rows_set_aside",
@@ -51,7 +55,7 @@ def run_accounts(history: History) -> DataFrame:
         "total_versions": "total_versions",
     }
     schema = ", ".join(["run_time timestamp_ntz", *(f"{name} bigint" for name in counts)])
-    return entries_frame(history.versions.spark, history.versions.log(), schema).toDF(EXTRACTED_AT, *counts.values())
+    return entries_frame(spark, runs, schema).toDF(EXTRACTED_AT, *counts.values())
 
 
 @query
@@ -81,10 +85,10 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = history.read().selectExpr("*", "count(*) OVER (PARTITION BY order_id) AS versions")
     return (
         stored.where("valid_to IS NULL")
-        .join(compared.select("order_id", "_action"), "order_id", "left")
+        .join(compared.select("order_id", "_action"), "order_id")
         .selectExpr(
             "order_id",
-            "coalesce(_action, 'absent') AS action",
+            "_action AS action",
             "versions",
             *TRACKED_ORDER_COLUMNS,
             "order_estimated_delivery_date",
@@ -110,7 +114,8 @@ def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the history job halfway, restart it, and account for all its runs.
 
-    The stop falls between the writing and the commit of a run, where it leaves the most behind.
+    The stop falls between the writing and the commit of a run, where it leaves the most behind. ``total_versions``
+    is counted in the stored history, so a version that was lost or doubled would show.
     """
     location = new_scratch(spark)
     extracts = read_order_extracts(spark, data_dir)
@@ -124,7 +129,11 @@ def snapshot_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = order_history(spark, location)
     restarted.catch_up(extracts)
-    return run_accounts(restarted)
+    accounts = [{**asdict(run), "total_versions": 0} for run in restarted.runs()]
+    states = (restarted.versions.read(version=n + 1).select(F.lit(n).alias("run")) for n in range(len(accounts)))
+    for run, n_versions in union_all(states).groupBy("run").count().collect() if accounts else ():
+        accounts[run]["total_versions"] = n_versions
+    return run_accounts(spark, accounts)
 
 
 @query
@@ -143,7 +152,7 @@ def product_history(spark: SparkSession, data_dir: str, target: str | None = Non
     failed = faults.where(f"count > {MAX_BAD_RECORDS}").select(F.collect_set(EXTRACTED_AT)).first()[0]
 
     history = History(spark, target or new_scratch(spark), "product_id", TRACKED_PRODUCT_COLUMNS)
-    loadable = without_extracts(records.where("reason IS NULL"), (time.isoformat() for time in failed))
+    loadable = without_extracts(records.where("reason IS NULL"), failed)
     history.catch_up(loadable.select(*products.names, EXTRACTED_AT))
     versions = history.read(products.ddl)
     return versions.select("product_id", *TRACKED_PRODUCT_COLUMNS, "product_photos_qty", "valid_from", "valid_to")

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.dedup import unambiguous_rows
 from starmart.sources.feeds import ORDER_COLUMNS, read_export
+from starmart.sources.tables import by_month
 
 EXTRACTED_AT = "extracted_at"
 
+# An extract shows the orders of the last few weeks, so it touches only a few of these partitions.
+BY_PURCHASE_MONTH = by_month("order_purchase_timestamp")
+
 
 def read_order_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, data_dir, "order_extracts").select(*ORDER_COLUMNS, EXTRACTED_AT)

@@ -28,6 +28,10 @@ class Journal:
         name = self._folder.last_name("[0-9]*.json")
         return self._read(name) if name else None
 
+    def entry(self, number: int) -> dict[str, Any]:
+        """The entry with this number, counted from 1."""
+        return self._read(f"{number:010d}.json")
+
     def append(self, entry: Mapping[str, Any], number: int | None = None) -> None:
         """Add an entry. With ``number``, fail if another writer has taken that place in the meantime."""
         number = number or len(self._folder.names()) + 1

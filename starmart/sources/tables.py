@@ -1,32 +1,50 @@
 """Parquet tables whose readers only ever see completed writes.
 
-Plain Parquet can neither be replaced atomically nor be overwritten while it is being read. So every
-write goes to a new folder, and a small commit file then names the folders that make up the table.
-A job that stops before its commit leaves the table as it was. Each table has one writer at a time.
+Plain Parquet can neither be replaced atomically nor be overwritten while it is being read. So every write goes to
+a new folder, and a small commit file then names the folder of each partition. A change replaces the partitions
+that it touches and leaves the others' files alone, so a read is always a plain scan. A job that stops before its
+commit leaves the table as it was. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from starmart.functions.sql import identifier, text_array
+from starmart.functions.sql import identifier, identifiers, text_literal
 from starmart.operators.joins import skew_join
 from starmart.operators.skew import hint_by_size, row_bytes
-from starmart.sources.filesystem import Location
+from starmart.sources.filesystem import Location, glob_literal
 from starmart.sources.journal import Journal, entries_frame
-from starmart.sources.scratch import write_measured
+from starmart.sources.scratch import materialize_measured, scratch_scope, write_measured
 
-WRITE_ID = "_write"
+PARTITION = "_partition"
 
-# One write within a commit: its folder of "rows" and, for a merge, the folder and size of the keys it "replaces".
-Part = dict[str, Any]
+# The one partition of a table that has no others.
+WHOLE = "whole"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A SQL expression for the ``name`` of a row's partition, made of letters, digits and hyphens.
+
+    It ``follows_key`` if it reads only key columns, so that a key's rows can never move to another partition.
+    """
+
+    name: str = f"'{WHOLE}'"
+    follows_key: bool = True
+
+
+def by_month(column: str, follows_key: bool = False) -> Partitioning:
+    """One partition for each month of a date or timestamp, and one for null."""
+    return Partitioning(f"coalesce(year({column}) || '-' || month({column}), 'undated')", follows_key)
 
 
 @dataclass(frozen=True)
@@ -38,32 +56,38 @@ class Staged:
     metrics: dict[str, Any] = field(default_factory=dict)
 
     @property
-    def key_bytes(self) -> int:
-        """The memory that a broadcast of the rows' keys would take, if their table has a key."""
-        return self.metrics["key_bytes"] or 0
+    def partitions(self) -> dict[str, str]:
+        """The folder of each partition that was written."""
+        if PARTITION not in self.metrics:
+            return {WHOLE: self.folder}
+        return {name: f"{self.folder}/{PARTITION}={name}" for name in self.metrics[PARTITION]}
 
 
 class Table:
-    """A stored table that can be replaced, appended to and, given a ``key``, merged into.
+    """A stored table that can be replaced as a whole or by partition and, given a ``key``, merged into.
 
-    Each write may carry ``notes``, such as a run time or batch number. They are committed together
+    Each write may carry ``notes``, such as a ``run_time`` or batch number. They are committed together
     with the rows, which is what lets a restarted job tell finished work from unfinished work.
-
-    Appends and merges write only their own rows. Once ``compact_after`` of them have piled up, the
-    table is rewritten in one piece.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = (), compact_after: int = 32):
+    def __init__(
+        self, spark: SparkSession, location: str, key: Sequence[str] = (), partitioning: Partitioning = Partitioning()
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.key = list(key)
-        self.compact_after = compact_after
+        self.partitioning = partitioning
         self._data = f"{self.location}/data"
         self._commits = Journal(spark, f"{self.location}/commits")
+        self._catalog_names = Journal(spark, f"{self.location}/names")
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self._commits.last() is not None
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._head()["version"]
 
     def notes(self) -> dict[str, Any]:
         """The notes of the latest write; empty if there has been none."""
@@ -73,29 +97,41 @@ class Table:
         """The notes of every write, oldest first."""
         return [commit["notes"] for commit in self._commits.entries()]
 
-    def read(self, if_absent: str | None = None, with_replaced: bool = False) -> DataFrame:
-        """The table as it is now. Later writes do not disturb the returned DataFrame.
+    def has_run(self, run_time: str) -> bool:
+        """Whether any write has noted this ``run_time``. The answer costs the same however long the log is."""
+        return self.notes().get("run_time") == run_time or self._run_mark(run_time).exists()
+
+    def partitions(self) -> set[str]:
+        """The names of the stored partitions."""
+        return set(self._head()["partitions"])
+
+    def read(
+        self, if_absent: str | None = None, partitions: Collection[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The table, or some ``partitions``, as it is now or was at a ``version``. Later writes do not disturb it.
 
         A table that has never been written is an error, or has no rows of the DDL schema ``if_absent``.
-        A caller that can tell replaced rows by their values saves a join by taking them ``with_replaced``.
         """
-        head = self._head()
-        if head["parts"]:
-            parts = [{"rows": part["rows"]} if with_replaced else part for part in head["parts"]]
-            return self._assemble(parts, StructType.fromJson(head["schema"]), head["key"])
-        if if_absent is None:
+        commit = self._commits.entry(version) if version else self._head()
+        if not commit["version"] and if_absent is None:
             raise FileNotFoundError(f"no table has been published at {self.location}")
-        return entries_frame(self.spark, [], if_absent).limit(0)
+        schema = commit.get("schema", if_absent)
+        folders = [folder for name, folder in commit["partitions"].items() if partitions is None or name in partitions]
+        if not folders:
+            return entries_frame(self.spark, [], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self._data}/{folder}" for folder in folders))
 
     def stage(self, rows: DataFrame, split_by: str | None = None, **metrics: Column) -> Staged:
-        """Write rows without publishing them, optionally in one subfolder per value of a column.
+        """Write rows without publishing them, in one subfolder per partition or per value of ``split_by``.
 
         ``metrics`` are aggregates to take during the write.
         """
-        if self.key:
-            metrics["key_bytes"] = F.sum(row_bytes(rows.select(self.key)))
-        folder = f"{WRITE_ID}={uuid.uuid4().hex}"
-        return Staged(folder, rows.schema, write_measured(rows, f"{self._data}/{folder}", split_by, **metrics))
+        folder, schema = f"_write={uuid.uuid4().hex}", rows.schema
+        if self.partitioning != Partitioning():
+            # Rebalancing gives a small partition one file, and shares a large one among many tasks.
+            rows = rows.withColumn(PARTITION, F.expr(self.partitioning.name)).hint("rebalance", PARTITION)
+            split_by, metrics = PARTITION, {**metrics, PARTITION: F.collect_set(PARTITION)}
+        return Staged(folder, schema, write_measured(rows, f"{self._data}/{folder}", split_by, **metrics))
 
     def path_of(self, staged: Staged) -> str:
         """The Parquet folder of staged rows."""
@@ -103,85 +139,110 @@ class Table:
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows, whether or not they have been committed."""
-        return self.spark.read.schema(staged.schema).parquet(self.path_of(staged))
+        return self.spark.read.schema(staged.schema).parquet(self.path_of(staged)).drop(PARTITION)
 
     def replace(self, rows: DataFrame | Staged, **notes: Any) -> None:
         """Make ``rows`` the whole table, creating it and its namespace if absent."""
-        staged = self._staged(rows)
-        self._commit(self._head(), [{"rows": staged.folder}], staged.schema, notes)
-
-    def append(self, rows: DataFrame | Staged, **notes: Any) -> None:
-        """Add ``rows`` to those already stored."""
-        staged = self._staged(rows)
-        self._extend({"rows": staged.folder}, staged.schema, notes)
-
-    def merge(self, rows: DataFrame | Staged, replacing: DataFrame | Staged | None = None, **notes: Any) -> None:
+        staged = rows if isinstance(rows, Staged) else self.stage(rows)
+        self._commit(self._head(), staged.partitions, staged.schema, notes)
+
+    def replace_partitions(self, rows: DataFrame | Staged, partitions: Collection[str] = (), **notes: Any) -> None:
+        """Put ``rows`` in place of the partitions that they fall into, and of the further ones named."""
+        staged, head = rows if isinstance(rows, Staged) else self.stage(rows), self._head()
+        self._require_columns(head, staged.schema)
+        untouched = {name: folder for name, folder in head["partitions"].items() if name not in partitions}
+        self._commit(head, untouched | staged.partitions, staged.schema, notes)
+
+    @scratch_scope()
+    def merge(self, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
         """Add ``rows`` in place of all stored rows with the same key, nulls being equal.
 
-        If ``replacing`` is given, it lists the keys whose stored rows go instead.
+        If ``replacing`` is given, it lists the keys whose stored rows go instead. It should be cheap to read, and
+        hinted as a broadcast if it is known to be small; the rows' own keys are measured here.
         """
-        if not self.key:
-            raise ValueError(f"merging into {self.location} needs a key")
-        staged = self._staged(rows)
-        keys = staged if replacing is None else self._staged(replacing)
-        part = {"rows": staged.folder, "replaces": keys.folder, "key_bytes": keys.key_bytes}
-        self._extend(part, staged.schema, notes)
+        self._require_columns(self._head(), rows.schema)
+        names = F.collect_set(F.expr(self.partitioning.name))
+        rows, found = materialize_measured(rows, partitions=names, bytes=F.sum(row_bytes(rows.select(self.key))))
+        keys = hint_by_size(rows.select(self.key), found["bytes"]) if replacing is None else replacing
+        touched = set(found["partitions"])
+        if replacing is not None or not self.partitioning.follows_key:
+            touched |= self.partitions_with(keys, self.partitions() - touched)
+        stored = self.read(rows.schema.toDDL(), touched)
+        kept = skew_join(stored, keys, self.key, "left_anti", nulls_match=True)
+        self.replace_partitions(kept.union(rows), touched, **notes)
+
+    def partitions_with(self, keys: DataFrame, among: Collection[str]) -> set[str]:
+        """Which of these partitions hold any of the keys. Only the key's and the partitioning's columns are read."""
+        if not among:
+            return set()
+        holders = skew_join(self.read(partitions=among), keys, self.key, "left_semi", nulls_match=True)
+        return set(holders.select(F.collect_set(F.expr(self.partitioning.name))).first()[0])
 
     def register(self, database: str, name: str) -> None:
-        """Point a lasting catalog view at the table's present rows, for SQL tools in other applications."""
-        paths = self._paths(self._head()["parts"], "rows")
-        if len(paths) != 1:
-            raise ValueError(f"{self.location} is not stored in one piece, so a plain view cannot read it")
-        folder = identifier(Location(self.spark, paths[0]).address())
-        view = f"{identifier(database)}.{identifier(name)}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
+        """Give the table a lasting catalog name, for SQL tools in other applications. Every later commit moves it on.
+
+        The name of a partitioned table is a view of its folders, and that of any other an external table.
+        """
+        entry = {"database": database, "name": name}
+        if entry not in self._catalog_names.entries():
+            self._catalog_names.append(entry)
+        self._point_names([entry], self._head())
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention policy to clear when no job runs."""
-        folders = (part.get(role, "") for part in self._head()["parts"] for role in ("rows", "replaces"))
-        used = {folder.partition("/")[0] for folder in folders}
-        return [f"{self._data}/{name}" for name in Location(self.spark, self._data).names() if name not in used]
-
-    def _assemble(self, parts: list[Part], schema: StructType, key: list[str]) -> DataFrame:
-        """The rows of all parts, less those whose key a later part replaces."""
-        if not any("replaces" in part for part in parts):
-            return self.spark.read.schema(schema).parquet(*self._paths(parts, "rows"))
-        rows = self._read_numbered(parts, "rows", schema)
-        keys = self._read_numbered(parts, "replaces", StructType([schema[name] for name in key]))
-        replaced = keys.groupBy(key).agg(F.expr("max(_part) AS _replaced_by"))
-        replaced = hint_by_size(replaced, sum(part.get("key_bytes", 0) for part in parts))
-        return skew_join(rows, replaced, key, "left_anti", nulls_match=True, where="_part < _replaced_by").drop("_part")
-
-    def _read_numbered(self, parts: list[Part], role: str, schema: StructType) -> DataFrame:
-        """One scan over a folder of each part, with the part's number as ``_part``."""
-        ids = text_array(part.get(role, "").partition("=")[2] for part in parts)
-        reader = self.spark.read.schema(StructType([*schema, StructField(WRITE_ID, StringType())]))
-        rows = reader.option("basePath", self._data).parquet(*self._paths(parts, role))
-        return rows.selectExpr(*map(identifier, schema.names), f"array_position({ids}, {WRITE_ID}) AS _part")
-
-    def _paths(self, parts: list[Part], role: str) -> list[str]:
-        return [f"{self._data}/{part[role]}" for part in parts if role in part]
-
-    def _extend(self, part: Part, schema: StructType, notes: dict[str, Any]) -> None:
-        head = self._head()
-        if not head["parts"]:
-            self._commit(head, [{"rows": part["rows"]}], schema, notes)
-            return
-        if StructType.fromJson(head["schema"]).simpleString() != schema.simpleString() or head["key"] != self.key:
-            raise ValueError(f"the new rows do not have the columns and key of {self.location}")
-        parts = [*head["parts"], part]
-        if len(parts) > self.compact_after:
-            parts = [{"rows": self.stage(self._assemble(parts, schema, self.key)).folder}]
-        self._commit(head, parts, schema, notes)
-
-    def _staged(self, rows: DataFrame | Staged) -> Staged:
-        return rows if isinstance(rows, Staged) else self.stage(rows)
+        used, folders = set(self._head()["partitions"].values()), []
+        for write in Location(self.spark, self._data).names():
+            parts = [name for name in Location(self.spark, f"{self._data}/{write}").names() if "=" in name]
+            folders += [f"{write}/{part}" for part in parts] or [write]
+        return [f"{self._data}/{folder}" for folder in folders if folder not in used]
 
     def _head(self) -> dict[str, Any]:
-        return self._commits.last() or {"version": 0, "parts": [], "notes": {}}
+        return self._commits.last() or {"version": 0, "partitions": {}, "notes": {}}
+
+    def _run_mark(self, run_time: str) -> Location:
+        return Location(self.spark, f"{self.location}/done/{hashlib.sha256(run_time.encode()).hexdigest()}")
+
+    def _require_columns(self, head: dict[str, Any], schema: StructType) -> None:
+        if head["version"] and head["schema"] != _ddl(schema):
+            raise ValueError(f"the new rows do not have the columns of {self.location}")
+
+    def _commit(self, head: dict[str, Any], partitions: dict[str, str], schema: StructType, notes: dict) -> None:
+        # A run is marked only once it is committed, and before its commit ceases to be the latest.
+        if (run_time := head["notes"].get("run_time")) and not (mark := self._run_mark(run_time)).exists():
+            mark.create_text(run_time)
+        commit = {"version": head["version"] + 1, "partitions": partitions, "schema": _ddl(schema), "notes": notes}
+        self._commits.append(commit, commit["version"])
+        self._point_names(self._catalog_names.entries(), commit)
+
+    def _point_names(self, entries: Iterable[dict[str, str]], commit: dict[str, Any]) -> None:
+        for entry in entries if commit["version"] else ():
+            name = f"{identifier(entry['database'])}.{identifier(entry['name'])}"
+            data, folders = Location(self.spark, self._data).address(), commit["partitions"]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(entry['database'])}")
+            if WHOLE in folders:
+                _point_table(self.spark, name, commit["schema"], f"{data}/{folders[WHOLE]}")
+            else:
+                _point_view(self.spark, name, commit["schema"], data, sorted(folders.values()))
+
+
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"{identifier(column.name)} {column.dataType.simpleString()}" for column in schema)
+
+
+def _point_table(spark: SparkSession, name: str, schema: str, folder: str) -> None:
+    """Dropping an external table, as a change of columns requires, forgets the name and touches no file."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"the catalog name {name} is taken by something that is not an external table")
+        if _ddl(spark.table(name).schema) == schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {text_literal(folder)}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {text_literal(folder)}")
+
 
-    def _commit(self, head: dict[str, Any], parts: list[Part], schema: StructType, notes: dict[str, Any]) -> None:
-        version = head["version"] + 1
-        commit = {"version": version, "parts": parts, "key": self.key, "schema": schema.jsonValue(), "notes": notes}
-        self._commits.append(commit, version)
+def _point_view(spark: SparkSession, name: str, schema: str, parent: str, folders: Sequence[str]) -> None:
+    files = identifier(f"{glob_literal(parent)}/{{{','.join(folders)}}}")
+    nothing = f"inline(CAST(array() AS array<struct<{schema}>>))"
+    columns = identifiers(StructType.fromDDL(schema).names)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {f'parquet.{files}' if folders else nothing}")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import query
 from starmart.operators.joins import union_all
+from starmart.operators.skew import hint_by_size, row_bytes
 from starmart.plans.snapshots import TRACKED_ORDER_COLUMNS, order_history
 from starmart.sources.extracts import EXTRACTED_AT, order_sightings, read_order_extracts
 from starmart.sources.feeds import FEEDS
-from starmart.sources.tables import Table
+from starmart.sources.scratch import materialize_measured
+from starmart.sources.tables import Table, by_month
 from starmart.streaming.replay import Replay, replay_through
 from starmart.streaming.runner import has_batch, read_inbox, run_stream
 
@@ -45,7 +47,8 @@ def alert_changes(alerts: DataFrame, extracts: DataFrame) -> DataFrame:
     sightings = order_sightings(extracts).selectExpr(
         "order_id", f"{EXTRACTED_AT} AS at", "order_status", "order_estimated_delivery_date", f"{IS_OVERDUE} AS overdue"
     )
-    known = alerts.join(sightings.select("order_id"), "order_id", "left_semi")
+    sightings, ids = materialize_measured(sightings, bytes=F.sum(row_bytes(sightings.select("order_id"))))
+    known = alerts.join(hint_by_size(sightings.select("order_id"), ids["bytes"]), "order_id", "left_semi")
     events = union_all([sightings, known.selectExpr("*", "alerted_at AS at", "true AS overdue")])
     return (
         events.selectExpr("*", "min(IF(overdue, at, NULL)) OVER (PARTITION BY order_id) AS raised")
@@ -66,7 +69,7 @@ def alert_changes(alerts: DataFrame, extracts: DataFrame) -> DataFrame:
 
 def keep_overdue_alerts(spark: SparkSession, inbox: str, target: str, poll_interval: str | None = None) -> DataFrame:
     """Keep one alert per order that was ever undelivered past its estimate, with the time it was cleared."""
-    alerts = Table(spark, target, key=["order_id"])
+    alerts = Table(spark, target, ["order_id"], by_month("alerted_at"))
 
     def update(extracts: DataFrame, batch_id: int) -> None:
         if not has_batch(alerts, batch_id):

@@ -1,7 +1,7 @@
 """The payment fact from two streams, whichever side arrives first and however late the other is.
 
 A stream-stream outer join needs a watermark, which would drop late rows, and cannot take back a payment
-that it has reported as unmatched. Here both sides are kept as tables, and each batch joins only what is new.
+that it has reported as unmatched. Here both sides are kept in a table, and each batch joins only what is new.
 """
 
 from __future__ import annotations
@@ -9,15 +9,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.catalog import query
 from starmart.models.marts import payment_fact
 from starmart.operators.joins import skew_join, union_all
-from starmart.operators.skew import hint_by_size
+from starmart.operators.skew import hint_by_size, measured_keys, row_bytes
 from starmart.session import concurrently
 from starmart.sources.feeds import FEEDS, read_raw
-from starmart.sources.scratch import materialize
-from starmart.sources.tables import Staged, Table
+from starmart.sources.scratch import materialize_measured
+from starmart.sources.tables import Partitioning, Table, by_month
 from starmart.streaming.replay import Replay, replay_through
 from starmart.streaming.runner import has_batch, read_inbox, run_stream
 
@@ -28,44 +29,41 @@ FACT_SCHEMA = """
 
 ORDER_DATING = ["order_id", "order_purchase_timestamp"]
 
+# The rows of this many batches share a folder, so that a long-lived stream does not pile up tiny files.
+BATCHES_PER_PARTITION = 8
+
 
 class StreamedPaymentFact:
-    """The stored fact, and the two tables of all payment and order rows that have arrived."""
+    """The stored fact, by month, and a table of all payment and order rows that have arrived."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.table = Table(spark, location, key=["order_id"])
-        self._payments = Table(spark, f"{location}/payments_seen", key=["order_id"])
-        self._orders = Table(spark, f"{location}/orders_seen", key=["order_id"])
+        self.table = Table(spark, location, ["order_id"], by_month("order_date"))
+        by_batches = Partitioning(f"STRING(batch_id DIV {BATCHES_PER_PARTITION})")
+        self._seen = Table(spark, f"{location}/seen", partitioning=by_batches)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add new payments with the orders known so far, and rebuild the fact rows of every new order row's id."""
         if has_batch(self.table, batch_id):
             return
-        sides = {
-            self._payments: batch.where("is_payment").select(FEEDS["order_payments"].names),
-            self._orders: batch.where("NOT is_payment AND order_id IS NOT NULL").select(ORDER_DATING),
-        }
-        staged = concurrently(self.spark, (partial(_remember, *side, batch_id) for side in sides.items()))
-        new_payments, new_orders = map(Table.read_staged, sides, staged)
-        id_bytes = sum(side.key_bytes for side in staged)
-
-        new_ids = new_orders.select("order_id").distinct()
-        touched_ids = new_orders.select("order_id").union(new_payments.select("order_id")).distinct()
-        rebuilt = skew_join(self._payments.read(), hint_by_size(new_ids, id_bytes), "order_id", "left_semi")
-        added = skew_join(new_payments, hint_by_size(new_ids, id_bytes), "order_id", "left_anti")
-        orders = skew_join(self._orders.read(), hint_by_size(touched_ids, id_bytes), "order_id", "left_semi")
-        affected = concurrently(self.spark, (partial(materialize, rows) for rows in (rebuilt.union(added), orders)))
-
-        writes = (partial(self.table.stage, rows) for rows in (payment_fact(*affected), new_ids))
-        self.table.merge(*concurrently(self.spark, writes), batch_id=batch_id)
-
-
-def _remember(table: Table, rows: DataFrame, batch_id: int) -> Staged:
-    staged = table.stage(rows)
-    if not has_batch(table, batch_id):
-        table.append(staged, batch_id=batch_id)
-    return staged
+        if not has_batch(self._seen, batch_id):
+            new = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            recent = self._seen.read(new.schema.toDDL(), [str(batch_id // BATCHES_PER_PARTITION)])
+            self._seen.replace_partitions(recent.union(new), batch_id=batch_id)
+
+        is_new_order = F.expr(f"batch_id = {batch_id} AND NOT is_payment AND order_id IS NOT NULL")
+        id_bytes = F.sum(F.when(is_new_order, row_bytes(batch.select("order_id"))))
+        related, found = materialize_measured(self.related_rows(batch_id), id_bytes=id_bytes)
+        new_ids = hint_by_size(related.where(is_new_order).select("order_id"), found["id_bytes"])
+        payments = related.where("is_payment")
+        rebuilt = skew_join(payments.where(f"batch_id < {batch_id}"), new_ids, "order_id", "left_semi")
+        due = payments.where(f"batch_id = {batch_id}").union(rebuilt)
+        self.table.merge(payment_fact(due, related.where("NOT is_payment")), new_ids, batch_id=batch_id)
+
+    def related_rows(self, batch_id: int) -> DataFrame:
+        """A batch's rows, and the earlier ones with the same ids. Unless these measure large, nothing is shuffled."""
+        new = self._seen.read(partitions=[str(batch_id // BATCHES_PER_PARTITION)]).where(f"batch_id = {batch_id}")
+        earlier = self._seen.read().where(f"batch_id < {batch_id}")
+        return new.union(skew_join(earlier, measured_keys(new, "order_id"), "order_id", "left_semi"))
 
 
 def keep_payment_fact(

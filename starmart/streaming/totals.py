@@ -13,10 +13,10 @@ from starmart.models.marts import POSTAL_MEANS
 from starmart.models.order_totals import fact_totals, order_copies
 from starmart.models.staging import stage_geolocation, stage_order_items, stage_orders
 from starmart.operators.joins import skew_join
-from starmart.operators.skew import hint_by_size, input_bytes, row_bytes
+from starmart.operators.skew import input_bytes, measured_keys
 from starmart.sources.feeds import FEEDS, read_raw
 from starmart.sources.scratch import materialize, materialize_measured
-from starmart.sources.tables import Table
+from starmart.sources.tables import Partitioning, Table, by_month
 from starmart.streaming.replay import Replay, replay_through
 from starmart.streaming.runner import has_batch, read_inbox, run_stream, upsert_aggregate
 
@@ -25,6 +25,9 @@ SALES_SCHEMA = "order_date date, seller_id string, n_items bigint, revenue doubl
 
 INPUT_BYTES_PER_STATE_STORE = 256 << 20
 
+# The first of a prefix's five digits.
+BY_POSTAL_REGION = Partitioning("coalesce(STRING(zip_code_prefix DIV 10000 % 10), 'none')")
+
 
 def order_days(raw_orders: DataFrame) -> DataFrame:
     """The fixed side of :func:`keep_daily_seller_sales`, reduced once rather than in every batch."""
@@ -35,31 +38,30 @@ def _add_up(sales: DataFrame) -> DataFrame:
     return sales.groupBy(SALES_KEY).agg(*(F.sum(name).alias(name) for name in sales.columns if name not in SALES_KEY))
 
 
+def sales_of_batch(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """What item rows add to the totals. Unless their ids measure large, only their own orders are shuffled."""
+    own_orders = skew_join(orders, measured_keys(items, "order_id"), "order_id", "left_semi")
+    sold = fact_totals(stage_order_items(items), own_orders, by=["seller_id"], revenue="total_item_value")
+    measures = "n_rows AS n_items", "coalesce(revenue, 0) AS revenue", "late_rows AS late_items"
+    return _add_up(sold.selectExpr(*SALES_KEY, *measures))
+
+
 def keep_daily_seller_sales(
     spark: SparkSession, inbox: str, target: str, orders: DataFrame, poll_interval: str | None = None
 ) -> DataFrame:
     """Keep each seller's daily items, revenue and late items current as item rows arrive, given :func:`order_days`.
 
-    The stored table is the state. Unlike a stateful query, a batch can then be reduced before it meets the
-    orders, and adaptive execution can split an order that holds much of it.
+    The stored table is the state, and a batch reads and rewrites only the months that it has sales in. Unlike in
+    a stateful query, a batch is reduced before it meets the orders, and an order that holds much of it is split.
     """
-    totals = Table(spark, target, SALES_KEY)
+    totals = Table(spark, target, SALES_KEY, by_month("order_date", follows_key=True))
 
     def add_batch(items: DataFrame, batch_id: int) -> None:
-        if has_batch(totals, batch_id):
-            return
-        sold = fact_totals(stage_order_items(items), orders, by=["seller_id"], revenue="total_item_value").selectExpr(
-            *SALES_KEY, "n_rows AS n_items", "coalesce(revenue, 0) AS revenue", "late_rows AS late_items"
-        )
-        gained, found = materialize_measured(
-            _add_up(sold), first_day=F.min("order_date").cast("string"), bytes=F.sum(row_bytes(sold.select(SALES_KEY)))
-        )
-        # Most batches are about the last few days, so the files of earlier ones are skipped.
-        is_recent = (F.col("order_date") >= F.lit(found["first_day"]).cast("date")) | F.isnull("order_date")
-        stored = totals.read(if_absent=SALES_SCHEMA).where(is_recent)
-        touched = hint_by_size(gained.select(SALES_KEY), found["bytes"])
-        before = skew_join(stored, touched, SALES_KEY, "left_semi", nulls_match=True)
-        totals.merge(_add_up(before.unionByName(gained)), batch_id=batch_id)
+        if not has_batch(totals, batch_id):
+            months = F.collect_set(F.expr(totals.partitioning.name))
+            gained, found = materialize_measured(sales_of_batch(items, orders), months=months)
+            before = totals.read(SALES_SCHEMA, found["months"])
+            totals.replace_partitions(_add_up(before.unionByName(gained)), batch_id=batch_id)
 
     run_stream(read_inbox(spark, inbox, FEEDS["order_items"].ddl), target, add_batch, poll_interval)
     return totals.read(if_absent=SALES_SCHEMA)
@@ -78,7 +80,8 @@ def keep_postal_centres(
     centres = points.groupBy(F.expr("geolocation_zip_code_prefix AS zip_code_prefix")).agg(
         F.expr("count(*) AS n_points"), *(F.expr(f"avg({column}) AS {name}") for name, column in POSTAL_MEANS.items())
     )
-    return upsert_aggregate(centres, Table(spark, target, ["zip_code_prefix"]), poll_interval, state_partitions)
+    table = Table(spark, target, ["zip_code_prefix"], BY_POSTAL_REGION)
+    return upsert_aggregate(centres, table, poll_interval, state_partitions)
 
 
 @query

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.catalog import expected_sql
+from starmart.session import session_settings
 from starmart.sources.feeds import FEEDS
 
 EXPORTS = [*(f"raw_{feed}" for feed in FEEDS), "order_extracts", "landing_lines"]
@@ -116,3 +117,16 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan; after ``rows.collect()``, as adaptive execution left it."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows the shuffles of ``rows`` carry when it is computed."""
+
+    def below(node) -> int:
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children))
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())

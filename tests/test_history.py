@@ -1,17 +1,15 @@
 """Stored histories and incremental tables: their rules, and what happens when a job stops or is repeated."""
 
-from datetime import date
-
 import pytest
 
 from starmart.operators import scd2, skew
 from starmart.plans.history import History, Run
 from starmart.plans.incremental import CurrentOrders, IncrementalItemFact, fct_pedidos_incremental, orders_upsert
 from starmart.plans.screening import StaleRunError
-from starmart.plans.snapshots import snapshot_order_status
+from starmart.plans.snapshots import snapshot_order_status, snapshot_orders
 from starmart.sources.extracts import EXTRACTED_AT, read_order_extracts
 from starmart.sources.feeds import FEEDS, read_raw
-from starmart.sources.tables import Table
+from starmart.sources.tables import Partitioning, Table
 from tests.helpers import assert_matches_sql, assert_rows, at, frame, stopping
 from tests.marketplace import EXTRACT_TIMES
 
@@ -102,8 +100,7 @@ def test_a_source_column_cannot_take_the_name_of_a_version_column(spark, tmp_pat
 
 def test_a_small_source_updates_a_large_history_whose_key_is_not_its_first_column(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    history = History(spark, str(tmp_path), "id", ["status"])
-    history.versions.compact_after = 2
+    history = History(spark, str(tmp_path), "id", ["status"], Partitioning("coalesce(note, 'none')"))
     for run_time, rows in SOURCES.items():
         history.apply(frame(spark, rows, SCHEMA).select("note", "id", "status"), run_time)
     assert_rows(history.read().select("id", "status", "note", "valid_from", "valid_to"), VERSIONS)
@@ -111,7 +108,7 @@ def test_a_small_source_updates_a_large_history_whose_key_is_not_its_first_colum
 
 @pytest.mark.parametrize("job", [snapshot_order_status, orders_upsert, fct_pedidos_incremental])
 def test_a_restarted_job_ends_like_an_undisturbed_one(spark, odd_dir, tmp_path, job):
-    with stopping(Table, "merge", lambda *_, **notes: EXTRACT_TIMES[2].isoformat() in notes.values()):
+    with stopping(Table, "replace_partitions", lambda *_, **notes: EXTRACT_TIMES[2].isoformat() in notes.values()):
         job(spark, odd_dir, str(tmp_path))
     job(spark, odd_dir, str(tmp_path))
     commits = Table(spark, str(tmp_path)).log()
@@ -129,16 +126,30 @@ def test_upserts_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
     assert_matches_sql(orders.quarantine.read().dropna(subset=EXTRACTED_AT), "extract_quarantine", odd_dir)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_the_fact_rewrites_only_the_items_of_orders_that_move_or_arrive(spark, tmp_path):
-    ids = ["same", "moved", "late", "unseen"]
-    fact = IncrementalItemFact(spark, str(tmp_path))
-    known = [(order_id, "c", "shipped", at("2020-01-01")) for order_id in ids if order_id != "late"]
-    items = frame(spark, [(order_id,) for order_id in ids * 2], FEEDS["order_items"].ddl)
-    fact.start(items, frame(spark, known, FEEDS["orders"].ddl))
-
-    extract = [known[0], *((order_id, "c", "shipped", DAY_1) for order_id in ("moved", "late", "no_items"))]
-    fact.merge(frame(spark, extract, FEEDS["orders"].ddl).selectExpr("*", f"TIMESTAMP_NTZ '{DAY_2}' AS {EXTRACTED_AT}"))
-    days = [date(2020, 1, 1), DAY_1.date(), DAY_1.date(), date(2020, 1, 1)]
-    assert_rows(fact.table.read().select("order_id", "order_date"), list(zip(ids, days, strict=True)) * 2)
-    assert spark.read.parquet(str(tmp_path / "data")).count() == 8 + 4
+@pytest.mark.parametrize("large", [False, True])
+def test_orders_that_move_have_one_current_row_and_other_months_stay_untouched(spark, request, tmp_path, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    january, february, march = (at(f"2020-0{month}-01") for month in (1, 2, 3))
+    before = {"unseen": january, "moved": february, "undated": march, "dated": None, "same": DAY_1}
+    shown = {"moved": DAY_1, "undated": None, "dated": DAY_1, "same": DAY_1, "late": DAY_1}
+
+    def orders(purchases, status):
+        return frame(spark, [(key, "c", status, time) for key, time in purchases.items()], FEEDS["orders"].ddl)
+
+    current, fact = CurrentOrders(spark, str(tmp_path / "orders")), IncrementalItemFact(spark, str(tmp_path / "fact"))
+    history = snapshot_orders(orders(before, "created"), str(tmp_path / "history"), DAY_1)
+    current.start(orders(before, "created"))
+    fact.start(frame(spark, zip(before | shown), FEEDS["order_items"].ddl), orders(before, "created"))
+    extract = orders(shown, "shipped").selectExpr("*", f"TIMESTAMP_NTZ '{DAY_2}' AS {EXTRACTED_AT}")
+    for table, merge, day, is_current in [
+        (current.table, current.merge, "DATE(order_purchase_timestamp)", "true"),
+        (fact.table, fact.merge, "order_date", "true"),
+        (history.versions, history.catch_up, "DATE(order_purchase_timestamp)", "valid_to IS NULL"),
+    ]:
+        files = set(table.read().inputFiles())
+        merge(extract)
+        expected = [(order_id, time and time.date()) for order_id, time in (before | shown).items()]
+        assert_rows(table.read().where(is_current).selectExpr("order_id", day), expected)
+        untouched = spark.read.parquet(*files.intersection(table.read().inputFiles()))
+        assert_rows(untouched.select("order_id"), [("unseen",)])

@@ -46,23 +46,24 @@ def job_and_replays(spark, data_dir, name):
 )
 def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, odd_dir, tmp_path, name):
     job, replays = job_and_replays(spark, odd_dir, name)
-    merge = Table.merge
+    commit = Table.replace_partitions
 
     def arrive_and_run():
         for replay in replays:
             replay.release_next()
         return job(spark, *(replay.inbox for replay in replays), str(tmp_path))
 
-    def merge_and_stop(table, *args, **notes):
-        merge(table, *args, **notes)
+    def commit_and_stop(table, *args, **notes):
+        commit(table, *args, **notes)
         if table.location == str(tmp_path):
             raise Stop("stopped on purpose")
 
-    with stopping(Table, "merge", lambda table, *_, **notes: table.location == str(tmp_path)):
+    with stopping(Table, "replace_partitions", lambda table, *_, **notes: table.location == str(tmp_path)):
         arrive_and_run()
-    with mock.patch.object(Table, "merge", merge_and_stop), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch.object(Table, "replace_partitions", commit_and_stop), pytest.raises(Exception, match="on purpose"):
         arrive_and_run()
-    assert_matches_sql(arrive_and_run(), name, odd_dir)
+    with mock.patch.object(Table, "log", side_effect=AssertionError("a batch must not read all commits")):
+        assert_matches_sql(arrive_and_run(), name, odd_dir)
 
     commits = Table(spark, str(tmp_path)).log()
     arrive_and_run()

@@ -1,5 +1,6 @@
 """Stored tables, journals and the shared scratch folder."""
 
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 from starmart.session import concurrently
 from starmart.sources.journal import Journal
 from starmart.sources.scratch import materialize, new_scratch, scratch_scope, shared_folder
-from starmart.sources.tables import Table
-from tests.helpers import assert_rows, frame
+from starmart.sources.tables import Partitioning, Table
+from tests.helpers import assert_rows, executed_plan, frame
 
 SCHEMA = "id string, value bigint"
+BY_VALUE = Partitioning("coalesce(STRING(value), 'none')", follows_key=False)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), key=["id"], compact_after=3)
+    return Table(spark, str(tmp_path / "a table"), key=["id"])
 
 
 def test_an_unwritten_table_is_an_error_or_empty(table):
@@ -48,18 +50,34 @@ def test_failed_and_uncommitted_writes_stay_invisible(spark, table):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_merges_replace_all_rows_of_a_key_before_and_after_compaction(spark, request, table, large):
+@pytest.mark.parametrize("partitioning", [Partitioning(), BY_VALUE])
+def test_merges_replace_all_rows_of_a_key_wherever_they_lie(spark, request, tmp_path, partitioning, large):
     if large:
         request.getfixturevalue("as_if_large")
-    table.merge(frame(spark, [("a", 1), ("a", 1), ("b", 1), ("c", 1), (None, 1)], SCHEMA))
-    table.merge(frame(spark, [("a", 2), (None, 2), (None, 2)], SCHEMA))
-    table.append(frame(spark, [("a", 3)], SCHEMA))
+    table = Table(spark, str(tmp_path), ["id"], partitioning)
+    table.merge(frame(spark, [("a", 1), ("a", None), ("b", 1), ("c", 1), (None, 1)], SCHEMA))
+    table.merge(frame(spark, [("a", 2), ("a", 3), (None, 2), (None, 2)], SCHEMA))
     assert_rows(table.read(), [("a", 2), ("a", 3), ("b", 1), ("c", 1), (None, 2), (None, 2)])
-    assert table.unused_folders() == []
 
     table.merge(frame(spark, [("c", 4)], SCHEMA), replacing=frame(spark, [("a",), ("b",)], "id string"))
     assert_rows(table.read(), [("c", 1), ("c", 4), (None, 2), (None, 2)])
-    assert len(table.unused_folders()) == 5
+    assert not re.search("Join|Exchange", executed_plan(table.read()))
+
+
+def test_a_merge_leaves_other_partitions_alone_and_a_catalog_name_follows_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "a table"), ["id"], BY_VALUE)
+    table.register("following", "rows")
+    table.replace(frame(spark, [], SCHEMA), run_time="first")
+    assert spark.newSession().table("following.rows").dtypes == table.read().dtypes
+    table.merge(frame(spark, [("a", 1), ("b", 2)], SCHEMA), run_time="second")
+    untouched, superseded = (table.read(partitions=[name]).inputFiles() for name in "12")
+
+    Table(spark, table.location, ["id"], BY_VALUE).merge(frame(spark, [("b", 3)], SCHEMA), run_time="third")
+    assert table.partitions() == {"1", "3"} and table.read(partitions=["1"]).inputFiles() == untouched
+    unused = [folder.split("/")[-2:] for folder in table.unused_folders()]
+    assert superseded[0].split("/")[-3:-1] in unused and untouched[0].split("/")[-3:-1] not in unused
+    assert_rows(spark.newSession().table("following.rows"), [("a", 1), ("b", 3)])
+    assert [table.has_run(run) for run in ("first", "second", "third", "fourth")] == [True, True, True, False]
 
 
 def test_tasks_that_die_halfway_double_neither_rows_nor_counts(spark, table):
