@@ -12,21 +12,26 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import named_queries
 from starmart.functions.dates import load_time
 from starmart.models.warehouse import Warehouse
+from starmart.plans.certified import CertificationError, certified_warehouse
 from starmart.plans.daily import raw_location, run_daily_chain
 from starmart.plans.ingestion import RawZone, ingest_landing
+from starmart.plans.publishing import Namespaces, publish_catalog
 from starmart.plans.refresh import PublishedWarehouse, run_summary
 from starmart.plans.screening import StaleRunError
 from starmart.plans.snapshots import run_accounts, snapshot_orders
+from starmart.plans.uploads import load_upload
 from starmart.quality import freshness
 from starmart.quality.suite import quality_report
 from starmart.session import build_session
-from starmart.sources.csv_loader import MAX_BAD_RECORDS, BudgetExceededError, load_csv
+from starmart.sources.csv_inference import inferred_format, positional_format
+from starmart.sources.csv_loader import MAX_BAD_RECORDS, REJECTS_FOLDER, BudgetExceededError, LoadResult, load_csv
 from starmart.sources.feeds import FEEDS
 from starmart.sources.landing import feed_files
 from starmart.sources.tables import Table
@@ -34,12 +39,12 @@ from starmart.streaming.arrivals import watch_feed
 
 logger = logging.getLogger(__name__)
 
-ROWS_SHOWN = 100
 JOB_FAILED, DATA_FAULT = 1, 3
 
 
 def _report(rows: DataFrame, fails_if: str = "false") -> int:
-    rows.show(ROWS_SHOWN, truncate=False)
+    """Show all of a report, which has a row per table, check or feed."""
+    rows.show(rows.count(), truncate=False)
     return 0 if rows.where(fails_if).isEmpty() else DATA_FAULT
 
 
@@ -61,10 +66,21 @@ def _load_folder(spark: SparkSession, args: Namespace) -> int:
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> int:
-    """Load any CSV file or folder into a table, inferring its columns."""
+    """Load any CSV file or folder into a table, inferring its columns. A stray quote costs only its own record."""
+    table, choose = Table(spark, args.table), positional_format if args.by_position else inferred_format
+    options = {"max_bad_records": args.max_bad_records, "record_start": args.record_start, "choose_format": choose}
+    return _load(partial(load_csv, args.csv, table, args.run_time, **options))
+
+
+def _load_upload(spark: SparkSession, args: Namespace) -> int:
+    """Load an uploaded CSV file with standard quoting into a table, by position if its header is not usable."""
     table = Table(spark, args.table)
+    return _load(partial(load_upload, args.csv, table, args.run_time, args.by_position, args.max_bad_records))
+
+
+def _load(load: Callable[[], LoadResult]) -> int:
     try:
-        result = load_csv(args.csv, table, args.run_time, None, args.max_bad_records, args.record_start)
+        result = load()
     except BudgetExceededError as error:
         logger.error("%s", error)
         return DATA_FAULT
@@ -80,20 +96,39 @@ def _watch(spark: SparkSession, args: Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the marts, advance the order history and run the checks."""
-    run = PublishedWarehouse(spark, args.target, args.database).refresh(Warehouse.at(spark, args.raw), args.run_time)
+    warehouse = PublishedWarehouse(spark, args.target)
+    run = warehouse.refresh(Warehouse.at(spark, args.raw), args.run_time)
+    if args.namespaces:
+        publish_catalog(warehouse, args.raw, args.namespaces)
     return _report(run_summary(spark, run), "checks_failed > 0")
 
 
+def _publish(spark: SparkSession, args: Namespace) -> int:
+    """Give the staging views, the marts and the order history of a refreshed warehouse lasting catalog names."""
+    publish_catalog(PublishedWarehouse(spark, args.target), args.raw, args.namespaces or Namespaces())
+    return 0
+
+
+def _certify(spark: SparkSession, args: Namespace) -> int:
+    """Publish marts that pass all checks, from the raw rows that are left when faulty ones are quarantined."""
+    try:
+        return _report(certified_warehouse(spark, args.raw, args.target))
+    except CertificationError as error:
+        logger.error("%s", error)
+        return DATA_FAULT
+
+
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Load each new delivery and refresh the warehouse after each complete one."""
-    runs = run_daily_chain(spark, args.landing, args.target, args.max_bad_records, args.database)
+    runs = run_daily_chain(spark, args.landing, args.target, args.max_bad_records, args.namespaces)
     loads = RawZone(spark, raw_location(args.target)).report()
     return max(_report(_latest(loads), "NOT delivery_complete"), _report(_latest(runs), "checks_failed > 0"))
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> int:
-    """Record a Parquet export of the orders in their history."""
-    return _report(run_accounts(snapshot_orders(spark.read.parquet(args.source), args.history, args.run_time)))
+    """Record a Parquet export of the orders in their history, and account for its latest run."""
+    history = snapshot_orders(spark.read.parquet(args.source), args.history, args.run_time)
+    return _report(run_accounts(spark, [history.versions.notes()]))
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
@@ -128,9 +163,10 @@ def _sql(spark: SparkSession, args: Namespace) -> int:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> int:
-    """List the folders that a table no longer needs. Nothing is removed."""
+    """List the folders that a table no longer needs. Rejected records are not among them, and nothing is removed."""
     for folder in Table(spark, args.table).unused_folders():
-        print(folder)
+        if not folder.endswith(REJECTS_FOLDER):
+            print(folder)
     return 0
 
 
@@ -143,6 +179,10 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _namespaces(text: str) -> Namespaces:
+    return Namespaces(*text.split(","))
+
+
 def _options() -> dict[str, dict]:
     return {
         "--landing": {"required": True, "help": "folder with delivery=<time>/feed=<name>/ folders of CSV files"},
@@ -156,7 +196,8 @@ def _options() -> dict[str, dict]:
         "--run-time": {"type": _utc_time, "default": load_time(), "help": "ISO time, UTC unless stated; default: now"},
         "--max-bad-records": {"type": int, "default": MAX_BAD_RECORDS, "help": "malformed records allowed per file"},
         "--record-start": {"metavar": "REGEX", "help": "what every record begins with; default: go by the quotes"},
-        "--database": {"help": "catalog database in which to publish the marts as views"},
+        "--by-position": {"action": "store_true", "help": "skip the header, and load text columns named by position"},
+        "--namespaces": {"type": _namespaces, "metavar": "STAGING,MARTS,SNAPSHOTS,RAW", "help": "names in the catalog"},
         "--warn-after": {"type": _hours, "default": freshness.WARN_AFTER, "metavar": "HOURS"},
         "--error-after": {"type": _hours, "default": freshness.ERROR_AFTER, "metavar": "HOURS"},
         "--every": {"metavar": "INTERVAL", "help": 'keep watching, for example "1 minute"; default: stop when done'},
@@ -169,12 +210,15 @@ def _options() -> dict[str, dict]:
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int], Sequence[str]]] = {
-    "daily": (_daily, ["--landing", "--target", "--max-bad-records", "--database"]),
+    "daily": (_daily, ["--landing", "--target", "--max-bad-records", "--namespaces"]),
     "ingest": (_ingest, ["--landing", "--raw", "--run-time", "--max-bad-records"]),
     "load-folder": (_load_folder, ["folder", "--raw", "--run-time", "--max-bad-records"]),
-    "load-csv": (_load_csv, ["csv", "--table", "--run-time", "--max-bad-records", "--record-start"]),
+    "load-csv": (_load_csv, ["csv", "--table", "--run-time", "--max-bad-records", "--record-start", "--by-position"]),
+    "load-upload": (_load_upload, ["csv", "--table", "--run-time", "--max-bad-records", "--by-position"]),
     "watch": (_watch, ["feed", "--landing", "--raw", "--every"]),
-    "refresh": (_refresh, ["--raw", "--target", "--run-time", "--database"]),
+    "refresh": (_refresh, ["--raw", "--target", "--run-time", "--namespaces"]),
+    "publish": (_publish, ["--raw", "--target", "--namespaces"]),
+    "certify": (_certify, ["--raw", "--target"]),
     "snapshot": (_snapshot, ["--source", "--history", "--run-time"]),
     "check": (_check, ["--raw"]),
     "freshness": (_freshness, ["--raw", "--run-time", "--warn-after", "--error-after"]),

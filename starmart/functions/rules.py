@@ -1,41 +1,16 @@
-"""The business definitions that every model and report shares."""
+"""The business definitions that every model and report shares. They are SQL, so that catalog views can hold them."""
 
-from __future__ import annotations
+# Calendar days from purchase to delivery; negative if the source is wrong, null if undelivered.
+DELIVERY_DAYS = "BIGINT(datediff(order_delivered_customer_date, order_purchase_timestamp))"
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# Delivered strictly after the estimate, by full timestamp. Unknown is not late.
+IS_LATE_DELIVERY = "coalesce(order_delivered_customer_date > order_estimated_delivery_date, false)"
 
-from starmart.functions.dates import calendar_days_between
+# A missing score is not negative.
+IS_NEGATIVE_REVIEW = "coalesce(review_score <= 2, false)"
 
-HIGHEST_NEGATIVE_SCORE = 2
+# Null if either part is unknown.
+TOTAL_ITEM_VALUE = "price + freight_value"
 
-
-def delivery_days(
-    purchased: str = "order_purchase_timestamp", delivered: str = "order_delivered_customer_date"
-) -> Column:
-    """Calendar days from purchase to delivery; negative if the source is wrong, null if undelivered."""
-    return calendar_days_between(purchased, delivered)
-
-
-def is_late_delivery(
-    delivered: str = "order_delivered_customer_date", estimated: str = "order_estimated_delivery_date"
-) -> Column:
-    """Delivered strictly after the estimate, by full timestamp. Unknown is not late."""
-    return F.coalesce(F.col(delivered) > F.col(estimated), F.lit(False))
-
-
-def is_negative_review(score: str = "review_score") -> Column:
-    """A score of at most two. A missing score is not negative."""
-    return F.coalesce(F.col(score) <= HIGHEST_NEGATIVE_SCORE, F.lit(False))
-
-
-def total_item_value(price: str = "price", freight: str = "freight_value") -> Column:
-    """Price plus freight, null if either is unknown."""
-    return F.col(price) + F.col(freight)
-
-
-def english_category(
-    translated: str = "product_category_name_english", original: str = "product_category_name"
-) -> Column:
-    """The translated name, or the original one so that an untranslated category does not vanish from reports."""
-    return F.coalesce(translated, original)
+# Falls back to the original name, so that an untranslated category does not vanish from reports.
+ENGLISH_CATEGORY = "coalesce(product_category_name_english, product_category_name)"

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions import dates, rules
 from starmart.operators.calendar import date_bounds, date_spine
@@ -60,7 +61,7 @@ def seller_dimension(sellers: DataFrame) -> DataFrame:
 def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with their English category name, or the original name where there is no translation."""
     product_id, category, *measures = products.columns
-    english = rules.english_category().alias("product_category_name_english")
+    english = F.expr(rules.ENGLISH_CATEGORY).alias("product_category_name_english")
     return skew_join(products, translation, category).select(product_id, category, english, *measures)
 
 

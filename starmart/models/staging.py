@@ -6,7 +6,8 @@ repeated geolocation points no row is dropped, so that the data tests see what t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -15,56 +16,53 @@ from starmart.operators.dedup import distinct_rows
 from starmart.sources.feeds import FEEDS
 
 
-def stage_orders(raw: DataFrame) -> DataFrame:
-    """Adds the delivery time in days and the late flag."""
-    derived = {"delivery_days": rules.delivery_days(), "is_late_delivery": rules.is_late_delivery()}
-    return raw.select(FEEDS["orders"].names).withColumns(derived)
+@dataclass(frozen=True)
+class StagingView:
+    """A feed's columns, some ``renamed`` unless the raw table has their proper names, and then ``derived`` ones."""
 
+    feed: str
+    renamed: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+    distinct: bool = False
 
-def stage_customers(raw: DataFrame) -> DataFrame:
-    """Drops the load stamp."""
-    return raw.select(FEEDS["customers"].names)
+    def __call__(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The view of a raw table, after any further columns to ``keep``."""
+        staged = raw.selectExpr(*keep, *self._select_list(raw.columns))
+        return distinct_rows(staged, staged.columns) if self.distinct else staged
 
+    def statement(self, relation: str, columns: Collection[str]) -> str:
+        """The same as a SQL query on a raw ``relation`` with these ``columns``."""
+        return f"SELECT {'DISTINCT ' * self.distinct}{', '.join(self._select_list(columns))} FROM {relation}"
 
-def stage_order_items(raw: DataFrame) -> DataFrame:
-    """Adds price plus freight as the item's total value."""
-    return raw.select(FEEDS["order_items"].names).withColumn("total_item_value", rules.total_item_value())
+    def _select_list(self, columns: Collection[str]) -> list[str]:
+        proper = {name: self.renamed.get(name, name) for name in FEEDS[self.feed].names}
+        own = [f"{old} AS {new}" if old != new and old in columns else new for old, new in proper.items()]
+        return own + [f"{value} AS {name}" for name, value in self.derived.items()]
 
 
-def stage_products(raw: DataFrame) -> DataFrame:
-    """Puts the source's misspelt column names right."""
-    names = FEEDS["products"].names
-    return raw.select(names).toDF(*(name.replace("lenght", "length") for name in names))
+stage_orders = StagingView(
+    "orders", derived={"delivery_days": rules.DELIVERY_DAYS, "is_late_delivery": rules.IS_LATE_DELIVERY}
+)
+stage_customers = StagingView("customers")
+stage_order_items = StagingView("order_items", derived={"total_item_value": rules.TOTAL_ITEM_VALUE})
+stage_sellers = StagingView("sellers")
+stage_order_payments = StagingView("order_payments")
+stage_order_reviews = StagingView("order_reviews", derived={"is_negative_review": rules.IS_NEGATIVE_REVIEW})
 
+# Puts the source's misspelt column names right.
+stage_products = StagingView("products", {name: name.replace("lenght", "length") for name in FEEDS["products"].names})
 
-def stage_sellers(raw: DataFrame) -> DataFrame:
-    """Drops the load stamp."""
-    return raw.select(FEEDS["sellers"].names)
-
-
-def stage_order_payments(raw: DataFrame) -> DataFrame:
-    """Drops the load stamp."""
-    return raw.select(FEEDS["order_payments"].names)
-
-
-def stage_order_reviews(raw: DataFrame) -> DataFrame:
-    """Adds the flag for negative reviews. Their text passes through whole."""
-    return raw.select(FEEDS["order_reviews"].names).withColumn("is_negative_review", rules.is_negative_review())
-
-
-def stage_geolocation(raw: DataFrame) -> DataFrame:
-    """Keeps each point once, so that repeats do not weigh on an area's centre."""
-    return distinct_rows(raw, FEEDS["geolocation"].names)
-
-
-def stage_translation(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Accepts the positional names of a load without a recognised header as well as the proper ones."""
-    proper = {"string_field_0": "product_category_name", "string_field_1": "product_category_name_english"}
-    return raw.withColumnsRenamed(proper).select(*keep, *proper.values())
+# Keeps each point once, so that repeats do not weigh on an area's centre.
+stage_geolocation = StagingView("geolocation", distinct=True)
 
+# Accepts the positional names of a load without a recognised header.
+stage_translation = StagingView(
+    "product_category_translation",
+    {"string_field_0": "product_category_name", "string_field_1": "product_category_name_english"},
+)
 
 # The view stg_<feed> reads the raw table of <feed>.
-STAGING_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+STAGING_VIEWS = {
     "stg_orders": stage_orders,
     "stg_customers": stage_customers,
     "stg_order_items": stage_order_items,

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.sql import identifier, identifiers, text_literal
 from starmart.operators.joins import skew_join, union_all
+from starmart.operators.skew import broadcast_if_small
 
 Tables = Mapping[str, DataFrame]
 
+WEIGHT = "_weight"
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -142,6 +145,20 @@ def accepted_range(
     return RowCheck(table, name, (column,), " OR ".join([*faults, f"isnan({value})"]))
 
 
+def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame], values_in: DataFrame | None = None) -> DataFrame:
+    """Add ``_lacks_<column>`` for each ``column: parent``: whether a row's non-null value is unknown to the parent.
+
+    The unknown values are found among the distinct ones. Unless they are many, the rows are not shuffled at all.
+    If the rows are costly to compute, name a table that has the same ``values_in`` these columns.
+    """
+    flagged = rows
+    for column, parent in parents.items():
+        flag, values = f"_lacks_{column}", (rows if values_in is None else values_in).select(column).dropna().distinct()
+        unknown = values.join(parent.select(column).distinct(), column, "left_anti").withColumn(flag, F.lit(True))
+        flagged = skew_join(flagged, broadcast_if_small(unknown), column).fillna(False, flag)
+    return flagged
+
+
 def broken_rules(rows: DataFrame, rules: Mapping[str, str], label: str) -> DataFrame:
     """Each row once per ``name: SQL condition`` that it meets, with the name as ``label``, from one scan."""
     names = ", ".join(f"IF({condition}, {text_literal(name)}, NULL)" for name, condition in rules.items())
@@ -149,22 +166,28 @@ def broken_rules(rows: DataFrame, rules: Mapping[str, str], label: str) -> DataF
     return offenders.selectExpr(f"explode(array({names})) AS {label}", "*").where(f"{label} IS NOT NULL")
 
 
-def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+def run_checks(
+    tables: Tables, checks: Sequence[Check], stand_ins: Mapping[Check, DataFrame] | None = None
+) -> DataFrame:
     """One row per check with its number of ``failures`` and its ``status``.
 
     All checks come down to counting rows per key, so any number of them cost one scan per table and one
     shared shuffle. There is no join, and hot keys are reduced before they travel.
+
+    A check's stand-in is read in place of its own table. Each of its rows counts as ``_weight`` rows of that table.
     """
     marks = defaultdict(list)
     for number, check in enumerate(checks):
         for tally in check.tallies():
-            mark = f"named_struct('number', {number}, 'key', {tally.key}, 'clears', {tally.clears})"
-            marks[tally.table].append(f"IF({tally.where}, {mark}, NULL)")
+            stand_in = None if tally.clears else (stand_ins or {}).get(check)
+            rows, weight = (tables[tally.table], "1L") if stand_in is None else (stand_in, WEIGHT)
+            mark = f"named_struct('number', {number}, 'key', {tally.key}, 'clears', {tally.clears}, 'weight', {weight})"
+            marks[rows].append(f"IF({tally.where}, {mark}, NULL)")
     per_key = (
-        union_all(tables[name].selectExpr(f"inline(array({', '.join(own)}))") for name, own in marks.items())
+        union_all(rows.selectExpr(f"inline(array({', '.join(own)}))") for rows, own in marks.items())
         .where("number IS NOT NULL")
         .groupBy("number", "key")
-        .agg(F.expr("count_if(NOT clears) AS n_rows"), F.expr("bool_or(clears) AS cleared"))
+        .agg(F.expr("sum(IF(clears, 0, weight)) AS n_rows"), F.expr("bool_or(clears) AS cleared"))
     )
     totals = per_key.selectExpr(
         *(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.catalog import query
 from starmart.models.warehouse import Warehouse
 from starmart.plans.ingestion import RawZone
+from starmart.plans.publishing import Namespaces, publish_catalog
 from starmart.plans.refresh import PublishedWarehouse
 from starmart.sources.csv_loader import MAX_BAD_RECORDS
 from starmart.sources.journal import entries_frame
@@ -28,20 +29,22 @@ def run_daily_chain(
     landing_dir: str,
     target: str,
     max_bad_records: int = MAX_BAD_RECORDS,
-    database: str | None = None,
+    namespaces: Namespaces | None = None,
 ) -> DataFrame:
     """Load each new delivery into ``<target>/raw`` and, only if it is complete, refresh the warehouse from it.
 
-    After a stop, the chain goes on from the first unfinished delivery. Returns every stored table as it
-    was after each run so far.
+    After a stop, the chain goes on from the first unfinished delivery. If files were added to the latest one, it is
+    loaded and transformed again. Returns every stored table as it was after each run so far.
     """
     raw = RawZone(spark, raw_location(target), max_bad_records)
-    warehouse = PublishedWarehouse(spark, target, database)
+    warehouse = PublishedWarehouse(spark, target)
     for delivery in raw.pending(landing_dir):
-        complete = raw.ingest(delivery.feed_folders(spark), delivery.arrived_at)
-        last_run = warehouse.runs.last()
-        if complete and (last_run is None or last_run["run_time"] < delivery.arrived_at.isoformat()):
-            warehouse.refresh(Warehouse.at(spark, raw.location), delivery.arrived_at)
+        if raw.ingest(delivery.feed_folders(spark), delivery.arrived_at):
+            signal, done = raw.completions.last(), warehouse.runs.last()
+            if done is None or (done["run_time"], done["revision"]) < (signal["arrived_at"], signal["revision"]):
+                warehouse.refresh(Warehouse.at(spark, raw.location), delivery.arrived_at, signal["revision"])
+    if namespaces and warehouse.runs.last():
+        publish_catalog(warehouse, raw.location, namespaces)
 
     runs = {run["run_time"]: run["objects"] for run in warehouse.runs.entries()}
     rows = [{"arrived_at": run_time, **summary} for run_time, objects in runs.items() for summary in objects]

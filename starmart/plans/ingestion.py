@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
@@ -16,12 +17,14 @@ from starmart.session import concurrently
 from starmart.sources import landing
 from starmart.sources.csv_fields import well_formed_rows
 from starmart.sources.csv_loader import MAX_BAD_RECORDS, LoadResult, last_load, load_files, read_loaded
-from starmart.sources.csv_records import read_files
+from starmart.sources.csv_records import list_files, read_files
 from starmart.sources.feeds import FEEDS, ORDER_COLUMNS
 from starmart.sources.journal import Journal, entries_frame
 from starmart.sources.scratch import new_scratch, scratch_scope
 from starmart.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 Manifest = Mapping[str, str | list[str]]
 
 # A delivery without this feed is taken not to have arrived.
@@ -36,7 +39,8 @@ REPORT_SCHEMA = """
 class RawZone:
     """The raw namespace: a table per feed, a journal of deliveries, and one of those that loaded in full.
 
-    Downstream jobs take an entry in ``completions`` as their signal. It is written once per complete delivery.
+    Downstream jobs take an entry in ``completions`` as their signal. It is written once per complete delivery, and
+    again, with a higher ``revision``, only if files of that delivery turn up or change afterwards.
     """
 
     def __init__(self, spark: SparkSession, location: str, max_bad_records: int = MAX_BAD_RECORDS):
@@ -46,24 +50,25 @@ class RawZone:
         self.tables = {feed: Table(spark, f"{location}/{feed}") for feed in FEEDS}
         self.deliveries = Journal(spark, f"{location}/deliveries")
         self.completions = Journal(spark, f"{location}/completions")
+        self._overtaken = Journal(spark, f"{location}/overtaken")
 
     @scratch_scope()
     def load_feed(self, feed: str, path: str | list[str], run_time: datetime) -> LoadResult:
-        """Replace one raw table if its files are within the budget. A load that is already in place is kept."""
-        table = self.tables[feed]
+        """Replace one raw table if its files are within the budget. A load of the very same files is kept."""
+        table, listing = self.tables[feed], list_files(self.spark, path)
         present = last_load(table)
-        if present and present.loaded_at == run_time.isoformat():
+        if present and (present.loaded_at, present.fingerprint) == (run_time.isoformat(), listing.fingerprint):
             return present
         if present and datetime.fromisoformat(present.loaded_at) > run_time:
             raise StaleRunError(f"{table.location} already holds a later load than {run_time}")
-        files = read_files(self.spark, path, FEEDS[feed].record_start)
-        return load_files(files, FEEDS[feed], table, run_time, self.max_bad_records)
+        files = read_files(self.spark, path, FEEDS[feed].record_start, listing)
+        return load_files(files, FEEDS[feed], table, run_time, self.max_bad_records, listing)
 
     def ingest(self, manifest: Manifest, run_time: datetime) -> bool:
         """Load one delivery, given as the files or folders of each feed. Returns whether it is complete.
 
         Feeds load side by side and independently. Running the latest delivery again, after a stop or
-        after mending its files, loads only the feeds that are not in place yet.
+        after its files were mended or added to, loads only the feeds that are not in place with these files.
         """
         unknown = manifest.keys() - FEEDS.keys()
         if unknown:
@@ -76,19 +81,30 @@ class RawZone:
             return earlier["complete"]
 
         feeds = concurrently(self.spark, (partial(self._ingest_feed, feed, manifest, run_time) for feed in FEEDS))
-        signal = {"arrived_at": run_time.isoformat()}
-        outcome = {**signal, "complete": all(feed["status"] == "loaded" for feed in feeds), "feeds": feeds}
+        arrived_at = run_time.isoformat()
+        outcome = {"arrived_at": arrived_at, "complete": all(f["status"] == "loaded" for f in feeds), "feeds": feeds}
         if outcome != latest:
             self.deliveries.append(outcome)
-        if outcome["complete"] and self.completions.last() != signal:
-            self.completions.append(signal)
+        last, files = self.completions.last(), [feed.get("fingerprint") for feed in feeds]
+        is_repeat = last is not None and last["arrived_at"] == arrived_at
+        if outcome["complete"] and not (is_repeat and last["files"] == files):
+            revision = last["revision"] + 1 if is_repeat else 0
+            self.completions.append({"arrived_at": arrived_at, "revision": revision, "files": files})
         return outcome["complete"]
 
     def pending(self, landing_dir: str) -> list[landing.Delivery]:
-        """The deliveries to go on with: the last one recorded, in case it is unfinished, and all later ones."""
-        latest = self.deliveries.last()
-        since = datetime.fromisoformat(latest["arrived_at"]) if latest else datetime.min
-        return [found for found in landing.list_deliveries(self.spark, landing_dir) if found.arrived_at >= since]
+        """The deliveries to go on with: the last one recorded, in case it is unfinished, and all later ones.
+
+        One that lands after a later one has been loaded would turn the tables back. It is reported as skipped.
+        """
+        deliveries, known = landing.list_deliveries(self.spark, landing_dir), self._outcomes()
+        since = max(map(datetime.fromisoformat, known), default=datetime.min)
+        for late in (found for found in deliveries if found.arrived_at < since):
+            if late.arrived_at.isoformat() not in known:
+                logger.warning("%s is skipped, as %s has reached %s", late.folder, self.location, since)
+                feeds = [self._ingest_feed(feed, {}, late.arrived_at) for feed in FEEDS]
+                self._overtaken.append({"arrived_at": late.arrived_at.isoformat(), "complete": False, "feeds": feeds})
+        return [found for found in deliveries if found.arrived_at >= since]
 
     def report(self) -> DataFrame:
         """What each delivery did to each feed, and the state it left the feed's table in."""
@@ -100,7 +116,7 @@ class RawZone:
         return entries_frame(self.spark, rows, REPORT_SCHEMA)
 
     def _outcomes(self) -> dict[str, dict[str, Any]]:
-        return {outcome["arrived_at"]: outcome for outcome in self.deliveries.entries()}
+        return {outcome["arrived_at"]: outcome for outcome in [*self._overtaken.entries(), *self.deliveries.entries()]}
 
     def _ingest_feed(self, feed: str, manifest: Manifest, run_time: datetime) -> dict[str, Any]:
         if LEADING_FEED not in manifest:
@@ -114,6 +130,7 @@ class RawZone:
                 "good_records": result.good_records,
                 "bad_records": result.bad_records,
                 "rejects_path": result.rejects_path,
+                "fingerprint": result.fingerprint,
             }
         present = last_load(self.tables[feed])
         rows = present.good_records if present else 0
@@ -140,7 +157,7 @@ def raw_ingestion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived deliveries as files, load them day by day, and report on every feed of each.
 
     A feed is ``skipped`` if its delivery has no orders, ``missing`` if it has no files, ``failed`` if one of
-    them is over the budget, and else ``loaded``. Only that last one touches its table.
+    them is empty or over the budget, and else ``loaded``. Only that last one touches its table.
     """
     return ingest_landing(spark, landing.restore_landing(spark, data_dir), f"{new_scratch(spark)}/raw").report()
 

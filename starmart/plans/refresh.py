@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -39,19 +40,21 @@ SUMMARY_SCHEMA = """
 class PublishedWarehouse:
     """A target folder with the ``marts`` and ``snapshots`` namespaces and a journal of completed ``runs``.
 
-    Given a catalog ``database``, every refresh also publishes the marts there.
+    A run's journal entry names the version of each table, so readers go from one whole run to the next.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.database = database
         self.marts = {name: Table(spark, f"{location}/marts/{name}") for name in MARTS}
         self.history = order_history(spark, f"{location}/snapshots/{ORDER_HISTORY}")
         self.runs = Journal(spark, f"{location}/runs")
+        self._stored = {**self.marts, ORDER_HISTORY: self.history.versions}
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The marts and the order history as they are stored."""
-        return {**{name: table.read() for name, table in self.marts.items()}, ORDER_HISTORY: self.history.read()}
+    def tables(self, versions: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
+        """The marts and the order history at the given ``versions``, by default as the last completed run left them."""
+        if not (versions := versions or (self.runs.last() or {}).get("versions")):
+            raise FileNotFoundError("the warehouse has no completed run")
+        return {name: table.read(version=versions[name]) for name, table in self._stored.items()}
 
     def publish_views(self) -> None:
         """Make the stored tables available to ``spark.sql`` under their names."""
@@ -59,26 +62,27 @@ class PublishedWarehouse:
             rows.createOrReplaceTempView(name)
 
     @scratch_scope()
-    def refresh(self, models: Warehouse, run_time: datetime) -> dict[str, Any]:
+    def refresh(self, models: Warehouse, run_time: datetime, revision: int = 0) -> dict[str, Any]:
         """Rebuild everything, test it, and return the journal entry with its ``objects`` and ``checks``.
 
         Nothing is committed until all tables are written. The checks come last, because some span two
-        layers, and their failures undo nothing. Repeating a run adds no rows or versions.
+        layers, and their failures undo nothing. Repeating a run adds no rows or versions. A ``revision``, whose raw
+        tables have been put right since, enters the history that many microseconds after the run.
         """
         views = models.publish_staging_views()
 
         def stage_mart(name: str) -> Staged:
             return self.marts[name].stage(models[name])
 
-        advance_history = partial(self.history.prepare, models.raw("orders").select(ORDER_COLUMNS), run_time)
+        orders = models.raw("orders").select(ORDER_COLUMNS)
+        advance_history = partial(self.history.prepare, orders, run_time + revision * datetime.resolution)
         prepared, *staged = concurrently(self.spark, [advance_history, *(partial(stage_mart, name) for name in MARTS)])
         for name, rows in zip(MARTS, staged, strict=True):
             self.marts[name].replace(rows, run_time=run_time.isoformat())
-            if self.database:
-                self.marts[name].register(self.database, name)
         self.history.commit(prepared)
 
-        published = {**views, **self.tables()}
+        versions = {name: table.version() for name, table in self._stored.items()}
+        published = {**views, **self.tables(versions)}
         sizes, checks = concurrently(
             self.spark, [_measure(published).collect, run_checks(published, WAREHOUSE_CHECKS).collect]
         )
@@ -87,6 +91,8 @@ class PublishedWarehouse:
                 logger.warning("check failed: %s %s(%s), %d failures", *check[:4])
         entry = {
             "run_time": run_time.isoformat(),
+            "revision": revision,
+            "versions": versions,
             "objects": [_summarise(name, sizes, checks) for name in LAYERS],
             "checks": [check.asDict() for check in checks],
         }

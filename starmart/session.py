@@ -15,6 +15,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 9
 
+# Left unset, this follows the number of live executors, and two passes over a file could cut it differently.
+MIN_SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,7 +32,10 @@ DEFAULT_SETTINGS = {
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master, memory and parallelism come from the deployment."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("starmart").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("starmart").config(map=chosen).getOrCreate()
+    if spark.conf.get(MIN_SCAN_PARTITIONS, None) is None:
+        spark.conf.set(MIN_SCAN_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager

@@ -11,9 +11,10 @@ from starmart.functions.sql import identifier
 QUOTED_TEXT = '(?:[^"]++|"")*+'
 FIELD = f'(?:"{QUOTED_TEXT}"|[^",]*+)'
 
-# Two special values for the start of a record.
+# Special values for the start of a record. The last is not a valid regular expression.
 EVERY_LINE = ""
 BY_QUOTES = None
+OUTSIDE_QUOTES = "*outside quotes*"
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class CsvFormat:
     Attributes:
         columns: Column name to ``"string"`` or a key of ``FIELD_TYPES``. Columns bind by header name,
             file by file; extra ones are ignored and lacking ones are null.
-        record_start: ``EVERY_LINE``; or ``BY_QUOTES``, which lets a quoted field hold line breaks; or a
+        record_start: ``EVERY_LINE``; or ``BY_QUOTES``, which lets a quoted field hold line breaks if its quotes
+            pair up; or ``OUTSIDE_QUOTES``, where such a field always runs on to the next lone quote; or a
             regular expression that the first line of every record begins with. That is the safest for
             free text: quotes then play no part in finding records, so two stray ones cannot pair up.
         by_position: Bind columns by position and disregard the names in the header.

@@ -31,6 +31,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """Sorted names of a folder's entries, without hidden ones; none if the folder is absent."""
         if not self.exists():

@@ -3,46 +3,46 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
+from starmart.plans.ingestion import RawZone
+from starmart.plans.screening import StaleRunError
 from starmart.sources import landing
-from starmart.sources.csv_lines import lines_of_text, scan_text
-from starmart.sources.csv_loader import last_load, load_files, read_loaded
-from starmart.sources.csv_records import files_of_lines
+from starmart.sources.csv_loader import read_loaded
 from starmart.sources.feeds import FEEDS
-from starmart.sources.tables import Table
 from starmart.streaming.replay import Replay, replay_through
 from starmart.streaming.runner import INBOX_OPTIONS, run_stream
 
 logger = logging.getLogger(__name__)
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_feed(
     spark: SparkSession, landing_dir: str, raw_location: str, feed: str, poll_interval: str | None = None
 ) -> DataFrame:
     """Load a feed's new files, one delivery at a time, and return its raw table.
 
-    A delivery must be moved into the landing folder whole. One that is over the budget of malformed
-    records, or is not newer than the table, leaves the table as it is.
+    A new file makes its whole delivery load, so one that arrives piece by piece ends up complete. A delivery that
+    is over the budget of malformed records, or is older than the table, leaves the table as it is.
     """
-    table = Table(spark, f"{raw_location}/{feed}")
-
-    def load_deliveries(text: DataFrame, _batch_id: int) -> None:
-        files = files_of_lines(lines_of_text(text), {"true": FEEDS[feed].record_start})
-        delivery = landing.delivery_name_of("file")
-        for name in sorted(files.headers.select(F.collect_set(delivery)).first()[0], key=landing.arrival_time):
-            arrived_at, present = landing.arrival_time(name), last_load(table)
-            if present and datetime.fromisoformat(present.loaded_at) >= arrived_at:
-                logger.warning("%s: ignoring files of %s, as the table is not older", table.location, name)
-            else:
-                load_files(files.where(delivery == name), FEEDS[feed], table, arrived_at)
-
-    arriving = scan_text(spark.readStream.options(**INBOX_OPTIONS), f"{landing_dir}/delivery=*/feed={feed}")
+    raw = RawZone(spark, raw_location)
+    table = raw.tables[feed]
+
+    def load_deliveries(new_files: DataFrame, _batch_id: int) -> None:
+        names = new_files.select(F.collect_set(landing.delivery_name_of("path"))).first()[0]
+        for name in sorted(names, key=landing.arrival_time):
+            try:
+                raw.load_feed(feed, f"{landing_dir}/{name}/feed={feed}", landing.arrival_time(name))
+            except StaleRunError as error:
+                logger.warning("ignoring %s: %s", name, error)
+
+    reader = spark.readStream.schema(FILE_SCHEMA).options(recursiveFileLookup=True, **INBOX_OPTIONS)
+    arriving = reader.load(f"{landing_dir}/delivery=*/feed={feed}", "binaryFile").select("path")
     run_stream(arriving, table.location, load_deliveries, poll_interval)
     return read_loaded(table, FEEDS[feed])
 

@@ -25,6 +25,7 @@ EXPORT_COLUMNS = {
         "line_no": "bigint",
         "line_text": "string",
     },
+    "upload_lines": {"arrived_at": "timestamp", "upload": "string", "line_no": "bigint", "line_text": "string"},
 }
 
 LOADED_AT = datetime(2024, 12, 3, 3)
@@ -45,6 +46,18 @@ CITIES = ["são bento", "sa\u0303o bento", " SAO BENTO ", "vila açu", "vila acu
 CATEGORIES = ["casa", "casa ", "Casa", "jogos", "livros", "pets"]
 MESSAGES = ["", " ", "null", 'disse "não", e\nsaiu', "a,b\\", "ótimo 😀", "fim\n", "\n\nnão chegou " * 400]
 
+CLEAN_DELIVERY = {
+    "orders": ("o1", "c1", "delivered", *(datetime(2024, 1, day) for day in range(1, 6))),
+    "customers": ("c1", "b1", 1001, "vila nova", "SP"),
+    "order_items": ("o1", 1, "p1", "s1", datetime(2024, 1, 3), 10.0, 2.5),
+    "products": ("p1", "casa", 10, 100, 1, 500.0, 10, 20, 30),
+    "sellers": ("s1", 1001, "vila nova", "SP"),
+    "order_payments": ("o1", 1, "voucher", 1, 12.5),
+    "order_reviews": ("a" * 32, "o1", 5, None, "bom,\nmuito bom", datetime(2024, 1, 6), datetime(2024, 1, 7)),
+    "geolocation": (1001, -23.5, -46.6, "vila nova", "SP"),
+    "product_category_translation": ("casa", "home"),
+}
+
 
 def write_exports(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write every export, without rows if ``tables`` lacks it. Short rows are filled up with nulls."""
@@ -72,6 +85,13 @@ def csv_line(values: Sequence[object], quote_all: bool = False) -> str:
     return ",".join(map(field, values))
 
 
+def write_feed(path: Path, feed: str, rows: Sequence[tuple] | None = None) -> None:
+    """Write a well-formed CSV file of a feed, by default with its row of the clean delivery."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    lines = map(csv_line, [FEEDS[feed].names, *([CLEAN_DELIVERY[feed]] if rows is None else rows)])
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
 class _Source:
     """Draws rows from small pools of values, so that keys collide, references dangle and measures tie."""
 

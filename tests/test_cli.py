@@ -6,20 +6,9 @@ from starmart import cli
 from starmart.catalog import named_queries
 from starmart.cli import DATA_FAULT, JOB_FAILED
 from starmart.sources.feeds import FEEDS
-from tests.helpers import assert_rows, at
-from tests.marketplace import csv_line
-
-CLEAN_DELIVERY = {
-    "orders": ("o1", "c1", "delivered", *(at(f"2024-01-0{day}") for day in range(1, 6))),
-    "customers": ("c1", "b1", 1001, "vila nova", "SP"),
-    "order_items": ("o1", 1, "p1", "s1", at("2024-01-03"), 10.0, 2.5),
-    "products": ("p1", "casa", 10, 100, 1, 500.0, 10, 20, 30),
-    "sellers": ("s1", 1001, "vila nova", "SP"),
-    "order_payments": ("o1", 1, "voucher", 1, 12.5),
-    "order_reviews": ("a" * 32, "o1", 5, None, "bom,\nmuito bom", at("2024-01-06"), at("2024-01-07")),
-    "geolocation": (1001, -23.5, -46.6, "vila nova", "SP"),
-    "product_category_translation": ("casa", "home"),
-}
+from starmart.sources.tables import Table
+from tests.helpers import assert_rows
+from tests.marketplace import write_feed
 
 
 @pytest.fixture
@@ -29,17 +18,13 @@ def starmart(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-def write_feed(path, feed):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(f"{csv_line(FEEDS[feed].names)}\n{csv_line(CLEAN_DELIVERY[feed])}\n", encoding="utf-8")
-
-
 def test_from_a_flat_folder_to_sql(spark, starmart, tmp_path):
     for feed in FEEDS:
         write_feed(tmp_path / "export" / f"shop_{feed}.csv", feed)
     raw, target = ("--raw", tmp_path / "raw"), ("--target", tmp_path / "warehouse")
     assert starmart("load-folder", tmp_path / "export", *raw, "--run-time", "2024-01-08T00:00-03:00") == 0
-    assert starmart("refresh", *raw, *target) == 0
+    assert starmart("refresh", *raw, *target, "--namespaces", "cli_staging,cli_marts,cli_snapshots,cli_raw") == 0
+    assert spark.newSession().sql("FROM cli_staging.stg_orders NATURAL JOIN cli_marts.fct_pedidos").count() == 1
     assert starmart("freshness", *raw, "--run-time", "2024-01-11T03:00") == 0
     assert starmart("freshness", *raw, "--run-time", "2024-01-11T03:00", "--error-after", "71.5") == DATA_FAULT
 
@@ -64,6 +49,14 @@ def test_faults_in_the_data_set_the_exit_status(starmart, odd_dir, tmp_path):
     assert starmart("load-csv", tmp_path / "a.csv", "--table", tmp_path / "table") == 0
 
 
+def test_a_file_can_be_loaded_by_position(spark, starmart, tmp_path):
+    (tmp_path / "a.csv").write_text("id,id\n1,2\n")
+    assert starmart("load-csv", tmp_path / "a.csv", "--table", tmp_path / "asked", "--by-position") == 0
+    assert starmart("load-upload", tmp_path / "a.csv", "--table", tmp_path / "unusable") == 0
+    for name in ("asked", "unusable"):
+        assert_rows(Table(spark, str(tmp_path / name)).read().select("string_field_0", "string_field_1"), [("1", "2")])
+
+
 def test_a_mistyped_input_folder_is_an_error(starmart, tmp_path):
     assert starmart("ingest", "--landing", tmp_path / "absent", "--raw", tmp_path / "raw") == JOB_FAILED
     assert starmart("load-folder", tmp_path / "absent", "--raw", tmp_path / "raw") == JOB_FAILED

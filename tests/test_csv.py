@@ -12,7 +12,7 @@ import pytest
 from starmart.session import session_settings
 from starmart.sources import csv_records, landing
 from starmart.sources.csv_fields import judge_records, well_formed_rows
-from starmart.sources.csv_format import BY_QUOTES, EVERY_LINE, FIELD_TYPES, CsvFormat
+from starmart.sources.csv_format import BY_QUOTES, EVERY_LINE, FIELD_TYPES, OUTSIDE_QUOTES, CsvFormat
 from starmart.sources.csv_inference import infer_columns
 from starmart.sources.csv_loader import BudgetExceededError, last_load, load_csv
 from starmart.sources.csv_records import read_files
@@ -93,7 +93,7 @@ def test_round_trip_with_the_standard_csv_writer(spark, tmp_path):
     assert_rows(well_formed_rows(files, CsvFormat({"a": "string", "b": "string"})).drop("file"), rows)
 
 
-@pytest.mark.parametrize("record_start", [BY_QUOTES, EVERY_LINE, "a,"])
+@pytest.mark.parametrize("record_start", [BY_QUOTES, OUTSIDE_QUOTES, EVERY_LINE, "a,"])
 def test_the_length_of_a_file_does_not_change_its_records(spark, tmp_path, monkeypatch, record_start):
     draw = random.Random(5)
     for number in range(6):

@@ -45,7 +45,7 @@ def test_the_chain_survives_stops_and_transforms_each_complete_delivery_once(spa
     with stopping(Table, "replace", lambda table, *_, **notes: table.location.endswith("raw/products")):
         run_daily_chain(spark, landing_dir, target)
     last_run = COMPLETE_DELIVERIES[-1].isoformat()
-    with stopping(Table, "merge", lambda *_, **notes: notes.get("run_time") == last_run):
+    with stopping(Table, "replace_partitions", lambda *_, **notes: notes.get("run_time") == last_run):
         run_daily_chain(spark, landing_dir, target)
     run_daily_chain(spark, landing_dir, target)
 
@@ -80,11 +80,12 @@ def test_files_in_a_flat_folder_are_recognised_by_name(spark, tmp_path):
 
 
 def test_a_refresh_can_be_repeated_and_one_that_stops_leaves_the_last_in_place(spark, odd_dir, empty_dir, tmp_path):
-    warehouse = PublishedWarehouse(spark, str(tmp_path), database="published_marts")
+    warehouse = PublishedWarehouse(spark, str(tmp_path))
     warehouse.refresh(Warehouse.at(spark, odd_dir), at("2024-12-03 04:00"))
+    warehouse.marts["dim_produtos"].register("published_marts", "dim_produtos")
     assert_matches_sql(spark.table("published_marts.dim_produtos"), "dim_produtos", odd_dir)
 
-    with stopping(Table, "stage", lambda table, *_, **metrics: table.location.endswith("dim_data")):
+    with stopping(Table, "replace", lambda table, *_, **notes: table.location.endswith("dim_data")):
         warehouse.refresh(Warehouse.at(spark, empty_dir), at("2024-12-04 04:00"))
     assert_matches_sql(warehouse.tables()["fct_pedidos"], "fct_pedidos", odd_dir)
 
