@@ -1,8 +1,8 @@
 """Predicting at purchase time how a delivery will go.
 
-Both models use the same inputs: the promised days, the way from the seller of the order's first item,
-and how long that seller and the customer's state took in the training period. Nothing that happens to
-a held-out order after its purchase is an input.
+Both models use the same inputs: the promised days, the ways from all sellers of the order, and how long
+those sellers and the customer's state took in the training period. The slowest and the farthest seller count
+apart, since the last parcel decides. Nothing that happens to a held-out order after its purchase is an input.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from starmart.functions.dates import calendar_days_between, moment
 from starmart.ml.linear import predict_probability, predict_value
 from starmart.models.shipping import Shipping, shipping_km
 from starmart.models.warehouse import Warehouse
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import salted_join, skew_join, union_all
 from starmart.sources.scratch import materialize, materialize_measured
 
 TRAIN_BEFORE = datetime(2024, 9, 1)
 RIDGE = 0.001
-LONGEST_DAYS = 3650
 
 # A track record counts as much as the overall mean once it rests on this many orders.
 TRUSTED_ORDERS = 8
@@ -34,40 +33,33 @@ MEASURES = {
     "km": "km",
     "log_km": "log1p(km)",
     "same_state": "DOUBLE(seller_state = customer_state)",
-    "log_items": "log1p(n_items)",
 }
 
+OUTCOMES = ["delivery_days", "log_days", "is_late_delivery"]
 
-def delivered_orders(warehouse: Warehouse) -> DataFrame:
-    """Each delivered order once, with its outcome and what was known about it when it was placed."""
+
+def delivered_parcels(warehouse: Warehouse) -> DataFrame:
+    """Each delivered order once per seller, or once if it has no items, with its outcome and what was known before."""
     shipping = Shipping(warehouse)
-    orders = shipping.destinations(
-        ["order_purchase_timestamp", "order_estimated_delivery_date", "delivery_days", "is_late_delivery"],
-        ["customer_state"],
-    )
-    baskets = (
-        warehouse["stg_order_items"]
-        .groupBy("order_id")
-        .agg(
-            F.expr("count(*) AS n_items"),
-            F.expr("min(struct(isnull(seller_id), isnull(order_item_id), order_item_id, seller_id)) AS first_item"),
-        )
-        .selectExpr("order_id", "n_items", "first_item.seller_id")
-    )
-    orders = orders.where("delivery_days IS NOT NULL").join(baskets, "order_id", "left")
+    known = ["order_purchase_timestamp", "order_estimated_delivery_date", "delivery_days", "is_late_delivery"]
+    orders = materialize(shipping.destinations(known, ["customer_state"]).where("delivery_days IS NOT NULL"))
+    parcels = warehouse["stg_order_items"].groupBy("order_id", "seller_id").agg(F.expr("count(*) AS n_items"))
+    empty = orders.join(parcels.select("order_id").distinct(), "order_id", "left_anti")
+    parcels = union_all([parcels, empty.selectExpr("order_id", "0L AS n_items")])
+    parcels = skew_join(parcels, orders, "order_id", "inner")
     promised_days = calendar_days_between("order_purchase_timestamp", "order_estimated_delivery_date")
-    routes = shipping.with_origin(orders, ["seller_state"])
+    routes = shipping.with_origin(parcels, ["seller_state"])
     return routes.withColumns({"km": shipping_km(), "promised_days": promised_days})
 
 
-def delivery_examples(orders: DataFrame, train_before: datetime) -> DataFrame:
-    """The :func:`delivered_orders` with ``is_training``, ``log_days`` and a vector of ``features``.
+def delivery_examples(parcels: DataFrame, train_before: datetime) -> DataFrame:
+    """The orders of :func:`delivered_parcels` with ``is_training``, ``log_days`` and a vector of ``features``.
 
     Measures are centred on their training mean, which also stands in for unknown ones.
     """
     measures = {"log_days": "log1p(greatest(delivery_days, 0))", **MEASURES}
-    described = orders.select(
-        *("order_id", "delivery_days", "is_late_delivery", "promised_days", *TRACK_RECORD_KEYS),
+    described = parcels.select(
+        *("order_id", "n_items", "delivery_days", "is_late_delivery", "promised_days", *TRACK_RECORD_KEYS),
         (F.col("order_purchase_timestamp") < moment(train_before)).alias("is_training"),
         *(F.expr(value).alias(name) for name, value in measures.items()),
     )
@@ -77,39 +69,49 @@ def delivery_examples(orders: DataFrame, train_before: datetime) -> DataFrame:
     centred = {f"{name}_offset": F.coalesce(F.col(name) - means[name], F.lit(0.0)) for name in measures}
     examples = measured = stored.withColumns(centred)
 
-    inputs = [f"{name}_offset" for name in MEASURES]
+    per_parcel = [f"{name}_offset" for name in MEASURES]
     for key in TRACK_RECORD_KEYS:
         # The usual distance comes along, so that the model can tell a slow seller from a remote one.
         records = {f"{key}_days": "log_days_offset", f"{key}_km": "km_offset"}
-        examples = _with_track_record(examples, measured, key, records)
-        inputs += records
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
-    outcomes = ["delivery_days", "log_days", "is_late_delivery"]
-    return materialize(assembled.select("order_id", "is_training", "promised_days", *outcomes, "features"))
+        examples = skew_join(examples, _track_records(measured, key, records), ["order_id", key], nulls_match=True)
+        per_parcel += records
+    inputs = {f"mean_{name}": F.avg(name) for name in per_parcel} | {
+        "slowest_seller": F.max("seller_id_days"),
+        "farthest_km": F.max("km_offset"),
+        "farthest_log_km": F.max("log_km_offset"),
+        "log_items": F.log1p(F.sum("n_items")),
+        "log_sellers": F.log(F.count("*")),
+    }
+    about = ["order_id", "is_training", "promised_days", *OUTCOMES]
+    orders = examples.groupBy(about).agg(*(value.alias(name) for name, value in inputs.items()))
+    assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(orders)
+    return materialize(assembled.select(*about, "features"))
 
 
-def _with_track_record(examples: DataFrame, measured: DataFrame, key: str, records: dict[str, str]) -> DataFrame:
-    """Add each ``name: column`` as that ``measured`` column's mean over the other training rows of the same ``key``.
+def _track_records(parcels: DataFrame, key: str, records: dict[str, str]) -> DataFrame:
+    """Per order and ``key``, each ``name: column`` as that column's mean over the key's other training orders.
 
-    Leaving a row out of its own mean keeps its outcome from leaking into its inputs.
+    Leaving an order out of its own mean keeps its outcome from leaking into its inputs.
     """
-    training = measured.where("is_training")
-    totals = training.groupBy(key).agg(
-        F.expr("count(*) AS _orders"), *(F.sum(column).alias(name) for name, column in records.items())
+    orders = parcels.groupBy("order_id", key, "is_training").agg(*(F.avg(own).alias(own) for own in records.values()))
+    totals = (
+        orders.where("is_training")
+        .groupBy(key)
+        .agg(F.expr("count(*) AS _orders"), *(F.sum(column).alias(name) for name, column in records.items()))
     )
     others = f"(_orders - INT(is_training) + {TRUSTED_ORDERS})"
-    means = {
-        name: F.expr(f"coalesce(({name} - IF(is_training, {column}, 0D)) / {others}, 0D)")
-        for name, column in records.items()
-    }
-    return salted_join(examples, totals, key, sample=measured).withColumns(means).drop("_orders")
+    means = (
+        f"coalesce(({name} - IF(is_training, {own}, 0D)) / {others}, 0D) AS {name}" for name, own in records.items()
+    )
+    return salted_join(orders, totals, key, sample=parcels).selectExpr("order_id", key, *means)
 
 
 @query
 def late_delivery_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """The probability that each order placed after the training period arrives late, next to whether it did."""
-    orders = delivered_orders(Warehouse.at(spark, data_dir)).where("promised_days IS NOT NULL")
-    scored = predict_probability(delivery_examples(orders, train_before), "is_late_delivery", "late_probability", RIDGE)
+    parcels = delivered_parcels(Warehouse.at(spark, data_dir)).where("promised_days IS NOT NULL")
+    examples = delivery_examples(parcels, train_before)
+    scored = predict_probability(examples, "is_late_delivery", "late_probability", RIDGE)
     return scored.select("order_id", "is_late_delivery", "late_probability")
 
 
@@ -118,9 +120,12 @@ def delivery_days_model(spark: SparkSession, data_dir: str, train_before: dateti
     """The days that each order placed after the training period should take, next to the days it took.
 
     Fitting the logarithm aims at the median of the skewed delivery times, which has the least absolute
-    error. Without training orders, the promise is the prediction.
+    error. Without training orders, the promise is the prediction. Beyond the longest delivery in training the
+    estimate grows along its tangent rather than exponentially, so odd inputs cannot make it overflow.
     """
-    orders = delivered_orders(Warehouse.at(spark, data_dir)).where("delivery_days >= 0")
-    scored = predict_value(delivery_examples(orders, train_before), "log_days", "log_estimate", RIDGE)
-    days = f"least(greatest(coalesce(expm1(log_estimate), promised_days), 0D), {LONGEST_DAYS})"
-    return scored.selectExpr("order_id", "delivery_days", f"{days} AS predicted_days")
+    parcels = delivered_parcels(Warehouse.at(spark, data_dir)).where("delivery_days >= 0")
+    examples = delivery_examples(parcels, train_before)
+    scored = predict_value(examples, "log_days", "log_estimate", RIDGE)
+    known = F.least("log_estimate", examples.where("is_training").select(F.max("log_days")).scalar())
+    days = F.coalesce(F.exp(known) * (1 + F.col("log_estimate") - known) - 1, F.col("promised_days"))
+    return scored.select("order_id", "delivery_days", F.greatest(days, F.lit(0.0)).alias("predicted_days"))

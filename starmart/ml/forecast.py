@@ -24,7 +24,9 @@ FORECAST_DAYS = 28
 # A day's weight halves over this many days. Shares move slowly and are noisy, so they look further back.
 TREND_HALF_LIFE = 60
 SHARE_HALF_LIFE = 365
-MIN_TREND_DAYS = 28
+
+# The ridge penalty on the slope, which halves with each day of history: a week shows no trend, and a month all of it.
+SLOPE_PENALTY = 2.0**21
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,11 @@ def fit_weekly_trend(counts: DataFrame, origin: date) -> WeeklyTrend:
     if not weekdays:
         return WeeklyTrend(origin, 0.0, 0.0, [1.0] * 7)
     w, wt, wtt, wy, wty, n_days = (sum(sums[name] for sums in weekdays) for name in terms)
-    if n_days < MIN_TREND_DAYS:
-        return WeeklyTrend(origin, wy / w, 0.0, [1.0] * 7)
-    slope = (w * wty - wt * wy) / (w * wtt - wt * wt)
+    slope = (wty - wt * wy / w) / (wtt - wt * wt / w + SLOPE_PENALTY * 0.5**n_days)
     level = (wy - slope * wt) / w
     # Adding one order on both sides keeps a weekday with hardly any data near the trend.
-    factors = [(sums.wy + 1) / (max(level * sums.w + slope * sums.wt, 0) + 1) for sums in sorted(weekdays)]
-    return WeeklyTrend(origin, level, slope, factors)
+    factors = {sums.weekday: (sums.wy + 1) / (max(level * sums.w + slope * sums.wt, 0) + 1) for sums in weekdays}
+    return WeeklyTrend(origin, level, slope, [factors.get(weekday, 1.0) for weekday in range(7)])
 
 
 @query

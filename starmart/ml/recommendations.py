@@ -18,43 +18,37 @@ from starmart.functions.dates import moment
 from starmart.models.warehouse import Warehouse
 from starmart.operators.joins import salted_join, skew_join
 from starmart.operators.ranking import running_totals, top_per_group
+from starmart.operators.skew import broadcast_if_small
 from starmart.session import shuffle_partitions
-from starmart.sources.journal import entries_frame
 from starmart.sources.scratch import materialize, materialize_measured
 
 TRAIN_BEFORE = datetime(2024, 9, 1)
-TASTE_GROUPS = 64
-SPREADING_STEPS = 2
+PROPAGATION_STEPS = 2
 
 # A buyer's own history counts as much as general popularity once it has this many products.
 TRUSTED_PURCHASES = 10
 
-# The number of the list that holds all products. Taste groups are numbered from 0.
+# The number of the list that holds all products. A taste group has the number of the product it started from.
 CATALOGUE = -1
 PLACES_PER_PAGE = 1000
 
 
-def taste_groups(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each ``product`` that shares buyers with a group, with that group's number as ``taste``.
+def taste_groups(purchases: DataFrame) -> DataFrame:
+    """Every ``product`` that shares a buyer with another, with the number of its group as ``taste``.
 
-    Groups start from the best sellers. In each step, buyers vote for the groups of their products and
-    each product joins the group that is most over-represented among its buyers.
+    This is label propagation. Each product starts as a group of its own, so a niche finds together however small
+    and remote it is. In each step a buyer takes the group that most of their products are in, and a product the
+    group that most of its buyers have taken, less the votes that a group of that size would get by chance. That
+    keeps the best sellers' group from swallowing all others. Ties go to the group of the more popular product.
     """
-    seeds = popularity.orderBy(F.desc("n_buyers"), "product").limit(TASTE_GROUPS).collect()
-    founders = [{"product": seed.product, "taste": taste} for taste, seed in enumerate(seeds)]
-    members = entries_frame(purchases.sparkSession, founders, "product bigint, taste int")
-    for _ in range(SPREADING_STEPS):
-        ballots = materialize(skew_join(purchases, members, "product", "inner").groupBy("buyer", "taste").count())
-        votes = (
-            salted_join(purchases, ballots, "buyer", "inner")
-            .groupBy("product", "taste")
-            .agg(F.expr("sum(count / n_bought) AS votes"))
-        )
-        # There is one row of voices per taste group.
-        voices = F.broadcast(ballots.groupBy("taste").agg(F.expr("sum(count) AS voices")))
-        # Rounding the lift keeps the order of a floating-point sum from deciding between equals.
-        best = F.max_by("taste", F.expr(f"floor(1e6D * ln(votes / voices)) * {TASTE_GROUPS} - taste"))
-        members = votes.join(voices, "taste").groupBy("product").agg(best.alias("taste"))
+    shared, found = materialize_measured(purchases.where("n_bought > 1").select("buyer", "product"), n=F.count("*"))
+    members = shared.selectExpr("product", "product AS taste").distinct()
+    for voter, chooser in [("product", "buyer"), ("buyer", "product")] * PROPAGATION_STEPS:
+        votes = materialize(salted_join(shared, members, voter).groupBy(chooser, "taste").count())
+        shares = votes.groupBy("taste").agg(F.expr(f"sum(count) / {found['n']} AS share"))
+        turnouts = votes.groupBy(chooser).agg(F.expr("sum(count) AS turnout"))
+        best = F.expr("min(struct(floor(share * turnout) - count, taste)).taste AS taste")
+        members = skew_join(skew_join(votes, shares, "taste"), turnouts, chooser).groupBy(chooser).agg(best)
     return members
 
 
@@ -81,13 +75,12 @@ def recommend(bought: DataFrame, k: int) -> DataFrame:
     sizes = pairs.groupBy("buyer").agg(F.expr("count(*) AS n_bought"))
     numbered = salted_join(pairs, names, "product_id").drop("product_id")
     purchases = materialize(salted_join(numbered, sizes, "buyer", sample=pairs))
-    products = materialize(popularity.join(taste_groups(purchases, popularity), "product", "left"))
+    products = materialize(popularity.join(taste_groups(purchases), "product", "left"))
 
     on_lists = f"explode(array_compact(array({CATALOGUE}, taste))) AS list"
     entries = products.selectExpr("product", "n_buyers", on_lists)
     ranked = materialize(running_totals(entries, ["product"], {"place": "1"}, within=["list"]))
-    # There is one row of sales per taste group, and one for the catalogue.
-    list_sales = F.broadcast(entries.groupBy("list").agg(F.expr("sum(n_buyers) AS list_sales")))
+    list_sales = entries.groupBy("list").agg(F.expr("sum(n_buyers) AS list_sales"))
 
     interests = (
         skew_join(purchases, products.select("product", "taste"), "product")
@@ -99,8 +92,9 @@ def recommend(bought: DataFrame, k: int) -> DataFrame:
     general_taste = f"{TRUSTED_PURCHASES / max(found['n'], 1)!r}D"
     pull = f"({own_taste} + {general_taste}) / (n_bought + {TRUSTED_PURCHASES})"
     # Going one place deeper for each product that the buyer has from a list is sure to reach k new ones.
-    wishes = interests.join(list_sales, "list").selectExpr("buyer", "list", f"{pull} AS pull", f"count + {k} AS depth")
-    offers = skew_join(_top_places(wishes), ranked, ["list", "place"], "inner")
+    wishes = skew_join(interests, broadcast_if_small(list_sales), "list")
+    wishes = _top_places(materialize(wishes.selectExpr("buyer", "list", f"{pull} AS pull", f"count + {k} AS depth")))
+    offers = salted_join(wishes, ranked, ["list", "place"], "inner")
     fresh = (
         offers.selectExpr("buyer", "product", "pull * n_buyers AS score", "false AS owned")
         .union(purchases.selectExpr("buyer", "product", "0D AS score", "true AS owned"))
@@ -108,8 +102,8 @@ def recommend(bought: DataFrame, k: int) -> DataFrame:
         .agg(F.expr("max(score) AS score"), F.expr("bool_or(owned) AS owned"))
         .where("NOT owned")
     )
-    best = top_per_group(fresh, ["buyer"], "score DESC, product", k, "position_no")
-    return skew_join(best, names, "product").select("buyer", "position_no", "product_id", "score")
+    best = materialize(top_per_group(fresh, ["buyer"], "score DESC, product", k, "position_no"))
+    return salted_join(best, names, "product").select("buyer", "position_no", "product_id", "score")
 
 
 @query

@@ -15,7 +15,7 @@ from starmart.functions.text import clauses, words
 from starmart.ml.linear import predict_probability
 from starmart.models.warehouse import Warehouse
 from starmart.operators.graph import connected_components
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import salted_join, skew_join
 from starmart.sources.scratch import materialize, materialize_measured
 
 TRAIN_BEFORE = datetime(2024, 9, 1)
@@ -23,9 +23,10 @@ HASHED_TERMS = 1 << 16
 RIDGE = 0.3
 
 # A pair of words marks a complaint if it recurs, and is this many times as common in negative reviews as in others.
+# The likelihood ratio statistic must also show that this is no chance, at one in a thousand.
 MIN_REVIEWS = 3
-MIN_REVIEW_SHARE = 0.005
 MIN_LIFT = 3
+MIN_STATISTIC = 10.83
 
 NO_TEXT, OTHER_COMPLAINT = "(no text)", "(other)"
 
@@ -80,7 +81,10 @@ def complaint_phrases(pairs: DataFrame, n_negative: int, n_other: int) -> DataFr
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("n_negative", "n_other", "uses")))
     )
     lift = f"(n_negative / {max(n_negative, 1)}) / ((n_other + 1) / {n_other + 1})"
-    is_complaint = f"n_negative >= {max(MIN_REVIEWS, MIN_REVIEW_SHARE * n_negative)} AND {lift} >= {MIN_LIFT}"
+    expected = f"(n_negative + n_other) / {max(n_negative + n_other, 1)}"
+    sides = (("n_negative", n_negative), ("n_other", n_other))
+    statistic = " + ".join(f"IF({n} = 0, 0, 2 * {n} * ln({n} / ({expected} * {total})))" for n, total in sides)
+    is_complaint = f"n_negative >= {MIN_REVIEWS} AND {lift} >= {MIN_LIFT} AND {statistic} >= {MIN_STATISTIC}"
     terms = materialize(counts.where(is_complaint).selectExpr("term", "uses", f"BIGINT(1000 * ln({lift})) AS evidence"))
 
     links = pairs.groupBy(F.expr("term AS a"), F.expr("next_term AS b")).agg(F.expr("sum(n_negative) AS together"))
@@ -151,7 +155,7 @@ def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_if(negative).alias("n_negative"), F.count_if(~negative).alias("n_other"))
     )
     assigned = materialize(
-        skew_join(reviews.where(negative), main_complaints(texts), "text_id").selectExpr(
+        salted_join(reviews.where(negative), main_complaints(texts), "text_id").selectExpr(
             "review_id",
             "order_id",
             "review_score",
@@ -159,4 +163,4 @@ def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sizes = assigned.groupBy("topic").agg(F.expr("count(*) AS topic_reviews"))
-    return skew_join(assigned, sizes, "topic")
+    return salted_join(assigned, sizes, "topic")

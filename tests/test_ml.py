@@ -9,7 +9,7 @@ import pytest
 
 from starmart.ml import categories, delivery, forecast, recommendations, reviews
 from tests.brute_force import area_under_roc
-from tests.helpers import assert_rows, at, select
+from tests.helpers import assert_rows, at, frame, select
 from tests.marketplace import read_exports, write_exports
 
 CUTOFF = at("2024-09-01")
@@ -30,7 +30,7 @@ SCORED_ROWS = {
     delivery.delivery_days_model: (
         """SELECT order_id, delivery_days FROM least_orders
             WHERE order_purchase_timestamp >= '2024-09-01' AND delivery_days >= 0""",
-        delivery.LONGEST_DAYS,
+        365,
     ),
     reviews.negative_review_model: (
         """SELECT review_id, order_id, review_score <= 2 FROM raw_order_reviews
@@ -105,6 +105,21 @@ def test_what_happens_after_a_purchase_does_not_affect_its_prediction(spark, sam
     assert_rows(*([(row[0], row[2]) for row in model(spark, data).collect()] for data in (delayed_dir, sample_dir)))
 
 
+def test_a_slow_second_seller_delays_the_prediction(spark, tmp_path):
+    def order(order_id, day, days):
+        return order_id, None, None, day, None, None, day + timedelta(days=days), day + timedelta(days=15)
+
+    sellers = {f"o{n}": [["fast"], ["slow"], ["fast", "slow"], ["fast", "brisk"]][n % 4] for n in range(200)}
+    orders = [order(order_id, at("2024-08-01"), 20 if "slow" in own else 3) for order_id, own in sellers.items()]
+    held_out = {"quick": ["fast", "brisk"], "held_up": ["fast", "slow"]}
+    tables = {
+        "raw_orders": orders + [order(order_id, CUTOFF, 5) for order_id in held_out],
+        "raw_order_items": [(key, 1, "p", seller) for key, own in (sellers | held_out).items() for seller in own],
+    }
+    predicted = delivery.delivery_days_model(spark, write_exports(tmp_path, tables)).drop("delivery_days").collect()
+    assert dict(predicted) == pytest.approx({"quick": 3, "held_up": 20}, rel=0.15)
+
+
 def test_negative_reviews_are_recognised_from_their_text_alone(spark, sample_dir, tmp_path):
     scored = reviews.negative_review_model(spark, sample_dir).collect()
     assert area_under_roc([row[2:] for row in scored]) >= 0.85
@@ -132,6 +147,16 @@ def test_planted_complaints_are_discovered_anywhere_in_a_text(spark, tmp_path):
     assert_rows(found.select("review_id", "topic", "topic_reviews"), expected)
 
 
+def test_a_complaint_is_still_found_among_a_hundred_times_as_many_unrelated_ones(spark, tmp_path):
+    # The reviews are made up for the test.
+    negative = [("torn", None, 1, None, "caixa rasgada")] * 20 + [("other", None, 1, None, "veio frio")] * 40
+    unrelated = [("other", None, 1, None, "demorou demais")] * (100 * len(negative))
+    positive = [("praise", None, 5, None, "tudo certo")] * 10_000
+    data_dir = write_exports(tmp_path, {"raw_order_reviews": negative + unrelated + positive})
+    found = reviews.review_complaint_topics(spark, data_dir).where("review_id = 'torn'")
+    assert_rows(found.select("topic", "topic_reviews").distinct(), [("caixa rasgada", 20)])
+
+
 def test_every_negative_review_gets_one_topic_however_odd(spark, odd_dir):
     rows = reviews.review_complaint_topics(spark, odd_dir).collect()
     negative = "SELECT review_id, order_id, review_score FROM raw_order_reviews WHERE review_score <= 2"
@@ -177,6 +202,22 @@ def test_the_forecast_continues_a_trend_and_does_not_look_ahead(spark, tmp_path)
     assert_rows(rows, [(None, date(2024, 10, 1), 500, 60.0), (None, date(2024, 10, 2), 0, 61.0)])
 
 
+def test_a_short_history_shows_more_of_its_trend_with_every_day(spark):
+    def slope(n_days):
+        counts = [(date(2024, 9, 30) - timedelta(days=ago), 100 - ago) for ago in range(n_days)]
+        return forecast.fit_weekly_trend(frame(spark, counts, "date_day date, n_orders int"), date(2024, 10, 1)).slope
+
+    assert -1e-9 < slope(1) < slope(5) < 0.01 < slope(14) < 0.99 < slope(27) < 1
+
+
+def test_a_niche_without_a_link_to_the_best_sellers_gets_its_own_products(spark):
+    mainstream = [(f"b{buyer}", f"hit{(buyer + n) % 100}") for buyer in range(300) for n in range(5)]
+    niche = [(f"fan{fan}", f"rare{n}") for fan in range(4) for n in range(4) if n != fan]
+    recommended = recommendations.recommend(frame(spark, mainstream + niche, "buyer string, product_id string"), 1)
+    found = recommended.where("buyer LIKE 'fan%'").select("buyer", "product_id")
+    assert_rows(found, [(f"fan{n}", f"rare{n}") for n in range(4)])
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_each_buyer_gets_ten_new_products_or_all_that_are_left(spark, request, odd_dir, monkeypatch, large):
     if large:
