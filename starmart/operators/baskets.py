@@ -5,6 +5,9 @@ A basket of n items has n²/2 pairs, so one bulk order can outweigh all others.
 in the smaller one, and whether they also share the one that was sat out is a single lookup. This is the
 prefix filter of set-similarity joins. The items that remain in a large basket are paired tile by tile,
 so that no join key has more than about ``TILE`` rows on either side.
+
+Two bulk orders of the same items would still be paired in full. Where the result has one row per item,
+:func:`twin_baskets` first merges the items that are in exactly the same baskets into one.
 """
 
 from __future__ import annotations
@@ -25,13 +28,15 @@ class Baskets:
 
     Attributes:
         count: The number of baskets.
-        members: ``basket`` (renumbered), its ``size`` and ``item``.
+        members: ``basket`` (renumbered), its ``size`` and ``load``, and an ``item`` with its ``twins``.
+
+    An item stands for as many ``twins`` as that SQL expression says, itself included. A load is their sum.
     """
 
-    def __init__(self, rows: DataFrame, basket: str, item: str):
-        listed = rows.selectExpr(f"{basket} AS name", f"{item} AS item").dropna()
+    def __init__(self, rows: DataFrame, basket: str, item: str, twins: str = "1L"):
+        listed = rows.selectExpr(f"{basket} AS name", f"{item} AS item", f"{twins} AS twins").dropna()
         members = listed.distinct()
-        sizes = members.groupBy("name").agg(F.expr("count(*) AS size"))
+        sizes = members.groupBy("name").agg(F.expr("count(*) AS size"), F.expr("sum(twins) AS load"))
         sizes, found = materialize_measured(
             sizes.selectExpr("*", "monotonically_increasing_id() AS basket"), count=F.count("*"), largest=F.max("size")
         )
@@ -59,22 +64,24 @@ class Baskets:
     def partner_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with the number of distinct others it does so with, ``n_partners``.
 
-        The basket that an item sits out adds its size; partners met elsewhere count unless they are in it.
+        Twins count one by one, also the item's own. The basket that an item sits out adds its load; partners met
+        elsewhere count unless they are in it.
         """
+        weights = self.members.selectExpr("item AS b", "twins").distinct()
         met = _meetings(self._seats.where("plays"), self._seats, "size", "a != b").distinct()
-        if not self._any_large:
-            return met.groupBy(F.expr("a AS item")).agg(F.expr("count(*) AS n_partners"))
-        met = skew_join(met, self._sat_out.selectExpr("item AS a", "basket"), "a")
-        elsewhere = skew_join(met, self._large.selectExpr("basket", "item AS b"), ["basket", "b"], "left_anti")
-        counts = elsewhere.selectExpr("a AS item", "1L AS n").union(self._sat_out.selectExpr("item", "size - 1 AS n"))
-        return counts.groupBy("item").agg(F.expr("sum(n) AS n_partners"))
+        met = skew_join(met, weights, "b").union(weights.selectExpr("b AS a", "b", "twins"))
+        if self._any_large:
+            met = skew_join(met, self._sat_out.selectExpr("item AS a", "basket"), "a")
+            met = skew_join(met, self._large.selectExpr("basket", "item AS b"), ["basket", "b"], "left_anti")
+            met = met.select("a", "twins").union(self._sat_out.select("item", "load"))
+        return met.groupBy(F.expr("a AS item")).agg(F.expr("sum(twins) - 1 AS n_partners")).where("n_partners > 0")
 
     @cached_property
     def _large(self) -> DataFrame:
         """The members of large baskets, with whether each ``plays`` and how many of its basket do."""
         large = self.members.where(f"size > {TILE}")
         largest = large.groupBy("item").agg(F.expr("max(struct(size, basket)).basket AS largest"))
-        seats = skew_join(large, largest, "item").selectExpr("basket", "size", "item", "basket != largest AS plays")
+        seats = skew_join(large, largest, "item").selectExpr("* EXCEPT (largest)", "basket != largest AS plays")
         playing = seats.groupBy("basket").agg(F.expr("count_if(plays) AS n_playing"))
         return materialize(skew_join(seats, playing, "basket"))
 
@@ -99,6 +106,21 @@ class Baskets:
         return hits.selectExpr("a", "b", "shared + coalesce(hit, 0) AS shared")
 
 
+def twin_baskets(rows: DataFrame, basket: str, item: str, min_baskets: int = 1) -> tuple[DataFrame, Baskets]:
+    """Each ``item`` with its ``leader`` and ``n_baskets``, and the baskets of the leaders in ``min_baskets`` or more.
+
+    A leader is the smallest of the items that are in the very same baskets, as told by a 128-bit digest of those.
+    """
+    members = materialize(rows.selectExpr(f"{basket} AS name", f"{item} AS item").dropna().distinct())
+    digests = (F.sum(F.xxhash64(F.lit(seed), "name").cast("decimal(20)")) for seed in (1, 2))
+    signature = F.count("*").alias("n_baskets"), F.concat_ws(" ", *digests).alias("own")
+    items = materialize(members.groupBy("item").agg(*signature))
+    kinds = items.groupBy("own").agg(F.min("item").alias("leader"), F.count("*").alias("twins"))
+    items = materialize(skew_join(items, kinds, "own").drop("own"))
+    leaders = items.where(f"item = leader AND n_baskets >= {min_baskets}").select("item", "twins")
+    return items, Baskets(materialize(salted_join(members, leaders, "item", "inner")), "name", "item", "twins")
+
+
 def _meetings(left: DataFrame, right: DataFrame, right_rows: str, where: str) -> DataFrame:
     """Each playing ``left`` member ``a`` with each ``right`` member ``b`` of the same basket, tile by tile."""
 

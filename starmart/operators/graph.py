@@ -49,15 +49,17 @@ def basket_page_rank(baskets: Baskets, iterations: int, damping: float) -> DataF
     The links are never listed. Score flows from items into baskets and back to all their members, which
     is linear in the memberships whatever the basket sizes. That also returns each item its own offer once
     per basket, so every item has a private basket, numbered below zero, that takes this much away again.
+    Twins have the same score, so one of them makes the offers of all.
     """
-    members = baskets.members.where("size > 1")
-    items = members.groupBy("item").agg(F.expr("count(*) AS n_baskets"), F.expr("sum(size - 1) AS weight"))
-    items, found = materialize_measured(items.selectExpr("*", "monotonically_increasing_id() AS node"), n=F.count("*"))
-    shared = salted_join(members, items, "item").selectExpr("node", "basket", "1 / weight AS offer", "1D AS intake")
+    members = baskets.members.where("load > 1")
+    items = members.groupBy("item", "twins").agg(F.expr("count(*) AS n_baskets"), F.expr("sum(load - 1) AS weight"))
+    items, found = materialize_measured(items.withColumn("node", F.monotonically_increasing_id()), n=F.sum("twins"))
+    shared = salted_join(members, items.drop("twins"), "item")
+    shared = shared.selectExpr("node", "basket", "twins / weight AS offer", "1D AS intake")
     private = items.selectExpr("node", "-1 - node AS basket", "1 / weight AS offer", "DOUBLE(-n_baskets) AS intake")
     flows = materialize(shared.unionByName(private))
 
-    start = 1 / max(found["n"], 1)
+    start = 1 / (found["n"] or 1)
     scores = items.select("node", F.lit(start).alias("score"))
     new_score = ((1 - damping) * start + damping * F.expr("sum(intake * pool)")).alias("score")
     for iteration in range(1, iterations + 1):

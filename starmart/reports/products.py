@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
-from starmart.operators.baskets import Baskets
+from starmart.operators.baskets import Baskets, twin_baskets
 from starmart.operators.graph import basket_page_rank, connected_components
 from starmart.operators.joins import skew_join
 from starmart.sources.feeds import read_raw
@@ -17,10 +17,6 @@ PAGE_RANK_ITERATIONS = 15
 DAMPING = 0.85
 
 
-def _order_baskets(spark: SparkSession, data_dir: str) -> Baskets:
-    return Baskets(read_raw(spark, data_dir, "order_items"), "order_id", "product_id")
-
-
 @query
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least two orders, with confidence in both directions and lift.
@@ -28,7 +24,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     ``confidence_a`` is the share of the orders with ``product_a`` that also have ``product_b``. Lift compares
     the pair's orders with what chance would give.
     """
-    baskets = _order_baskets(spark, data_dir)
+    baskets = Baskets(read_raw(spark, data_dir, "order_items"), "order_id", "product_id")
     return baskets.pairs(MIN_SHARED_ORDERS).selectExpr(
         "a AS product_a",
         "b AS product_b",
@@ -45,13 +41,13 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A family is named after its smallest product id. A product without such a pair is a family of one.
     """
-    baskets = _order_baskets(spark, data_dir)
+    items, baskets = twin_baskets(read_raw(spark, data_dir, "order_items"), "order_id", "product_id", MIN_SHARED_ORDERS)
     is_link = f"100 * shared >= {MIN_LINK_PERCENT} * greatest(baskets_a, baskets_b)"
-    relatives = connected_components(baskets.pairs(MIN_SHARED_ORDERS).where(is_link)).toDF("product_id", "family_id")
-    sizes = relatives.groupBy("family_id").agg(F.expr("count(*) + 1 AS family_size"))
-    products = baskets.items().selectExpr("item AS product_id").join(relatives, "product_id", "left")
-    families = products.selectExpr("product_id", "coalesce(family_id, product_id) AS family_id")
-    return skew_join(families, sizes, "family_id").fillna(1, "family_size")
+    relatives = connected_components(baskets.pairs(MIN_SHARED_ORDERS).where(is_link)).toDF("leader", "root")
+    # Products that are in the very same orders are linked, if those are enough.
+    family_id = f"IF(n_baskets >= {MIN_SHARED_ORDERS}, coalesce(root, leader), item) AS family_id"
+    families = skew_join(items, relatives, "leader").selectExpr("item AS product_id", family_id)
+    return skew_join(families, families.groupBy("family_id").agg(F.expr("count(*) AS family_size")), "family_id")
 
 
 @query
@@ -60,6 +56,7 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Scores add up to 1. Products that are only ever bought alone have no row.
     """
-    baskets = _order_baskets(spark, data_dir)
+    items, baskets = twin_baskets(read_raw(spark, data_dir, "order_items"), "order_id", "product_id")
     ranked = basket_page_rank(baskets, PAGE_RANK_ITERATIONS, DAMPING).join(baskets.partner_counts(), "item")
-    return ranked.selectExpr("item AS product_id", "n_partners AS n_neighbours", "score")
+    products = skew_join(items, ranked.withColumnRenamed("item", "leader"), "leader", "inner")
+    return products.selectExpr("item AS product_id", "n_partners AS n_neighbours", "score")
