@@ -14,8 +14,11 @@ def is_finite(number: Column | str) -> Column:
 
 
 def cents(amount: str) -> Column:
-    """Whole cents, with halves going away from zero. Null, NaN and infinity count as 0."""
-    return F.when(is_finite(amount), F.round(F.col(amount) * 100).cast("long")).otherwise(0)
+    """Whole cents of the amount as it is written, with halves going away from zero. Null, NaN and infinity count as 0.
+
+    The cast to a decimal does the rounding, because in binary 1.005 times 100 falls just short of the half.
+    """
+    return F.when(is_finite(amount), (F.col(amount).cast("decimal(19, 2)") * 100).cast("long")).otherwise(0)
 
 
 def sum_or_zero(expression: str) -> Column:

@@ -24,12 +24,15 @@ def order_copies(orders: DataFrame, **attributes: Column) -> DataFrame:
     )
 
 
-def fact_totals(lines: DataFrame, copies: DataFrame, by: Sequence[str] = (), **sums: str) -> DataFrame:
+def fact_totals(
+    lines: DataFrame, copies: DataFrame, by: Sequence[str] = (), by_code: Sequence[str] = (), **sums: str
+) -> DataFrame:
     """``n_rows``, ``late_rows`` and the given SQL ``sums`` of the fact over staged items or payments.
 
-    There is one row per ``order_id``, ``by`` columns of the lines and attributes of :func:`order_copies`.
+    There is one row per ``order_id``, ``by`` columns of the lines and attributes of :func:`order_copies`. Columns
+    that have only a few values belong in ``by_code``: they leave no order hot, so a plain join does.
     """
-    totals = lines.groupBy("order_id", *by).agg(
+    totals = lines.groupBy("order_id", *by, *by_code).agg(
         F.expr("count(*) AS n_rows"), *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items())
     )
     joined = skew_join(totals, copies, "order_id") if by else totals.join(copies, "order_id", "left")

@@ -1,5 +1,5 @@
 SELECT
     *,
-    CASE WHEN isfinite(price) THEN round(price * 100)::BIGINT ELSE 0 END AS price_cents,
-    CASE WHEN isfinite(freight_value) THEN round(freight_value * 100)::BIGINT ELSE 0 END AS freight_cents
+    if(isfinite(price), (price::VARCHAR::DECIMAL(30, 2) * 100)::BIGINT, 0) AS price_cents,
+    if(isfinite(freight_value), (freight_value::VARCHAR::DECIMAL(30, 2) * 100)::BIGINT, 0) AS freight_cents
 FROM raw_order_items

@@ -1,6 +1,6 @@
 SELECT
     order_id,
-    sum(CASE WHEN isfinite(payment_value) THEN round(payment_value * 100)::BIGINT ELSE 0 END)::BIGINT AS paid
+    sum(if(isfinite(payment_value), (payment_value::VARCHAR::DECIMAL(30, 2) * 100)::BIGINT, 0))::BIGINT AS paid
 FROM raw_order_payments
 WHERE order_id IS NOT NULL
 GROUP BY 1

@@ -84,13 +84,13 @@ class Warehouse(Mapping[str, DataFrame]):
         centres = group_mean(points.where("zip_code_prefix IS NOT NULL"), ["zip_code_prefix"], POSTAL_MEANS)
         return centres.where(is_finite("latitude") & is_finite("longitude"))
 
-    def fact_rows(self, fact: str, condition: str) -> DataFrame:
-        """The rows of a fact whose own item or payment meets a SQL condition that few do.
+    def fact_rows(self, fact: str, lines: DataFrame | str) -> DataFrame:
+        """The rows of a fact for a few staged items or payments, given as such or by a SQL condition that they meet.
 
         Only their orders are joined, where a filter on the whole fact would still shuffle all orders.
         """
         build, views = MARTS[fact]
-        lines, orders = self[views[0]].where(condition), self[views[1]]
+        lines, orders = self[views[0]].where(lines) if isinstance(lines, str) else lines, self[views[1]]
         if not is_small_input(orders):
             lines = materialize(lines)
             wanted = broadcast_if_small(lines.select("order_id").distinct())

@@ -8,10 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import skew_join
-from starmart.operators.ranking import top_per_group
-from starmart.sources.scratch import materialize_measured
-
 # A frequent-items sketch that tracks m values is off by less than 3.5 / m of the rows.
 TRACKED_VALUES_PER_ERROR = 4
 
@@ -46,28 +42,14 @@ def most_frequent(
     return tallies.groupBy(*keys).agg(*map(F.expr, averages + winners))
 
 
-def approx_top_values(rows: DataFrame, keys: Sequence[str], column: str, k: int, error: float) -> DataFrame:
-    """Each group's ``k`` most frequent values, as ``group_rows``, ``rank``, ``value`` and ``value_rows``.
+def approx_top_value(rows: DataFrame, keys: Sequence[str], column: str, error: float) -> DataFrame:
+    """Each group's ``group_rows``, its most frequent ``value`` and about how many ``value_rows`` that has.
 
-    Counts are off by at most ``error`` times the group's rows, and only sketches of fixed size are
-    shuffled. A sketch names only values that stand out, so it can come up short for a large, even
-    group; such groups are counted exactly.
+    Counts are off by at most ``error`` times the group's rows, and only sketches of fixed size are shuffled. A
+    sketch is left empty only if no value has that many rows, and then any value is as good as the top one.
     """
-    tracked = max(k, math.ceil(TRACKED_VALUES_PER_ERROR / error))
-    is_short = f"size(top) < {k} AND group_rows > {tracked}"
-    sketched, found = materialize_measured(
-        rows.groupBy(*keys).agg(
-            F.expr("count(*) AS group_rows"), F.expr(f"approx_top_k({column}, {k}, {tracked}) AS top")
-        ),
-        short_groups=F.expr(f"count_if({is_short})"),
-    )
-    estimated = (
-        sketched.where(f"NOT ({is_short})")
-        .selectExpr(*keys, "group_rows", "posexplode(top) AS (place, entry)")
-        .selectExpr(*keys, "group_rows", "place + 1L AS rank", "entry.item AS value", "entry.count AS value_rows")
+    sketch = F.expr(f"get(approx_top_k({column}, 1, {math.ceil(TRACKED_VALUES_PER_ERROR / error)}), 0) AS top")
+    sketched = rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"), sketch, F.expr(f"min({column}) AS least"))
+    return sketched.selectExpr(
+        *keys, "group_rows", "IF(top IS NULL, least, top.item) AS value", "coalesce(top.count, 1) AS value_rows"
     )
-    if not found["short_groups"]:
-        return estimated
-    counts = rows.groupBy(*keys, F.expr(f"{column} AS value")).agg(F.expr("count(*) AS value_rows"))
-    counts = skew_join(counts, sketched.where(is_short).drop("top"), keys, "inner", nulls_match=True)
-    return estimated.unionByName(top_per_group(counts, keys, "value_rows DESC, value NULLS LAST", k, "rank"))

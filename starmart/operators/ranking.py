@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.sql import identifiers
 from starmart.operators.joins import skew_join
+from starmart.operators.skew import broadcast_if_small
 from starmart.sources.scratch import materialize
 
 
@@ -53,6 +54,20 @@ def running_totals(
     )
 
 
+def exact_medians(rows: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
+    """Per non-null ``key``, the median of each ``name: column`` without nulls; the mean of the middle two if even.
+
+    Values are ranked in range slices, so a key may have more of them than a task can hold.
+    """
+    stacked = ", ".join(f"'{name}', DOUBLE({column})" for name, column in columns.items())
+    group = [key, "measure"]
+    values = rows.selectExpr(key, f"stack({len(columns)}, {stacked}) AS (measure, value)").dropna()
+    ranked = running_totals(values.groupBy(*group, "value").count(), ["value"], {"through": "count"}, within=group)
+    sized = skew_join(ranked, broadcast_if_small(values.groupBy(group).agg(F.expr("count(*) AS n"))), group)
+    middle = sized.where("2 * through >= n AND 2 * (through - count) <= n")
+    return middle.groupBy(key).agg(*(F.expr(f"avg(IF(measure = '{name}', value, NULL)) AS {name}") for name in columns))
+
+
 def quantile_scores(rows: DataFrame, measures: Mapping[str, str], levels: int) -> DataFrame:
     """Add, for each ``name: SQL expression`` of whole numbers, a score from 1 to ``levels``.
 

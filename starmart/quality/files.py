@@ -20,7 +20,10 @@ from starmart.sources.scratch import materialize, new_scratch
 from starmart.sources.tables import Table
 
 FORMAT_OF_FILES = formats_of_archive()
+
+# A column has drifted if its filled share moves by this part of the larger share, and by so many standard errors.
 MIN_NULL_SHIFT = 0.1
+MIN_STANDARD_ERRORS = 3
 
 _EXPECTED_COLUMNS = (
     "CASE " + " ".join(f"WHEN {files} THEN {text_array(own.names)}" for files, own in FORMAT_OF_FILES.items()) + " END"
@@ -102,17 +105,25 @@ def csv_null_drift(spark: SparkSession, data_dir: str, min_shift: float = MIN_NU
     """Each column's share of nulls in each delivery, and whether it has jumped since the feed's delivery before.
 
     An export that stops filling a column is well-formed, so neither the budget nor the header would show it.
+    The shift is measured on the filled share, so that it shows in a column that is mostly null anyway, and must be
+    more than chance among so many records. A fall to no values at all always counts.
     """
     records = judge_records(archived_files(spark, data_dir), FORMAT_OF_FILES).where("reason IS NULL")
     places = range(max(len(csv_format.columns) for csv_format in FEEDS.values()))
     nulls = F.array(*(F.count_if(F.expr(f"coalesce(get(texts, {place}), '') = ''")) for place in places))
     loads = records.groupBy("feed", "arrived_at").agg(F.count("*").alias("n_records"), nulls.alias("nulls"))
-    before = "lag(null_share) OVER (PARTITION BY feed, column_name ORDER BY arrived_at)"
+    in_time = "OVER (PARTITION BY feed, column_name ORDER BY arrived_at)"
+    shift = "abs(null_share - previous_null_share)"
+    pooled = "(null_share * n_records + previous_null_share * n_before) / (n_records + n_before)"
+    is_large = f"{shift} >= {min_shift!r}D * (1 - least(null_share, previous_null_share))"
+    is_clear = f"{shift} > {MIN_STANDARD_ERRORS} * sqrt({pooled} * (1 - {pooled}) * (1 / n_records + 1 / n_before))"
+    has_dried_up = "null_share = 1 AND previous_null_share < 1"
     return (
         loads.selectExpr("*", f"posexplode({_EXPECTED_COLUMNS}) AS (place, column_name)")
         .selectExpr("feed", "column_name", "arrived_at", "n_records", "nulls[place] / n_records AS null_share")
-        .selectExpr("*", f"{before} AS previous_null_share")
-        .selectExpr("*", f"coalesce(abs(null_share - previous_null_share) >= {min_shift!r}D, false) AS drifted")
+        .selectExpr("*", f"lag(null_share) {in_time} AS previous_null_share", f"lag(n_records) {in_time} AS n_before")
+        .selectExpr("*", f"coalesce({has_dried_up} OR {is_large} AND {is_clear}, false) AS drifted")
+        .drop("n_before")
     )
 
 

@@ -1,8 +1,6 @@
 SELECT 'stg_orders' AS table_name, 'order_status' AS column_name, order_status AS bad_value, count(*) AS n_rows
 FROM raw_orders
-WHERE order_status NOT IN (
-    'created', 'approved', 'invoiced', 'processing', 'shipped', 'delivered', 'canceled', 'unavailable'
-)
+WHERE order_status NOT IN ('created', 'approved', 'processing', 'shipped', 'delivered', 'canceled', 'unavailable')
 GROUP BY order_status
 UNION ALL
 SELECT 'stg_order_payments', 'payment_type', payment_type, count(*)

@@ -1,7 +1,19 @@
 -- uses: delivered_records
-SELECT *, coalesce(abs(null_share - previous_null_share) >= 0.1, false) AS drifted
+SELECT
+    * EXCLUDE (p, q, m),
+    coalesce(
+        (p = 0 AND q > 0)
+        OR (
+            abs(p - q) >= 0.1 * greatest(p, q)
+            AND (p - q) ^ 2 * n_records * m * (n_records + m)
+                > 9 * (p * n_records + q * m) * ((1 - p) * n_records + (1 - q) * m)
+        ),
+        false
+    ) AS drifted
 FROM (
-    SELECT *, lag(null_share) OVER (PARTITION BY feed, column_name ORDER BY arrived_at) AS previous_null_share
+    SELECT
+        *, lag(null_share) OVER w AS previous_null_share, lag(n_records) OVER w AS m,
+        1 - null_share AS p, 1 - previous_null_share AS q
     FROM (
         SELECT feed, column_name, arrived_at, count(*) AS n_records, (count(*) - count(text)) / count(*) AS null_share
         FROM (
@@ -11,4 +23,5 @@ FROM (
         )
         GROUP BY ALL
     )
+    WINDOW w AS (PARTITION BY feed, column_name ORDER BY arrived_at)
 )

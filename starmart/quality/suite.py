@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,14 @@ from starmart.models.marts import MARTS
 from starmart.models.order_totals import fact_totals, order_copies
 from starmart.models.warehouse import Warehouse
 from starmart.operators import checks
-from starmart.operators.joins import union_all
+from starmart.operators.checks import WEIGHT
+from starmart.operators.joins import salted_join, skew_join, union_all
 from starmart.operators.skew import broadcast_if_small
+from starmart.session import concurrently
+from starmart.sources.scratch import materialize
 
 NO_NEGATIVE_DELIVERY_DAYS = checks.accepted_range("stg_orders", "delivery_days", min_value=0, name="non_negative")
+KNOWN_CUSTOMERS = checks.relationships("fct_pedidos", "customer_id", "dim_clientes")
 
 WAREHOUSE_CHECKS = [
     checks.unique("stg_orders", "order_id"),
@@ -25,7 +29,7 @@ WAREHOUSE_CHECKS = [
     checks.not_null("fct_pedidos", "order_item_id"),
     checks.relationships("fct_pedidos", "product_id", "dim_produtos"),
     checks.relationships("fct_pedidos", "seller_id", "dim_vendedores"),
-    checks.relationships("fct_pedidos", "customer_id", "dim_clientes"),
+    KNOWN_CUSTOMERS,
     checks.accepted_range("fct_pedidos", "price", min_value=0),
     checks.unique("dim_clientes", "customer_id"),
     checks.not_null("dim_clientes", "customer_id"),
@@ -40,7 +44,7 @@ WAREHOUSE_CHECKS = [
 ]
 
 # The codes that the source system is meant to use. Reports compare them exactly, so any other spelling goes astray.
-ORDER_STATUSES = ("created", "approved", "invoiced", "processing", "shipped", "delivered", "canceled", "unavailable")
+ORDER_STATUSES = ("created", "approved", "processing", "shipped", "delivered", "canceled", "unavailable")
 PAYMENT_TYPES = ("credit_card", "debit_card", "bank_slip", "transfer", "voucher")
 REVIEW_SCORES = (1, 2, 3, 4, 5)
 
@@ -58,27 +62,34 @@ def _checks_named(name: str) -> list[checks.Check]:
     return [check for check in WAREHOUSE_CHECKS if check.name == name]
 
 
+def _repeated_orders(warehouse: Warehouse) -> DataFrame:
+    return broadcast_if_small(order_copies(warehouse["stg_orders"]).where("copies > 1"))
+
+
 def _labelled(check: checks.Check, tables: checks.Tables, *columns: str) -> DataFrame:
     """The given columns of a check's violations, after the names of its table and column."""
     labels = [f"'{check.table}' AS table_name", f"'{check.columns[0]}' AS column_name"]
     return check.violations(tables).selectExpr(*labels, *columns)
 
 
-def _failing_fact_rows(tables: checks.Tables, fact_checks: Iterable[checks.Check], value_name: str) -> DataFrame:
-    def listing(check: checks.Check) -> DataFrame:
-        sequence_no = f"{SEQUENCE_COLUMNS[check.table]} AS sequence_no"
-        return _labelled(check, tables, "order_id", sequence_no, f"{check.columns[0]} AS {value_name}")
-
-    return union_all(map(listing, fact_checks))
-
-
 @query
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all the warehouse's data tests and report the number of failures of each.
 
-    A uniqueness test fails once per repeated value, and every other test once per row.
+    A uniqueness test fails once per repeated value, and every other test once per row. The facts are never built,
+    since a repeated order id, the very fault to be reported, would make them quadratically large. Instead a line
+    counts once for each row of its order, and an order row once for each of its items.
     """
-    return checks.run_checks(Warehouse.at(spark, data_dir), WAREHOUSE_CHECKS)
+    warehouse = Warehouse.at(spark, data_dir)
+    orders, repeated = warehouse["stg_orders"], _repeated_orders(warehouse).withColumnRenamed("copies", WEIGHT)
+    lines = {
+        fact: skew_join(warehouse[MARTS[fact].inputs[0]], repeated, "order_id").fillna(1, WEIGHT)
+        for fact in SEQUENCE_COLUMNS
+    }
+    stand_ins = {check: lines[check.table] for check in WAREHOUSE_CHECKS if check.table in lines}
+    n_items = warehouse["stg_order_items"].groupBy("order_id").agg(F.count("*").alias(WEIGHT))
+    stand_ins[KNOWN_CUSTOMERS] = salted_join(orders.select("order_id", "customer_id"), n_items, "order_id", "inner")
+    return checks.run_checks(warehouse, WAREHOUSE_CHECKS, stand_ins)
 
 
 @query
@@ -106,7 +117,7 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     A pair's rows are counted and then multiplied by the rows of its order, so the facts need not be built.
     """
     warehouse = Warehouse.at(spark, data_dir)
-    repeated_orders = broadcast_if_small(order_copies(warehouse["stg_orders"]).where("copies > 1"))
+    repeated_orders = _repeated_orders(warehouse)
 
     def repeated_pairs(fact: str, sequence: str) -> DataFrame:
         lines = warehouse[MARTS[fact].inputs[0]]
@@ -122,9 +133,24 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that point to a product, seller, customer or order that does not exist.
 
-    Null values pass, and a row is listed once for each reference that leads nowhere.
+    Null values pass, and a row is listed once for each reference that leads nowhere. The orphans are found in
+    the staging views first, and only they are joined, so no fact row is built that is not listed.
     """
-    return _failing_fact_rows(Warehouse.at(spark, data_dir), _checks_named("relationships"), "missing_value")
+    warehouse = Warehouse.at(spark, data_dir)
+    items, orders = warehouse["stg_order_items"], warehouse["stg_orders"]
+
+    def listing(check: checks.RelationshipCheck) -> DataFrame:
+        (column,), sequence = check.columns, SEQUENCE_COLUMNS[check.table]
+        holder = orders if check is KNOWN_CUSTOMERS else warehouse[MARTS[check.table].inputs[0]]
+        orphans = checks.flag_orphans(holder, {column: warehouse[check.parent]}).where(f"_lacks_{column}")
+        if check is KNOWN_CUSTOMERS:
+            orphans = skew_join(items, broadcast_if_small(orphans.select("order_id", column)), "order_id", "inner")
+        elif column != "order_id":
+            orphans = warehouse.fact_rows(check.table, materialize(orphans))
+        labels = f"'{check.table}' AS table_name", f"'{column}' AS column_name"
+        return orphans.selectExpr(*labels, "order_id", f"{sequence} AS sequence_no", f"{column} AS missing_value")
+
+    return union_all(concurrently(spark, (partial(listing, check) for check in _checks_named("relationships"))))
 
 
 @query
@@ -132,7 +158,12 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose price or payment is negative or not a number."""
     warehouse, ranges = Warehouse.at(spark, data_dir), _checks_named("accepted_range")
     faulty = {check.table: warehouse.fact_rows(check.table, check.fails_if) for check in ranges}
-    return _failing_fact_rows(faulty, ranges, "bad_value")
+
+    def listing(check: checks.Check) -> DataFrame:
+        sequence_no = f"{SEQUENCE_COLUMNS[check.table]} AS sequence_no"
+        return _labelled(check, faulty, "order_id", sequence_no, f"{check.columns[0]} AS bad_value")
+
+    return union_all(map(listing, ranges))
 
 
 @query

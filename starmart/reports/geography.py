@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import query
+from starmart.functions.geo import great_circle_km
 from starmart.models.shipping import Shipping, shipping_km
 from starmart.models.warehouse import Warehouse
-from starmart.operators.frequent import approx_top_values
-from starmart.operators.joins import salted_join, union_all
+from starmart.operators.frequent import approx_top_value
+from starmart.operators.joins import salted_join, skew_join, union_all
 from starmart.operators.kmeans import Centre, weighted_kmeans
 from starmart.operators.nearest import nearest_sites
+from starmart.operators.ranking import exact_medians
+from starmart.operators.skew import broadcast_if_small
 from starmart.sources.journal import entries_frame
 from starmart.sources.scratch import materialize
 
 PREFIX = "zip_code_prefix"
 BAND_KM = 250
 NEARBY_KM = 100
+OUTLIER_KM = 50
 
 
 def _populated_areas(warehouse: Warehouse, **parties: DataFrame) -> DataFrame:
@@ -83,5 +87,30 @@ def delivery_hub_locations(spark: SparkSession, data_dir: str, hubs: int = 8, it
 def approx_postal_top_city(spark: SparkSession, data_dir: str, error: float = 0.01) -> DataFrame:
     """The most frequent city of each postal prefix, give or take ``error`` times its distinct points."""
     points = Warehouse.at(spark, data_dir)["stg_geolocation"].withColumnRenamed(f"geolocation_{PREFIX}", PREFIX)
-    top = approx_top_values(points, [PREFIX], "geolocation_city", 1, error)
+    top = approx_top_value(points, [PREFIX], "geolocation_city", error)
     return top.selectExpr(PREFIX, "group_rows AS n_points", "value AS city", "value_rows AS city_count")
+
+
+@query
+def geolocation_outliers(spark: SparkSession, data_dir: str, limit_km: float = OUTLIER_KM) -> DataFrame:
+    """The misplaced points that pull a postal area's mean position away, with their distance from its centre.
+
+    The centre is the median latitude and longitude of the area's valid points, which outliers cannot move. The
+    ``issue`` is ``invalid`` for a point that is not on the globe, ``swapped`` for one that would be within
+    ``limit_km`` with its coordinates exchanged, and else ``far``. Points without a prefix or a coordinate are left out.
+    """
+    area, lat, lng = f"geolocation_{PREFIX}", "geolocation_lat", "geolocation_lng"
+    staged = Warehouse.at(spark, data_dir)["stg_geolocation"]
+    points = materialize(staged.where(f"{area} IS NOT NULL AND {lat} IS NOT NULL AND {lng} IS NOT NULL"))
+
+    def is_valid(north: str, east: str) -> Column:
+        return (F.abs(north) <= 90) & (F.abs(east) <= 180)
+
+    def from_centre(north: str, east: str) -> Column:
+        return F.when(is_valid(north, east), great_circle_km(north, east, "centre_lat", "centre_lng"))
+
+    centres = exact_medians(points.where(is_valid(lat, lng)), area, {"centre_lat": lat, "centre_lng": lng})
+    issue = F.when(~is_valid(lat, lng), "invalid").when(from_centre(lng, lat) <= limit_km, "swapped").otherwise("far")
+    measured = skew_join(points, broadcast_if_small(centres), area).withColumn("distance_km", from_centre(lat, lng))
+    outliers = measured.where(F.isnull("distance_km") | (F.col("distance_km") > limit_km))
+    return outliers.select(*points.columns, "distance_km", issue.alias("issue"))

@@ -11,11 +11,14 @@ from starmart.functions.numbers import cents, sum_or_zero
 from starmart.models.order_totals import fact_totals, order_copies
 from starmart.models.warehouse import Warehouse
 from starmart.operators.allocation import allocate
-from starmart.operators.joins import union_all
+from starmart.operators.joins import salted_join, union_all
 from starmart.operators.skew import hot_keys
 
 TOLERANCE_CENTS = 1
 
+# Months are numbered from January of the year 0. This is the first that no date can name.
+END_OF_CALENDAR = 10_000 * 12
+
 
 def _item_cents() -> Column:
     return cents("price") + cents("freight_value")
@@ -92,7 +95,7 @@ def payment_allocation_to_sellers(spark: SparkSession, data_dir: str) -> DataFra
     parts = items.groupBy("order_id", "seller_id").agg(F.sum(_item_cents()).alias("item_cents"))
     paid = warehouse["stg_order_payments"].groupBy("order_id").agg(F.sum(cents("payment_value")).alias("amount"))
     weighted = parts.selectExpr("*", "greatest(item_cents, 0) AS weight")
-    shares = allocate(weighted, paid, "order_id", "seller_id", large_groups=hot_keys(items, "order_id"))
+    shares = allocate(weighted, paid, "order_id", "seller_id", large_groups=hot_keys(items, ["order_id"]))
     return shares.selectExpr("order_id", "seller_id", "item_cents", "share AS allocated_cents")
 
 
@@ -103,7 +106,7 @@ def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = fact_totals(
         warehouse["stg_order_payments"],
         order_copies(warehouse["stg_orders"], order_month=month_of("order_purchase_timestamp")),
-        by=["payment_type"],
+        by_code=["payment_type"],
         paid="payment_value",
         installments="DOUBLE(payment_installments)",
         with_installments="IF(payment_installments IS NULL, 0, 1)",
@@ -115,3 +118,49 @@ def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("try_divide(sum(installments), sum(with_installments)) AS avg_installments"),
     )
     return mix.selectExpr("*", "try_divide(paid_value, sum(paid_value) OVER (PARTITION BY order_month)) AS value_share")
+
+
+@query
+def installment_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What falls due in each month by payment type, and what is still outstanding of the payments made by then.
+
+    A payment is split into equal monthly installments of whole cents from its purchase month on, and the first
+    takes the remainder. Installments are never listed, as a faulty count could be in the billions. Each payment
+    only raises the monthly amount where it begins and lowers it where it ends; running sums give the rest.
+    """
+    warehouse = Warehouse.at(spark, data_dir)
+    month_no = F.expr("year(order_purchase_timestamp) * 12L + month(order_purchase_timestamp) - 1")
+    orders = order_copies(warehouse["stg_orders"], first_month=month_no).where("first_month IS NOT NULL")
+    terms = cents("payment_value").alias("total"), F.expr("greatest(payment_installments, 1) AS n")
+    payments = warehouse["stg_order_payments"].select("order_id", "payment_type", *terms)
+    changes = salted_join(payments, orders, "order_id", "inner").selectExpr(
+        "payment_type",
+        f"""stack(
+            2,
+            first_month, copies, copies * (total DIV n), copies * (total % n), copies * total,
+            first_month + least(n, {END_OF_CALENDAR} - first_month), -copies, -copies * (total DIV n), 0L, 0L
+        ) AS (month, running, monthly, remainders, sold)""",
+    )
+    # A type has at most one row per month of the calendar, which bounds the windows.
+    so_far = "OVER (PARTITION BY payment_type ORDER BY month)"
+    return (
+        changes.groupBy("payment_type", "month")
+        .agg(*(F.sum(name).alias(name) for name in changes.columns[2:]))
+        .selectExpr(
+            "*",
+            f"sum(running) {so_far} AS n_installments",
+            f"sum(monthly) {so_far} AS level",
+            f"lead(month) {so_far} AS next_change",
+        )
+        .where("n_installments > 0")
+        .withColumnRenamed("month", "changed")
+        .selectExpr("*", "explode(sequence(changed, next_change - 1)) AS month")
+        .selectExpr("*", "level + IF(month = changed, remainders, 0) AS due_cents")
+        .selectExpr(
+            "payment_type",
+            "make_date(floor(month / 12), pmod(month, 12) + 1, 1) AS due_month",
+            "n_installments",
+            "due_cents",
+            f"sum(IF(month = changed, sold, 0) - due_cents) {so_far} AS outstanding_cents",
+        )
+    )

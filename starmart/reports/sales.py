@@ -11,9 +11,9 @@ from starmart.functions.numbers import cents, sum_or_zero
 from starmart.models.marts import ITEM_FACT_COLUMNS, order_attributes
 from starmart.models.order_totals import fact_totals, order_copies
 from starmart.models.warehouse import Warehouse
-from starmart.operators.frequent import approx_top_values
 from starmart.operators.joins import many_to_many_left_join, salted_join
 from starmart.operators.ranking import top_per_group
+from starmart.sources.scratch import materialize
 
 # The attributes that the star join takes from each dimension.
 STAR_CUSTOMER = ("customer_unique_id", "customer_city", "customer_state")
@@ -144,10 +144,16 @@ def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 10) -
 
 
 @query
-def approx_top_products_monthly(spark: SparkSession, data_dir: str, k: int = 10, error: float = 0.001) -> DataFrame:
-    """Each month's most sold products, with counts that are within ``error`` times the month's items."""
-    fact = Warehouse.at(spark, data_dir)["fct_pedidos"]
-    sold = fact.select(dates.month_of("order_date").alias("order_month"), "product_id").dropna()
-    return approx_top_values(sold, ["order_month"], "product_id", k, error).selectExpr(
-        "order_month", "rank AS sales_rank", "group_rows AS month_items", "value AS product_id", "value_rows AS n_items"
-    )
+def approx_top_products_monthly(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each month's most sold products, with their items and the month's.
+
+    An estimate would do, but Spark's sketch takes no weights, and so would need every row that a repeated order id
+    adds to the fact. Summing weighted counts is cheaper than that, and exact.
+    """
+    warehouse = Warehouse.at(spark, data_dir)
+    orders = order_copies(warehouse["stg_orders"], order_month=dates.month_of("order_purchase_timestamp"))
+    sold = fact_totals(warehouse["stg_order_items"], orders, by=["product_id"]).dropna()
+    counts = materialize(sold.groupBy("order_month", "product_id").agg(F.expr("sum(n_rows) AS n_items")))
+    months = counts.groupBy("order_month").agg(F.expr("sum(n_items) AS month_items"))
+    top = top_per_group(counts, ["order_month"], "n_items DESC, product_id", k, "sales_rank")
+    return top.join(months, "order_month").select("order_month", "sales_rank", "month_items", "product_id", "n_items")

@@ -139,6 +139,7 @@ def test_the_profile_of_the_published_views_counts_exactly(spark, request, data)
 
 def test_cents_round_halves_away_from_zero_and_skip_what_is_not_a_number(spark):
     cases = [(0.125, 13), (-0.125, -13), (19.99, 1999), (None, 0), (math.nan, 0), (-math.inf, 0)]
+    cases += [(1.005, 101), (-1.005, -101), (0.285, 29), (10.075, 1008), (2.675, 268), (0.004999, 0), (1e-05, 0)]
     amounts = frame(spark, cases, "amount double")
     assert_rows(amounts.select("amount", cents("amount")), cases)
 

@@ -3,15 +3,16 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from statistics import median
 
 import pytest
 
 from starmart.operators import baskets, nearest
 from starmart.operators.allocation import allocate
 from starmart.operators.dedup import one_row_per_key
-from starmart.operators.frequent import approx_top_values
+from starmart.operators.frequent import approx_top_value
 from starmart.operators.graph import basket_page_rank, connected_components
-from starmart.operators.ranking import quantile_scores, running_totals
+from starmart.operators.ranking import exact_medians, quantile_scores, running_totals
 from starmart.session import session_settings
 from tests import brute_force
 from tests.helpers import assert_rows, frame
@@ -62,15 +63,23 @@ def test_allocation_hands_out_every_unit_by_largest_remainder(spark, large_group
     ]
     parts = frame(spark, shares, "deal string, party string, weight bigint")
     amounts = [("thirds", 100), ("debt", -10), ("weightless", 5), ("vast", 10**15 + 1)]
-    allocated = allocate(parts, frame(spark, amounts, "deal string, amount bigint"), "deal", "party", large_groups)
+    large = large_groups and frame(spark, zip(large_groups), "deal string")
+    allocated = allocate(parts, frame(spark, amounts, "deal string, amount bigint"), "deal", "party", large)
     assert_rows(allocated, shares)
 
 
-def test_a_group_too_even_for_its_sketch_is_counted_exactly(spark):
-    rows = spark.range(3000, numPartitions=1).selectExpr("CAST(NULL AS STRING) AS kind", "id AS item")
-    top = approx_top_values(rows, ["kind"], "item", k=10, error=0.4).collect()
-    assert sorted(row.rank for row in top) == list(range(1, 11))
-    assert len({row.value for row in top}) == 10
+def test_groups_too_even_for_their_sketch_still_get_a_value_within_the_error(spark):
+    rows = spark.range(1, 60, numPartitions=1).selectExpr("id AS size", "explode(sequence(1, id)) AS item")
+    top = approx_top_value(rows, ["size"], "item", error=0.9).collect()
+    assert sorted(row[:2] for row in top) == [(size, size) for size in range(1, 60)]
+    assert all(1 <= value <= size and abs(estimate - 1) <= 0.9 * size for size, _, value, estimate in top)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_medians_are_exact_across_slices(spark, draw):
+    groups = {size: [float(draw.randrange(9)) for _ in range(size)] for size in (1, 2, 3, 4, 10, 301, 400)}
+    rows = frame(spark, [(size, value) for size, own in groups.items() for value in own], "size int, value double")
+    assert_rows(exact_medians(rows, "size", {"middle": "value"}), [(size, median(own)) for size, own in groups.items()])
 
 
 @pytest.mark.parametrize("tile", [4, 128])
@@ -88,6 +97,21 @@ def test_basket_results_are_exact_however_many_baskets_count_as_large(spark, dra
     assert_rows(basket_page_rank(found, 4, 0.85), brute_force.page_rank(weights, 4, 0.85).items())
 
 
+@pytest.mark.parametrize("tile", [4, 128])
+def test_merged_twins_have_the_partners_and_scores_of_each_of_them(spark, draw, monkeypatch, tile):
+    monkeypatch.setattr(baskets, "TILE", tile)
+    kinds = [(basket, kind) for basket, size in enumerate([12, 9, 3, 2, 2]) for kind in draw.sample(range(14), size)]
+    rows = [(basket, 10 * kind + twin) for basket, kind in [*kinds, (8, 16), (9, 18)] for twin in range(kind % 3 + 1)]
+    weights = brute_force.shared_baskets(rows)
+    partners, scores = Counter(a for a, _ in weights), brute_force.page_rank(weights, 3, 0.85)
+
+    items, merged = baskets.twin_baskets(frame(spark, rows, "basket int, item int"), "basket", "item")
+    leaders = {row.leader for row in items.collect()} & partners.keys()
+    assert len(leaders) < 15
+    assert_rows(merged.partner_counts(), [(leader, partners[leader]) for leader in leaders])
+    assert_rows(basket_page_rank(merged, 3, 0.85), [(leader, scores[leader]) for leader in leaders])
+
+
 def test_components_follow_long_chains_and_large_stars(spark, draw):
     nodes = draw.sample(range(300), 300)
     chain, star = list(zip(nodes[:120], nodes[1:121], strict=True)), [(nodes[200], leaf) for leaf in nodes[201:]]

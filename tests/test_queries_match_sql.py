@@ -4,6 +4,7 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.catalog import named_queries, sql_statements
 from starmart.session import concurrently
@@ -38,12 +39,23 @@ def sessions(spark, sample_dir, odd_dir, empty_dir):
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, sessions, name):
+def test_query_matches_its_sql(spark, sessions, odd_dir, monkeypatch, name):
+    write = DataFrameWriter.parquet
+
+    def assert_scalable(rows):
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(rows))
+
+    def checked_write(writer, *args, **options):
+        if writer._df.sparkSession is sessions[odd_dir]:
+            assert_scalable(writer._df)
+        write(writer, *args, **options)
+
     def compare(data_dir, session):
         result = QUERIES[name](session, data_dir)
         assert_matches_sql(result, name, data_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+        assert_scalable(result)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
     concurrently(spark, (partial(compare, *pair) for pair in sessions.items()))
 
 
@@ -53,6 +65,6 @@ def test_plans_for_large_data_give_the_same_rows(spark, odd_dir, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED_IN_SQL, "staging_views"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED_IN_SQL, "staging_views", "warehouse_catalog"}))
 def test_other_queries_make_nothing_of_nothing(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -9,11 +9,17 @@ from starmart.models.warehouse import Warehouse
 from starmart.operators import skew
 from starmart.operators.baskets import Baskets
 from starmart.operators.dedup import one_row_per_key
-from starmart.operators.joins import many_to_many_left_join, salted_join, skew_join
-from starmart.quality.suite import check_accepted_range
+from starmart.operators.joins import many_to_many_left_join, salted_join, skew_join, union_all
+from starmart.quality.suite import check_accepted_range, check_relationships, quality_report
+from starmart.reports.products import product_copurchase_rank, product_families
+from starmart.reports.sales import approx_top_products_monthly
 from starmart.session import session_settings
-from starmart.sources.tables import Table
-from tests.helpers import assert_rows, executed_plan
+from starmart.sources.feeds import FEEDS
+from starmart.sources.scratch import materialize
+from starmart.streaming.payments import ORDER_DATING, StreamedPaymentFact
+from starmart.streaming.totals import order_days, sales_of_batch
+from tests.helpers import assert_rows, at, executed_plan, frame, rows_shuffled
+from tests.marketplace import write_exports
 
 ROWS = 60_000
 SHUFFLE_JOINS = {
@@ -53,6 +59,19 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot_side):
     assert max(salted) < ROWS / 8 < ROWS / 3 < max(plain)
 
 
+def test_a_key_that_is_hot_only_by_the_product_of_its_sides_is_spread_from_one_partition(spark):
+    side = materialize(spark.range(1500, numPartitions=1).selectExpr("0 AS key", "id"))
+    with session_settings(spark, {**SHUFFLE_JOINS, "spark.sql.adaptive.enabled": "false"}):
+        sizes = task_sizes(many_to_many_left_join(side, side.toDF("key", "value"), "key"))
+    assert sum(sizes) == 1500**2 > 8 * max(sizes)
+
+
+def test_all_hot_keys_are_found_however_many_and_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    stored = materialize(spark.range(1500 * 400).selectExpr("id DIV 400 AS key"))
+    assert skew.is_small_input(stored) and skew.hot_keys(stored, ["key"]).count() == 1500
+
+
 @pytest.mark.usefixtures("sampling")
 def test_salting_spreads_null_keys(spark):
     with session_settings(spark, {**SHUFFLE_JOINS, "spark.sql.adaptive.enabled": "false"}):
@@ -93,13 +112,52 @@ def test_a_bulk_order_is_never_paired_up(spark):
     assert_rows(found.partner_counts().groupBy("n_partners").count(), [(199_999, 200_000)])
 
 
+def test_two_identical_bulk_orders_are_never_paired_up(spark, tmp_path):
+    n = 100_000
+    data_dir = write_exports(tmp_path, {"raw_order_items": [(order, 1, f"p{k}") for order in "ab" for k in range(n)]})
+    assert_rows(product_families(spark, data_dir).groupBy("family_id", "family_size").count(), [("p0", n, n)])
+    assert_rows(product_copurchase_rank(spark, data_dir).groupBy("n_neighbours", "score").count(), [(n - 1, 1 / n, n)])
+
+
+def test_an_order_id_that_fills_both_tables_is_checked_without_building_the_fact(spark, tmp_path):
+    n, day = 100_000, at("2024-05-01")
+    tables = {
+        "raw_orders": [("o", "c", None, day)] * (n - 1) + [("o", "stranger", None, day)],
+        "raw_order_items": [("o", None, "p", "s")] * (n - 1) + [("o", None, "unlisted", "s")],
+        "raw_order_payments": [("o", 1, None, None, -1.0)] * n,
+        **{f"raw_{table}": [(table[0],)] for table in ("customers", "products", "sellers")},
+    }
+    data_dir = write_exports(tmp_path, tables)
+    assert_rows(
+        quality_report(spark, data_dir).where("failures > 0").select("column_name", "failures"),
+        [
+            *[("order_id", 1), ("order_id,payment_sequential", 1), ("product_id", n), ("customer_id", n)],
+            *[("order_item_id", n * n), ("payment_value", n * n)],
+        ],
+    )
+    orphans = check_relationships(spark, data_dir).groupBy("missing_value").count()
+    assert_rows(orphans, [("stranger", n), ("unlisted", n)])
+    top = [(day.date(), 1, n * n, "p", n * (n - 1)), (day.date(), 2, n * n, "unlisted", n)]
+    assert_rows(approx_top_products_monthly(spark, data_dir), top)
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_merged_keys_are_broadcast_only_if_they_measure_small(spark, tmp_path, monkeypatch, limit, join):
+def test_keys_are_broadcast_only_if_they_measure_small(spark, monkeypatch, limit, join):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
-    table = Table(spark, str(tmp_path), key=["key"])
-    table.replace(lookup(spark))
-    table.merge(lookup(spark).where("key < 10"))
-    assert join in executed_plan(table.read())
+    keys = skew.measured_keys(lookup(spark).where("key < 10"), "key")
+    assert join in executed_plan(skew_join(lookup(spark), keys, "key", "left_semi"))
+
+
+def test_a_small_batch_shuffles_neither_all_orders_nor_all_that_a_stream_has_seen(spark, tmp_path):
+    orders = frame(spark, [(f"o{n}",) for n in range(5000)], FEEDS["orders"].ddl)
+    fact = StreamedPaymentFact(spark, str(tmp_path))
+    payment = frame(spark, [("o1",)], FEEDS["order_payments"].ddl).selectExpr("*", "true AS is_payment")
+    arrivals = union_all([payment, orders.selectExpr(*ORDER_DATING, "false AS is_payment")])
+    fact.add_batch(arrivals, 0)
+    fact.add_batch(arrivals.where("is_payment"), 1)
+    with session_settings(spark, SHUFFLE_JOINS):
+        assert rows_shuffled(fact.related_rows(1)) == 0
+        assert rows_shuffled(sales_of_batch(frame(spark, [("o1",)], FEEDS["order_items"].ddl), order_days(orders))) < 9
 
 
 def test_the_payment_fact_reads_two_order_columns(spark, odd_dir):
