@@ -60,6 +60,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield rest, np.array([0, len(rest)])
 
 
+def concatenate_results(function: Callable[[pa.Array], pa.Array], fragments: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """For each text, which is the fragments between two ``offsets``, their binary results joined in order.
+
+    ``function`` gets each distinct fragment once.
+    """
+    coded = fragments.dictionary_encode()
+    content, starts = flatten(function(coded.dictionary).take(coded.indices))
+    return binaries(content, starts[offsets])
+
+
 class FragmentMemo(dict):
     """A function of text fragments that remembers its results, and starts afresh when they fill ``MEMO_BYTES``."""
 
@@ -75,10 +85,6 @@ class FragmentMemo(dict):
         self._bytes += MEMO_ENTRY_BYTES + len(fragment) + len(result)
         return result
 
-    def concatenate(self, fragments: pa.Array, offsets: np.ndarray) -> pa.Array:
-        """For each text, which is the fragments between two ``offsets``, their results joined in order."""
-        coded = fragments.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        results = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
-        content, starts = flatten(results.take(coded.indices))
-        return binaries(content, starts[offsets])
+    def __call__(self, fragments: pa.Array) -> pa.Array:
+        distinct = fragments.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())

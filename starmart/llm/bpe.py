@@ -2,22 +2,25 @@
 
 If two bytes are neighbours in no token of the vocabulary, no merge can ever join them, so a text may be cut
 between them. These cuts, together with the tokenizer's own word boundaries, leave short fragments that repeat all
-over a corpus. Each distinct fragment is merged once, independently of the others, and the ids are concatenated.
-The result is exactly that of the ``tokenizers`` library.
+over a corpus. Each distinct fragment of a batch is merged once, independently of the others, and the ids are
+concatenated. The result is exactly that of the ``tokenizers`` library.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from starmart.llm.arrays import FragmentMemo, binaries, flatten
+from starmart.llm.arrays import binaries, concatenate_results, flatten, offsets_of
 from starmart.llm.documents import whole_text
 from starmart.llm.tasks import Batches, Columns, map_partitions, map_texts
 from starmart.llm.vocabulary import TokenizerFile
@@ -30,6 +33,9 @@ PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # What the byte-level splitter makes a word of its own.
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
+# Merging in step takes a round for each byte, so the rare longer fragments are merged one by one with a heap.
+SHORT_FRAGMENT_BYTES = 24
+
 UNKNOWN, LETTER, DIGIT, MARK, BLANK = range(5)
 
 
@@ -88,11 +94,17 @@ class ByteBpe:
 
         self._kinds = np.full(0x110000, UNKNOWN, np.uint8)
         self._ascii_kinds = bytes(map(self._kind_of, range(128))).ljust(256, b"\0")
-        self._merged = FragmentMemo(self._merge)
+
+        listed = json.loads(definition)["model"]["merges"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in listed)
+        lefts, rights, merged = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]).T
+        self._pairs, self._merged = pd.Index(lefts << 32 | rights), merged.astype(ID_TYPE)
+        self._byte_ids = np.array([vocabulary[chr(self._spelling.get(byte, byte))] for byte in range(256)], ID_TYPE)
+        self._byte_ranks = self._ranks(*np.meshgrid(self._byte_ids, self._byte_ids, indexing="ij"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, and their offsets."""
-        return flatten(self._merged.concatenate(*self.fragments(texts)), ID_TYPE)
+        return flatten(concatenate_results(self._merge_each, *self.fragments(texts)), ID_TYPE)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The texts that the ids spell."""
@@ -112,11 +124,58 @@ class ByteBpe:
         places = np.flatnonzero(cuts)
         return binaries(content, places), np.searchsorted(places, offsets)
 
-    def _merge(self, fragment: bytes) -> bytes:
+    def _merge_each(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment, in binary form."""
+        content, offsets = flatten(fragments)
+        is_special = np.asarray(pc.is_in(fragments, pa.array(list(self._specials), fragments.type)))
+        apart = is_special | (np.diff(offsets) > SHORT_FRAGMENT_BYTES)
+        found = [(np.array([n]), self._merge_one(fragments[n].as_py())[None]) for n in np.flatnonzero(apart)]
+        found += self._merge_in_step(content, offsets[:-1], np.where(apart, 0, np.diff(offsets)))
+        numbers = np.concatenate([own for own, _ in found])
+        lengths = np.concatenate([np.full(*rows.shape) for _, rows in found])
+        ids = np.concatenate([rows.ravel() for _, rows in found])
+        return binaries(ids, offsets_of(lengths)).take(np.argsort(numbers))
+
+    def _merge_one(self, fragment: bytes) -> np.ndarray:
         if fragment in self._specials:
-            return self._specials[fragment].to_bytes(4, "little")
+            return np.array([self._specials[fragment]], ID_TYPE)
         tokens = self._model.tokenize(fragment.decode("latin-1").translate(self._spelling))
-        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        return np.array([token.id for token in tokens], ID_TYPE)
+
+    def _merge_in_step(self, content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """The numbers of some fragments and a row of ids for each, for every width that a result can have.
+
+        All fragments of one width are a matrix. Each makes its best merge, and so joins those that are one shorter.
+        """
+        width = int(lengths.max(initial=1))
+        numbers, ids, ranks = np.empty(0, np.int64), np.empty((0, width), ID_TYPE), np.empty((0, width - 1), np.uint32)
+        while True:
+            joining = np.flatnonzero(lengths == width)
+            letters = content[starts[joining, None] + np.arange(width)]
+            numbers, ids = np.concatenate([numbers, joining]), np.concatenate([ids, self._byte_ids[letters]])
+            if width == 1:
+                yield numbers, ids
+                return
+            ranks = np.concatenate([ranks, self._byte_ranks[letters[:, :-1], letters[:, 1:]]])
+            place = ranks.argmin(axis=1)
+            best = ranks.take(np.arange(0, ranks.size, width - 1) + place)
+            finished, going = np.flatnonzero(best >= len(self._merged)), np.flatnonzero(best < len(self._merged))
+            yield numbers[finished], ids[finished]
+
+            numbers, place, rows, width = numbers[going], place[going], np.arange(len(going)), width - 1
+            ids = np.delete(ids.take(going, axis=0), rows * (width + 1) + place)
+            ranks = np.delete(ranks.take(going, axis=0), rows * width + place)
+            ids[rows * width + place] = self._merged[best[going]]
+            for left in (place - 1, place):
+                row = np.flatnonzero((left >= 0) & (left < width - 1))
+                at = row * width + left[row]
+                ranks[at - row] = self._ranks(ids[at], ids[at + 1])
+            ids, ranks = ids.reshape(len(rows), width), ranks.reshape(len(rows), width - 1)
+
+    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The place of each pair of ids in the list of merges; the greatest number there is if it has none."""
+        found = self._pairs.get_indexer((lefts.astype(np.int64) << 32 | rights).ravel())
+        return found.astype(np.uint32).reshape(lefts.shape)
 
     def _special_spans(self, content: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         if self._special.search(content.data):

@@ -66,6 +66,9 @@ def map_partitions(
         for columns in work(batches):
             made = (_typed(values, kind) for values, kind in zip(columns[len(keep) :], added, strict=True))
             yield pa.RecordBatch.from_arrays([*columns[: len(keep)], *made], struct.names)
+        # A worker outlives its task, and its allocators would hold on to the most that any task has needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, struct)
 

@@ -13,7 +13,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import FragmentMemo
+from starmart.llm.arrays import FragmentMemo, concatenate_results
 from starmart.llm.documents import join_back, text_hash, whole_text
 from starmart.llm.tasks import map_texts
 from starmart.llm.vocabulary import TokenizerFile
@@ -104,7 +104,7 @@ def _by_word(definition: bytes) -> Counter:
 
     def count(texts: pa.Array) -> np.ndarray:
         words = pc.ascii_split_whitespace(texts)
-        return pc.binary_length(tallies.concatenate(words.values, words.offsets.to_numpy())).to_numpy()
+        return pc.binary_length(concatenate_results(tallies, words.values, words.offsets.to_numpy())).to_numpy()
 
     return count
 

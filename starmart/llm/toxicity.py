@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import FragmentMemo
+from starmart.llm.arrays import FragmentMemo, concatenate_results
 from starmart.llm.documents import text_hash, usable_labels, whole_text, without
 from starmart.llm.grammar import PRIOR_FACTORS, STARTER_WORDS, Word, grammar
 from starmart.llm.tasks import Batches, Columns, map_partitions, map_texts, text_slices
@@ -107,7 +107,7 @@ def _match_clauses(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
 def _count_matches(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """For each text, how often the grammar finds each match, and the number of words and marks."""
     chunks = pc.ascii_split_whitespace(pc.replace_substring(texts, "\n", " ¶ "))
-    classes = _classifier(lexicon).concatenate(chunks.values, chunks.offsets.to_numpy())
+    classes = concatenate_results(_classifier(lexicon), chunks.values, chunks.offsets.to_numpy())
     return np.array(list(map(grammar().count_matches, classes.to_pylist()))), pc.binary_length(classes).to_numpy()
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starmart.llm import arrays
+from starmart.llm import bpe
 from starmart.llm.bpe import ByteBpe, decode_ids, encode_texts
 from starmart.llm.vocabulary import tokenizer_path
 from tests.helpers import assert_rows, executed_plan, frame
@@ -46,9 +46,11 @@ def test_a_word_is_cut_between_bytes_that_no_token_joins():
     assert CODEC.fragments(pa.array(["the iraqzone"]))[0].to_pylist() == [b"the", b" iraq", b"zone"]
 
 
-def test_forgetting_fragments_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(arrays, "MEMO_BYTES", 1000)
-    assert encoded([prose(1, 500)]) == [LIBRARY.encode(prose(1, 500)).ids]
+@pytest.mark.parametrize("short_bytes", [0, 5, 1000])
+def test_merging_in_step_and_one_by_one_give_the_same_ids(monkeypatch, short_bytes):
+    monkeypatch.setattr(bpe, "SHORT_FRAGMENT_BYTES", short_bytes)
+    texts = [prose(1, 500), *(letter * n for letter in "a-0" for n in range(1, 70))]
+    assert encoded(texts) == [LIBRARY.encode(text).ids for text in texts]
 
 
 def test_a_tokenizer_of_another_kind_is_refused():
