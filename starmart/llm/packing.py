@@ -91,7 +91,7 @@ class OpenBins:
         self._open = 0
 
     def place(self, length: int, new_bin: int) -> tuple[int, int]:
-        """The bin and offset of a piece: the tightest fit, else ``new_bin``, for which the fullest may have to close."""
+        """The bin and offset of a piece: the tightest fit, else ``new_bin``, for which the fullest may close."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"a piece of {length} tokens has no place in a sequence of {self._capacity}")
         if fitting := self._bitset >> length:

@@ -37,7 +37,9 @@ RULES = {
     "variety": Rule("n_distinct_words < 2 * sqrt(n_words)"),
     "repeated_lines": Rule("n_dup_lines > 0.3 * n_lines"),
     "repeated_passages": Rule("n_repeat_words > 0.2 * n_words"),
-    "sentences": Rule("n_ended_lines < 0.2 * n_lines", "n_ended_lines > 0.7 * n_lines AND n_mark_runs < 0.05 * n_words"),
+    "sentences": Rule(
+        "n_ended_lines < 0.2 * n_lines", "n_ended_lines > 0.7 * n_lines AND n_mark_runs < 0.05 * n_words"
+    ),
 }
 
 # Too short or too repetitive to keep, whatever the votes.

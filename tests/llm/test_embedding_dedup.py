@@ -72,7 +72,8 @@ def test_odd_vectors_have_a_defined_result(spark):
     alone = [*((vector, 0) for vector in unusable * 2), *[([1.0, 2.0], None)] * 2, ([1.0, 2.0], 1), ([1, 2, 0], 0)]
     rows = [(100 + n, *row) for n, row in enumerate(alone)]
     expected = [(vec_id, 0, vec_id) for vec_id, *_ in rows]
-    rows += [(3, [1, 2], 0), (3, [1, 2], 0), (2, [1e200, 2e200], 0), (None, [1e-200, 2e-200], 0), (8, [5], 0), (7, [1], 0)]
+    rows += [(3, [1, 2], 0), (3, [1, 2], 0), (2, [1e200, 2e200], 0), (None, [1e-200, 2e-200], 0)]
+    rows += [(8, [5], 0), (7, [1], 0)]
     expected += [(3, 3, 2), (3, 3, 2), (2, 3, 2), (None, 3, 2), (8, 1, 7), (7, 1, 7)]
     assert_rows(near_duplicate_vectors(embeddings(spark, rows)), expected)
     assert_rows(near_duplicate_vectors(embeddings(spark, rows[:1])), expected[:1])

@@ -112,7 +112,7 @@ def test_token_counts(results, texts):
 
 def test_bpe_round_trip(results, texts):
     encoded = zip(texts, LIBRARY.encode_batch(list(texts.values())), strict=True)
-    expected = [(doc_id, len(own), sha256(",".join(map(str, own.ids))), sha256(texts[doc_id])) for doc_id, own in encoded]
+    expected = [(n, len(own), sha256(",".join(map(str, own.ids))), sha256(texts[n])) for n, own in encoded]
     assert_rows(results[queries.bpe_round_trip], expected)
 
 
@@ -133,7 +133,8 @@ def test_quality_rule_verdicts(results, texts, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold"), [(queries.toxicity_scores, "toxic", (5, 0)), (queries.quality_scores, "quality", (3, 1))]
+    ("query", "label", "fold"),
+    [(queries.toxicity_scores, "toxic", (5, 0)), (queries.quality_scores, "quality", (3, 1))],
 )
 def test_predictions_are_right_on_held_out_rows_and_blind_to_their_labels(
     spark, results, sample_dir, tmp_path, query, label, fold

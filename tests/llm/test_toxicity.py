@@ -47,7 +47,8 @@ def test_the_composed_table_equals_running_the_transducers_in_turn():
 
 def test_clauses_decide_and_not_words(spark):
     texts = [*TOXIC, *HARMLESS]
-    scores = dict(score_toxicity(documents(spark, enumerate(texts)), ToxicityModel()).select("doc_id", "score").collect())
+    scored = score_toxicity(documents(spark, enumerate(texts)), ToxicityModel())
+    scores = dict(scored.select("doc_id", "score").collect())
     assert [text for number, text in enumerate(texts) if scores[number] >= 0.5] == TOXIC
     assert scores[0] > scores[1]
 
