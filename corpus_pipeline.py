@@ -6,13 +6,16 @@ as Parquet to the shared folder and read again, so a lost executor costs a task
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm.packing import pack_pieces
+from starmart.llm.packing import assemble_sequences, pack_pieces
 from starmart.llm.quality_rules import drop_low_quality
 from starmart.llm.queries import checksummed_pieces, read_table, toxicity_model
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.llm.toxicity import drop_toxic
+from starmart.session import build_session
 from starmart.sources.scratch import new_scratch, scratch_scope
 
 
@@ -53,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the training sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
