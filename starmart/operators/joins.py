@@ -7,7 +7,6 @@ pairs, key columns appear once, and Spark still broadcasts a side that it measur
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import permutations
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from starmart.functions.sql import identifier
 from starmart.operators import skew
 from starmart.session import shuffle_partitions
-from starmart.sources.scratch import materialize
 
 # A hot key is cut into pieces with this share of the rows that make a key hot, or into so many for every task.
 PIECE_SHARE = 0.25
@@ -79,18 +77,13 @@ def many_to_many_left_join(
     The right sample must have just its side's keys. A key whose right rows are split is then known to have a
     match, so a copy of a left row that finds none is dropped.
     """
-    left_rows, right_rows = (
-        skew.estimated_rows(side, [key], math.sqrt(skew.HOT_KEY_ROWS)) for side in samples or (left, right)
-    )
-    sides = [left_rows.toDF(key, "_left"), right_rows.dropna().toDF(key, "_right")]
-    counts = union_all(sides).groupBy(key).agg(*(F.expr(f"greatest(sum({n}), 1) AS {n}") for n in ("_left", "_right")))
-    hot = counts.where(f"_left * _right >= {skew.HOT_KEY_ROWS}")
-    if not hot.count():
+    hot = skew.hot_products(*(samples or (left, right)), key)
+    if hot is None:
         return _join(left, right, [key], "left")
     # Square pieces need the fewest copies, unless one side is shorter than such a square.
     made = _piece_rows(left, "_left * _right")
     down, across = (f"ceil({a} / greatest(sqrt({made}), {made} / {b}))" for a, b in permutations(["_left", "_right"]))
-    grids = materialize(hot.selectExpr(key, f"{down} AS _down", f"{across} AS _across"))
+    grids = hot.selectExpr(key, f"{down} AS _down", f"{across} AS _across")
     joined = _grid_join(left, right.withColumn("_matched", F.lit(True)), [key], grids, "left")
     return joined.where("_matched OR _across = 1").drop("_across", "_matched")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -47,12 +48,6 @@ def has_fewer_rows(rows: DataFrame, limit: int) -> bool:
     return limit > 0
 
 
-def estimated_rows(rows: DataFrame, keys: Sequence[str], smallest: float) -> DataFrame:
-    """About how many ``_rows`` each key has, from a sample that is dense enough for keys with ``smallest`` rows."""
-    share = min(1.0, SAMPLE_HITS / smallest)
-    return rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """All keys, null among them, with too many ``_rows`` for one task, as a stored table; None if there are none.
 
@@ -61,8 +56,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     if has_fewer_rows(rows, HOT_KEY_ROWS):
         return None
-    hot = estimated_rows(rows, keys, HOT_KEY_ROWS).where(f"_rows >= {HOT_KEY_ROWS}")
-    return materialize(hot) if hot.count() else None
+    share = min(1.0, SAMPLE_HITS / HOT_KEY_ROWS)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
+    return _stored_if_any(counts.where(f"_rows >= {HOT_KEY_ROWS}"))
+
+
+def hot_products(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
+    """Like :func:`hot_keys`, for the keys whose ``_left`` rows times their ``_right`` rows are too many."""
+    share = min(1.0, SAMPLE_HITS / math.sqrt(HOT_KEY_ROWS))
+    sides = left.select(key, F.lit(1).alias("_is_left")).union(right.select(key, F.lit(0)).dropna())
+    counts = sides.sample(share, seed=0).groupBy(key).agg(
+        F.expr(f"greatest(sum(_is_left) / {share}D, 1) AS _left"),
+        F.expr(f"greatest(sum(1 - _is_left) / {share}D, 1) AS _right"),
+    )
+    return _stored_if_any(counts.where(f"_left * _right >= {HOT_KEY_ROWS}"))
+
+
+def _stored_if_any(rows: DataFrame) -> DataFrame | None:
+    # Sorting makes this a single job; a bare head() would search the partitions in several waves.
+    return materialize(rows) if rows.orderBy(rows.columns[-1]).head() else None
 
 
 def row_bytes(rows: DataFrame) -> Column:
