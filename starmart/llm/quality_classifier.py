@@ -108,7 +108,9 @@ def fit_quality_model(
         return sums
 
     sums = sum_partitions(examples, normal_equations, n_features * (n_features + 1)).reshape(n_features, -1)
-    inverse = np.linalg.inv(sums[:, :-1] + ridge * np.eye(n_features))
+    # Not by linalg.inv: OpenBLAS's threaded LU can deadlock in a process that has forked, as this one did for the JVM.
+    strengths, axes = np.linalg.eigh(sums[:, :-1])
+    inverse = (axes / (strengths + ridge)) @ axes.T
     weights = inverse @ sums[:, -1]
 
     def left_out(batches: Batches) -> Iterator[Columns]:
