@@ -100,9 +100,12 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     Spark assumes that an aggregate is about as large as its input, and would shuffle the large side
     before finding out otherwise. So the summary is stored and measured first.
     """
-    if is_small_input(summary):
-        return summary
-    stored, size = materialize_measured(summary, bytes=F.sum(row_bytes(summary)))
+    return summary if is_small_input(summary) else stored_and_hinted(summary)
+
+
+def stored_and_hinted(rows: DataFrame) -> DataFrame:
+    """Store and measure ``rows``, and have a join broadcast them if their size allows it."""
+    stored, size = materialize_measured(rows, bytes=F.sum(row_bytes(rows)))
     return hint_by_size(stored, size["bytes"])
 
 

@@ -86,9 +86,10 @@ def warehouse_catalog(
 ) -> DataFrame:
     """Publish the warehouse in the catalog, merge the later extracts, and describe what a new session sees there.
 
-    Without ``namespaces`` the run gets new ones, so that it cannot take the names of a warehouse in use.
+    A run without a ``target`` goes to scratch, and gets new namespaces so that it takes no name that is in use.
     """
-    namespaces = namespaces or Namespaces(*(f"{layer}_{uuid.uuid4().hex}" for layer in Namespaces._fields))
+    suffix = "" if target else f"_{uuid.uuid4().hex}"
+    namespaces = namespaces or Namespaces(*(name + suffix for name in Namespaces()))
     warehouse = PublishedWarehouse(spark, target or new_scratch(spark))
     warehouse.refresh(Warehouse.at(spark, data_dir), FIRST_RUN_TIME)
     publish_catalog(warehouse, data_dir, namespaces)

@@ -18,27 +18,35 @@ class Journal:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Location(spark, location)
+        self._seen = 0
+
+    def count(self) -> int:
+        """The number of entries. The folder is listed only once; later calls look just for what has been added."""
+        number = self._seen or int((self._folder.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        while self._seen and self._file(number + 1).exists():
+            number += 1
+        self._seen = number
+        return number
 
     def entries(self) -> list[dict[str, Any]]:
         """All entries, oldest first."""
-        return [self._read(name) for name in self._folder.names()]
+        return [self.entry(number + 1) for number in range(self.count())]
 
     def last(self) -> dict[str, Any] | None:
         """The newest entry, if there is any."""
-        name = self._folder.last_name("[0-9]*.json")
-        return self._read(name) if name else None
+        number = self.count()
+        return self.entry(number) if number else None
 
     def entry(self, number: int) -> dict[str, Any]:
         """The entry with this number, counted from 1."""
-        return self._read(f"{number:010d}.json")
+        return json.loads(self._file(number).read_text())
 
     def append(self, entry: Mapping[str, Any], number: int | None = None) -> None:
         """Add an entry. With ``number``, fail if another writer has taken that place in the meantime."""
-        number = number or len(self._folder.names()) + 1
-        Location(self._spark, f"{self._folder.path}/{number:010d}.json").create_text(json.dumps(entry))
+        self._file(number or self.count() + 1).create_text(json.dumps(entry))
 
-    def _read(self, name: str) -> dict[str, Any]:
-        return json.loads(Location(self._spark, f"{self._folder.path}/{name}").read_text())
+    def _file(self, number: int) -> Location:
+        return Location(self._spark, f"{self._folder.path}/{number:010d}.json")
 
 
 def entries_frame(spark: SparkSession, entries: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -164,7 +164,7 @@ class Table:
         names = F.collect_set(F.expr(self.partitioning.name))
         rows, found = materialize_measured(rows, partitions=names, bytes=F.sum(row_bytes(rows.select(self.key))))
         keys = hint_by_size(rows.select(self.key), found["bytes"]) if replacing is None else replacing
-        touched = set(found["partitions"])
+        touched = {WHOLE, *found["partitions"]}
         if replacing is not None or not self.partitioning.follows_key:
             touched |= self.partitions_with(keys, self.partitions() - touched)
         stored = self.read(rows.schema.toDDL(), touched)

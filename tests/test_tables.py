@@ -60,6 +60,7 @@ def test_merges_replace_all_rows_of_a_key_wherever_they_lie(spark, request, tmp_
     assert_rows(table.read(), [("a", 2), ("a", 3), ("b", 1), ("c", 1), (None, 2), (None, 2)])
 
     table.merge(frame(spark, [("c", 4)], SCHEMA), replacing=frame(spark, [("a",), ("b",)], "id string"))
+    table.merge(frame(spark, [], SCHEMA))
     assert_rows(table.read(), [("c", 1), ("c", 4), (None, 2), (None, 2)])
     assert not re.search("Join|Exchange", executed_plan(table.read()))
 
