@@ -7,51 +7,27 @@ corpus has, and how much each transducer's factor weighs. A score depends on the
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import FragmentMemo, concatenate_results
 from starmart.llm.documents import text_hash, usable_labels, whole_text, without
-from starmart.llm.grammar import PRIOR_FACTORS, STARTER_WORDS, Word, grammar
-from starmart.llm.tasks import Batches, Columns, map_partitions, map_texts, text_slices
-from starmart.sources.scratch import materialize, materialize_measured
-
-# Pairs of a stem and its class. A stem that ends in a space is a whole word.
-Lexicon = tuple[tuple[str, Word], ...]
+from starmart.llm.grammar import PRIOR_FACTORS, grammar
+from starmart.llm.lexicon import Lexicon, learn_lexicon, word_classes
+from starmart.llm.tasks import Columns, map_texts
+from starmart.sources.scratch import materialize
 
 MAX_EXAMPLES = 10_000
 
-STEM_LENGTHS = range(4, 9)
-MAX_WORD_LENGTH = 40
-MAX_STEMS = 20_000
-MIN_DOCUMENTS = 3
-MIN_EVIDENCE = 9.0
-RUDE_PRECISION = 0.55
-INSULT_PRECISION = 0.95
-
-# A document speaks for a stem with at most this many different words, and needs as many words to explain its label.
-WORDS_PER_DOCUMENT = 3
-
 # Before labels: the log odds of a text without matches, their rise with the matches' weight, and the power of the
 # length, in hundreds of words, that dilutes this weight.
 PRIOR_CURVE = (-4.0, 5.0, 0.3)
 PRIOR_STRENGTH = 1.0
 FITTING_ROUNDS = 60
 
-_STRINGS = pa.list_(pa.string())
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_TOKEN = re.compile(rf"{_WORD.pattern}|[.!?;…\"“”«»¶]")
-_STARTERS = {word: kind for kind, words in STARTER_WORDS.items() for word in words.split()} | {"¶": Word.LINE_END}
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -72,8 +48,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = M
     labelled = docs.select("doc_id").distinct().join(usable_labels(labels), "doc_id")
     chosen = F.broadcast(labelled.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     examples = materialize(docs.select("doc_id", whole_text()).join(chosen, "doc_id").dropDuplicates(["doc_id"]))
-    lexicon = _learn_lexicon(examples)
-    matched = _match_clauses(examples.select("label", "text"), lexicon).toArrow()
+    lexicon = learn_lexicon(examples)
+
+    def match(texts: pa.Array) -> Columns:
+        counts, n_words = _count_matches(texts, lexicon)
+        return counts.tolist(), n_words
+
+    matched = map_texts(examples.select("label", "text"), match, "counts array<long>, n_words long").toArrow()
     counts = np.asarray(matched["counts"].combine_chunks().flatten()).reshape(-1, len(grammar().matches))
     return ToxicityModel(lexicon, _fit_parameters(counts, matched["n_words"].to_numpy(), matched["label"].to_numpy()))
 
@@ -96,95 +77,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
 
 
-def _match_clauses(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    def match(texts: pa.Array) -> Columns:
-        counts, n_words = _count_matches(texts, lexicon)
-        return counts.tolist(), n_words
-
-    return map_texts(rows, match, "counts array<long>, n_words long")
-
-
 def _count_matches(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """For each text, how often the grammar finds each match, and the number of words and marks."""
-    chunks = pc.ascii_split_whitespace(pc.replace_substring(texts, "\n", " ¶ "))
-    classes = concatenate_results(_classifier(lexicon), chunks.values, chunks.offsets.to_numpy())
-    return np.array(list(map(grammar().count_matches, classes.to_pylist()))), pc.binary_length(classes).to_numpy()
-
-
-@lru_cache(maxsize=1)
-def _classifier(lexicon: Lexicon) -> FragmentMemo:
-    """From a run of characters without white space to the classes of its words and marks."""
-    learnt = dict(lexicon)
-    beginnings = {stem[: STEM_LENGTHS.start] for stem in learnt}
-
-    def classify(token: str) -> Word:
-        kind = _STARTERS.get(token, Word.OTHER)
-        if f"{token} "[: STEM_LENGTHS.start] not in beginnings or Word.OTHER < kind < Word.RUDE:
-            return kind
-        return max([kind, *(learnt.get(stem, kind) for stem in _stems(token))])
-
-    return FragmentMemo(lambda chunk: bytes(map(classify, _TOKEN.findall(_folded(chunk.decode())))))
-
-
-def _folded(text: str) -> str:
-    return text.casefold().replace("’", "'")
-
-
-def _stems(word: str) -> list[str]:
-    whole = [f"{word} "] if len(word) <= MAX_WORD_LENGTH else []
-    return whole + [word[:length] for length in STEM_LENGTHS if length <= len(word)]
-
-
-def _learn_lexicon(examples: DataFrame) -> Lexicon:
-    """The stems that go with the toxic label, and are needed to explain it.
-
-    The second condition keeps out the ordinary words of a toxic text that has many copies: each toxic example
-    names only the strongest few of its suspect words.
-    """
-    suspects = _suspect_stems(examples)
-    ranks = {stem: rank for rank, stem in enumerate(suspects)}
-
-    def name_strongest(texts: pa.Array) -> Columns:
-        return [[_strongest(text, ranks) for text in texts.to_pylist()]]
-
-    named = map_texts(examples.where("label = 1").select("text"), name_strongest, "ranks array<int>")
-    needed = {rank for (rank,) in named.select(F.explode("ranks")).distinct().collect()}
-    return tuple((stem, kind) for stem, kind in suspects.items() if ranks[stem] in needed)
-
-
-def _strongest(text: str, ranks: Mapping[str, int]) -> list[int]:
-    found: list[int] = []
-    for word, count in Counter(_WORD.findall(_folded(text))).items():
-        if known := [ranks[stem] for stem in _stems(word) if stem in ranks]:
-            found += [min(known)] * min(count, WORDS_PER_DOCUMENT)
-    return sorted(found)[:WORDS_PER_DOCUMENT]
-
-
-def _suspect_stems(examples: DataFrame) -> dict[str, Word]:
-    """The stems that occur mostly in toxic examples, by falling log likelihood ratio against all stems' share."""
-
-    def tally(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches):
-            words = pa.array([list({*_WORD.findall(_folded(t))}) for t in batch["text"].to_pylist()], _STRINGS)
-            coded = words.values.dictionary_encode()
-            stems = pa.array(list(map(_stems, coded.dictionary.to_pylist())), _STRINGS)
-            names = stems.values.dictionary_encode()
-            used = pa.ListArray.from_arrays(stems.offsets, names.indices).take(coded.indices)
-            rows = words.value_parent_indices().take(used.value_parent_indices()).to_numpy()
-            pairs, n_words = np.unique(used.values.to_numpy().astype(np.int64) * len(batch) + rows, return_counts=True)
-            stem, toxic = pairs // len(batch), batch["label"].to_numpy()[pairs % len(batch)]
-            uses = n_words.clip(max=WORDS_PER_DOCUMENT)
-            yield names.dictionary, *(np.bincount(stem, weights) for weights in (uses, uses * toxic, toxic))
-
-    partial = map_partitions(examples, tally, "stem string, uses double, toxic double, documents double")
-    sums = partial.groupBy("stem").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
-    stems, overall = materialize_measured(sums, share=F.expr("coalesce((sum(toxic) + 1) / (sum(uses) + 2), 0.5)"))
-    toxic, clean, precision = F.col("toxic"), F.expr("uses - toxic"), F.expr("toxic / (uses + 0.5)")
-    evidence = toxic * F.log(precision / overall["share"]) + clean * F.log((1 - precision) / (1 - overall["share"]))
-    likely = (precision >= max(RUDE_PRECISION, overall["share"])) & (F.col("documents") >= MIN_DOCUMENTS)
-    best = stems.where(likely & (evidence >= MIN_EVIDENCE)).orderBy(-evidence, -F.length("stem"), "stem")
-    found = best.limit(MAX_STEMS).select("stem", precision >= INSULT_PRECISION).collect()
-    return {stem: Word.INSULT if certain else Word.RUDE for stem, certain in found}
+    classes = word_classes(texts, lexicon)
+    return np.array(list(map(grammar().count_matches, classes))), np.array(list(map(len, classes)))
 
 
 def _probabilities(parameters: np.ndarray, counts: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
