@@ -2,8 +2,12 @@
 
 import hashlib
 import shutil
+import subprocess
+import sys
+import textwrap
 import zlib
 from functools import partial
+from pathlib import Path
 from statistics import fmean
 
 import duckdb
@@ -85,6 +89,18 @@ def test_tables_without_rows_give_no_rows(spark, sample_dir, tmp_path):
     assert not any(run_all(spark, tmp_path).values())
 
 
+def test_a_new_application_runs_a_model_on_workers_that_lack_the_library(sample_dir, tmp_path):
+    script = f"""
+        import sys
+        sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+        from starmart.llm.queries import quality_scores
+        from starmart.session import build_session
+        spark = build_session({{"spark.master": "local[2]", "spark.checkpoint.dir": {str(tmp_path)!r}}})
+        assert quality_scores(spark, {sample_dir!r}).count()
+    """
+    subprocess.run([sys.executable, "-c", textwrap.dedent(script)], cwd=tmp_path, check=True, timeout=300)
+
+
 def test_packed_pieces(results, texts):
     rows = results[queries.packed_pieces]
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(texts.items(), 2048)]

@@ -5,6 +5,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starmart.llm import arrays
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.vocabulary import tokenizer_path
 from tests.helpers import assert_rows
@@ -40,3 +41,10 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     for _ in range(2):
         assert_rows(count_tokens(docs, WORD_TOKENIZER, marked), [(4, 3, 99), (5, 3, 1), (6, 3, 1)])
         assert spark.read.parquet(marked).count() == 2
+
+
+def test_remembered_words_stay_within_their_bound(monkeypatch):
+    monkeypatch.setattr(arrays, "MEMO_BYTES", 10 * arrays.MEMO_ENTRY_BYTES)
+    memo, words = arrays.FragmentMemo(bytes.upper), [b"word%d" % (n % 50) for n in range(200)]
+    assert [memo[word] for word in words] == [word.upper() for word in words]
+    assert len(memo) <= 10
