@@ -22,7 +22,9 @@ STRIDE = 16
 WINDOW = 2 * STRIDE
 BRANCHES = 32
 BATCH_BLOCKS = 512
-LEARNING_RATE = 0.15
+
+# The small matrices that every token passes through take shorter steps than the rows that only some touch.
+LEARNING_RATES = {"embedding": 0.3, "projections": 0.03, "distance_bias": 0.3, "hidden": 0.08, "output": 0.3}
 
 # Logits are kept within this, so that no exponential overflows or vanishes.
 LOGIT_LIMIT = 30.0
@@ -124,7 +126,7 @@ class AttentionModel:
             for name, (rows, gradient) in self.evaluate(blocks, with_gradients=True)[1].items():
                 flat = gradient.reshape(len(gradient), -1)
                 self._squares[name][rows] += np.einsum("ij,ij->i", flat, flat) / flat.shape[1]
-                flat *= (LEARNING_RATE / np.sqrt(self._squares[name][rows] + 1))[:, None]
+                flat *= (LEARNING_RATES[name] / np.sqrt(self._squares[name][rows] + 1))[:, None]
                 self.weights[name][rows] -= gradient
 
     def batches(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[Blocks]:
