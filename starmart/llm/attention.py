@@ -47,40 +47,52 @@ class SoftmaxTree:
     """A Huffman tree with ``BRANCHES`` children per node. A token's probability is that of the choices leading to it.
 
     Frequent tokens lie near the root, so a token costs two or three small softmaxes instead of one over all ids.
+    The tree is canonical: every node leads to one range of ``ranks`` in frequency, and deeper tokens rank later.
     """
 
     def __init__(self, counts: np.ndarray):
         self.n_tokens = len(counts)
         self.n_nodes = max(1, math.ceil((self.n_tokens - 1) / (BRANCHES - 1)))
-        n_leaves = self.n_nodes * (BRANCHES - 1) + 1
+        by_frequency = np.argsort(-counts, kind="stable")
+        self.ranks = np.argsort(by_frequency).astype(np.min_scalar_type(self.n_tokens))
         # Unseen tokens get a small share, and the leaves that only fill up the tree next to none.
-        masses = np.pad(counts + 0.01, (0, n_leaves - self.n_tokens), constant_values=1e-12)
-        heap = sorted(zip(masses.tolist(), range(n_leaves), strict=True))
-        entered_by = np.full(n_leaves + self.n_nodes, -1, np.int32)
-        self.log_priors = np.empty((self.n_nodes, BRANCHES), np.float32)
-        for node in range(self.n_nodes):
-            mass, children = zip(*(heapq.heappop(heap) for _ in range(BRANCHES)), strict=True)
-            entered_by[list(children)] = node * BRANCHES + np.arange(BRANCHES)
-            self.log_priors[node] = np.log(np.array(mass) / sum(mass))
-            heapq.heappush(heap, (sum(mass), n_leaves + node))
-
-        levels = [entered_by[: self.n_tokens]]
-        while (levels[-1] >= 0).any():
-            levels.append(np.where(levels[-1] >= 0, entered_by[n_leaves + levels[-1] // BRANCHES], -1))
-        paths = np.stack(levels, axis=1)
-        self._choices, self._depths = paths[paths >= 0], (paths >= 0).sum(axis=1)
-        self._starts = offsets_of(self._depths)
-
-    def choices(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every choice on the way to each token, ordered by node: the token's index, the node and the branch."""
-        order, distinct, offsets = _grouped(tokens)
-        depths = self._depths[distinct]
-        choices = self._choices[ranges(self._starts[distinct], depths)]
-        by_node = np.argsort(choices, kind="stable")
-        group = np.repeat(np.arange(len(distinct)), depths)[by_node]
-        sizes = np.diff(offsets)[group]
-        nodes, branches = np.divmod(choices[by_node], BRANCHES)
-        return order.take(ranges(offsets[group], sizes)), np.repeat(nodes, sizes), np.repeat(branches, sizes)
+        n_fillers = self.n_nodes * (BRANCHES - 1) + 1 - self.n_tokens
+        masses = np.pad(counts[by_frequency] + 0.01, (0, n_fillers), constant_values=1e-12)
+
+        # Counting the branches of all nodes level by level, each level has its leaves first and then its nodes.
+        leaves = np.bincount(_huffman_depths(masses))[1:]
+        first_nodes = [0, 1]
+        for n_leaves in leaves:
+            first_nodes.append(first_nodes[-1] + (first_nodes[-1] - first_nodes[-2]) * BRANCHES - n_leaves)
+        self._levels, below = [], np.empty(0, np.int64)
+        branch_masses = np.zeros(self.n_nodes * BRANCHES)
+        for level in reversed(range(len(leaves))):
+            below = np.concatenate([np.arange(leaves[level]), leaves[level] + below // BRANCHES])
+            first_rank, choices = len(masses) - len(below), first_nodes[level] * BRANCHES + below
+            self._levels.insert(0, (first_rank, np.pad(choices, (first_rank, 0)).astype(np.int32)))
+            np.add.at(branch_masses, choices, masses[first_rank:])
+        shares = branch_masses.reshape(-1, BRANCHES)
+        self.log_priors = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def choices(self, ranks: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each level, the first of the ascending ``ranks`` that lies so deep, and from there on node and branch."""
+        for first_rank, choices in self._levels:
+            if (first := np.searchsorted(ranks, first_rank)) < len(ranks):
+                taken = choices.take(ranks[first:])
+                yield first, (nodes := taken // BRANCHES), taken - nodes * BRANCHES
+
+
+def _huffman_depths(masses: np.ndarray) -> np.ndarray:
+    """How deep each leaf lies when the lightest ``BRANCHES`` are joined again and again."""
+    heap, joined = sorted(zip(masses.tolist(), range(len(masses)), strict=True)), []
+    while len(heap) > 1:
+        weights, children = zip(*(heapq.heappop(heap) for _ in range(BRANCHES)), strict=True)
+        heapq.heappush(heap, (sum(weights), len(masses) + len(joined)))
+        joined.append(list(children))
+    depths = np.zeros(len(masses) + len(joined), np.int64)
+    for node in reversed(range(len(joined))):
+        depths[joined[node]] = depths[len(masses) + node] + 1
+    return depths[: len(masses)]
 
 
 class AttentionModel:
@@ -147,17 +159,19 @@ class AttentionModel:
 
     def evaluate(self, blocks: Blocks, with_gradients: bool = False) -> tuple[np.ndarray, dict[str, tuple]]:
         """The targets' log probabilities; if asked, also the touched rows and the loss's gradient for each weight."""
-        projections, (from_token, from_context) = self.weights["projections"], self.weights["hidden"]
+        (to_query, to_key, to_value), (from_token, from_value) = self.weights["projections"], self.weights["hidden"]
+        # With one head the key and value projections can be applied to the small matrices instead of to each token.
+        matching, from_context = to_query @ to_key.T, to_value @ from_value
         embedded = self.weights["embedding"].take(blocks.inputs, axis=0)
-        current = embedded[STRIDE:]
-        queries = (current @ projections[0]).reshape(-1, STRIDE, WIDTH)
-        keys, values = _windows(embedded @ projections[1]), _windows(embedded @ projections[2])
+        current, windows = embedded[STRIDE:], _windows(embedded)
+        turned_windows = _windows(np.asfortranarray(embedded)).swapaxes(1, 2)
+        queries = (current @ matching).reshape(-1, STRIDE, WIDTH)
 
-        attention = _exponentials(queries @ keys.swapaxes(1, 2))
+        attention = _exponentials(queries @ turned_windows)
         attention *= _exponentials(self.weights["distance_bias"][DISTANCES, 0]) * CAUSAL_MASK
         attention[blocks.opens_text, :, :STRIDE] = 0
         scale = 1 / _row_sums(attention.reshape(-1, WINDOW))[:, None]
-        context = (attention @ values).reshape(-1, WIDTH)
+        context = (attention @ windows).reshape(-1, WIDTH)
         context *= scale
 
         hidden = current @ from_token
@@ -169,54 +183,72 @@ class AttentionModel:
         if not with_gradients:
             return log_probabilities, {}
 
-        d_hidden *= 1 - hidden * hidden
-        d_context = d_hidden @ from_context.T
+        d_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        d_from_token, d_from_context = current.T @ d_hidden, context.T @ d_hidden
+        d_context = np.dot(d_hidden, from_context.T, out=hidden)
         d_context *= scale
         d_mixed = d_context.reshape(-1, STRIDE, WIDTH)
-        d_logits = d_mixed @ values.swapaxes(1, 2)
-        d_logits -= _row_sums(d_context * context).reshape(-1, STRIDE, 1)
+        d_logits = d_mixed @ turned_windows
+        d_logits -= _row_sums(np.multiply(d_context, context, out=context)).reshape(-1, STRIDE, 1)
         d_logits *= attention
-        d_queries = (d_logits @ keys).reshape(-1, WIDTH)
-        d_keys, d_values = _overlaid(d_logits.swapaxes(1, 2) @ queries), _overlaid(attention.swapaxes(1, 2) @ d_mixed)
         d_bias = np.bincount(DISTANCES.clip(0).ravel(), d_logits.sum(axis=0).ravel())[:, None]
-
-        d_embedded = d_keys @ projections[1].T
-        d_embedded += d_values @ projections[2].T
-        d_embedded[STRIDE:] += d_queries @ projections[0].T
-        d_embedded[STRIDE:] += d_hidden @ from_token.T
-        order, tokens, offsets = _grouped(blocks.inputs)
+        d_queries = (d_logits @ windows).reshape(-1, WIDTH)
+        d_matching = current.T @ d_queries
+
+        d_windows = d_logits.swapaxes(1, 2) @ queries
+        d_windows += np.matmul(attention.swapaxes(1, 2), d_mixed, out=d_logits.reshape(d_windows.shape))
+        d_embedded = np.zeros_like(embedded)
+        np.dot(d_queries, matching.T, out=d_embedded[STRIDE:])
+        d_embedded[STRIDE:] += np.dot(d_hidden, from_token.T, out=d_queries)
+        d_blocks = d_embedded.reshape(-1, STRIDE, WIDTH)
+        d_blocks[:-1] += d_windows[:, :STRIDE]
+        d_blocks[1:] += d_windows[:, STRIDE:]
+        order = np.argsort(blocks.inputs, kind="stable")
+        firsts = run_offsets(tokens := blocks.inputs.take(order))[:-1]
+        d_projections = [d_matching @ to_key, d_matching.T @ to_query, d_from_context @ from_value.T]
         return log_probabilities, {
-            "embedding": (tokens, np.add.reduceat(d_embedded.take(order, axis=0), offsets[:-1])),
-            "projections": (..., np.stack([current.T @ d_queries, embedded.T @ d_keys, embedded.T @ d_values])),
+            "embedding": (tokens[firsts].astype(np.intp), np.add.reduceat(d_embedded.take(order, axis=0), firsts)),
+            "projections": (..., np.stack(d_projections)),
             "distance_bias": (..., d_bias),
-            "hidden": (..., np.stack([current.T @ d_hidden, context.T @ d_hidden])),
+            "hidden": (..., np.stack([d_from_token, to_value.T @ d_from_context])),
             "output": d_output,
         }
 
     def _predict(self, hidden: np.ndarray, blocks: Blocks, with_gradients: bool) -> tuple:
-        """The hierarchical softmax, with one matrix product for all the choices that are made at the same node."""
-        output = self.weights["output"]
-        targets, nodes, branches = self.tree.choices(blocks.targets)
-        offsets = run_offsets(nodes)
-        visited, spans = nodes[offsets[:-1]], list(map(slice, offsets[:-1].tolist(), offsets[1:].tolist()))
-        places = blocks.places.take(targets)
+        """The hierarchical softmax. Once targets are sorted by rank, each node's choices are one matrix product."""
+        output, ranks = self.weights["output"], self.tree.ranks.take(blocks.targets)
+        order = np.argsort(ranks, kind="stable")
+        places = blocks.places.take(order)
         states = hidden.take(places, axis=0)
-        odds = np.empty((len(nodes), BRANCHES), hidden.dtype)
-        for node, span in zip(visited.tolist(), spans, strict=True):
-            np.dot(states[span], output[node], out=odds[span])
-        totals = _row_sums(_exponentials(odds))
-        taken = np.arange(0, odds.size, BRANCHES) + branches
-        log_probabilities = np.bincount(targets, np.log(odds.take(taken) / totals))
+        logs, space = np.zeros(len(order), hidden.dtype), np.empty((len(order), BRANCHES), hidden.dtype)
+        # The further row stays zero, for the places that only fill up a text's last block.
+        d_states = np.zeros((len(order) * with_gradients + 1, WIDTH), hidden.dtype)
+        all_visited, d_output = [], []
+        for first, nodes, branches in self.tree.choices(ranks.take(order)):
+            odds, offsets = space[: len(nodes)], run_offsets(nodes)
+            visited, spans = nodes[offsets[:-1]].tolist(), list(map(slice, offsets[:-1].tolist(), offsets[1:].tolist()))
+            own_states, own_odds = list(map(states[first:].__getitem__, spans)), list(map(odds.__getitem__, spans))
+            for node, at_node, logits in zip(visited, own_states, own_odds, strict=True):
+                at_node.dot(output[node], logits)
+            totals = _row_sums(_exponentials(odds))
+            taken = np.arange(0, odds.size, BRANCHES) + branches
+            logs[first:] += np.log(odds.take(taken) / totals)
+            if with_gradients:
+                odds *= (1 / totals)[:, None]
+                odds.ravel()[taken] -= 1
+                d_level = np.empty((len(nodes), WIDTH), hidden.dtype)
+                for node, span, at_node, errors in zip(visited, spans, own_states, own_odds, strict=True):
+                    d_output.append(at_node.T.dot(errors))
+                    errors.dot(output[node].T, d_level[span])
+                d_states[first:-1] += d_level
+                all_visited += visited
+
+        sorted_at = np.full(len(hidden), len(order))
+        sorted_at[places] = np.arange(len(order))
+        log_probabilities = logs.take(sorted_at.take(blocks.places))
         if not with_gradients:
             return log_probabilities, None, None
-
-        odds *= (1 / totals)[:, None]
-        odds.ravel()[taken] -= 1
-        d_output, d_states = np.empty((len(visited), WIDTH, BRANCHES), hidden.dtype), np.empty_like(states)
-        for d_node, node, span in zip(d_output, visited.tolist(), spans, strict=True):
-            np.dot(states[span].T, odds[span], out=d_node)
-            np.dot(odds[span], output[node].T, out=d_states[span])
-        return log_probabilities, (visited, d_output), _summed_by_place(d_states, places, len(hidden))
+        return log_probabilities, (np.array(all_visited), np.array(d_output)), d_states.take(sorted_at, axis=0)
 
 
 def _windows(rows: np.ndarray) -> np.ndarray:
@@ -225,34 +257,6 @@ def _windows(rows: np.ndarray) -> np.ndarray:
     return as_strided(rows, shape, (STRIDE * rows.strides[0], *rows.strides), writeable=False)
 
 
-def _overlaid(windows: np.ndarray) -> np.ndarray:
-    """One row per token again, summed over the two windows that hold it."""
-    rows = np.zeros((len(windows) + 1, STRIDE, WIDTH), windows.dtype)
-    rows[:-1] = windows[:, :STRIDE]
-    rows[1:] += windows[:, STRIDE:]
-    return rows.reshape(-1, WIDTH)
-
-
-def _summed_by_place(rows: np.ndarray, places: np.ndarray, n_places: int) -> np.ndarray:
-    """The sum of each place's few rows, taking one row of every place at a time."""
-    order, distinct, offsets = _grouped(places.astype(np.min_scalar_type(n_places)))
-    sums = np.zeros((n_places, WIDTH), rows.dtype)
-    following, ends = offsets[:-1], offsets[1:]
-    while len(distinct):
-        sums[distinct] = sums.take(distinct, axis=0) + rows.take(order.take(following), axis=0)
-        more = np.flatnonzero(following + 1 < ends)
-        distinct, following, ends = distinct[more], following[more] + 1, ends[more]
-    return sums
-
-
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts ``keys``, the distinct keys, and the offsets of each in that order."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys.take(order)
-    offsets = run_offsets(ordered)
-    return order, ordered[offsets[:-1]].astype(np.intp), offsets
-
-
 def _exponentials(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
 

@@ -25,7 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 SLICE_BYTES = 2 << 20
-SUM_BLOCK = 4096
+SUM_BLOCK = 512
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -105,7 +105,7 @@ def sum_partitions(rows: DataFrame, summarise: Callable[[Batches], np.ndarray],
 
     def split(batches: Batches) -> Iterator[Columns]:
         vector = summarise(batches).ravel()
-        starts = [start for start in range(0, size, SUM_BLOCK) if vector[start : start + SUM_BLOCK].any()]
+        starts = np.unique(np.flatnonzero(vector != 0) // SUM_BLOCK) * SUM_BLOCK
         yield starts, [vector[start : start + SUM_BLOCK].astype("<f8").tobytes() for start in starts]
 
     def add(batches: Batches) -> Iterator[Columns]:

@@ -21,7 +21,7 @@ FREQUENT_WORDS = 200_000
 FREQUENT_WORD_BYTES = 40
 
 # Words cost little memory, and larger slices repeat more of them.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def score_by_word_counts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
