@@ -128,6 +128,7 @@ class History:
         compared = scd2.compare_to_history(stored, extract.rows, self.key, self.tracked)
         versions = self.versions.stage(
             scd2.versions_after_run(compared, self.key, extract.time),
+            partitions=touched,
             opened=F.count_if(F.col("valid_from") == moment(extract.time)),
             closed=F.count("valid_to"),
         )

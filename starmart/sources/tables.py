@@ -30,6 +30,9 @@ PARTITION = "_partition"
 # The one partition of a table that has no others.
 WHOLE = "whole"
 
+# A task may write to this many partitions before its files become so small that a shuffle pays.
+FEW_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -121,15 +124,18 @@ class Table:
             return entries_frame(self.spark, [], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self._data}/{folder}" for folder in folders))
 
-    def stage(self, rows: DataFrame, split_by: str | None = None, **metrics: Column) -> Staged:
+    def stage(
+        self, rows: DataFrame, split_by: str | None = None, partitions: Collection[str] = (), **metrics: Column
+    ) -> Staged:
         """Write rows without publishing them, in one subfolder per partition or per value of ``split_by``.
 
-        ``metrics`` are aggregates to take during the write.
+        ``metrics`` are aggregates to take during the write. Unless the rows are known to be for a few ``partitions``
+        they are rebalanced, which gives a small partition one file and shares a large one among many tasks.
         """
         folder, schema = f"_write={uuid.uuid4().hex}", rows.schema
         if self.partitioning != Partitioning():
-            # Rebalancing gives a small partition one file, and shares a large one among many tasks.
-            rows = rows.withColumn(PARTITION, F.expr(self.partitioning.name)).hint("rebalance", PARTITION)
+            rows = rows.withColumn(PARTITION, F.expr(self.partitioning.name))
+            rows = rows if 0 < len(partitions) <= FEW_PARTITIONS else rows.hint("rebalance", PARTITION)
             split_by, metrics = PARTITION, {**metrics, PARTITION: F.collect_set(PARTITION)}
         return Staged(folder, schema, write_measured(rows, f"{self._data}/{folder}", split_by, **metrics))
 
@@ -148,7 +154,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame | Staged, partitions: Collection[str] = (), **notes: Any) -> None:
         """Put ``rows`` in place of the partitions that they fall into, and of the further ones named."""
-        staged, head = rows if isinstance(rows, Staged) else self.stage(rows), self._head()
+        staged, head = rows if isinstance(rows, Staged) else self.stage(rows, partitions=partitions), self._head()
         self._require_columns(head, staged.schema)
         untouched = {name: folder for name, folder in head["partitions"].items() if name not in partitions}
         self._commit(head, untouched | staged.partitions, staged.schema, notes)

@@ -61,7 +61,7 @@ def keep_daily_seller_sales(
             months = F.collect_set(F.expr(totals.partitioning.name))
             gained, found = materialize_measured(sales_of_batch(items, orders), months=months)
             before = totals.read(SALES_SCHEMA, found["months"])
-            totals.replace_partitions(_add_up(before.unionByName(gained)), batch_id=batch_id)
+            totals.replace_partitions(_add_up(before.unionByName(gained)), found["months"], batch_id=batch_id)
 
     run_stream(read_inbox(spark, inbox, FEEDS["order_items"].ddl), target, add_batch, poll_interval)
     return totals.read(if_absent=SALES_SCHEMA)
