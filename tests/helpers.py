@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.catalog import expected_sql
-from starmart.session import session_settings
+from starmart.session import concurrently, session_settings
 from starmart.sources.feeds import FEEDS
 
 EXPORTS = [*(f"raw_{feed}" for feed in FEEDS), "order_extracts", "landing_lines"]
@@ -89,6 +90,20 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> No
         raise
 
 
+def side_by_side(request: pytest.FixtureRequest, spark: SparkSession, test: Callable[[str], None]) -> dict:
+    """Run ``test`` at once for the ``name`` of every selected test that uses this fixture, and return their errors."""
+
+    def attempt(name: str) -> tuple[str, Exception | None]:
+        try:
+            return name, test(name)
+        except Exception as error:
+            return name, error
+
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    outcomes = concurrently(spark, (partial(attempt, item.callspec.params["name"]) for item in users))
+    return {name: error for name, error in outcomes if error}
+
+
 class Stop(Exception):
     """Stands for the loss of the application."""
 

@@ -1,14 +1,13 @@
 """Every query that SQL can state returns what DuckDB computes from its naive statement."""
 
 import re
-from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.catalog import named_queries, sql_statements
-from starmart.session import concurrently
-from tests.helpers import assert_matches_sql, executed_plan
+from tests.helpers import assert_matches_sql, executed_plan, side_by_side
 
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in sql_statements()]
@@ -17,6 +16,9 @@ STATED_IN_SQL = [name for name in QUERIES if name in sql_statements()]
 SIZE_DEPENDENT = [
     "star_join",
     "fct_pagamentos",
+    "quality_report",
+    "check_relationships",
+    "certified_warehouse",
     "check_not_null",
     "check_accepted_range",
     "check_unique_combination",
@@ -33,30 +35,31 @@ SIZE_DEPENDENT = [
 
 
 @pytest.fixture(scope="module")
-def sessions(spark, sample_dir, odd_dir, empty_dir):
-    """A session for each data set, so that the three can be tested side by side without sharing views."""
-    return {data_dir: spark.newSession() for data_dir in (sample_dir, odd_dir, empty_dir)}
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, sessions, odd_dir, monkeypatch, name):
+def sql_mismatches(request, spark, sample_dir, odd_dir, empty_dir):
+    """Each run has a session of its own, to share no views or settings. Plans are checked before they are written."""
     write = DataFrameWriter.parquet
 
     def assert_scalable(rows):
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(rows))
 
     def checked_write(writer, *args, **options):
-        if writer._df.sparkSession is sessions[odd_dir]:
-            assert_scalable(writer._df)
+        assert_scalable(writer._df)
         write(writer, *args, **options)
 
-    def compare(data_dir, session):
-        result = QUERIES[name](session, data_dir)
-        assert_matches_sql(result, name, data_dir)
-        assert_scalable(result)
+    def compare(name):
+        for data_dir in (sample_dir, odd_dir, empty_dir):
+            result = QUERIES[name](spark.newSession(), data_dir)
+            assert_matches_sql(result, name, data_dir)
+            assert_scalable(result)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
-    concurrently(spark, (partial(compare, *pair) for pair in sessions.items()))
+    with mock.patch.object(DataFrameWriter, "parquet", checked_write):
+        return side_by_side(request, spark, compare)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql(sql_mismatches, name):
+    if name in sql_mismatches:
+        raise sql_mismatches[name]
 
 
 @pytest.mark.usefixtures("as_if_large")
