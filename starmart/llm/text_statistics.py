@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.llm.documents import text_hash, whole_text
 
 REPEAT_WINDOW = 8
+HALF_WINDOWS = (1, 2, 4)
 
 # What the plain counts count. In Java's expressions, \s is exactly ASCII white space.
 COUNTED_PATTERNS = {
@@ -32,7 +34,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     - ``n_symbols`` out of ``#*$%&|<>``, ``n_capitals``, and ``n_mark_runs`` of several punctuation marks
     """
     text, spaced = F.col("text"), F.concat(F.lit(" "), "text")
-    words = _let(F.regexp_extract_all(text, F.lit(r"\S+"), 0), _word_counts)
+    words = _let(_words(text), _word_counts)
     lines = _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")), _line_counts)
     counts = {name: F.regexp_count(spaced, F.lit(pattern)) for name, pattern in COUNTED_PATTERNS.items()}
     # A generator is evaluated once, whereas the fields of a plain struct would each be computed from the text.
@@ -51,6 +53,13 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _words(text: Column) -> Column:
+    """Splitting at a single character takes half the time of matching an expression."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _word_counts(words: Column) -> Column:
     return F.struct(
         F.size(words).alias("n_words"),
@@ -70,9 +79,15 @@ def _line_counts(lines: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Windows are compared as text. Most texts have no two alike, and only the others are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    """Windows are compared by a 64-bit hash of their halves' hashes. Only texts with repeats are sorted."""
+
+    def doubled(halves: Column, width: int) -> Column:
+        n = F.size(halves) - width
+        return F.zip_with(F.slice(halves, 1, n), F.slice(halves, width + 1, n), lambda a, b: F.xxhash64(a, b))
+
+    windows = words
+    for width in HALF_WINDOWS:
+        windows = _let(windows, partial(doubled, width=width))
 
     def covered(all_windows: Column) -> Column:
         ordered = F.sort_array(F.transform(all_windows, lambda w, at: F.struct(w.alias("window"), at.alias("at"))))
