@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import broadcast_if_small
+from starmart.operators.skew import stored_and_hinted
 
 
 def whole_text() -> Column:
@@ -26,7 +26,7 @@ def join_back(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, that are not ``rejected``. Texts are shuffled only if those are many."""
-    return join_back(docs, broadcast_if_small(rejected.select("doc_id", "text_hash").distinct()), "left_anti")
+    return join_back(docs, stored_and_hinted(rejected.select("doc_id", "text_hash").distinct()), "left_anti")
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:

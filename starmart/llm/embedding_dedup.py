@@ -21,7 +21,7 @@ from starmart.llm.components import Forest, name_components
 from starmart.llm.multi_index import MultiIndex
 from starmart.llm.tasks import Batches, Columns, map_partitions
 from starmart.operators.joins import skew_join
-from starmart.operators.skew import hint_by_size, row_bytes
+from starmart.operators.skew import stored_and_hinted
 from starmart.session import shuffle_partitions
 from starmart.sources.scratch import materialize, materialize_measured
 
@@ -129,11 +129,10 @@ def _in_tiles(indexed: DataFrame, block_rows: int) -> DataFrame:
     visits = indexed.selectExpr("*", "posexplode(cells) AS (step, cell)")
     blocks = f"ceil(count_if(step = 0) / {block_rows}) AS down", f"ceil(count(*) / {block_rows}) AS across"
     sizes = visits.groupBy("space", "cell").agg(*map(F.expr, blocks)).where("across > 1")
-    crowded, found = materialize_measured(sizes, bytes=F.sum(row_bytes(sizes)))
     as_visitor = "transform(sequence(0, down - 1), n -> struct(n AS member_block, lot % across AS visitor_block))"
     as_member = "transform(sequence(0, across - 1), n -> struct(lot % down AS member_block, n AS visitor_block))"
     return (
-        visits.join(hint_by_size(crowded, found["bytes"]), ["space", "cell"], "left")
+        visits.join(stored_and_hinted(sizes), ["space", "cell"], "left")
         .fillna(1, ["down", "across"])
         .where("down > 0")
         .withColumn("lot", F.shiftrightunsigned(F.xxhash64("node"), 1))

@@ -25,7 +25,7 @@ from starmart.llm.components import Forest, name_components
 from starmart.llm.documents import join_back, text_hash, whole_text, without
 from starmart.llm.tasks import Batches, Columns, map_partitions, map_texts
 from starmart.operators.joins import skew_join
-from starmart.operators.skew import broadcast_if_small, hint_by_size, row_bytes
+from starmart.operators.skew import stored_and_hinted
 from starmart.session import shuffle_partitions
 from starmart.sources.scratch import materialize, materialize_measured
 
@@ -89,7 +89,7 @@ def drop_near_duplicates(
     kept = without(docs, touched)
     if not found["repeats"]:
         return kept
-    repeated = join_back(docs, broadcast_if_small(touched.where("stays")), "left_semi")
+    repeated = join_back(docs, stored_and_hinted(touched.where("stays")), "left_semi")
     return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
@@ -136,9 +136,8 @@ def _postings(distinct: DataFrame, depth: int, max_distance: int) -> DataFrame:
 def _in_tiles(postings: DataFrame, block_rows: int) -> DataFrame:
     """Cut each oversized list into blocks, and make a ``tile`` of every two blocks, so that all its pairs meet."""
     sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 2")
-    oversized, found = materialize_measured(sizes, bytes=F.sum(row_bytes(sizes)))
     return (
-        postings.join(hint_by_size(oversized, found["bytes"]), "list", "left")
+        postings.join(stored_and_hinted(sizes), "list", "left")
         .fillna(2, "blocks")
         .selectExpr("*", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(1, blocks - 1)) AS step")
         .selectExpr("*", "(own + step) % blocks AS other")
