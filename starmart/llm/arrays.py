@@ -71,14 +71,15 @@ def concatenate_results(function: Callable[[pa.Array], pa.Array], fragments: pa.
 
 
 class FragmentMemo(dict):
-    """A function of text fragments that remembers its results, and starts afresh when they fill ``MEMO_BYTES``."""
+    """A function of text fragments that remembers its results, and starts afresh when they fill ``max_bytes``."""
 
-    def __init__(self, function: Callable[[bytes], bytes]):
+    def __init__(self, function: Callable[[bytes], bytes], max_bytes: int = MEMO_BYTES):
         self._function = function
+        self._max_bytes = max_bytes
         self._bytes = 0
 
     def __missing__(self, fragment: bytes) -> bytes:
-        if self._bytes > MEMO_BYTES:
+        if self._bytes > self._max_bytes:
             self.clear()
             self._bytes = 0
         result = self[fragment] = self._function(fragment)

@@ -36,6 +36,9 @@ INSULT_PRECISION = 0.95
 # A document speaks for a stem with at most this many different words, and needs as many words to explain its label.
 WORDS_PER_DOCUMENT = 3
 
+# A word is cheap to classify again, and a worker keeps what it remembers through the jobs that follow.
+MEMO_BYTES = 16 << 20
+
 # Stands for a line break once a text is split at ASCII white space.
 _LINE_END = "\N{LINE SEPARATOR}"
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -78,7 +81,7 @@ def _classifier(lexicon: Lexicon) -> FragmentMemo:
             return kind
         return max([kind, *(learnt.get(stem, kind) for stem in _stems(token))])
 
-    return FragmentMemo(lambda chunk: bytes(map(classify, _TOKEN.findall(_folded(chunk.decode())))))
+    return FragmentMemo(lambda chunk: bytes(map(classify, _TOKEN.findall(_folded(chunk.decode())))), MEMO_BYTES)
 
 
 def _folded(text: str) -> str:

@@ -43,8 +43,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
         assert spark.read.parquet(marked).count() == 2
 
 
-def test_remembered_words_stay_within_their_bound(monkeypatch):
-    monkeypatch.setattr(arrays, "MEMO_BYTES", 10 * arrays.MEMO_ENTRY_BYTES)
-    memo, words = arrays.FragmentMemo(bytes.upper), [b"word%d" % (n % 50) for n in range(200)]
+def test_remembered_words_stay_within_their_bound():
+    memo = arrays.FragmentMemo(bytes.upper, 10 * arrays.MEMO_ENTRY_BYTES)
+    words = [b"word%d" % (n % 50) for n in range(200)]
     assert [memo[word] for word in words] == [word.upper() for word in words]
     assert len(memo) <= 10
