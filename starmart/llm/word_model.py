@@ -31,12 +31,11 @@ def score_by_word_counts(docs: DataFrame, training: DataFrame, frequent_words: i
     empty text has one token. A token seen ``c`` times among the ``N`` tokens of all ``training`` rows, ``V`` of them
     distinct, has the probability ``(c + 1) / (N + V + 1)``. Without training rows every score is 0.
 
-    The counts of the ``frequent_words`` commonest short words are sent to every task, which settles all hot keys
-    without a shuffle. The other words, however many, are joined to their counts.
+    The counts of the commonest short words, ``frequent_words`` at most, are sent to every task, which settles the hot
+    keys without a shuffle. The other words, however many, are joined to their counts.
     """
     counts, totals = materialize_measured(_count_words(training), tokens=F.sum("count"), distinct=F.count("*"))
-    short = counts.where(F.octet_length("word") <= FREQUENT_WORD_BYTES)
-    frequent = docs.sparkSession.sparkContext.broadcast(short.orderBy(F.desc("count")).limit(frequent_words).toArrow())
+    frequent = docs.sparkSession.sparkContext.broadcast(_commonest(counts, frequent_words).toArrow())
 
     def look_up(texts: pa.Array) -> Columns:
         tokens = _tokens(texts)
@@ -71,6 +70,15 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` short words, cut off by a histogram. A sort would send every partition's best to one task."""
+    short, level = counts.where(F.octet_length("word") <= FREQUENT_WORD_BYTES), F.floor(8 * F.log2("count"))
+    for own, n_words in sorted(short.groupBy(level).count().collect(), reverse=True):
+        if (limit := limit - n_words) < 0:
+            return short.where(level > own)
+    return short
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """The end token is the empty string that a final space leaves, and which no word can equal."""
     spaced = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")
