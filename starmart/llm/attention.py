@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
 from starmart.llm.arrays import offsets_of, ranges, run_offsets
 
@@ -26,8 +26,12 @@ BATCH_BLOCKS = 512
 # The small matrices that every token passes through take shorter steps than the rows that only some touch.
 LEARNING_RATES = {"embedding": 0.3, "projections": 0.03, "distance_bias": 0.3, "hidden": 0.08, "output": 0.3}
 
-# Logits are kept within this, so that no exponential overflows or vanishes.
-LOGIT_LIMIT = 30.0
+# Logits are taken in bits, since powers of two are the cheapest exponentials. None may overflow or vanish.
+BITS_PER_NAT = math.log2(math.e)
+LEAST_ODDS, MOST_ODDS = 1e-20, 1e15
+
+# BLAS multiplies matrices of up to this many rows where they lie, and copies longer ones first.
+PRODUCT_ROWS = 1024
 
 # How far each place of a window lies behind each place of its last block; negative is ahead.
 DISTANCES = STRIDE + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
@@ -77,7 +81,8 @@ class SoftmaxTree:
     def choices(self, ranks: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each level, the first of the ascending ``ranks`` that lies so deep, and from there on node and branch."""
         for first_rank, choices in self._levels:
-            if (first := np.searchsorted(ranks, first_rank)) < len(ranks):
+            if first_rank <= ranks.item(-1):
+                first = ranks.searchsorted(ranks.dtype.type(first_rank))
                 taken = choices.take(ranks[first:])
                 yield first, (nodes := taken // BRANCHES), taken - nodes * BRANCHES
 
@@ -95,6 +100,69 @@ def _huffman_depths(masses: np.ndarray) -> np.ndarray:
     return depths[: len(masses)]
 
 
+class AttentionPass:
+    """One batch on its way through masked attention and the hidden layer, whose result is ``hidden``, and back.
+
+    With one head, the key and value projections can be applied to the small matrices instead of to each token.
+    """
+
+    def __init__(self, weights: dict[str, np.ndarray], blocks: Blocks):
+        (to_query, to_key, to_value), (from_token, from_value) = weights["projections"], weights["hidden"]
+        self._weights, self._inputs = weights, blocks.inputs
+        self._matching, self._from_context = to_query @ to_key.T, to_value @ from_value
+        embedded = weights["embedding"].take(blocks.inputs, axis=0)
+        self._current, self._windows = embedded[STRIDE:], _windows(embedded)
+        self._turned_windows = _windows(np.asfortranarray(embedded)).swapaxes(1, 2)
+        self._queries = _times(self._current, self._matching * BITS_PER_NAT).reshape(-1, STRIDE, WIDTH)
+
+        self._attention = _powers_of_two(self._queries @ self._turned_windows)
+        self._attention *= np.exp(weights["distance_bias"][DISTANCES, 0]) * CAUSAL_MASK
+        self._attention[blocks.opens_text, :, :STRIDE] = 0
+        self._scale = (1 / _bounded_totals(self._attention.reshape(-1, WINDOW)))[:, None]
+        self._context = (self._attention @ self._windows).reshape(-1, WIDTH)
+        self._context *= self._scale
+
+        self.hidden = _times(self._current, from_token)
+        self.hidden += _times(self._context, self._from_context)
+        np.tanh(self.hidden, out=self.hidden)
+        # A constant unit makes the first row of each node's weights its bias.
+        self.hidden[:, 0] = 1
+
+    def gradients(self, d_hidden: np.ndarray) -> dict[str, tuple]:
+        """The touched rows and the gradient of each weight before the softmax. This uses up the pass's arrays."""
+        (to_query, to_key, to_value), (from_token, from_value) = self._weights["projections"], self._weights["hidden"]
+        d_hidden *= np.subtract(1, np.square(self.hidden, out=self.hidden), out=self.hidden)
+        d_from_token, d_from_context = _outer_sum(self._current, d_hidden), _outer_sum(self._context, d_hidden)
+        d_embedded = np.empty((len(self._inputs), WIDTH), d_hidden.dtype)
+        d_embedded[:STRIDE] = 0
+        _times(d_hidden, from_token.T, out=d_embedded[STRIDE:])
+
+        d_hidden *= self._scale
+        d_context = _times(d_hidden, self._from_context.T, out=self.hidden)
+        d_mixed = d_context.reshape(-1, STRIDE, WIDTH)
+        d_windows = self._attention.swapaxes(1, 2) @ d_mixed
+        d_context /= BITS_PER_NAT
+        d_logits = d_mixed @ self._turned_windows
+        d_logits -= _row_sums(np.multiply(d_context, self._context, out=d_context)).reshape(-1, STRIDE, 1)
+        d_logits *= self._attention
+        d_bias = _row_sums(d_logits.reshape(-1, DISTANCES.size).T) * BITS_PER_NAT
+        d_queries = np.matmul(d_logits, self._windows, out=d_mixed).reshape(-1, WIDTH)
+        d_matching = _outer_sum(self._current, d_queries) * BITS_PER_NAT
+
+        d_embedded[STRIDE:] += _times(d_queries, self._matching.T * BITS_PER_NAT, out=d_hidden)
+        d_windows += np.matmul(d_logits.swapaxes(1, 2), self._queries, out=self._attention.reshape(d_windows.shape))
+        d_blocks = d_embedded.reshape(-1, STRIDE, WIDTH)
+        d_blocks[:-1] += d_windows[:, :STRIDE]
+        d_blocks[1:] += d_windows[:, STRIDE:]
+        d_projections = [d_matching @ to_key, d_matching.T @ to_query, d_from_context @ from_value.T]
+        return {
+            "embedding": _sums_by_key(self._inputs, d_embedded),
+            "projections": (..., np.stack(d_projections)),
+            "distance_bias": (..., np.bincount(DISTANCES.clip(0).ravel(), d_bias)[:, None]),
+            "hidden": (..., np.stack([d_from_token, to_value.T @ d_from_context])),
+        }
+
+
 class AttentionModel:
     """The model of a tree's tokens, whose last id begins and ends every text.
 
@@ -137,8 +205,8 @@ class AttentionModel:
         for blocks in self.batches(ids, offsets):
             for name, (rows, gradient) in self.evaluate(blocks, with_gradients=True)[1].items():
                 flat = gradient.reshape(len(gradient), -1)
-                self._squares[name][rows] += np.einsum("ij,ij->i", flat, flat) / flat.shape[1]
-                flat *= (LEARNING_RATES[name] / np.sqrt(self._squares[name][rows] + 1))[:, None]
+                self._squares[name][rows] = squares = self._squares[name][rows] + _row_sums(flat * flat) / flat.shape[1]
+                flat *= (LEARNING_RATES[name] / np.sqrt(squares + 1))[:, None]
                 self.weights[name][rows] -= gradient
 
     def batches(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[Blocks]:
@@ -157,110 +225,112 @@ class AttentionModel:
             inside = slice(*np.searchsorted(places, [start, end]))
             yield Blocks(inputs[start : end + STRIDE], opens, places[inside] - start, targets[inside])
 
+    @np.errstate(over="ignore", invalid="ignore")
     def evaluate(self, blocks: Blocks, with_gradients: bool = False) -> tuple[np.ndarray, dict[str, tuple]]:
         """The targets' log probabilities; if asked, also the touched rows and the loss's gradient for each weight."""
-        (to_query, to_key, to_value), (from_token, from_value) = self.weights["projections"], self.weights["hidden"]
-        # With one head the key and value projections can be applied to the small matrices instead of to each token.
-        matching, from_context = to_query @ to_key.T, to_value @ from_value
-        embedded = self.weights["embedding"].take(blocks.inputs, axis=0)
-        current, windows = embedded[STRIDE:], _windows(embedded)
-        turned_windows = _windows(np.asfortranarray(embedded)).swapaxes(1, 2)
-        queries = (current @ matching).reshape(-1, STRIDE, WIDTH)
-
-        attention = _exponentials(queries @ turned_windows)
-        attention *= _exponentials(self.weights["distance_bias"][DISTANCES, 0]) * CAUSAL_MASK
-        attention[blocks.opens_text, :, :STRIDE] = 0
-        scale = 1 / _row_sums(attention.reshape(-1, WINDOW))[:, None]
-        context = (attention @ windows).reshape(-1, WIDTH)
-        context *= scale
-
-        hidden = current @ from_token
-        hidden += context @ from_context
-        np.tanh(hidden, out=hidden)
-        # A constant unit makes the first row of each node's weights its bias.
-        hidden[:, 0] = 1
-        log_probabilities, d_output, d_hidden = self._predict(hidden, blocks, with_gradients)
+        forward, ranks = AttentionPass(self.weights, blocks), self.tree.ranks.take(blocks.targets)
+        order = np.argsort(ranks, kind="stable")
+        places = blocks.places.take(order)
+        logs, d_output, d_states = self._predict(forward.hidden.take(places, axis=0), ranks.take(order), with_gradients)
+        sorted_at = np.full(len(forward.hidden), len(order))
+        sorted_at[places] = np.arange(len(order))
+        log_probabilities = logs.take(sorted_at.take(blocks.places))
         if not with_gradients:
             return log_probabilities, {}
+        return log_probabilities, forward.gradients(d_states.take(sorted_at, axis=0)) | {"output": d_output}
 
-        d_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        d_from_token, d_from_context = current.T @ d_hidden, context.T @ d_hidden
-        d_context = np.dot(d_hidden, from_context.T, out=hidden)
-        d_context *= scale
-        d_mixed = d_context.reshape(-1, STRIDE, WIDTH)
-        d_logits = d_mixed @ turned_windows
-        d_logits -= _row_sums(np.multiply(d_context, context, out=context)).reshape(-1, STRIDE, 1)
-        d_logits *= attention
-        d_bias = np.bincount(DISTANCES.clip(0).ravel(), d_logits.sum(axis=0).ravel())[:, None]
-        d_queries = (d_logits @ windows).reshape(-1, WIDTH)
-        d_matching = current.T @ d_queries
-
-        d_windows = d_logits.swapaxes(1, 2) @ queries
-        d_windows += np.matmul(attention.swapaxes(1, 2), d_mixed, out=d_logits.reshape(d_windows.shape))
-        d_embedded = np.zeros_like(embedded)
-        np.dot(d_queries, matching.T, out=d_embedded[STRIDE:])
-        d_embedded[STRIDE:] += np.dot(d_hidden, from_token.T, out=d_queries)
-        d_blocks = d_embedded.reshape(-1, STRIDE, WIDTH)
-        d_blocks[:-1] += d_windows[:, :STRIDE]
-        d_blocks[1:] += d_windows[:, STRIDE:]
-        order = np.argsort(blocks.inputs, kind="stable")
-        firsts = run_offsets(tokens := blocks.inputs.take(order))[:-1]
-        d_projections = [d_matching @ to_key, d_matching.T @ to_query, d_from_context @ from_value.T]
-        return log_probabilities, {
-            "embedding": (tokens[firsts].astype(np.intp), np.add.reduceat(d_embedded.take(order, axis=0), firsts)),
-            "projections": (..., np.stack(d_projections)),
-            "distance_bias": (..., d_bias),
-            "hidden": (..., np.stack([d_from_token, to_value.T @ d_from_context])),
-            "output": d_output,
-        }
-
-    def _predict(self, hidden: np.ndarray, blocks: Blocks, with_gradients: bool) -> tuple:
-        """The hierarchical softmax. Once targets are sorted by rank, each node's choices are one matrix product."""
-        output, ranks = self.weights["output"], self.tree.ranks.take(blocks.targets)
-        order = np.argsort(ranks, kind="stable")
-        places = blocks.places.take(order)
-        states = hidden.take(places, axis=0)
-        logs, space = np.zeros(len(order), hidden.dtype), np.empty((len(order), BRANCHES), hidden.dtype)
+    def _predict(self, states: np.ndarray, ranks: np.ndarray, with_gradients: bool) -> tuple:
+        """The hierarchical softmax. As targets come sorted by rank, each node's choices are one matrix product."""
+        logs, space = np.zeros(len(ranks), states.dtype), np.empty((len(ranks), BRANCHES), states.dtype)
         # The further row stays zero, for the places that only fill up a text's last block.
-        d_states = np.zeros((len(order) * with_gradients + 1, WIDTH), hidden.dtype)
-        all_visited, d_output = [], []
-        for first, nodes, branches in self.tree.choices(ranks.take(order)):
-            odds, offsets = space[: len(nodes)], run_offsets(nodes)
-            visited, spans = nodes[offsets[:-1]].tolist(), list(map(slice, offsets[:-1].tolist(), offsets[1:].tolist()))
+        d_states = np.zeros((len(ranks) * with_gradients + 1, WIDTH), states.dtype)
+        row_starts, all_visited, d_output = np.arange(0, space.size, BRANCHES), [], []
+        for first, nodes, branches in self.tree.choices(ranks):
+            begins = np.empty(len(nodes), bool)
+            np.not_equal(nodes[1:], nodes[:-1], out=begins[1:])
+            begins[::PRODUCT_ROWS] = True
+            starts = begins.nonzero()[0]
+            spans = list(map(slice, starts.tolist(), [*starts[1:].tolist(), None]))
+            odds, output = space[: len(nodes)], self.weights["output"].take(visited := nodes.take(starts), axis=0)
             own_states, own_odds = list(map(states[first:].__getitem__, spans)), list(map(odds.__getitem__, spans))
-            for node, at_node, logits in zip(visited, own_states, own_odds, strict=True):
-                at_node.dot(output[node], logits)
-            totals = _row_sums(_exponentials(odds))
-            taken = np.arange(0, odds.size, BRANCHES) + branches
-            logs[first:] += np.log(odds.take(taken) / totals)
+            _products(own_states, output * BITS_PER_NAT, own_odds)
+            totals, taken = _bounded_totals(_powers_of_two(odds)), row_starts[: len(nodes)] + branches
+            chances = (odds.take(taken) + LEAST_ODDS) / totals
+            logs[first:] += np.log(chances)
             if with_gradients:
                 odds *= (1 / totals)[:, None]
-                odds.ravel()[taken] -= 1
-                d_level = np.empty((len(nodes), WIDTH), hidden.dtype)
-                for node, span, at_node, errors in zip(visited, spans, own_states, own_odds, strict=True):
-                    d_output.append(at_node.T.dot(errors))
-                    errors.dot(output[node].T, d_level[span])
+                odds.ravel()[taken] = chances - 1
+                d_level = np.empty((len(nodes), WIDTH), states.dtype)
+                _products(own_odds, output.swapaxes(1, 2).copy(), map(d_level.__getitem__, spans))
+                _products(map(np.ndarray.transpose, own_states), own_odds, output)
                 d_states[first:-1] += d_level
-                all_visited += visited
-
-        sorted_at = np.full(len(hidden), len(order))
-        sorted_at[places] = np.arange(len(order))
-        log_probabilities = logs.take(sorted_at.take(blocks.places))
+                all_visited.append(visited)
+                d_output.append(output)
         if not with_gradients:
-            return log_probabilities, None, None
-        return log_probabilities, (np.array(all_visited), np.array(d_output)), d_states.take(sorted_at, axis=0)
+            return logs, None, None
+        return logs, _merge_repeats(np.concatenate(all_visited), np.concatenate(d_output)), d_states
 
 
 def _windows(rows: np.ndarray) -> np.ndarray:
     """A view of one row per token as overlapping windows, one for each block but the first."""
     shape = (len(rows) // STRIDE - 1, WINDOW, WIDTH)
-    return as_strided(rows, shape, (STRIDE * rows.strides[0], *rows.strides), writeable=False)
+    return np.ndarray(shape, rows.dtype, rows, strides=(STRIDE * rows.strides[0], *rows.strides))
+
 
+def _powers_of_two(logits: np.ndarray) -> np.ndarray:
+    return np.exp2(logits, out=logits)
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+
+def _bounded_totals(odds: np.ndarray) -> np.ndarray:
+    """The sum of each row, never zero. Only if a sum shows an overflow are the odds gone over again and cut back."""
+    totals = _row_sums(odds)
+    if not totals.max() <= MOST_ODDS:
+        totals = _row_sums(np.nan_to_num(odds, copy=False).clip(max=MOST_ODDS, out=odds))
+    return totals + odds.shape[1] * LEAST_ODDS
 
 
 def _row_sums(rows: np.ndarray) -> np.ndarray:
     """As a matrix product, which for short rows is several times faster than ``sum``."""
-    return rows @ np.ones(rows.shape[1], rows.dtype)
+    return rows.dot(_ones(rows.shape[1]))
+
+
+@cache
+def _ones(length: int) -> np.ndarray:
+    return np.ones(length, np.float32)
+
+
+def _stacked(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, math.gcd(len(rows), PRODUCT_ROWS), rows.shape[1])
+
+
+def _times(rows: np.ndarray, square: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``rows @ square``, as a stack of short products."""
+    out = np.empty_like(rows) if out is None else out
+    np.matmul(_stacked(rows), np.ascontiguousarray(square), out=_stacked(out))
+    return out
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, as a sum of short products."""
+    return (_stacked(left).swapaxes(1, 2) @ _stacked(right)).sum(axis=0)
+
+
+def _products(lefts: Iterable[np.ndarray], rights: Iterable[np.ndarray], outs: Iterable[np.ndarray]) -> None:
+    for left, right, out in zip(lefts, rights, outs, strict=True):
+        left.dot(right, out)
+
+
+def _sums_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sum of each one's rows. Read as complex numbers, two columns are added at a time."""
+    order = np.argsort(keys, kind="stable")
+    firsts = run_offsets(ordered := keys.take(order))[:-1]
+    pairs = rows.take(order, axis=0).view(np.result_type(rows, 1j))
+    return ordered[firsts].astype(np.intp), np.add.reduceat(pairs, firsts).view(rows.dtype)
+
+
+def _merge_repeats(keys: np.ndarray, matrices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for ascending keys of which few repeat."""
+    repeats = np.append(keys[:-1] == keys[1:], False)
+    for place in repeats.nonzero()[0].tolist():
+        matrices[place + 1] += matrices[place]
+    return keys[~repeats], matrices[~repeats]

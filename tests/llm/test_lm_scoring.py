@@ -64,6 +64,21 @@ def test_gradients_match_finite_differences(model, draw):
         assert (losses[0] - losses[1]) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4), name
 
 
+def test_the_length_of_the_products_changes_no_gradient(model, draw, monkeypatch):
+    (blocks,) = model.batches(*flat(*(draw.integers(N_TOKENS - 1, size=n) for n in (300, 3))))
+    whole = model.evaluate(blocks, with_gradients=True)[1]
+    monkeypatch.setattr(attention, "PRODUCT_ROWS", 16)
+    for name, (rows, gradient) in model.evaluate(blocks, with_gradients=True)[1].items():
+        assert np.array_equal(rows, whole[name][0]) and np.allclose(gradient, whole[name][1]), name
+
+
+def test_scores_stay_finite_under_weights_that_overflow(model, draw):
+    wild = AttentionModel(model.tree, (model.state * 8).astype(np.float32))
+    wild.weights["output"] *= 50
+    logs = wild.token_log_probabilities(*flat(draw.integers(N_TOKENS - 1, size=500)))
+    assert np.isfinite(logs).all() and logs.max() <= 0
+
+
 def test_attention_learns_what_the_previous_token_alone_cannot_tell(draw, monkeypatch):
     monkeypatch.setattr(attention, "BATCH_BLOCKS", 32)
 
