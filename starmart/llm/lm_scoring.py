@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm.arrays import binaries, flatten
 from starmart.llm.attention import AttentionModel, SoftmaxTree
-from starmart.llm.bpe import ID_TYPE, ByteBpe
+from starmart.llm.bpe import ByteBpe
 from starmart.llm.documents import text_hash, whole_text
 from starmart.llm.tasks import Batches, Columns, map_partitions, map_texts, sum_partitions, text_slices
 from starmart.llm.vocabulary import TokenizerFile
@@ -31,9 +31,13 @@ ROUND_LIMITS = (0, 1, 4, 16)
 def store_subwords(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash`` and byte-level BPE ``ids`` in binary form, stored in the shared folder."""
     file = TokenizerFile(docs.sparkSession, tokenizer)
-    rows = docs.select("doc_id", text_hash(), whole_text())
-    encoded = map_texts(rows, lambda texts: [binaries(*file.parsed(ByteBpe).encode(texts))], "ids binary")
-    return materialize(encoded)
+
+    def encode(texts: pa.Array) -> Columns:
+        codec = file.parsed(ByteBpe)
+        ids, offsets = codec.encode(texts)
+        return [binaries(ids.astype(_id_type(codec.size + 1)), offsets)]
+
+    return materialize(map_texts(docs.select("doc_id", text_hash(), whole_text()), encode, "ids binary"))
 
 
 def train_language_model(subwords: DataFrame, tokenizer: str) -> AttentionModel:
@@ -47,7 +51,7 @@ def train_language_model(subwords: DataFrame, tokenizer: str) -> AttentionModel:
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(n_tokens)
-        for batch, ids, _ in _decoded(batches):
+        for batch, ids, _ in _decoded(batches, n_tokens):
             counts += np.bincount(ids, minlength=n_tokens)
             counts[-1] += len(batch)
         return counts
@@ -69,7 +73,7 @@ def score_documents(subwords: DataFrame, model: AttentionModel) -> DataFrame:
 
     def score(batches: Batches) -> Iterator[Columns]:
         local = AttentionModel(*shared.value)
-        for batch, ids, offsets in _decoded(batches):
+        for batch, ids, offsets in _decoded(batches, local.tree.n_tokens):
             yield batch["doc_id"], batch["text_hash"], local.score(ids, offsets)
 
     return map_partitions(subwords.select("doc_id", "text_hash", "ids"), score, "score double", ["doc_id", "text_hash"])
@@ -81,7 +85,7 @@ def _train_round(model: AttentionModel, rows: DataFrame) -> None:
     def train(batches: Batches) -> np.ndarray:
         tree, start = shared.value
         local, tokens = AttentionModel(tree, start.copy()), np.float32(0)
-        for batch, ids, offsets in _decoded(batches):
+        for batch, ids, offsets in _decoded(batches, tree.n_tokens):
             local.learn(ids, offsets)
             tokens += len(ids) + len(batch)
         return np.append((local.state - start) * tokens, tokens)
@@ -91,5 +95,10 @@ def _train_round(model: AttentionModel, rows: DataFrame) -> None:
     model.state += sums[:-1] / max(sums[-1], 1)
 
 
-def _decoded(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    return ((batch, *flatten(batch["ids"], ID_TYPE)) for batch in text_slices(batches, column="ids"))
+def _id_type(n_tokens: int) -> str:
+    """The narrowest type for a vocabulary's ids, which are read again in every round."""
+    return np.min_scalar_type(n_tokens).newbyteorder("<").str
+
+
+def _decoded(batches: Batches, n_tokens: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    return ((batch, *flatten(batch["ids"], _id_type(n_tokens))) for batch in text_slices(batches, column="ids"))
