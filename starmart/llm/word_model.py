@@ -23,6 +23,9 @@ FREQUENT_WORD_BYTES = 40
 # Words cost little memory, and larger slices repeat more of them.
 SLICE_BYTES = 4 << 20
 
+# A task adds up the counts of its slices itself until they take this much, which spares Spark most of their rows.
+PENDING_COUNT_BYTES = 24 << 20
+
 
 def score_by_word_counts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash``, ``n_tokens``, ``n_known``, ``train_tokens`` and log10 ``base_score``.
@@ -48,7 +51,7 @@ def score_by_word_counts(docs: DataFrame, training: DataFrame, frequent_words: i
     schema = "n_tokens long, n_known long, log_counts double, others array<string>"
     rows = map_texts(docs.select("doc_id", text_hash(), whole_text()), look_up, schema, SLICE_BYTES)
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    others = skew_join(rows.select("row", F.explode("others").alias("word")), counts, "word", "inner")
+    others = _with_counts(rows.select("row", F.explode("others").alias("other")), counts)
     rest = others.groupBy("row").agg(F.expr("count(*) AS more_known"), F.expr("sum(log10(count + 1)) AS more_logs"))
     train_tokens = totals["tokens"] or 0
     log_total = math.log10(train_tokens + totals["distinct"] + 1)
@@ -64,12 +67,34 @@ def score_by_word_counts(docs: DataFrame, training: DataFrame, frequent_words: i
 
 def _count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[Columns]:
-        return (pc.value_counts(_tokens(batch["text"]).values).flatten() for batch in text_slices(batches, SLICE_BYTES))
+        pending = []
+        for batch in text_slices(batches, SLICE_BYTES):
+            if sum(counts.nbytes for counts in pending) > PENDING_COUNT_BYTES:
+                yield _added_up(pending)
+                pending = []
+            pending.append(pc.value_counts(_tokens(batch["text"]).values))
+        if pending:
+            yield _added_up(pending)
 
     partial = map_partitions(docs.select(whole_text()), count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _added_up(value_counts: list[pa.StructArray]) -> Columns:
+    words, counts = pa.concat_arrays(value_counts).flatten()
+    coded = words.dictionary_encode()
+    return coded.dictionary, np.bincount(coded.indices, counts).astype(np.int64)
+
+
+def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rows whose word ``other`` has a count. A hash sorts much faster as the key, and the words then confirm it.
+
+    Written as an equation, that confirmation would become a second key.
+    """
+    left, right = rows.withColumn("digest", F.xxhash64("other")), counts.withColumn("digest", F.xxhash64("word"))
+    return skew_join(left, right, "digest", "inner", where="other BETWEEN word AND word")
+
+
 def _commonest(counts: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` short words, cut off by a histogram. A sort would send every partition's best to one task."""
     short, level = counts.where(F.octet_length("word") <= FREQUENT_WORD_BYTES), F.floor(8 * F.log2("count"))
