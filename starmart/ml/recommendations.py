@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.catalog import query
 from starmart.functions.dates import moment
 from starmart.models.warehouse import Warehouse
-from starmart.operators.joins import salted_join, skew_join
+from starmart.operators.joins import salted_join, skew_join, union_all
 from starmart.operators.ranking import running_totals, top_per_group
 from starmart.operators.skew import broadcast_if_small
 from starmart.session import shuffle_partitions
@@ -32,6 +32,10 @@ TRUSTED_PURCHASES = 10
 CATALOGUE = -1
 PLACES_PER_PAGE = 1000
 
+# The offers to a buyer are compared in one part for every so many products that they have bought.
+PURCHASES_PER_PART = 10_000
+OFFERS_PER_TASK = 1_000_000
+
 
 def taste_groups(purchases: DataFrame) -> DataFrame:
     """Every ``product`` that shares a buyer with another, with the number of its group as ``taste``.
@@ -48,33 +52,61 @@ def taste_groups(purchases: DataFrame) -> DataFrame:
         shares = votes.groupBy("taste").agg(F.expr(f"sum(count) / {found['n']} AS share"))
         turnouts = votes.groupBy(chooser).agg(F.expr("sum(count) AS turnout"))
         best = F.expr("min(struct(floor(share * turnout) - count, taste)).taste AS taste")
-        members = skew_join(skew_join(votes, shares, "taste"), turnouts, chooser).groupBy(chooser).agg(best)
+        weighed = salted_join(skew_join(votes, shares, "taste"), turnouts, chooser, sample=votes)
+        members = weighed.groupBy(chooser).agg(best)
     return members
 
 
-def _top_places(wishes: DataFrame) -> DataFrame:
-    """Repeat each wish for every ``place`` from 1 to its ``depth``. Deep ones are first dealt out page by page."""
-    pages = wishes.withColumn("first_place", F.explode(F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_PAGE))))
-    last_place = F.least("depth", F.col("first_place") + PLACES_PER_PAGE - 1)
-    spread = pages.repartition(shuffle_partitions(wishes.sparkSession), "buyer", "first_place")
-    return spread.withColumn("place", F.explode(F.sequence("first_place", last_place)))
+def _offers(wishes: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each wish with the ``product`` and ``n_buyers`` of every place on its list, down to its ``depth``.
+
+    Wishes meet whole pages of the lists, so they are multiplied after the join and not before it.
+    """
+    page = F.expr(f"(place - 1) DIV {PLACES_PER_PAGE} AS page")
+    pages = ranked.groupBy("list", page).agg(F.expr("sort_array(collect_list(struct(product, n_buyers))) AS entries"))
+    wanted = wishes.selectExpr("*", f"explode(sequence(0L, (depth - 1) DIV {PLACES_PER_PAGE})) AS page")
+    reached = f"slice(entries, 1, INT(least(depth - page * {PLACES_PER_PAGE}, {PLACES_PER_PAGE}))) AS entries"
+    opened = salted_join(wanted, pages, ["list", "page"], "inner").selectExpr(*wishes.columns, reached)
+    return opened.selectExpr(*wishes.columns, "inline(entries)")
+
+
+def _best_new_offers(offers: DataFrame, purchases: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Each buyer's ``k`` best offers of products that they do not own, with ``position_no`` and ``score``.
+
+    One shuffle serves to drop what is owned, to merge repeated offers and to rank the rest. It carries the two
+    factors of a score, which repeat and so compress well. Only buyers with several parts are ranked a second time.
+    """
+    parts = f"ceil(n_bought / {PURCHASES_PER_PART})"
+    group, order = ["buyer", "parts", "part"], "score DESC, product"
+    fresh = (
+        union_all([offers, purchases])
+        .selectExpr("buyer", f"{parts} AS parts", f"product % {parts} AS part", "pull", "product", "n_buyers")
+        .repartition(tasks, *group)
+        .groupBy(*group, "product")
+        .agg(F.expr("max(pull * n_buyers) AS score"), F.expr("bool_or(pull IS NULL) AS owned"))
+        .where("NOT owned")
+    )
+    best = materialize(top_per_group(fresh, group, order, k, "position_no").drop("part", "owned"))
+    merged = top_per_group(best.where("parts > 1").drop("position_no"), ["buyer"], order, k, "position_no")
+    return best.where("parts = 1").unionByName(merged).drop("parts")
 
 
 def recommend(bought: DataFrame, k: int) -> DataFrame:
     """The ``k`` likeliest new products of each buyer, with ``position_no`` and ``score``.
 
-    Products go by their rank in popularity until the end, which is cheaper to shuffle than their name.
+    Until the end, buyers go by a number and products by their rank in popularity, which shuffle smaller than names.
 
     Args:
         bought: Non-null ``buyer`` and ``product_id``; repeats do not matter.
     """
-    pairs, found = materialize_measured(bought.distinct(), n=F.count("*"))
+    pairs, found = materialize_measured(bought.withColumnRenamed("buyer", "buyer_id").distinct(), n=F.count("*"))
     popularity = pairs.groupBy("product_id").agg(F.expr("count(*) AS n_buyers"))
     popularity = materialize(running_totals(popularity, [F.desc("n_buyers"), "product_id"], {"product": "1"}))
     names = popularity.select("product_id", "product")
-    sizes = pairs.groupBy("buyer").agg(F.expr("count(*) AS n_bought"))
-    numbered = salted_join(pairs, names, "product_id").drop("product_id")
-    purchases = materialize(salted_join(numbered, sizes, "buyer", sample=pairs))
+    sizes = pairs.groupBy("buyer_id").agg(F.expr("count(*) AS n_bought"))
+    buyers = materialize(sizes.withColumn("buyer", F.monotonically_increasing_id()))
+    numbered = salted_join(pairs, buyers, "buyer_id").drop("buyer_id")
+    purchases = materialize(salted_join(numbered, names, "product_id", sample=pairs).drop("product_id"))
     products = materialize(popularity.join(taste_groups(purchases), "product", "left"))
 
     on_lists = f"explode(array_compact(array({CATALOGUE}, taste))) AS list"
@@ -93,17 +125,12 @@ def recommend(bought: DataFrame, k: int) -> DataFrame:
     pull = f"({own_taste} + {general_taste}) / (n_bought + {TRUSTED_PURCHASES})"
     # Going one place deeper for each product that the buyer has from a list is sure to reach k new ones.
     wishes = skew_join(interests, broadcast_if_small(list_sales), "list")
-    wishes = _top_places(materialize(wishes.selectExpr("buyer", "list", f"{pull} AS pull", f"count + {k} AS depth")))
-    offers = salted_join(wishes, ranked, ["list", "place"], "inner")
-    fresh = (
-        offers.selectExpr("buyer", "product", "pull * n_buyers AS score", "false AS owned")
-        .union(purchases.selectExpr("buyer", "product", "0D AS score", "true AS owned"))
-        .groupBy("buyer", "product")
-        .agg(F.expr("max(score) AS score"), F.expr("bool_or(owned) AS owned"))
-        .where("NOT owned")
-    )
-    best = materialize(top_per_group(fresh, ["buyer"], "score DESC, product", k, "position_no"))
-    return salted_join(best, names, "product").select("buyer", "position_no", "product_id", "score")
+    wishes = wishes.selectExpr("buyer", "n_bought", "list", f"{pull} AS pull", f"count + {k} AS depth")
+    wishes, wanted = materialize_measured(wishes, offers=F.sum("depth"))
+    tasks = max(shuffle_partitions(bought.sparkSession), (wanted["offers"] or 0) // OFFERS_PER_TASK)
+    best = _best_new_offers(_offers(wishes, ranked), purchases, k, tasks)
+    named = salted_join(best, names, "product").join(buyers, "buyer")
+    return named.selectExpr("buyer_id AS buyer", "position_no", "product_id", "score")
 
 
 @query

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from starmart.catalog import expected_sql
 from starmart.session import concurrently, session_settings
+from starmart.sources import scratch
 from starmart.sources.feeds import FEEDS
 
 EXPORTS = [*(f"raw_{feed}" for feed in FEEDS), "order_extracts", "landing_lines"]
@@ -136,11 +137,27 @@ def executed_plan(rows: DataFrame) -> str:
 
 def rows_shuffled(rows: DataFrame) -> int:
     """How many rows the shuffles of ``rows`` carry when it is computed."""
+    return _shuffled(rows, "shuffleRecordsWritten")
 
+
+def shuffled_in_all(job: Callable[[], DataFrame], metric: str) -> int:
+    """The sum of a shuffle ``metric`` over the result of ``job`` and all that it stores on the way."""
+    amounts, write = [], scratch.write_measured
+
+    def measuring(rows: DataFrame, *args, **metrics):
+        amounts.append(_shuffled(rows.select("*"), metric))
+        return write(rows, *args, **metrics)
+
+    with mock.patch.object(scratch, "write_measured", measuring):
+        result = job()
+    return sum(amounts) + _shuffled(result, metric)
+
+
+def _shuffled(rows: DataFrame, metric: str) -> int:
     def below(node) -> int:
-        written = node.metrics().get("shuffleRecordsWritten")
+        is_shuffle = node.metrics().contains("shuffleRecordsWritten")
         children = (node.children().apply(n) for n in range(node.children().size()))
-        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children))
+        return (node.metrics().apply(metric).value() if is_shuffle else 0) + sum(map(below, children))
 
     with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         rows.collect()

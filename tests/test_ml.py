@@ -8,8 +8,9 @@ from statistics import fmean, median
 import pytest
 
 from starmart.ml import categories, delivery, forecast, recommendations, reviews
+from starmart.session import session_settings
 from tests.brute_force import area_under_roc
-from tests.helpers import assert_rows, at, frame, select
+from tests.helpers import assert_rows, at, frame, select, shuffled_in_all
 from tests.marketplace import read_exports, write_exports
 
 CUTOFF = at("2024-09-01")
@@ -236,6 +237,23 @@ def test_each_buyer_gets_ten_new_products_or_all_that_are_left(spark, request, o
         assert list(scores) == sorted(scores, reverse=True)
 
 
+def test_the_names_of_buyers_are_not_shuffled_with_each_offer(spark):
+    n_buyers, name_bytes, k = 300, 128, 50
+    bought = spark.range(n_buyers).selectExpr("sha2(STRING(id), 512) AS buyer", "STRING(id % 100) AS product_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_in_all(lambda: recommendations.recommend(bought, k), "dataSize")
+    assert shuffled < 2 * n_buyers * k * name_bytes
+
+
+def test_recommendations_are_the_same_in_short_pages_and_small_parts(spark, monkeypatch):
+    rows = [(f"b{buyer}", f"p{buyer % 3 * 12 + buyer * n % 13}") for buyer in range(40) for n in range(buyer % 9 + 1)]
+    bought = frame(spark, rows + [("trader", f"p{n}") for n in range(34)], "buyer string, product_id string")
+    whole = recommendations.recommend(bought, 5).collect()
+    monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 4)
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_PART", 3)
+    assert sorted(recommendations.recommend(bought, 5).collect()) == sorted(whole)
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, large_sample_dir):
     bought, bought_later = purchases(large_sample_dir)
     best_sellers = [product for product, _ in Counter(p for own in bought.values() for p in own).most_common(500)]
