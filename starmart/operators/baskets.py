@@ -8,6 +8,8 @@ so that no join key has more than about ``TILE`` rows on either side.
 
 Two bulk orders of the same items would still be paired in full. Where the result has one row per item,
 :func:`twin_baskets` first merges the items that are in exactly the same baskets into one.
+
+Baskets and items are numbered first, since numbers shuffle smaller than names. Results name their items again.
 """
 
 from __future__ import annotations
@@ -28,25 +30,30 @@ class Baskets:
 
     Attributes:
         count: The number of baskets.
-        members: ``basket`` (renumbered), its ``size`` and ``load``, and an ``item`` with its ``twins``.
+        largest: The size of the largest.
+        members: A numbered ``basket``, its ``size`` and ``load``, and a numbered ``item`` with its ``twins``.
 
     An item stands for as many ``twins`` as that SQL expression says, itself included. A load is their sum.
+    Rows that are distinct and numbered already come with the ``names`` of their items.
     """
 
-    def __init__(self, rows: DataFrame, basket: str, item: str, twins: str = "1L"):
-        listed = rows.selectExpr(f"{basket} AS name", f"{item} AS item", f"{twins} AS twins").dropna()
-        members = listed.distinct()
-        sizes = members.groupBy("name").agg(F.expr("count(*) AS size"), F.expr("sum(twins) AS load"))
-        sizes, found = materialize_measured(
-            sizes.selectExpr("*", "monotonically_increasing_id() AS basket"), count=F.count("*"), largest=F.max("size")
-        )
+    def __init__(self, rows: DataFrame, basket: str, item: str, twins: str = "1L", names: DataFrame | None = None):
+        listed = rows.selectExpr(f"{basket} AS basket", f"{item} AS item", f"{twins} AS twins")
+        members, self._names = _numbered(listed) if names is None else (listed, names)
+        sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"), F.expr("sum(twins) AS load"))
+        sizes, found = materialize_measured(sizes, count=F.count("*"), largest=F.max("size"))
         self.count = found["count"]
-        self.members = materialize(salted_join(members, sizes, "name", sample=listed).drop("name"))
-        self._any_large = (found["largest"] or 0) > TILE
+        self.largest = found["largest"] or 0
+        self.members = materialize(salted_join(members, sizes, "basket"))
+        self._any_large = self.largest > TILE
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the name of each ``item`` in place of its number."""
+        return skew_join(rows, self._names, "item").withColumn("item", F.col("name")).drop("name")
 
     def items(self) -> DataFrame:
         """Each ``item`` with its ``n_baskets``."""
-        return self.members.groupBy("item").agg(F.expr("count(*) AS n_baskets"))
+        return self.named(self._basket_counts)
 
     def pairs(self, min_shared: int = 2) -> DataFrame:
         """Items ``a`` < ``b`` with the number of baskets they have ``shared``, and ``baskets_a``, ``baskets_b``."""
@@ -57,9 +64,11 @@ class Baskets:
         if self._any_large:
             pairs = self._add_sat_out_basket(pairs)
         pairs = pairs.where(f"shared >= {min_shared}")
+        items = self._basket_counts.join(self._names, "item")
         for side in "ab":
-            pairs = skew_join(pairs, self.items().selectExpr(f"item AS {side}", f"n_baskets AS baskets_{side}"), side)
-        return pairs
+            about = items.selectExpr(f"item AS {side}", f"name AS name_{side}", f"n_baskets AS baskets_{side}")
+            pairs = skew_join(pairs, about, side)
+        return pairs.selectExpr("name_a AS a", "name_b AS b", "shared", "baskets_a", "baskets_b")
 
     def partner_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with the number of distinct others it does so with, ``n_partners``.
@@ -67,14 +76,18 @@ class Baskets:
         Twins count one by one, also the item's own. The basket that an item sits out adds its load; partners met
         elsewhere count unless they are in it.
         """
-        weights = self.members.selectExpr("item AS b", "twins").distinct()
         met = _meetings(self._seats.where("plays"), self._seats, "size", "a != b").distinct()
-        met = skew_join(met, weights, "b").union(weights.selectExpr("b AS a", "b", "twins"))
+        met = met.union(self.members.selectExpr("item AS a", "item AS b", "twins").distinct())
         if self._any_large:
             met = skew_join(met, self._sat_out.selectExpr("item AS a", "basket"), "a")
             met = skew_join(met, self._large.selectExpr("basket", "item AS b"), ["basket", "b"], "left_anti")
             met = met.select("a", "twins").union(self._sat_out.select("item", "load"))
-        return met.groupBy(F.expr("a AS item")).agg(F.expr("sum(twins) - 1 AS n_partners")).where("n_partners > 0")
+        counts = met.groupBy(F.expr("a AS item")).agg(F.expr("sum(twins) - 1 AS n_partners"))
+        return self.named(counts.where("n_partners > 0"))
+
+    @property
+    def _basket_counts(self) -> DataFrame:
+        return self.members.groupBy("item").agg(F.expr("count(*) AS n_baskets"))
 
     @cached_property
     def _large(self) -> DataFrame:
@@ -111,27 +124,47 @@ def twin_baskets(rows: DataFrame, basket: str, item: str, min_baskets: int = 1)
 
     A leader is the smallest of the items that are in the very same baskets, as told by a 128-bit digest of those.
     """
-    members = materialize(rows.selectExpr(f"{basket} AS name", f"{item} AS item").dropna().distinct())
-    digests = (F.sum(F.xxhash64(F.lit(seed), "name").cast("decimal(20)")) for seed in (1, 2))
+    members, names = _numbered(rows.selectExpr(f"{basket} AS basket", f"{item} AS item"))
+    digests = (F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(20)")) for seed in (1, 2))
     signature = F.count("*").alias("n_baskets"), F.concat_ws(" ", *digests).alias("own")
-    items = materialize(members.groupBy("item").agg(*signature))
-    kinds = items.groupBy("own").agg(F.min("item").alias("leader"), F.count("*").alias("twins"))
+    items = materialize(members.groupBy("item").agg(*signature).join(names, "item"))
+    kinds = items.groupBy("own").agg(F.min("name").alias("leader"), F.count("*").alias("twins"))
     items = materialize(skew_join(items, kinds, "own").drop("own"))
-    leaders = items.where(f"item = leader AND n_baskets >= {min_baskets}").select("item", "twins")
-    return items, Baskets(materialize(salted_join(members, leaders, "item", "inner")), "name", "item", "twins")
+    leaders = items.where(f"name = leader AND n_baskets >= {min_baskets}").select("item", "twins")
+    merged = Baskets(materialize(salted_join(members, leaders, "item", "inner")), "basket", "item", "twins", names)
+    return items.selectExpr("name AS item", "n_baskets", "leader", "twins"), merged
+
+
+def _numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct complete ``rows`` with numbers for ``basket`` and ``item``, and the ``name`` of each ``item``.
+
+    Items are numbered in the order of their names.
+    """
+    listed = rows.dropna()
+    number = F.monotonically_increasing_id()
+    baskets = materialize(listed.select("basket").distinct().withColumn("number", number))
+    items = materialize(listed.select("item").distinct().orderBy("item").withColumn("number", number))
+    members = listed
+    for key, numbers in (("basket", baskets), ("item", items)):
+        members = salted_join(members, numbers, key, sample=listed).withColumn(key, F.col("number")).drop("number")
+    return materialize(members.distinct()), items.toDF("name", "item")
 
 
 def _meetings(left: DataFrame, right: DataFrame, right_rows: str, where: str) -> DataFrame:
-    """Each playing ``left`` member ``a`` with each ``right`` member ``b`` of the same basket, tile by tile."""
+    """Each playing ``left`` member ``a`` with each ``right`` member ``b`` of the same basket, tile by tile.
+
+    The ``twins`` are those of ``b``.
+    """
 
     def tiled(seats: DataFrame, side: str, rows: str, other: str, other_rows: str) -> DataFrame:
         return seats.selectExpr(
             "basket",
             f"item AS {side}",
+            f"twins AS twins_{side}",
             f"pmod(xxhash64(item), ceil({rows} / {TILE})) AS tile_{side}",
             f"explode(sequence(0L, ceil({other_rows} / {TILE}) - 1)) AS tile_{other}",
         )
 
     a = tiled(left, "a", "n_playing", "b", right_rows)
     b = tiled(right, "b", right_rows, "a", "n_playing")
-    return a.join(b, ["basket", "tile_a", "tile_b"]).where(where).select("a", "b")
+    return a.join(b, ["basket", "tile_a", "tile_b"]).where(where).selectExpr("a", "b", "twins_b AS twins")

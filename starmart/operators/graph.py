@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,10 @@ from starmart.operators.joins import salted_join, skew_join
 from starmart.sources.scratch import materialize, materialize_measured
 
 ITERATIONS_PER_WRITE = 3
+FLOWS_PER_TASK = 250_000
+
+# The flows of a best seller or a bulk order are dealt out to the tasks in pieces of about this size.
+FLOWS_PER_PIECE = 25_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -50,21 +57,56 @@ def basket_page_rank(baskets: Baskets, iterations: int, damping: float) -> DataF
     is linear in the memberships whatever the basket sizes. That also returns each item its own offer once
     per basket, so every item has a private basket, numbered below zero, that takes this much away again.
     Twins have the same score, so one of them makes the offers of all.
+
+    The flows are partitioned once by item and once by basket, so an iteration shuffles only the amounts that flow.
     """
     members = baskets.members.where("load > 1")
     items = members.groupBy("item", "twins").agg(F.expr("count(*) AS n_baskets"), F.expr("sum(load - 1) AS weight"))
-    items, found = materialize_measured(items.withColumn("node", F.monotonically_increasing_id()), n=F.sum("twins"))
-    shared = salted_join(members, items.drop("twins"), "item")
-    shared = shared.selectExpr("node", "basket", "twins / weight AS offer", "1D AS intake")
-    private = items.selectExpr("node", "-1 - node AS basket", "1 / weight AS offer", "DOUBLE(-n_baskets) AS intake")
-    flows = materialize(shared.unionByName(private))
+    items = items.selectExpr("*", f"ceil(n_baskets / {FLOWS_PER_PIECE}) AS item_pieces")
+    items, found = materialize_measured(items, n=F.sum("twins"), flows=F.expr("sum(n_baskets + 1)"))
+    shared = salted_join(members, items.drop("twins"), "item").selectExpr(
+        "item", "item_pieces", "basket", f"ceil(size / {FLOWS_PER_PIECE})", "twins / weight", "1D"
+    )
+    private = items.selectExpr("item", "item_pieces", "-1 - item", "1L", "1 / weight", "DOUBLE(-n_baskets)")
+    flows = materialize(shared.union(private).toDF("item", "item_pieces", "basket", "basket_pieces", "offer", "intake"))
+
+    tasks = 2 + (found["flows"] or 0) // FLOWS_PER_TASK
+    any_bulk = baskets.largest > FLOWS_PER_PIECE
+    by_item, by_basket = ["item", "piece"], ["basket", "piece"] if any_bulk else ["basket"]
+    offers = flows.selectExpr("* EXCEPT (item_pieces, intake)", "pmod(xxhash64(basket), item_pieces) AS piece")
+    intakes = flows.selectExpr("* EXCEPT (basket_pieces, offer)", "pmod(xxhash64(item), basket_pieces) AS piece")
+    offers, intakes = offers.repartition(tasks, *by_item), intakes.repartition(tasks, *by_basket)
 
     start = 1 / (found["n"] or 1)
-    scores = items.select("node", F.lit(start).alias("score"))
+    scores = items.select("item", "item_pieces", F.lit(start).alias("score"))
+    pool = F.expr("sum(amount) AS pool")
     new_score = ((1 - damping) * start + damping * F.expr("sum(intake * pool)")).alias("score")
-    for iteration in range(1, iterations + 1):
-        pools = skew_join(flows, scores, "node", "inner").groupBy("basket").agg(F.expr("sum(offer * score) AS pool"))
-        scores = skew_join(flows, pools, "basket", "inner").groupBy("node").agg(new_score)
-        if iteration % ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return skew_join(items, scores, "node").select("item", "score")
+    with _cached(offers), _cached(intakes):
+        for iteration in range(1, iterations + 1):
+            sent = offers.join(_for_each_piece(scores, "item", tasks).hint("shuffle_hash"), by_item)
+            sent = sent.selectExpr("basket", "basket_pieces", "offer * score AS amount")
+            if any_bulk:
+                pools = _for_each_piece(sent.groupBy("basket", "basket_pieces").agg(pool), "basket", tasks)
+            else:
+                pools = sent.repartition(tasks, "basket").groupBy("basket").agg(pool)
+            scores = intakes.join(pools.hint("shuffle_hash"), by_basket).groupBy("item", "item_pieces").agg(new_score)
+            if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+                scores = materialize(scores)
+    return baskets.named(scores.select("item", "score"))
+
+
+def _for_each_piece(totals: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Copy the total of each ``key`` to the task of every ``piece`` of its flows."""
+    copies = totals.selectExpr(f"* EXCEPT ({key}_pieces)", f"explode(sequence(0L, {key}_pieces - 1)) AS piece")
+    return copies.repartition(tasks, key, "piece")
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors for a while. Joins rely on the partitioning of a cache only once it is filled."""
+    rows.persist()
+    try:
+        rows.count()
+        yield
+    finally:
+        rows.unpersist()

@@ -7,7 +7,7 @@ from statistics import median
 
 import pytest
 
-from starmart.operators import baskets, nearest
+from starmart.operators import baskets, graph, nearest
 from starmart.operators.allocation import allocate
 from starmart.operators.dedup import one_row_per_key
 from starmart.operators.frequent import approx_top_value
@@ -112,6 +112,15 @@ def test_merged_twins_have_the_partners_and_scores_of_each_of_them(spark, draw,
     assert_rows(basket_page_rank(merged, 3, 0.85), [(leader, scores[leader]) for leader in leaders])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_page_rank_is_exact_with_best_sellers_and_bulk_orders_in_pieces(spark, draw, monkeypatch):
+    monkeypatch.setattr(graph, "FLOWS_PER_PIECE", 4)
+    rows = [(basket, item) for basket in range(20) for item in (0, draw.randrange(30))] + [(20, n) for n in range(25)]
+    found = baskets.Baskets(frame(spark, rows, "basket int, item int"), "basket", "item")
+    expected = brute_force.page_rank(brute_force.shared_baskets(rows), 4, 0.85)
+    assert_rows(basket_page_rank(found, 4, 0.85), expected.items())
+
+
 def test_components_follow_long_chains_and_large_stars(spark, draw):
     nodes = draw.sample(range(300), 300)
     chain, star = list(zip(nodes[:120], nodes[1:121], strict=True)), [(nodes[200], leaf) for leaf in nodes[201:]]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.models.warehouse import Warehouse
 from starmart.operators import skew
-from starmart.operators.baskets import Baskets
+from starmart.operators.baskets import Baskets, twin_baskets
 from starmart.operators.dedup import one_row_per_key
+from starmart.operators.graph import basket_page_rank
 from starmart.operators.joins import many_to_many_left_join, salted_join, skew_join, union_all
 from starmart.quality.suite import check_accepted_range, check_relationships, quality_report
 from starmart.reports.products import product_copurchase_rank, product_families
@@ -18,7 +19,7 @@ from starmart.sources.feeds import FEEDS
 from starmart.sources.scratch import materialize
 from starmart.streaming.payments import ORDER_DATING, StreamedPaymentFact
 from starmart.streaming.totals import order_days, sales_of_batch
-from tests.helpers import assert_rows, at, executed_plan, frame, rows_shuffled
+from tests.helpers import assert_rows, at, executed_plan, frame, rows_shuffled, shuffled_in_all
 from tests.marketplace import write_exports
 
 ROWS = 60_000
@@ -119,6 +120,26 @@ def test_two_identical_bulk_orders_are_never_paired_up(spark, tmp_path):
     assert_rows(product_copurchase_rank(spark, data_dir).groupBy("n_neighbours", "score").count(), [(n - 1, 1 / n, n)])
 
 
+def test_an_iteration_of_page_rank_shuffles_one_amount_each_way_per_membership(spark):
+    n = 6000
+    rows = spark.range(n).selectExpr("id DIV 12 AS basket", "pmod(xxhash64(id), 500) AS item")
+    found = Baskets(rows, "basket", "item")
+
+    def shuffled(iterations):
+        return shuffled_in_all(lambda: basket_page_rank(found, iterations, 0.85), "shuffleRecordsWritten")
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled(4) - shuffled(3) < 2.5 * n
+
+
+def test_partners_are_counted_without_shuffling_their_names(spark):
+    n_baskets, size, name_bytes = 20, 50, 128
+    rows = spark.range(n_baskets * size).selectExpr(f"id DIV {size} AS basket", "sha2(STRING(id), 512) AS item")
+    alone = rows.selectExpr("xxhash64(item)", "item")
+    _, found = twin_baskets(rows.union(alone), "basket", "item")
+    assert shuffled_in_all(found.partner_counts, "dataSize") < n_baskets * size**2 * name_bytes
+
+
 def test_an_order_id_that_fills_both_tables_is_checked_without_building_the_fact(spark, tmp_path):
     n, day = 100_000, at("2024-05-01")
     tables = {
